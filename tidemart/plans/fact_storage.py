@@ -1,0 +1,66 @@
+"""How the silver fact is laid out.
+
+Lines lie in one folder per order-date range. Those too old to be corrected are *settled* and kept
+apart from the rest, so a load rewrites only the last few days and keeps every settled folder as it
+is. The edition's note `settled_before` says where that line was drawn.
+"""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidemart.model.feeds import FACT_TABLE
+from tidemart.operators import facts
+from tidemart.plans.warehouse import Warehouse
+from tidemart.sources.published import Draft, Edition, PublishedTable, partition_value
+
+SETTLED_BEFORE = "settled_before"
+
+_PARTITIONS = ["range_id", "settled"]
+
+
+def settled_folders(edition: Edition, cutoff: date) -> list[str]:
+    """The folders known to hold only lines ordered before `cutoff`."""
+    if _settled_before(edition) > cutoff:
+        return []
+    return [name for name in edition.folders if partition_value(name, "settled") == "true"]
+
+
+def write_lines(table: PublishedTable, lines: DataFrame, cutoff: date) -> Draft:
+    """Write lines in their ranges, without a shuffle."""
+    return table.write(_with_partitions(lines, cutoff), _PARTITIONS)
+
+
+def read_range(warehouse: Warehouse, range_id: int) -> DataFrame:
+    """The lines of one order-date range. No file of another range is opened."""
+    table = warehouse.table(FACT_TABLE)
+    wanted = (str(range_id), None)
+    folders = [f for f in table.latest().folders if partition_value(f, "range_id") in wanted]
+    return table.read_folders(folders).where(facts.order_date_range() == range_id)
+
+
+def recluster_fact(warehouse: Warehouse) -> None:
+    """Rewrite the whole fact with each product's lines together within their range.
+
+    This also gathers the small folders that loads leave. Files are cut by size along the sort
+    order, so a product with very many lines runs on over several files and tasks.
+    """
+    table = warehouse.table(FACT_TABLE)
+    stored = table.latest()
+    with warehouse.audit.step(None, "maintenance.recluster", FACT_TABLE) as step:
+        lines = _with_partitions(table.read_folders(stored.folders), _settled_before(stored))
+        order = [*_PARTITIONS, "product_id", facts.LINE]
+        clustered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
+        draft = table.write(clustered, _PARTITIONS)
+        table.publish(draft.folders, stored.batch_id)
+        step.rows_total = draft.rows
+
+
+def _settled_before(edition: Edition) -> date:
+    return date.fromisoformat(edition.notes.get(SETTLED_BEFORE, date.max.isoformat()))
+
+
+def _with_partitions(lines: DataFrame, cutoff: date) -> DataFrame:
+    settled = F.expr(f"order_date < DATE '{cutoff}'")
+    return lines.withColumns({"range_id": facts.order_date_range(), "settled": settled})
