@@ -15,6 +15,7 @@ from tidemart.functions.ratios import growth, ratio
 from tidemart.functions.times import month_number, month_start_of
 from tidemart.measures.selection import Selection, between
 from tidemart.measures.star import DATE
+from tidemart.operators.joins import union_all
 from tidemart.session import shuffle_partitions
 
 MOVING_AVERAGE_DAYS = 30
@@ -115,11 +116,15 @@ def _timeline(selection: Selection, reach_days: int, is_daily: bool) -> DataFram
     if series.by:
         # Filling the gaps multiplies the rows, so partitions mustn't be merged for being small.
         sums = sums.repartition(shuffle_partitions(sums.sparkSession), *series.by)
+    else:
+        # The total has a timeline even without lines. This row starts it, and lies past its end.
+        sums = union_all([sums, sums.sparkSession.sql(f"SELECT {last + 1} AS number")])
 
     in_order = _over(series.by, "number")
     start = f"if(lag(number) {in_order} IS NULL, least(number, {first}), number)"
+    stop = f"coalesce(lead(number) {in_order} - 1, greatest(number, {last}))"
     return (
-        sums.selectExpr("*", f"{start} AS start", f"lead(number - 1, 1, {last}) {in_order} AS stop")
+        sums.selectExpr("*", f"{start} AS start", f"{stop} AS stop")
         .selectExpr("*", "explode(sequence(start, stop)) AS filled")
         .where(f"filled = number OR filled >= {first}")
         .select(*series.by, step.alias("step"), F.expr("if(filled = number, sales, NULL) AS sales"))

@@ -68,7 +68,8 @@ def _portable(field: StructField) -> str:
     if field.dataType == schemas.LSN:
         return f"hex({field.name})"
     if field.name in ("valid_from", "valid_to"):
-        return f"date_format({field.name}, 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
+        # `date_format` would go through the session's time zone and move times that it skips.
+        return f"overlay('0000-00-00 00:00:00.000000' PLACING string({field.name}) FROM 1)"
     if isinstance(field.dataType, DecimalType) and field.dataType.precision > 19:
         return f"cast({field.name} AS {schemas.TOTAL.simpleString()})"
     return field.name
