@@ -26,9 +26,6 @@ FEATURES = ("recency_days", "order_count", "total_sales")
 SETTLED_SHARE = 0.01
 MAX_STEPS = 300
 
-# Squared distances below this are rounding error between copies of one point.
-SAME_POINT = 1e-24
-
 _POINT = ArrayType(DOUBLE)
 MODEL_SCHEMA = columns(
     means=_POINT, deviations=_POINT, centres=ArrayType(_POINT), cluster_ids=ArrayType(INT)
@@ -52,9 +49,9 @@ class ClusterModel:
         """Add the `cluster_id` of the nearest centre, also to customers that weren't fitted."""
         if not self.centres:
             return activity.selectExpr("*", "int(NULL) AS cluster_id")
+        points = _with_nearest(_scaled(activity, self.means, self.deviations), self.centres)
         ids = ", ".join(map(str, self.cluster_ids))
-        cluster = f"array({ids})[{_nearest(self.centres)}.position] AS cluster_id"
-        return _scaled(activity, self.means, self.deviations).selectExpr(*activity.columns, cluster)
+        return points.selectExpr(*activity.columns, f"array({ids})[position] AS cluster_id")
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         row = [getattr(self, name) for name in MODEL_SCHEMA.names]
@@ -83,13 +80,11 @@ def fit_clusters(activity: DataFrame, clusters: int = 4) -> ClusterModel:
     centres = _sales_group_means(points, customers, clusters)
     groups = _group_by_nearest(points, centres, centres)
     for _ in range(MAX_STEPS):
-        outlier = max(group.farthest for group in groups)
-        has_spare_cluster = len(groups) < clusters and outlier.distance > SAME_POINT
         used = [centres[group.position] for group in groups]
-        centres = [group.mean for group in groups] + ([outlier.point] if has_spare_cluster else [])
+        fresh = _outliers(points, used, groups) if len(groups) < clusters else []
+        centres = [group.mean for group in groups] + fresh
         regrouped = _group_by_nearest(points, centres, used)
-        moved = sum(group.moved for group in regrouped)
-        if moved <= SETTLED_SHARE * customers and not has_spare_cluster:
+        if not fresh and sum(group.moved for group in regrouped) <= SETTLED_SHARE * customers:
             by_sales = sorted(groups, key=lambda group: group.mean_sales)
             return ClusterModel(means, deviations, used, [by_sales.index(g) for g in groups])
         groups = regrouped
@@ -115,22 +110,36 @@ def _group_by_nearest(
     points: DataFrame, centres: Sequence[Point], former_centres: Sequence[Point]
 ) -> list[Row]:
     """One row per centre that is nearest to any point, in the order of the centres."""
-    assigned = points.selectExpr(
-        "*", f"{_nearest(centres)} AS nearest", f"{_nearest(former_centres)} AS former"
-    )
-    groups = assigned.groupBy("nearest.position").agg(
-        F.expr(_MEAN_POINT),
-        F.expr("avg(total_sales) AS mean_sales"),
-        F.expr("count_if(nearest.position != former.position) AS moved"),
-        F.expr(f"max(struct(nearest.distance, array({', '.join(_AXES)}) AS point)) AS farthest"),
+    former = _with_nearest(points, former_centres).withColumnRenamed("position", "former")
+    groups = (
+        _with_nearest(former, centres)
+        .groupBy("position")
+        .agg(
+            F.expr(_MEAN_POINT),
+            F.expr("avg(double(total_sales)) AS mean_sales"),
+            F.expr("count_if(position != former) AS moved"),
+            F.expr(" OR ".join(f"min({axis}) != max({axis})" for axis in _AXES)).alias("is_mixed"),
+        )
     )
     return sorted(groups.collect())
 
 
-def _nearest(centres: Sequence[Point]) -> str:
-    """SQL for the squared `distance` to the nearest centre, and its `position` among them."""
-    candidates = []
-    for position, centre in enumerate(centres):
-        squares = (f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(_AXES, centre, strict=True))
-        candidates.append(f"struct({' + '.join(squares)} AS distance, {position} AS position)")
-    return f"array_min(array({', '.join(candidates)}))"
+def _outliers(points: DataFrame, centres: Sequence[Point], groups: Sequence[Row]) -> list[Point]:
+    """A centre for an unused cluster: the farthest point of those that can be split, if any can."""
+    mixed = [position for position, group in enumerate(groups) if group.is_mixed]
+    candidates = _with_nearest(points, centres).where(F.col("position").isin(mixed))
+    return [list(row) for row in candidates.orderBy(F.desc("distance"), *_AXES)[_AXES].take(1)]
+
+
+def _with_nearest(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
+    """Add the squared `distance` to the nearest centre, and its `position` among them."""
+    distances = {
+        f"to_centre_{position}": " + ".join(
+            f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(_AXES, centre, strict=True)
+        )
+        for position, centre in enumerate(centres)
+    }
+    least = f"least({', '.join(distances)}, double('infinity'))"
+    cases = " ".join(f"WHEN {name} THEN {position}" for position, name in enumerate(distances))
+    nearest = {"distance": F.expr(least), "position": F.expr(f"CASE {least} {cases} END")}
+    return points.withColumns({n: F.expr(sql) for n, sql in distances.items()}).withColumns(nearest)

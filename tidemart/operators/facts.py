@@ -28,7 +28,7 @@ from tidemart.model.feeds import (
     UPDATE,
     UPSERTS,
 )
-from tidemart.operators.joins import join_lookup, narrow_to_keys, union_all
+from tidemart.operators.joins import is_small, join_lookup, narrow_to_keys, union_all
 from tidemart.operators.ordering import last_per_key
 from tidemart.operators.validation import loadable
 
@@ -133,11 +133,14 @@ def waiting_inserts(plan: DataFrame) -> DataFrame:
 
 
 def apply_plan(fact: DataFrame, plan: DataFrame, batch: Batch, cutoff: date) -> DataFrame:
-    """The fact after the plan. Lines ordered before `cutoff` pass through without a join."""
-    settled = fact.where(f"order_date < DATE '{cutoff}'")
-    recent = fact.where(f"order_date >= DATE '{cutoff}'")
+    """The fact after the plan. Lines ordered before `cutoff` are never shuffled."""
     corrected = plan.where("update_outcome = 'corrected'").select(LINE)
-    return union_all([settled, recent.join(corrected, LINE, "left_anti"), new_lines(plan, batch)])
+    if is_small(corrected):
+        kept = [fact.join(F.broadcast(corrected), LINE, "left_anti")]
+    else:
+        settled, recent = _split_at(fact, cutoff)
+        kept = [settled, recent.join(corrected, LINE, "left_anti")]
+    return union_all([*kept, new_lines(plan, batch)])
 
 
 def change_outcomes(
@@ -191,11 +194,13 @@ def _named_lines(
     fact: DataFrame, cutoff: date, recent_ids: DataFrame, settled_ids: DataFrame
 ) -> DataFrame:
     """Recent lines in full, and of older ones only the id and date; no more is read of them."""
-    recent = fact.where(f"order_date >= DATE '{cutoff}'")
-    settled = fact.where(f"order_date < DATE '{cutoff}'").select(LINE, "order_date")
-    return union_all(
-        [narrow_to_keys(recent, recent_ids, LINE), narrow_to_keys(settled, settled_ids, LINE)]
-    )
+    settled, recent = _split_at(fact, cutoff)
+    dated = narrow_to_keys(settled.select(LINE, "order_date"), settled_ids, LINE)
+    return union_all([narrow_to_keys(recent, recent_ids, LINE), dated])
+
+
+def _split_at(fact: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
+    return fact.where(f"order_date < DATE '{cutoff}'"), fact.where(f"order_date >= DATE '{cutoff}'")
 
 
 def _line(source: str, lsn: str, replaced: Sequence[str] = (), replacement: str = "") -> str:

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +15,24 @@ HOT_KEY_SAMPLE = 0.01
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all the sources of a frame together are within the session's broadcast limit.
+    """Whether the data that a frame is made from is within the session's broadcast limit.
 
-    That bounds any frame that has no more rows than its sources. Spark's own estimate is of no
-    use for one that contains a join, whose size it takes to be the product of both sides.
+    That bounds any frame whose joins don't multiply rows. Spark's own check is of no use for
+    those, as it takes the size of a join to be the product of both sides.
     """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(sources.apply(i).computeStats().sizeInBytes() for i in range(sources.size()))
-    return size <= broadcast_limit(rows.sparkSession)
+    limit, plans = broadcast_limit(rows.sparkSession), rows._jdf.queryExecution()
+    whole_files = sum(map(_needed_bytes, _each(plans.analyzed().collectLeaves())))
+    return whole_files <= limit or _needed_bytes(plans.optimizedPlan()) <= limit
+
+
+def _needed_bytes(plan: JavaObject) -> int:
+    """Spark's estimate, which allows for unread columns, but no more than that of the inputs."""
+    estimate, inputs = plan.stats().sizeInBytes(), _each(plan.children())
+    return min(estimate, sum(map(_needed_bytes, inputs))) if inputs else estimate
+
+
+def _each(sequence: JavaObject) -> list[JavaObject]:
+    return [sequence.apply(position) for position in range(sequence.size())]
 
 
 def join_lookup(
@@ -63,10 +74,12 @@ def _hot_keys(rows: DataFrame, key: str) -> tuple[list, int]:
     There can't be more of them than twice the number of partitions.
     """
     halves = 2 * shuffle_partitions(rows.sparkSession)
-    counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).count()
-    parts = F.col("count") * halves / counts.agg(F.sum("count")).scalar()
-    hot = counts.select(key, parts.alias("parts")).where("parts > 1").dropna().collect()
-    return [row[key] for row in hot], math.ceil(max((row.parts for row in hot), default=1))
+    counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).rollup(key).count()
+    # The largest count is the rollup's grand total.
+    largest = counts.orderBy(F.desc("count")).take(halves + 1)
+    parts = {value: math.ceil(count * halves / largest[0]["count"]) for value, count in largest}
+    hot = [value for value in parts if value is not None and parts[value] > 1]
+    return hot, max((parts[value] for value in hot), default=1)
 
 
 def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -75,11 +88,12 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     Rows with other keys may remain, so this prepares a join and doesn't replace it. For a large
     table the range of the wanted keys reaches the scan, which skips the files outside it.
     """
+    wanted = wanted.select(key)
     if not is_small(rows):
         lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
         rows = rows.where(F.col(key).between(lowest, highest))
     if is_small(wanted):
-        rows = rows.join(F.broadcast(wanted.select(key)), key, "left_semi")
+        rows = rows.join(F.broadcast(wanted), key, "left_semi")
     return rows
 
 

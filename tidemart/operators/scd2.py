@@ -15,7 +15,7 @@ from tidemart.model import schemas
 from tidemart.model.batch import Batch
 from tidemart.model.feeds import DELETE, UPDATE, Dimension
 from tidemart.operators.changes import last_changes
-from tidemart.operators.joins import join_lookup, narrow_to_keys
+from tidemart.operators.joins import join_lookup, narrow_to_keys, union_all
 from tidemart.operators.ordering import last_per_key
 from tidemart.sources.scratch import materialize
 
@@ -142,7 +142,7 @@ def add_versions(
         f"{batch.id}L AS batch_id",
         "merge_action",
     )
-    return stored.unionByName(opened)
+    return union_all([stored, opened])
 
 
 def changed_keys(current: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:

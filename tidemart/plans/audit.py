@@ -5,6 +5,7 @@ that run side by side don't collide, and a failure can be logged when the cluste
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -21,6 +22,8 @@ from tidemart.model.batch import utc_now
 from tidemart.sources.frames import empty_frame
 from tidemart.sources.location import Location
 
+logger = logging.getLogger(__name__)
+
 SUCCESS, FAILED = "SUCCESS", "FAILED"
 
 _LOGGED = "Recorded in the warehouse's error log."
@@ -110,7 +113,10 @@ class AuditTrail:
         except Exception as error:
             self._log_failure(step, error)
             raise
-        self.entries.append(step.audit_row())
+        row = step.audit_row()
+        self.entries.append(row)
+        counts = {name: count for name, count in row.items() if name.startswith("rows_") and count}
+        logger.info("batch %s: %s %s done %s", batch_id, process, table or "layer", counts or "")
 
     def _log_failure(self, step: Step, error: Exception) -> None:
         row = step.audit_row(FAILED, str(error))

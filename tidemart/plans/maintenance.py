@@ -12,6 +12,9 @@ from tidemart.plans.warehouse import Warehouse
 from tidemart.session import side_by_side
 from tidemart.sources.published import PublishedTable
 
+# Enough editions for readers that are under way, and for a failed job to resume from.
+KEPT_EDITIONS = 10
+
 
 def dropped_versions(warehouse: Warehouse, dimension: Dimension) -> PublishedTable:
     """The versions that repairs took out of a dimension, each with its `drop_reason`."""
@@ -49,7 +52,7 @@ def compact_silver(warehouse: Warehouse) -> None:
         step.rows_total = headers.replace(by_order, headers.latest().batch_id)
 
 
-def retired_folders(warehouse: Warehouse, keep_editions: int = 10) -> list[str]:
+def retired_folders(warehouse: Warehouse, keep_editions: int = KEPT_EDITIONS) -> list[str]:
     """The data folders that no table has used in its last `keep_editions` editions.
 
     They hold superseded editions and failed writes, and can be expired while no job is running.

@@ -7,6 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tidemart.model.feeds import FEEDS, SILVER_TABLES
+from tidemart.operators.joins import union_all
+from tidemart.operators.runs import highest_batch_id
 from tidemart.operators.star import date_dimension
 from tidemart.plans.bronze import set_watermarks
 from tidemart.plans.warehouse import TABLE_SCHEMAS, Warehouse
@@ -49,6 +51,11 @@ def adopt_silver(
             table.publish([inputs.location(name).absolute()], last_batch_id)
 
 
+def last_stamped_batch(inputs: InputTables, tables: Iterable[str] = SILVER_TABLES) -> int | None:
+    """The highest batch id on the rows of silver tables that were loaded elsewhere."""
+    return highest_batch_id(union_all(inputs[name].select("batch_id") for name in tables))
+
+
 def _create(warehouse: Warehouse, name: str) -> None:
     table = warehouse.table(name)
     if not table.latest().number:

@@ -1,6 +1,5 @@
 """The staging layer: one table per feed that holds the batch being loaded."""
 
-import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any, NamedTuple
@@ -27,8 +26,6 @@ from tidemart.session import side_by_side
 from tidemart.sources.published import PublishedTable
 from tidemart.sources.text import read_text_extract
 
-logger = logging.getLogger(__name__)
-
 # The operations to stage for each feed: all that silver needs, or only new values, for consumers
 # that neither close dimension rows nor correct order lines.
 FOR_SILVER = dict.fromkeys(FEEDS, EFFECTIVE)
@@ -62,7 +59,6 @@ def stage_changes(
             staged = stage(counted, feed, batch.process_time, operations[feed])
             step.rows_inserted = table.replace(staged, batch.id)
             step.rows_read = seen.get["rows"]
-        logger.info("%s: staged %d of %d rows", feed.name, step.rows_inserted, step.rows_read)
         return StagedCounts(step.rows_read, step.rows_inserted)
 
     counts = side_by_side(warehouse.spark, (partial(stage_feed, feed) for feed in changes))

@@ -10,9 +10,7 @@ from tidemart.model import schemas
 from tidemart.model.batch import Batch
 from tidemart.model.calendar import Calendar
 from tidemart.model.feeds import Dimension
-from tidemart.operators.joins import union_all
-from tidemart.operators.runs import highest_batch_id
-from tidemart.plans.setup import adopt_silver
+from tidemart.plans.setup import adopt_silver, last_stamped_batch
 from tidemart.plans.warehouse import Warehouse
 from tidemart.sources.inputs import InputTables
 from tidemart.sources.scratch import scratch_folder
@@ -33,8 +31,7 @@ def new_warehouse(inputs: InputTables, *silver_tables: str) -> Warehouse:
 def continued_warehouse(inputs: InputTables, *silver_tables: str) -> Warehouse:
     """Like `new_warehouse`, with batch ids going on from those stamped on the tables' rows."""
     warehouse = new_warehouse(inputs)
-    stamps = union_all(inputs[name].select("batch_id") for name in silver_tables)
-    adopt_silver(warehouse, inputs, silver_tables, highest_batch_id(stamps))
+    adopt_silver(warehouse, inputs, silver_tables, last_stamped_batch(inputs, silver_tables))
     return warehouse
 
 
