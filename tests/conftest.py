@@ -39,7 +39,11 @@ def empty_dir(tmp_path_factory):
 def given(spark, tmp_path):
     """Makes input tables from rows: `given(silver_fact=[...])`."""
     numbers = itertools.count()
-    return lambda **tables: InputTables(spark, write_tables(tmp_path / f"in{next(numbers)}", **tables))
+
+    def input_tables(**tables):
+        return InputTables(spark, write_tables(tmp_path / f"input-{next(numbers)}", **tables))
+
+    return input_tables
 
 
 @pytest.fixture

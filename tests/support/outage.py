@@ -15,12 +15,12 @@ class Kill(BaseException):
 
 
 @contextmanager
-def outage_at_publishing(warehouse, name, kill_after=False):
+def outage_at_publishing(name, kill_after=False):
     """Fail just before a table is published or, with `kill_after`, die just after it."""
-    publish, doomed = PublishedTable.publish, warehouse.folder / name.replace("_", "/", 1)
+    publish = PublishedTable.publish
 
     def failing(table, *arguments, **notes):
-        if table.folder != doomed:
+        if table.name != name:
             return publish(table, *arguments, **notes)
         if kill_after:
             publish(table, *arguments, **notes)

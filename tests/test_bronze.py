@@ -35,7 +35,8 @@ def test_only_the_asked_days_are_opened_and_an_unreadable_one_fails(inputs, ware
     # A made-up corrupt file.
     Path(bronze.folder.path, "2024/12/01/broken.parquet").write_text("not Parquet")
 
-    ((day, file),) = values(bronze.read_days([FIRST, date(2024, 1, 1)]), "ingest_date", "source_file")
+    rows = bronze.read_days([FIRST, date(2024, 1, 1)])
+    ((day, file),) = values(rows, "ingest_date", "source_file")
     assert day == FIRST
     assert Path(file).parent.match("2024/11/30")
     assert "ingest_date" not in pq.read_schema(file.removeprefix("file:")).names

@@ -38,7 +38,7 @@ def test_labels_and_hashes(given):
 
 def test_net_operations(given):
     histories = {1: [2, 4, 4], 2: [2, 1], 3: [1, 2], 4: [4, 3]}
-    rows = [change(op, n, detail(key)) for key, ops in histories.items() for n, op in enumerate(ops)]
+    rows = [change(op, n, detail(key)) for key in histories for n, op in enumerate(histories[key])]
     net = changes.net_changes(given(order_detail_cdc=rows * 2)[DETAIL_FEED.name], DETAIL_FEED)
     assert values(net, DETAIL_FEED.key, "net_op", "last_op", "change_count") == [
         (1, 2, 4, 3),
@@ -69,7 +69,8 @@ def test_every_row_is_either_staged_or_quarantined(given, warehouse):
         change(7, 5, customer(5)),
     ]
     feed = given(customer_cdc=rows + rows[-1:])[CUSTOMER_FEED.name]
-    valid, faulty = warehouse.staging(CUSTOMER_FEED), staging.invalid_changes(warehouse, CUSTOMER_FEED)
+    valid = warehouse.staging(CUSTOMER_FEED)
+    faulty = staging.invalid_changes(warehouse, CUSTOMER_FEED)
 
     staging.stage_validated(warehouse, CUSTOMER_FEED, feed, BATCH)
     assert values(valid.read(), "customer_id") == [1, 2]

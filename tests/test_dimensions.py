@@ -69,7 +69,8 @@ def test_the_default_rules(inputs):
 
 def test_options_let_deleted_keys_return_and_ignore_case(inputs):
     options = scd2.MergeOptions(reopen_deleted=True, ignore_case_and_padding=True)
-    found = actions(scd2.merge(inputs[PRODUCTS.table], inputs["product_cdc"], PRODUCTS, BATCH, options))
+    merged = scd2.merge(inputs[PRODUCTS.table], inputs["product_cdc"], PRODUCTS, BATCH, options)
+    found = actions(merged)
     assert found["insert after an earlier delete"] == ["reopened"]
     assert "case and padding change" not in found
 
@@ -79,8 +80,10 @@ def test_separate_steps_do_not_net_changes(inputs):
     found = actions(scd2_steps.merge_stepwise(*arguments))
     assert found["price changes twice"] == ["changed", "changed", "superseded"]
     assert found["update, then delete"] == ["changed", "deleted"]
-    inserted_alone = actions(scd2_steps.insert_new(*arguments))
-    assert inserted_alone == {"insert, then update": ["created"], "insert, then delete": ["created"]}
+    assert actions(scd2_steps.insert_new(*arguments)) == {
+        "insert, then update": ["created"],
+        "insert, then delete": ["created"],
+    }
 
 
 def test_a_load_is_audited_and_a_repeat_changes_nothing(inputs, given, warehouse):

@@ -24,7 +24,8 @@ def load(given):
     def load_batch(warehouse, details=(), headers=(), at=NOW):
         inputs = given(order_detail_cdc=details, order_header_cdc=headers)
         feeds = [feed for feed, rows in ((DETAIL_FEED, details), (HEADER_FEED, headers)) if rows]
-        load_table(warehouse, FACT_TABLE, inputs.changes(feeds), Batch(warehouse.next_batch_id(), at))
+        batch = Batch(warehouse.next_batch_id(), at)
+        load_table(warehouse, FACT_TABLE, inputs.changes(feeds), batch)
 
     return load_batch
 
@@ -72,11 +73,12 @@ def test_lines_and_headers_wait_for_each_other_across_a_failure(warehouse, load)
     assert warehouse[FACT_TABLE].isEmpty()
 
     rest = ([change(2, 4, detail(10, order_id=1))], [change(2, 5, header(2, customer_id=8))])
-    with pytest.raises(Outage), outage_at_publishing(warehouse, FACT_TABLE):
+    with pytest.raises(Outage), outage_at_publishing(FACT_TABLE):
         load(warehouse, *rest)
     assert warehouse[FACT_TABLE].isEmpty()
     load(warehouse, *rest)
-    assert values(warehouse[FACT_TABLE], LINE, "customer_id", "batch_id") == [(10, 7, 3), (20, 8, 3)]
+    loaded = values(warehouse[FACT_TABLE], LINE, "customer_id", "batch_id")
+    assert loaded == [(10, 7, 3), (20, 8, 3)]
     assert warehouse["silver_waiting_lines"].isEmpty()
 
 
@@ -119,9 +121,10 @@ def test_loads_keep_the_summary_in_step_also_after_a_failure(given, warehouse, l
     adopt_silver(warehouse, given(silver_fact=[line(1, date(2023, 5, 1)), line(2)]), [FACT_TABLE])
     summary.build_summary(warehouse)
     details = [change(4, 1, detail(2, **DOUBLED)), change(2, 1, detail(3, product_id=2))]
-    with pytest.raises(Outage), outage_at_publishing(warehouse, FACT_TABLE):
+    with pytest.raises(Outage), outage_at_publishing(FACT_TABLE):
         load(warehouse, details, [change(2, 1, header(1))])
     load(warehouse, details, [change(2, 1, header(1))])
     stored = summary.monthly_summary(warehouse).table.read()
-    assert values(stored.drop("batch_id")) == values(facts.monthly_product_sales(warehouse[FACT_TABLE]))
+    afresh = facts.monthly_product_sales(warehouse[FACT_TABLE])
+    assert values(stored.drop("batch_id")) == values(afresh)
     assert values(stored, "total_sales", "batch_id") == [(10, None), (10, 2), (20, 2)]

@@ -49,14 +49,16 @@ def test_the_broadcast_limit_is_the_sessions(spark, setting, limit, as_if_large)
 
 
 def test_a_large_table_is_narrowed_to_the_range_of_the_wanted_keys(spark, as_if_large):
-    assert values(narrow_to_keys(spark.range(100), spark.range(4, 9, 4), "id"), "id") == [4, 5, 6, 7, 8]
+    narrowed = narrow_to_keys(spark.range(100), spark.range(4, 9, 4), "id")
+    assert values(narrowed, "id") == [4, 5, 6, 7, 8]
     assert narrow_to_keys(spark.range(100), spark.range(0), "id").isEmpty()
 
 
 def test_null_is_a_group(spark):
     rows = spark.sql("VALUES ('a', 1), (NULL, 2), ('b', 3) AS t(name, part)")
     groups = spark.sql("VALUES ('a', 10), (NULL, 20) AS t(name, whole)")
-    assert values(join_groups(rows, groups, ["name"])) == [(None, 2, 20), ("a", 1, 10), ("b", 3, None)]
+    joined = join_groups(rows, groups, ["name"])
+    assert values(joined) == [(None, 2, 20), ("a", 1, 10), ("b", 3, None)]
     total = groups.selectExpr("sum(whole) AS whole")
     assert values(join_groups(rows, total, []), "whole") == [30, 30, 30]
     assert values(as_one_row(total, rows.selectExpr("count(*) AS parts"))) == [(30, 3)]

@@ -37,10 +37,11 @@ def star_of(given):
         ids = count()
 
         def sale(day, amount, product_id=AXLE, customer_id=1):
-            return line(next(ids), day, amount, product_id=product_id, customer_id=customer_id)
+            keys = {"product_id": product_id, "customer_id": customer_id}
+            return line(next(ids), day, amount, sales_order_id=day.toordinal(), **keys)
 
         inputs = given(
-            silver_fact=[sale(*entry) | {"sales_order_id": entry[0].toordinal()} for entry in sales],
+            silver_fact=[sale(*entry) for entry in sales],
             silver_product=[
                 version(product(key, product_name=name, product_subcategory_id=key % 2))
                 for key, name in enumerate(["axle", "bolt", "cog", "disc"], start=1)
@@ -153,13 +154,29 @@ def test_customers_rank_among_all_customers(star_of):
 
 
 def test_all_measures_can_be_evaluated_together(star_of):
-    selection = Selection(star_of((MARCH, 8, BOLT)), ["month_start"], {"month_start": at_most(MARCH)})
+    star = star_of((MARCH, 8, BOLT))
+    selection = Selection(star, ["month_start"], {"month_start": at_most(MARCH)})
     (row,) = evaluate(selection, MEASURES, sold_only=True).collect()
     assert len(MEASURES) == 22
     assert row.total_sales == row.sales_by_region == row.sales_ytd == row.running_total_product == 8
     assert row.top_products == row.customer_rank == row.product_contribution == 1
 
 
+def test_measures_give_the_same_together_as_alone(spark, sample_dir):
+    star = SilverStar(InputTables(spark, sample_dir), Calendar.of_years(2021, 2024))
+    filters = {
+        "calendar_date": between(date(2024, 2, 10), date(2024, 5, 20)),
+        "list_price": at_least(20),
+        "state_province_name": at_most("M"),
+    }
+    selection = Selection(star, ["month_start", "category_name", "state_province_name"], filters)
+    names = ["sales_ytd", "sales_previous_year", "product_contribution", "regional_contribution"]
+    together = evaluate(selection, names)
+    for name in names:
+        alone = evaluate(selection, [name]).dropna(subset=name)
+        assert values(together.dropna(subset=name), *alone.columns) == values(alone) != []
+
+
 def test_unknown_names_are_refused(star_of):
     with pytest.raises(ValueError, match="colour"):
         Selection(star_of(), ["colour"])

@@ -43,7 +43,8 @@ def test_the_success_rate_rounds_half_to_even(spark):
 def test_the_verdict(given, warehouse, tables, options, verdict):
     inputs = given(**tables)
     adopt_silver(warehouse, inputs)
-    report = check_health(warehouse, inputs["etl_run_log"], inputs["sales_territory"], NOW, **options)
+    log, territories = inputs["etl_run_log"], inputs["sales_territory"]
+    report = check_health(warehouse, log, territories, NOW, **options)
     (summary,) = report.summary.collect()
     assert (summary.severity, summary.alert) == verdict
     assert values(report.failed_runs, "short_message") == ["Unknown error"] * summary.failed
@@ -53,8 +54,8 @@ def test_the_verdict(given, warehouse, tables, options, verdict):
 def test_lineage_follows_long_chains_and_gives_up_on_cycles(given):
     chain = [run(f"r{n}", "Failed", parent_run_id=f"r{n - 1}") for n in range(130)]
     cycle = [run(name, parent_run_id=parent) for name, parent in ("ab", "bc", "ca", "da", "ee")]
-    traced = {row[0]: row[1:] for row in values(trace_to_roots(given(etl_run_log=chain + cycle)["etl_run_log"]))}
-    assert traced == {
+    traced = trace_to_roots(given(etl_run_log=chain + cycle)["etl_run_log"])
+    assert {row[0]: row[1:] for row in values(traced)} == {
         **{f"r{n}": ("r0", n, n) for n in range(130)},
         **dict.fromkeys("abcde", (None, None, None)),
     }

@@ -40,8 +40,8 @@ def test_dense_rank(rows, within):
 
 
 def test_next_value(rows):
-    result = ordering.with_next_value(rows, "following", ["team"], ["score", "id"])
-    assert values(result) == values(rows, "*", f"lead(score) {over(['team'], 'score, id')}")
+    result = ordering.with_next_value(rows, "following", "amount", ["team"], ["score", "id"])
+    assert values(result) == values(rows, "*", f"lead(amount) {over(['team'], 'score, id')}")
 
 
 def test_ties_do_not_gather_in_one_task(rows):

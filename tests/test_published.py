@@ -5,23 +5,26 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import values
 from tidemart.model.schemas import ID, columns
+from tidemart.plans.maintenance import retired_folders
 from tidemart.plans.upsert import KeyedTable, adding_up
 from tidemart.sources.location import Location
-from tidemart.sources.published import PublishedTable
 from tidemart.sources.scratch import scratch_folder
 
 
 @pytest.fixture
-def table(spark, tmp_path):
-    return PublishedTable(Location(spark, str(tmp_path / "a table")), columns(id=ID))
+def table(warehouse):
+    return warehouse.table("test_some numbers", columns(id=ID))
 
 
 def test_readers_see_neither_drafts_nor_failed_writes(spark, table):
     assert table.read().isEmpty()
     table.replace(spark.range(2))
     table.write(spark.range(5))
+    failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('made-up failure')) AS id")
     with pytest.raises(Exception, match="made-up failure"):
-        table.replace(spark.range(100).selectExpr("if(id < 99, id, raise_error('made-up failure')) id"))
+        table.replace(failing)
+    with pytest.raises(TypeError, match="declared bigint, not string"):
+        table.replace(spark.sql("SELECT 'one' AS id"))
     assert values(table.read(), "id") == [0, 1]
 
 
@@ -34,9 +37,8 @@ def test_a_table_can_be_replaced_from_itself_while_it_is_read(spark, table):
 
 
 def test_a_repeated_append_replaces_its_earlier_attempt(spark, table):
-    table.append(spark.range(1), batch_id=1)
-    table.append(spark.range(10, 13), batch_id=2)
-    table.append(spark.range(20, 21), batch_id=2)
+    for batch_id, ids in ((1, (0, 1)), (2, (10, 13)), (2, (20, 21))):
+        table.append(table.before(batch_id), spark.range(*ids), batch_id)
     assert values(table.read(), "id") == [0, 20]
 
 
@@ -48,11 +50,14 @@ def test_the_latest_edition_is_found_and_carries_earlier_notes(table):
     assert table.latest().notes == {"first": "kept", "last": 18}
 
 
-def test_only_folders_out_of_use_are_retired(spark, table):
-    for size in (1, 2, 3):
-        table.replace(spark.range(size))
-    (retired,) = table.retired_folders(keep_editions=2)
-    assert spark.read.parquet(retired).count() == 1
+def test_only_folders_that_no_kept_edition_or_companion_uses_are_retired(spark, warehouse, table):
+    table.replace(spark.range(1))
+    warehouse.table("test_owner", table.schema).take_companion(table)
+    table.replace(spark.range(2))
+    table.publish(table.write(spark.range(3).selectExpr("id", "id AS part"), ["part"]).folders[:1])
+    table.replace(spark.range(4))
+    (retired,) = retired_folders(warehouse, keep_editions=2)
+    assert spark.read.parquet(retired).count() == 2
 
 
 def test_a_file_is_never_overwritten(spark, tmp_path):
@@ -63,8 +68,8 @@ def test_a_file_is_never_overwritten(spark, tmp_path):
     assert file.read_text() == "första"
 
 
-def test_an_upsert_rewrites_only_touched_buckets_and_drops_empty_groups(spark, table):
-    totals = PublishedTable(table.folder, columns(id=ID, total=ID))
+def test_an_upsert_rewrites_only_touched_buckets_and_drops_empty_groups(spark, warehouse):
+    totals = warehouse.table("test_totals", columns(id=ID, total=ID))
     keyed = KeyedTable(totals, ["id"], "id DIV 2", adding_up(["id"], "total"), keep="total != 0")
     first = keyed.upsert(totals.latest(), spark.range(6).withColumn("total", F.lit(1)), 1).edition
     deltas = spark.sql("VALUES (0, 5), (4, -1), (5, -1), (9, 2) AS t(id, total)")
@@ -73,10 +78,12 @@ def test_an_upsert_rewrites_only_touched_buckets_and_drops_empty_groups(spark, t
         assert values(totals.read()) == [(0, 6), (1, 1), (2, 1), (3, 1), (9, 2)]
     assert values(second.before) == [(0, 1), (4, 1), (5, 1)]
     assert values(second.after) == [(0, 6), (9, 2)]
-    assert [Path(name).name for name in second.edition.folders if name in first.folders] == ["bucket=1"]
+    kept = set(first.folders) & set(second.edition.folders)
+    assert [Path(name).name for name in kept] == ["bucket=1"]
 
 
 def test_scratch_lies_in_the_sessions_checkpoint_folder(spark):
     path = scratch_folder(spark, "test").path
-    assert path.startswith(spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir()))
+    shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
+    assert path.startswith(shared)
     assert path != scratch_folder(spark, "test").path

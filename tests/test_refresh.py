@@ -39,7 +39,7 @@ def test_setting_up_creates_every_table_and_keeps_existing_rows(given, warehouse
 def test_a_failed_refresh_is_logged_and_the_next_one_completes_it(given, warehouse):
     inputs = given(**ONE_SALE)
     seed_watermarks(warehouse, NOW)
-    with pytest.raises(Outage), outage_at_publishing(warehouse, FACT_TABLE):
+    with pytest.raises(Outage), outage_at_publishing(FACT_TABLE):
         refresh(warehouse, inputs, NOW)
 
     errors = warehouse.audit.errors.read()
@@ -76,19 +76,22 @@ def test_layers_can_run_apart(given, warehouse):
     refresh(warehouse, given(), NOW, ["silver"])
     assert values(warehouse[PRODUCTS.table], "list_price", "batch_id") == [(12, 3)]
     assert warehouse["gold_dim_product"].isEmpty()
+    with pytest.raises(ValueError, match="loaded at 2024-12-03"):
+        refresh(warehouse, given(), NOW - timedelta(days=1), ["bronze"])
     with pytest.raises(ValueError, match="platinum"):
         refresh(warehouse, given(), NOW, ["platinum"])
 
 
 def test_the_audit_row_of_a_killed_load_is_made_up_for_once(given, warehouse):
     arguments = (warehouse, PRODUCTS.table, given(**ONE_SALE).changes(), Batch(1, NOW))
-    with pytest.raises(Kill), outage_at_publishing(warehouse, PRODUCTS.table, kill_after=True):
+    with pytest.raises(Kill), outage_at_publishing(PRODUCTS.table, kill_after=True):
         load_table(*arguments)
     assert warehouse.audit.entries.read().isEmpty()
     assert warehouse.next_batch_id() == 2
     for _ in range(2):
         load_table(*arguments)
-    assert values(warehouse.audit.entries.read(), "audit_status", "rows_inserted") == [("SUCCESS", 1)]
+    audited = values(warehouse.audit.entries.read(), "audit_status", "rows_inserted")
+    assert audited == [("SUCCESS", 1)]
 
 
 def test_readers_keep_a_consistent_star_when_a_rebuild_fails(spark, given, warehouse):
@@ -102,10 +105,10 @@ def test_readers_keep_a_consistent_star_when_a_rebuild_fails(spark, given, wareh
         gold.rebuild_star(warehouse, inputs, NOW, None)
 
     rebuild([7])
-    with pytest.raises(Outage), outage_at_publishing(warehouse, gold.STAR_FACT):
+    with pytest.raises(Outage), outage_at_publishing(gold.STAR_FACT):
         rebuild([8, 9])
     gold.register_views(warehouse)
-    sold = spark.sql("SELECT product_name FROM gold_fact_sales JOIN gold_dim_product USING (product_key)")
+    sold = spark.sql("SELECT * FROM gold_fact_sales JOIN gold_dim_product USING (product_key)")
     assert values(sold, "product_name") == ["product 7"]
 
 

@@ -48,6 +48,16 @@ def test_a_running_stream_stages_each_new_file_once(warehouse, folders, deliver)
     assert values(staged, DETAIL_FEED.key, has_lineage) == [(1, True), (2, True)]
 
 
+def test_a_repeat_is_dropped_however_late_it_comes(warehouse, folders, deliver, as_if_large):
+    first, other = detail(1, order_qty=None), detail(1, order_qty=2)
+    changes = folders[DETAIL_FEED].stream()
+    for day, rows in ((date(2020, 1, 1), [first, first]), (TODAY, [first, other])):
+        deliver(DETAIL_FEED, *(change(4, 7, row, day) for row in rows))
+        staging.start_deduplication(warehouse, DETAIL_FEED, changes).awaitTermination()
+    distinct = staging.distinct_changes(warehouse, DETAIL_FEED).read()
+    assert values(distinct, "order_qty", "ingest_date") == [(None, date(2020, 1, 1)), (2, TODAY)]
+
+
 def test_a_day_waits_for_the_slower_feed(warehouse, folders, deliver):
     streams = {feed: folders[feed].stream() for feed in (HEADER_FEED, DETAIL_FEED)}
 
@@ -55,8 +65,12 @@ def test_a_day_waits_for_the_slower_feed(warehouse, folders, deliver):
         start_silver_load(warehouse, FACT_TABLE, streams, **options).awaitTermination()
         return values(warehouse[FACT_TABLE], DETAIL_FEED.key, "order_qty")
 
-    corrected = [change(2, 1, detail(1), YESTERDAY), change(4, 2, detail(1, order_qty=5), YESTERDAY)]
-    deliver(DETAIL_FEED, *corrected, change(2, 3, detail(2), TODAY))
+    deliver(
+        DETAIL_FEED,
+        change(2, 1, detail(1), YESTERDAY),
+        change(4, 2, detail(1, order_qty=5), YESTERDAY),
+        change(2, 3, detail(2), TODAY),
+    )
     assert loaded() == []
     deliver(HEADER_FEED, change(2, 1, header(1), YESTERDAY))
     assert loaded() == [(1, 5)]
@@ -71,12 +85,13 @@ def test_a_failed_micro_batch_merges_each_day_once_and_a_split_day_is_refused(
         start_silver_load(warehouse, "silver_customer", streams).awaitTermination()
 
     deliver(CUSTOMER_FEED, change(2, 1, customer(1), YESTERDAY), change(1, 2, customer(1), TODAY))
-    with pytest.raises(StreamingQueryException), outage_at_publishing(warehouse, "silver_customer"):
+    with pytest.raises(StreamingQueryException), outage_at_publishing("silver_customer"):
         merge()
     merge()
     validity = values(warehouse["silver_customer"], "valid_from", "valid_to")
     assert validity == [(datetime(2024, 12, 2), NOW)]
-    assert values(warehouse.audit.entries.read(), "audit_status") == ["FAILED", "SUCCESS", "SUCCESS"]
+    statuses = values(warehouse.audit.entries.read(), "audit_status")
+    assert statuses == ["FAILED", "SUCCESS", "SUCCESS"]
 
     deliver(CUSTOMER_FEED, change(2, 3, customer(2), TODAY))
     with pytest.raises(StreamingQueryException, match="2024-12-02"):
@@ -86,14 +101,17 @@ def test_a_failed_micro_batch_merges_each_day_once_and_a_split_day_is_refused(
 def test_a_late_change_neither_overwrites_nor_revives(warehouse, folders, deliver):
     newer = [change(4, 5, header(1, customer_id=9)), change(1, 5, header(2))]
     older = [change(2, 1, header(1)), change(2, 1, header(2))]
+    changes = folders[HEADER_FEED].stream()
     for rows in (newer, older):
         deliver(HEADER_FEED, *rows)
-        orders.start_mirror(warehouse, HEADER_FEED, folders[HEADER_FEED].stream()).awaitTermination()
+        orders.start_mirror(warehouse, HEADER_FEED, changes).awaitTermination()
     mirrored = orders.mirrored_rows(warehouse, HEADER_FEED)
     assert values(mirrored, HEADER_FEED.key, "customer_id") == [(1, 9)]
 
 
-def test_daily_sales_survive_shuffled_deliveries_and_a_failure(spark, awkward_dir, warehouse, folders):
+def test_daily_sales_survive_shuffled_deliveries_and_a_failure(
+    spark, awkward_dir, warehouse, folders
+):
     changes = InputTables(spark, awkward_dir).changes([HEADER_FEED, DETAIL_FEED])
 
     def catch_up():
@@ -105,7 +123,7 @@ def test_daily_sales_survive_shuffled_deliveries_and_a_failure(spark, awkward_di
             folders[feed].land_by_day(rows.where(f"pmod(hash(start_lsn, {feed.key}), 3) = {share}"))
         if share == 1:
             with pytest.raises(StreamingQueryException):
-                with outage_at_publishing(warehouse, "live_daily_sales"):
+                with outage_at_publishing("live_daily_sales"):
                     catch_up()
         else:
             catch_up()
@@ -120,12 +138,13 @@ def test_a_continuous_refresh_resumes_its_batch_after_a_failure(given, warehouse
         streams = {feed: folders[feed].stream() for feed in FEEDS}
         start_refresh(warehouse, streams, given()).awaitTermination()
 
-    with pytest.raises(StreamingQueryException), outage_at_publishing(warehouse, "silver_customer"):
+    with pytest.raises(StreamingQueryException), outage_at_publishing("silver_customer"):
         refresh()
     refresh()
     assert values(warehouse["gold_fact_sales"], "line_total") == [10]
     loads = warehouse.audit.entries.read().where("process_name = 'silver.load'")
-    assert values(loads.where("audit_status = 'SUCCESS'"), "batch_id", "rows_inserted") == [(1, 1)] * 3
+    succeeded = loads.where("audit_status = 'SUCCESS'")
+    assert values(succeeded, "batch_id", "rows_inserted") == [(1, 1)] * 3
 
 
 def test_each_delivery_reaches_the_star(spark, given):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.measures import periods, rankings, totals
-from tidemart.measures.selection import Selection
+from tidemart.measures.selection import Selection, SummedSelection
 from tidemart.operators.joins import join_groups, union_all
 
 
@@ -19,7 +19,7 @@ class TableMeasure(NamedTuple):
     groups: tuple[str, ...] = ()
 
 
-# The measures of each of these two families share one pass over the lines.
+# The measures of each of these two families are computed together.
 LINE_MEASURES = (
     "total_sales",
     "total_quantity",
@@ -39,7 +39,9 @@ PERIOD_MEASURES = (
 )
 TABLE_MEASURES = {
     "sales_by_category": TableMeasure(totals.sales_by_category, "total_sales", ("category_name",)),
-    "sales_by_region": TableMeasure(totals.sales_by_region, "total_sales", ("state_province_name",)),
+    "sales_by_region": TableMeasure(
+        totals.sales_by_region, "total_sales", ("state_province_name",)
+    ),
     "product_contribution": TableMeasure(totals.product_contribution, "contribution"),
     "regional_contribution": TableMeasure(totals.regional_contribution, "contribution"),
     "customer_segment": TableMeasure(totals.customer_segment, "segment"),
@@ -56,7 +58,8 @@ def evaluate(selection: Selection, measures: Sequence[str], sold_only: bool = Fa
     """One column per measure, and one row per group for which any of them gives a row.
 
     Each measure keeps or lifts the selection's filters as its definition says. One that is about
-    categories, states, product names or single customers adds that column to the groups.
+    categories, states, product names or single customers adds that column to the groups. Measures
+    that only add up sales share one pass over the lines.
 
     Args:
         sold_only: Keep only the groups that have lines passing all filters.
@@ -88,9 +91,13 @@ def _parts(selection: Selection, measures: Sequence[str], count_lines: bool) ->
         of_lines.append("line_count")
     if of_lines:
         yield totals.line_figures(selection, *of_lines)
-    if of_periods := [name for name in PERIOD_MEASURES if name in measures]:
+
+    of_periods = [name for name in PERIOD_MEASURES if name in measures]
+    with_tables = [name for name in TABLE_MEASURES if name in measures]
+    if bool(of_periods) + len(with_tables) > 1:
+        selection = SummedSelection.of(selection, periods.reach_in_days(of_periods))
+    if of_periods:
         yield periods.period_figures(selection, *of_periods)
-    for name, measure in TABLE_MEASURES.items():
-        if name in measures:
-            table = measure.compute(selection)
-            yield table.selectExpr(*selection.by, f"{measure.column} AS {name}")
+    for name in with_tables:
+        compute, column, _ = TABLE_MEASURES[name]
+        yield compute(selection).selectExpr(*selection.by, f"{column} AS {name}")

@@ -5,6 +5,7 @@ day if anything asks about days. Windows over that timeline give every figure, a
 the date filters and date groups applied. A window holds at most one row per calendar day.
 """
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -62,12 +63,11 @@ def period_figures(
 
     A sum without lines is null.
     """
-    reach = _REACH | dict.fromkeys(_MOVING_FIGURES, average_days)
     date_columns = selection.used_columns.intersection(DATE.columns)
     is_daily = bool(date_columns - _MONTH_COLUMNS or _MOVING_FIGURES.intersection(figures))
     series = selection.without(DATE.columns).by
 
-    timeline = _timeline(selection, max(reach[name] for name in figures), is_daily)
+    timeline = _timeline(selection, reach_in_days(figures, average_days), is_daily)
     steps = _with_windows(timeline, series, average_days).join(
         F.broadcast(_selected_steps(selection, is_daily)), "step"
     )
@@ -97,6 +97,12 @@ def period_figures(
     )
 
 
+def reach_in_days(figures: Iterable[str], average_days: int = MOVING_AVERAGE_DAYS) -> int:
+    """The most days by which any of the figures looks back before the first selected day."""
+    reach = _REACH | dict.fromkeys(_MOVING_FIGURES, average_days)
+    return max((reach[name] for name in figures), default=0)
+
+
 def _timeline(selection: Selection, reach_days: int, is_daily: bool) -> DataFrame:
     """Each group's `sales` per `step`, which is a day or the first of a month.
 
@@ -136,7 +142,10 @@ def _step_number(day: date, is_daily: bool) -> int:
 
 
 def _with_windows(timeline: DataFrame, series: list[str], average_days: int) -> DataFrame:
-    """Add every windowed sum. The optimizer removes those that no requested figure uses."""
+    """Add every windowed sum. The optimizer removes those that no requested figure uses.
+
+    `previous_day` and `next_day` are the neighbours of `year_before`, which leap years need.
+    """
     month = "(year(step) * 12 + month(step))"
     slot = f"{month} * {_MONTH_SLOTS} + day(step)"
 
@@ -150,8 +159,8 @@ def _with_windows(timeline: DataFrame, series: list[str], average_days: int) ->
         f"sum(sales) {_over([*series, 'year(step)'], 'step')} AS year_to_date",
         f"sum(sales) {exactly_back(month, 1)} AS month_before",
         f"sum(sales) {exactly_back(slot, _YEAR_SLOTS)} AS year_before",
-        f"sum(sales) {exactly_back(slot, _YEAR_SLOTS + 1)} AS year_and_day_before",
-        f"sum(sales) {exactly_back(slot, _YEAR_SLOTS - 1)} AS year_less_day_before",
+        f"sum(sales) {exactly_back(slot, _YEAR_SLOTS + 1)} AS previous_day",
+        f"sum(sales) {exactly_back(slot, _YEAR_SLOTS - 1)} AS next_day",
         f"sum(sales) {trailing} AS trailing_sales",
         f"count(sales) {trailing} AS trailing_days",
     )
@@ -174,9 +183,8 @@ def _same_days_last_year(selection: Selection) -> str:
     continues = f"{day_before} <=> date_sub(step, 1)"
     return f"""
         CASE WHEN month(step) != 2 OR step != last_day(step) THEN year_before
-             WHEN day(step) = 29 THEN if({continues}, NULL, year_and_day_before)
-             WHEN {continues}
-                 THEN coalesce(year_before + year_less_day_before, year_before, year_less_day_before)
+             WHEN day(step) = 29 THEN if({continues}, NULL, previous_day)
+             WHEN {continues} THEN coalesce(year_before + next_day, year_before, next_day)
              ELSE year_before END"""
 
 

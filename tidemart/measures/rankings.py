@@ -23,7 +23,9 @@ def top_products(selection: Selection, count: int = 10) -> DataFrame:
     scored = totals.selectExpr("*", "coalesce(total_sales, 0) AS score")
     best_first = Window.partitionBy(*within).orderBy(F.desc("score"))
     if within:
-        best = scored.withColumn("place", F.row_number().over(best_first)).where(f"place <= {count}")
+        # Spark applies this limit to each partition before the shuffle, too.
+        placed = scored.withColumn("place", F.row_number().over(best_first))
+        best = placed.where(f"place <= {count}")
     else:
         best = scored.orderBy(F.desc("score")).limit(count)
     rank = F.rank().over(best_first).cast("long").alias("sales_rank")

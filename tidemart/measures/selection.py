@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 from typing import Any, Self
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemart.measures.star import AXES, DATE, LINE_COLUMNS, Axis, Star
 from tidemart.operators.joins import join_lookup
+from tidemart.sources.scratch import materialize
 
 # A condition on one column. Any function from the column to a boolean column will do.
 Filter = Callable[[Column], Column]
@@ -115,3 +116,32 @@ class Selection:
             if name in self.filters:
                 rows = rows.where(self.filters[name](F.col(name)))
         return rows
+
+
+@dataclass(frozen=True, kw_only=True)
+class SummedSelection(Selection):
+    """A selection whose lines are stored daily sums, which spares each measure a pass of its own.
+
+    The sums are kept apart by whether they pass each filter, so measures can still lift filters
+    and groups. They can't add groups other than dates, or use anything but `line_total`.
+    """
+
+    sums: DataFrame
+
+    @classmethod
+    def of(cls, selection: Selection, reach_days: int) -> Self:
+        """Sum the lines of the selected days and of the `reach_days` before them."""
+        series = selection.without(DATE.columns)
+        first_day, last_day = selection.date_span
+        reached = {DATE.key: between(first_day - timedelta(days=reach_days), last_day)}
+        lines = Selection(selection.star, sorted(series.used_columns), reached).lines()
+        passes = [keep(F.col(on)).alias(f"_passes_{on}") for on, keep in series.filters.items()]
+        sums = lines.groupBy(DATE.key, *series.by, *passes).agg(
+            F.expr("sum(line_total) AS line_total")
+        )
+        return cls(selection.star, selection.by, selection.filters, sums=materialize(sums))
+
+    def lines(self) -> DataFrame:
+        passes = [f"_passes_{name}" for name in self.filters if name not in DATE.columns]
+        kept = self.sums.where(" AND ".join(passes) or "true")
+        return join_lookup(kept, self.members(DATE), DATE.key)

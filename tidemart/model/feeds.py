@@ -77,7 +77,7 @@ class Dimension:
 
 PRODUCT_FEED = Feed(
     name="product_cdc",
-    capture_instance="production_product",
+    capture_instance="product_v1",
     payload=schemas.PRODUCT,
     required=("product_name", "product_number", "standard_cost", "list_price", "sell_start_date"),
     widths={"product_name": 50, "product_number": 25, "color": 15},
@@ -85,7 +85,7 @@ PRODUCT_FEED = Feed(
 )
 CUSTOMER_FEED = Feed(
     name="customer_cdc",
-    capture_instance="sales_customer",
+    capture_instance="customer_v1",
     payload=schemas.CUSTOMER,
     required=("account_number", "customer_type"),
     widths={"account_number": 10, "customer_type": 1},
@@ -93,13 +93,13 @@ CUSTOMER_FEED = Feed(
 )
 HEADER_FEED = Feed(
     name="order_header_cdc",
-    capture_instance="sales_order_header",
+    capture_instance="order_header_v1",
     payload=schemas.ORDER_HEADER,
     required=("order_date", "due_date", "customer_id"),
 )
 DETAIL_FEED = Feed(
     name="order_detail_cdc",
-    capture_instance="sales_order_detail",
+    capture_instance="order_detail_v1",
     payload=schemas.ORDER_DETAIL,
     required=(
         "sales_order_id",

@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType
 from tidemart.model.schemas import DOUBLE, INT, columns
 from tidemart.operators.ordering import with_running_totals
 from tidemart.sources.frames import literal_frame
+from tidemart.sources.scratch import materialize
 
 Point = Sequence[float]
 
@@ -63,7 +64,7 @@ class ClusterModel:
 
 
 def fit_clusters(activity: DataFrame, clusters: int = 4) -> ClusterModel:
-    """Fit to one row per customer, which is scanned once per step and so should be stored.
+    """Fit to one row per customer.
 
     Each feature is ln(1 + x), with negative x taken as 0, scaled to mean 0 and variance 1.
     Clusters are numbered from 0 by ascending mean sales.
@@ -76,7 +77,7 @@ def fit_clusters(activity: DataFrame, clusters: int = 4) -> ClusterModel:
     if not customers:
         return ClusterModel()
 
-    points = _scaled(activity, means, deviations)
+    points = materialize(_scaled(activity, means, deviations))
     centres = _sales_group_means(points, customers, clusters)
     groups = _group_by_nearest(points, centres, centres)
     for _ in range(MAX_STEPS):
@@ -100,9 +101,11 @@ def _scaled(activity: DataFrame, means: Point, deviations: Point) -> DataFrame:
 
 
 def _sales_group_means(points: DataFrame, customers: int, clusters: int) -> list[Point]:
+    """The means of the groups that `ntile` would cut, found without sorting in one task."""
     numbered = with_running_totals(points, ["total_sales", "customer_id"], {"place": "1"})
-    position = F.expr(f"(place - 1) * {clusters} DIV {customers} AS position")
-    groups = numbered.groupBy(position).agg(F.expr(_MEAN_POINT))
+    size, larger = divmod(customers, clusters)
+    passed = (f"int(place > {n * size + min(n, larger)})" for n in range(clusters))
+    groups = numbered.groupBy(F.expr(" + ".join(passed))).agg(F.expr(_MEAN_POINT))
     return [group.mean for group in sorted(groups.collect())]
 
 

@@ -88,36 +88,43 @@ def classify(stored: DataFrame, details: DataFrame, headers: DataFrame, cutoff:
             F.expr(f"max({change}) FILTER (WHERE cdc_op = {INSERT}) AS last_insert"),
             F.expr(f"max({change}) FILTER (WHERE cdc_op = {UPDATE}) AS last_update"),
         )
-        .join(stored.selectExpr(LINE, f"{_line('', 'load_lsn')} AS old_line"), LINE, "left")
+        .join(stored.selectExpr(LINE, f"{_line_from('')} AS old_line"), LINE, "left")
         .selectExpr("*", f"last_insert.{ORDER}")
     )
-    order_headers = last_headers(narrow_to_keys(headers, details, ORDER)).selectExpr(
+    inserts = details.where(f"cdc_op = {INSERT}")
+    order_headers = last_headers(narrow_to_keys(headers, inserts, ORDER)).selectExpr(
         ORDER, f"struct({', '.join(FROM_HEADER)}) AS header"
     )
-    insert_outcome = """
+    with_header = join_lookup(per_line, order_headers, ORDER, "left", keys_from=inserts)
+    return _judge_updates(_judge_inserts(with_header), cutoff).drop(ORDER, "header")
+
+
+def _judge_inserts(lines: DataFrame) -> DataFrame:
+    outcome = """
         CASE WHEN last_insert IS NULL THEN NULL
              WHEN old_line IS NOT NULL THEN 'already_loaded'
              WHEN header IS NULL THEN 'waiting'
-             ELSE 'inserted' END"""
-    inserted = _line("last_insert.", "last_insert.start_lsn", FROM_HEADER, "header.")
+             ELSE 'inserted' END AS insert_outcome"""
+    from_header = {name: f"header.{name}" for name in FROM_HEADER}
+    inserted = _line_from("last_insert.", load_lsn="last_insert.start_lsn", **from_header)
+    loaded_line = f"if(insert_outcome = 'inserted', {inserted}, old_line) AS loaded_line"
+    return lines.selectExpr("*", outcome).selectExpr("*", loaded_line)
+
+
+def _judge_updates(lines: DataFrame, cutoff: date) -> DataFrame:
     is_same = " AND ".join(f"last_update.{name} = loaded_line.{name}" for name in COMPARED)
-    update_outcome = f"""
+    outcome = f"""
         CASE WHEN last_update IS NULL THEN NULL
              WHEN loaded_line IS NULL THEN 'unknown_line'
              WHEN loaded_line.order_date < DATE '{cutoff}' THEN 'too_late'
              WHEN {is_same} THEN 'unchanged'
-             ELSE 'corrected' END"""
-    corrected = _line("loaded_line.", "last_update.start_lsn", CORRECTED, "last_update.")
+             ELSE 'corrected' END AS update_outcome"""
+    amounts = {name: f"last_update.{name}" for name in CORRECTED}
+    corrected = _line_from("loaded_line.", load_lsn="last_update.start_lsn", **amounts)
     new_line = f"""
         CASE WHEN update_outcome = 'corrected' THEN {corrected}
-             WHEN insert_outcome = 'inserted' THEN loaded_line END"""
-    return (
-        join_lookup(per_line, order_headers, ORDER, "left", keys_from=details)
-        .selectExpr("*", f"{insert_outcome} AS insert_outcome")
-        .selectExpr("*", f"if(insert_outcome = 'inserted', {inserted}, old_line) AS loaded_line")
-        .selectExpr("*", f"{update_outcome} AS update_outcome")
-        .selectExpr(f"* EXCEPT ({ORDER}, header)", f"{new_line} AS new_line")
-    )
+             WHEN insert_outcome = 'inserted' THEN loaded_line END AS new_line"""
+    return lines.selectExpr("*", outcome).selectExpr("*", new_line)
 
 
 def new_lines(plan: DataFrame, batch: Batch) -> DataFrame:
@@ -203,11 +210,8 @@ def _split_at(fact: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     return fact.where(f"order_date < DATE '{cutoff}'"), fact.where(f"order_date >= DATE '{cutoff}'")
 
 
-def _line(source: str, lsn: str, replaced: Sequence[str] = (), replacement: str = "") -> str:
-    """SQL for a line as a struct, from columns prefixed by `source` or, if `replaced`, otherwise."""
-    fields = [
-        f"{replacement if name in replaced else source}{name} AS {name}"
-        for name in schemas.ORDER_LINE.names
-        if name != LINE
-    ]
-    return f"struct({', '.join(fields)}, {lsn} AS load_lsn)"
+def _line_from(prefix: str, **others: str) -> str:
+    """SQL for a line as a struct: `others` gives some fields, and `prefix` where the rest are."""
+    names = [*schemas.ORDER_LINE.names[1:], "load_lsn"]
+    fields = (f"{others.get(name, prefix + name)} AS {name}" for name in names)
+    return f"struct({', '.join(fields)})"

@@ -41,7 +41,7 @@ def history_faults(versions: Mapping[Dimension, DataFrame]) -> DataFrame:
         )
         for dimension, rows in versions.items()
     )
-    linked = with_next_value(stacked, "next_from", ["dimension", "row_key"], VERSION_ORDER)
+    linked = _with_next_start(stacked, "dimension", "row_key")
     found = ", ".join(f"if({condition}, '{fault}', NULL)" for fault, condition in FAULTS.items())
     each_fault = f"explode(array_compact(array({found}))) AS fault"
     return linked.selectExpr("dimension", "row_key", *VERSION_ORDER, each_fault, "valid_to")
@@ -56,7 +56,7 @@ def repair_history(versions: DataFrame, key: str) -> Repair:
     """
     empty = versions.where(FAULTS["empty"]).selectExpr("*", "'empty' AS drop_reason")
     lasting = versions.where(f"NOT ({FAULTS['empty']})")
-    linked = with_next_value(lasting, "next_from", [key], VERSION_ORDER)
+    linked = _with_next_start(lasting, key)
     hidden = linked.where("next_from = valid_from").selectExpr("*", "'same_start' AS drop_reason")
 
     end = "least(valid_to, next_from)"
@@ -69,3 +69,7 @@ def repair_history(versions: DataFrame, key: str) -> Repair:
         }
     )
     return Repair(kept.drop("next_from"), empty.unionByName(hidden.drop("next_from")))
+
+
+def _with_next_start(versions: DataFrame, *keys: str) -> DataFrame:
+    return with_next_value(versions, "next_from", "valid_from", keys, VERSION_ORDER)

@@ -112,20 +112,23 @@ def with_dense_rank(
 
 
 def with_next_value(
-    rows: DataFrame, name: str, within: Sequence[str], order: Sequence[str]
+    rows: DataFrame, name: str, value: str, within: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Add the value that the first `order` column has in the group's next row, if there is one."""
+    """Add what the SQL expression `value` is in the group's next row, if there is one."""
     blocks = _ordered_blocks(rows, [*within, *order])
     group = f"struct({', '.join(within)})"
+    head = f"min(struct({group} AS member_of, {', '.join(order)}, {value} AS _value)) AS head"
     following = (
         blocks.groupBy("_block")
-        .agg(F.expr(f"min(struct({group} AS member_of, {order[0]} AS value)) AS head"))
+        .agg(F.expr(head))
         .selectExpr("_block", "lead(head) OVER (ORDER BY _block) AS _following")
     )
-    in_block = F.lead(order[0]).over(Window.partitionBy("_block", *within).orderBy(*order))
-    across = f"if(_following.member_of = {group}, _following.value, NULL)"
-    joined = blocks.withColumn(name, in_block).join(F.broadcast(following), "_block")
-    filled = joined.withColumn(name, F.expr(f"coalesce({name}, {across})"))
+    in_block = Window.partitionBy("_block", *within).orderBy(*order)
+    # The struct tells a next row whose value is null from no next row.
+    local = blocks.withColumn(name, F.lead(F.expr(f"struct({value} AS _value)")).over(in_block))
+    found = f"""CASE WHEN {name} IS NOT NULL THEN {name}._value
+                     WHEN _following.member_of = {group} THEN _following._value END"""
+    filled = local.join(F.broadcast(following), "_block").withColumn(name, F.expr(found))
     return filled.drop("_block", "_following")
 
 

@@ -58,10 +58,10 @@ def effective_spans(
     # Cut at every start and end of the key's spans; pieces then either coincide or are disjoint.
     cuts = f"""sort_array(array_union(collect_set(start_tick) OVER (PARTITION BY {key}),
                                       collect_set(end_tick) OVER (PARTITION BY {key})))"""
-    piece = "explode(sequence(array_position(cuts, start_tick), array_position(cuts, end_tick) - 1))"
+    pieces = "sequence(array_position(cuts, start_tick), array_position(cuts, end_tick) - 1)"
     return (
         trimmed.withColumn("cuts", F.expr(cuts))
-        .selectExpr(key, "version", "cuts", f"{piece} AS piece")
+        .selectExpr(key, "version", "cuts", f"explode({pieces}) AS piece")
         .selectExpr(key, "version", "cuts[piece - 1] AS start_tick", "cuts[piece] AS end_tick")
         .groupBy(*span)
         .agg(last_version)

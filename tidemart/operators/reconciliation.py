@@ -1,5 +1,7 @@
 """Comparing the feeds with each other and with silver."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,3 +52,29 @@ def drift(state: DataFrame, changes: DataFrame, feed: Feed) -> DataFrame:
              WHEN loaded IS DISTINCT FROM {values} THEN 'differs' END"""
     compared = source.join(loaded, feed.key, "left").selectExpr(feed.key, f"{kind} AS drift")
     return compared.where("drift IS NOT NULL")
+
+
+def sales_misstatement(fact: DataFrame, details: DataFrame, cutoff: date) -> DataFrame:
+    """By how much a loaded fact overstates the source's sales, by order month and `reason`.
+
+    The reason is `deleted` for lines that the source has removed, `too_late` for changed totals
+    of lines ordered before `cutoff`, and `not_applied` for other changed totals, such as those
+    of rejected updates.
+    """
+    line = DETAIL_FEED.key
+    source = last_changes(details.select(line, "line_total", *LOG_ORDER), DETAIL_FEED).selectExpr(
+        line, "cdc_op", f"if(cdc_op = {DELETE}, 0, line_total) AS source_total"
+    )
+    stored = narrow_to_keys(fact.select(line, "order_date", "line_total"), details, line)
+    reason = f"""CASE WHEN cdc_op = {DELETE} THEN 'deleted'
+                      WHEN order_date < DATE '{cutoff}' THEN 'too_late'
+                      ELSE 'not_applied' END AS reason"""
+    return (
+        source.join(stored, line)
+        .where(f"cdc_op = {DELETE} OR line_total != source_total")
+        .groupBy(F.expr("trunc(order_date, 'month') AS month_start"), F.expr(reason))
+        .agg(
+            F.expr("count(*) AS line_count"),
+            F.expr("sum(line_total - source_total) AS overstated_sales"),
+        )
+    )

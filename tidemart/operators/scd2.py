@@ -159,7 +159,8 @@ def changed_keys(current: DataFrame, changes: DataFrame, dimension: Dimension) -
     )
     updates = changes.where(f"cdc_op = {UPDATE}")
     new = updates.groupBy(key).agg(F.expr(f"struct({extremes}) AS new"))
-    old = narrow_to_keys(current, updates, key).groupBy(key).agg(F.expr(f"struct({extremes}) AS old"))
+    named = narrow_to_keys(current, updates, key)
+    old = named.groupBy(key).agg(F.expr(f"struct({extremes}) AS old"))
     differing = ", ".join(
         f"if(new.min_{name} != old.max_{name} OR new.max_{name} != old.min_{name}, '{name}', NULL)"
         for name in names

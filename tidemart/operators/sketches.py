@@ -39,7 +39,10 @@ def unique_customers_by_period(sketches: DataFrame, by: Sequence[str], since: da
 def order_value_quantiles(
     lines: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Per group, the exact `order_count` and the named quantiles of its orders' sales."""
+    """Per group, the exact `order_count` and the named quantiles of its orders' sales.
+
+    Each quantile is the value of one of the orders, to the fifteen digits that the sketch keeps.
+    """
     orders = lines.groupBy(*by, "sales_order_id").agg(F.expr("sum(line_total) AS order_value"))
     fractions = ", ".join(map(str, quantiles.values()))
     estimates = orders.groupBy(*by).agg(

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tidemart.functions.labels import customer_type_name
 from tidemart.functions.times import date_key
 from tidemart.model.calendar import Calendar
+from tidemart.model.feeds import CUSTOMERS, PRODUCTS, Dimension
 from tidemart.operators.joins import join_lookup
 from tidemart.operators.ordering import with_surrogate_key
-from tidemart.operators.scd2 import VERSION_ORDER
+from tidemart.operators.scd2 import VERSION_ORDER, current_versions
 
 MAIN_ADDRESS_TYPE = 2
 ADDRESS_COLUMNS = ("city", "state_province_name", "country_region_name")
@@ -25,10 +26,12 @@ def with_category(products: DataFrame, subcategories: DataFrame) -> DataFrame:
     return join_lookup(products, subcategories, "product_subcategory_id", "left")
 
 
-def with_full_name(customers: DataFrame, persons: DataFrame) -> DataFrame:
+def with_full_name(
+    customers: DataFrame, persons: DataFrame, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Add first name, a space and last name. Without a person that leaves the space."""
     names = persons.withColumnRenamed("business_entity_id", "person_id")
-    return join_lookup(customers, names, "person_id", "left").selectExpr(
+    return join_lookup(customers, names, "person_id", "left", keys_from).selectExpr(
         "* EXCEPT (first_name, last_name)",
         "concat(coalesce(first_name, ''), ' ', coalesce(last_name, '')) AS full_name",
     )
@@ -54,33 +57,50 @@ def with_type_name(customers: DataFrame) -> DataFrame:
     return customers.withColumn("customer_type", customer_type_name("customer_type"))
 
 
+def keyed_current(
+    versions: DataFrame, dimension: Dimension, columns: list[str] | None = None
+) -> DataFrame:
+    """The `current_versions` of a dimension, each with its surrogate key."""
+    current = current_versions(versions, dimension.key, columns)
+    return with_surrogate_key(current, f"{dimension.name}_key", [dimension.key])
+
+
+def keyed_history(versions: DataFrame, dimension: Dimension) -> DataFrame:
+    """All versions of a dimension, each with a surrogate key of its own."""
+    return with_surrogate_key(versions, f"{dimension.name}_key", [dimension.key, *VERSION_ORDER])
+
+
 def product_dimension(versions: DataFrame, subcategories: DataFrame) -> DataFrame:
-    """One described and keyed row per given version: pass the current ones, or all."""
-    keyed = with_surrogate_key(versions, "product_key", ["product_id", *VERSION_ORDER])
-    return with_category(keyed, subcategories)
+    """The current products."""
+    return with_category(keyed_current(versions, PRODUCTS), subcategories)
+
+
+def product_history_dimension(versions: DataFrame, subcategories: DataFrame) -> DataFrame:
+    """Every version of every product."""
+    return with_category(keyed_history(versions, PRODUCTS), subcategories)
 
 
 def customer_dimension(
     versions: DataFrame, persons: DataFrame, addresses: DataFrame, territories: DataFrame
 ) -> DataFrame:
-    """One described and keyed row per given version, with or without a main address."""
-    keyed = with_surrogate_key(versions, "customer_key", ["customer_id", *VERSION_ORDER])
-    return _describe_customers(with_main_address(keyed, addresses), persons, territories)
+    """The current customers, with or without a main address."""
+    located = with_main_address(keyed_current(versions, CUSTOMERS), addresses)
+    return _describe_customers(located, versions, persons, territories)
 
 
 def customer_history_dimension(
     versions: DataFrame, persons: DataFrame, addresses: DataFrame, territories: DataFrame
 ) -> DataFrame:
-    """Like `customer_dimension`, but only for customers that have a main address."""
+    """Every version of the customers that have a main address."""
     located = with_main_address(versions, addresses).where("address_id IS NOT NULL")
-    keyed = with_surrogate_key(located, "customer_key", ["customer_id", *VERSION_ORDER])
-    return _describe_customers(keyed, persons, territories)
+    return _describe_customers(keyed_history(located, CUSTOMERS), versions, persons, territories)
 
 
 def _describe_customers(
-    customers: DataFrame, persons: DataFrame, territories: DataFrame
+    customers: DataFrame, versions: DataFrame, persons: DataFrame, territories: DataFrame
 ) -> DataFrame:
-    return with_type_name(with_territory_name(with_full_name(customers, persons), territories))
+    named = with_full_name(customers, persons, keys_from=versions)
+    return with_type_name(with_territory_name(named, territories))
 
 
 def territory_dimension(territories: DataFrame) -> DataFrame:

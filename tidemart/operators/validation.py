@@ -1,6 +1,6 @@
 """Telling sound changes from faulty ones, and converting text to declared types."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,13 @@ class Check(NamedTuple):
     column: str
     fault: str
     fails: str
-    cut_value: str = "NULL"
+    cut_value: str = "string(NULL)"
+
+    @property
+    def finding(self) -> str:
+        """SQL for the check's entry in `faults`, which is null if the row passes."""
+        entry = f"struct('{self.column}', '{self.fault}', {self.cut_value} AS cut_value)"
+        return f"if({self.fails}, {entry}, NULL)"
 
 
 class Split(NamedTuple):
@@ -50,17 +56,13 @@ def all_checks(feed: Feed) -> list[Check]:
     return [unknown_operation, *required_checks(feed), *too_long]
 
 
-def split_faulty(changes: DataFrame, checks: Iterable[Check]) -> Split:
+def split_faulty(changes: DataFrame, checks: Sequence[Check]) -> Split:
     """Split changes into those that pass every check and those that don't."""
-    checks = list(checks)
-    is_faulty = f"coalesce({' OR '.join(f'({check.fails})' for check in checks) or 'NULL'}, false)"
-    findings = ", ".join(
-        f"if({check.fails}, struct('{check.column}', '{check.fault}', string({check.cut_value})"
-        " AS col3), NULL)"
-        for check in checks
-    )
+    fails_any = " OR ".join(f"({check.fails})" for check in checks) or "false"
+    findings = ", ".join(check.finding for check in checks)
     faults = f"cast(array_compact(array({findings})) AS {schemas.FAULTS.simpleString()}) AS faults"
-    return Split(changes.where(f"NOT {is_faulty}"), changes.where(is_faulty).selectExpr("*", faults))
+    faulty = changes.where(fails_any).selectExpr("*", faults)
+    return Split(changes.where(f"({fails_any}) IS NOT TRUE"), faulty)
 
 
 def loadable(changes: DataFrame, feed: Feed) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tidemart.model.batch import Batch, end_of
 from tidemart.model.feeds import Feed
 from tidemart.operators.joins import union_all
-from tidemart.plans.silver import load_table, published_edition
+from tidemart.plans.silver import audited_edition, load_table
 from tidemart.plans.warehouse import Warehouse
 
 
@@ -26,7 +26,9 @@ def catch_up(
         load_day(warehouse, table, of_day, day)
 
 
-def load_day(warehouse: Warehouse, table: str, changes: Mapping[Feed, DataFrame], day: date) -> None:
+def load_day(
+    warehouse: Warehouse, table: str, changes: Mapping[Feed, DataFrame], day: date
+) -> None:
     """Load a day's changes as one batch at the midnight that ends it.
 
     The table records the day along with its rows, so a stopped job resumes with the next.
@@ -37,5 +39,5 @@ def load_day(warehouse: Warehouse, table: str, changes: Mapping[Feed, DataFrame]
 
 def last_loaded_day(warehouse: Warehouse, table: str) -> date:
     """The last day that `load_day` published for a table; `date.min` if there was none."""
-    notes = published_edition(warehouse, table).notes
+    notes = audited_edition(warehouse, table).notes
     return date.fromisoformat(notes.get("loaded_day", date.min.isoformat()))

@@ -5,10 +5,9 @@ of the dimensions that it was built against, and `open_star` reads those, so rea
 consistent star while a rebuild is under way or after one has failed.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -19,15 +18,24 @@ from tidemart.model.calendar import Calendar
 from tidemart.model.feeds import CUSTOMERS, FACT_TABLE, PRODUCTS, SILVER_TABLES
 from tidemart.operators import star
 from tidemart.operators.runs import latest_silver_batch
-from tidemart.operators.scd2 import current_versions
 from tidemart.plans.warehouse import Warehouse
 from tidemart.session import side_by_side
 from tidemart.sources.inputs import InputTables
-from tidemart.sources.published import Edition, PublishedTable
+from tidemart.sources.published import PublishedTable
 
 STAR_FACT = "gold_fact_sales"
 STAR_DIMENSIONS = ("gold_dim_product", "gold_dim_customer", "gold_dim_territory", "gold_dim_date")
 
+# How each dimension but the calendar is built, and from which silver tables and lookups.
+_OF_PRODUCTS = (PRODUCTS.table, "product_subcategory")
+_OF_CUSTOMERS = (CUSTOMERS.table, "person", "customer_address", "sales_territory")
+_RECIPES = {
+    "gold_dim_product": (star.product_dimension, _OF_PRODUCTS),
+    "gold_dim_product_history": (star.product_history_dimension, _OF_PRODUCTS),
+    "gold_dim_customer": (star.customer_dimension, _OF_CUSTOMERS),
+    "gold_dim_customer_history": (star.customer_history_dimension, _OF_CUSTOMERS),
+    "gold_dim_territory": (star.territory_dimension, ("sales_territory",)),
+}
 _HISTORY_SCHEMAS = {
     "gold_dim_product_history": schemas.GOLD_PRODUCT,
     "gold_dim_customer_history": schemas.GOLD_CUSTOMER,
@@ -47,67 +55,51 @@ def rebuild_star(
             partial(reload_dimension, warehouse, lookups, name, load_time, batch_id)
             for name in STAR_DIMENSIONS
         )
-        editions = [edition.number for edition in side_by_side(warehouse.spark, reloads)]
-        products, customers, territories = (warehouse[name] for name in STAR_DIMENSIONS[:3])
-        calendar = warehouse.calendar
-        reload_table(
-            warehouse,
-            STAR_FACT,
-            lambda: star.sales_fact(warehouse[FACT_TABLE], products, customers, territories, calendar),
-            load_time,
-            batch_id,
-            dimensions=dict(zip(STAR_DIMENSIONS, editions, strict=True)),
-            calendar=[calendar.first_day.isoformat(), calendar.last_day.isoformat()],
-        )
-
-
-def reload_dimension(
-    warehouse: Warehouse, lookups: InputTables, name: str, load_time: datetime, batch_id: int | None
-) -> Edition:
-    """Replace one of the star's dimensions, or a `_history` one, which has every version."""
-    build = partial(_dimension_rows, warehouse, lookups, name)
-    return reload_table(warehouse, name, build, load_time, batch_id)
+        side_by_side(warehouse.spark, reloads)
+        reload_fact(warehouse, load_time, batch_id)
 
 
-def reload_table(
+def reload_fact(
     warehouse: Warehouse,
-    name: str,
-    build: Callable[[], DataFrame],
     load_time: datetime,
     batch_id: int | None,
-    **notes: Any,
-) -> Edition:
-    """Replace a gold table with the rows that `build` gives, stamped, as one audited step."""
-    table = gold_table(warehouse, name)
-    with warehouse.audit.step(batch_id, "gold.reload", name) as step:
-        rows = build().withColumn("load_ts", time_literal(load_time))
-        if name == STAR_FACT:
-            draft = table.write(rows, ["order_year"], sales="sum(line_total)")
-        else:
-            draft = table.write(rows)
+    dimensions: Sequence[DataFrame] = (),
+) -> None:
+    """Replace the star's fact, keyed by the published dimensions.
+
+    Args:
+        dimensions: Keyed products, customers and territories to use instead of those.
+    """
+    table, calendar = warehouse.table(STAR_FACT), warehouse.calendar
+    with warehouse.audit.step(batch_id, "gold.reload", STAR_FACT) as step:
+        published = [] if dimensions else [warehouse.table(name) for name in STAR_DIMENSIONS]
+        products, customers, territories, *_ = dimensions or [each.read() for each in published]
+        rows = star.sales_fact(warehouse[FACT_TABLE], products, customers, territories, calendar)
+        draft = table.write(_stamped(rows, load_time), ["order_year"], sales="sum(line_total)")
+        span = [calendar.first_day.isoformat(), calendar.last_day.isoformat()]
+        table.publish(draft.folders, batch_id, published, calendar=span)
         step.rows_inserted = step.rows_total = draft.rows
-        step.total_sales = draft.metrics.get("sales")
-        return table.publish(draft.folders, batch_id, **notes)
+        step.total_sales = draft.metrics["sales"]
+
+
+def reload_dimension(
+    warehouse: Warehouse, lookups: InputTables, name: str, load_time: datetime, batch_id: int | None
+) -> None:
+    """Replace one of the star's dimensions, or a `_history` one, which has every version."""
+    with warehouse.audit.step(batch_id, "gold.reload", name) as step:
+        rows = _stamped(_dimension_rows(warehouse, lookups, name), load_time)
+        step.rows_inserted = step.rows_total = gold_table(warehouse, name).replace(rows, batch_id)
 
 
 def _dimension_rows(warehouse: Warehouse, lookups: InputTables, name: str) -> DataFrame:
-    customer_lookups = (lookups[t] for t in ("person", "customer_address", "sales_territory"))
-    match name:
-        case "gold_dim_product":
-            current = current_versions(warehouse[PRODUCTS.table], PRODUCTS.key)
-            return star.product_dimension(current, lookups["product_subcategory"])
-        case "gold_dim_product_history":
-            return star.product_dimension(warehouse[PRODUCTS.table], lookups["product_subcategory"])
-        case "gold_dim_customer":
-            current = current_versions(warehouse[CUSTOMERS.table], CUSTOMERS.key)
-            return star.customer_dimension(current, *customer_lookups)
-        case "gold_dim_customer_history":
-            return star.customer_history_dimension(warehouse[CUSTOMERS.table], *customer_lookups)
-        case "gold_dim_territory":
-            return star.territory_dimension(lookups["sales_territory"])
-        case "gold_dim_date":
-            return star.date_dimension(warehouse.spark, warehouse.calendar)
-    raise ValueError(f"{name} is no gold dimension")
+    if name == "gold_dim_date":
+        return star.date_dimension(warehouse.spark, warehouse.calendar)
+    build, sources = _RECIPES[name]
+    return build(*(warehouse[s] if s in SILVER_TABLES else lookups[s] for s in sources))
+
+
+def _stamped(rows: DataFrame, load_time: datetime) -> DataFrame:
+    return rows.withColumn("load_ts", time_literal(load_time))
 
 
 def latest_silver_batch_id(warehouse: Warehouse, run_log: DataFrame | None = None) -> int | None:
@@ -125,13 +117,12 @@ def open_star(warehouse: Warehouse) -> GoldStar:
     """The last star that was rebuilt completely."""
     fact = warehouse.table(STAR_FACT)
     edition = fact.latest()
-    tables = {STAR_FACT: fact.read_folders(edition.folders)}
-    for name in STAR_DIMENSIONS:
-        table = warehouse.table(name)
-        number = edition.notes.get("dimensions", {}).get(name)
-        tables[name] = table.read_folders(table.edition(number).folders) if number else table.read()
-    span = edition.notes.get("calendar")
-    return GoldStar(tables, Calendar(*map(date.fromisoformat, span)) if span else warehouse.calendar)
+    tables = {STAR_FACT: fact.read(edition)}
+    for dimension in map(warehouse.table, STAR_DIMENSIONS):
+        tables[dimension.name] = dimension.read(dimension.companion_of(edition))
+    if "calendar" not in edition.notes:
+        return GoldStar(tables, warehouse.calendar)
+    return GoldStar(tables, Calendar(*map(date.fromisoformat, edition.notes["calendar"])))
 
 
 def register_views(warehouse: Warehouse) -> None:

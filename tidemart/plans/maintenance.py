@@ -1,18 +1,20 @@
 """Occasional upkeep: repairing history, gathering small folders and finding unused ones."""
 
+from itertools import islice
+
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemart.model.feeds import Dimension
+from tidemart.model.feeds import FACT_TABLE, Dimension
 from tidemart.model.schemas import TEXT, columns
 from tidemart.operators.facts import last_headers
 from tidemart.operators.history import repair_history
 from tidemart.plans.fact_storage import recluster_fact
 from tidemart.plans.warehouse import Warehouse
 from tidemart.session import side_by_side
-from tidemart.sources.published import PublishedTable
+from tidemart.sources.published import PublishedTable, written_folder
 
-# Enough editions for readers that are under way, and for a failed job to resume from.
+# Enough editions for readers that are under way, and for a failed stream to resume from.
 KEPT_EDITIONS = 10
 
 
@@ -26,6 +28,8 @@ def repair_dimension(warehouse: Warehouse, dimension: Dimension) -> None:
     """Repair a dimension's history. Versions that change get the `merge_action` `repaired`."""
     table, batch_id = warehouse.table(dimension.table), warehouse.next_batch_id()
     with warehouse.audit.step(batch_id, "maintenance.repair", dimension.table) as step:
+        side_table = dropped_versions(warehouse, dimension)
+        dropped_earlier = side_table.companion_of(table.latest())
         kept, dropped = repair_history(table.read(), dimension.key)
         marks = {
             "merge_action": F.expr("if(repaired, 'repaired', merge_action)"),
@@ -36,32 +40,43 @@ def repair_dimension(warehouse: Warehouse, dimension: Dimension) -> None:
             warehouse.spark,
             [
                 lambda: table.write(kept.withColumns(marks), repaired=repaired),
-                lambda: dropped_versions(warehouse, dimension).append(dropped, batch_id),
+                lambda: side_table.append(dropped_earlier, dropped, batch_id),
             ],
         )
-        table.publish(draft.folders, batch_id, row_count=draft.rows)
+        table.publish(draft.folders, batch_id, [side_table], row_count=draft.rows)
         step.rows_updated, step.rows_total = draft.metrics["repaired"], draft.rows
 
 
 def compact_silver(warehouse: Warehouse) -> None:
     """Gather the folders that each load adds to the fact and to its known headers."""
     recluster_fact(warehouse)
-    headers = warehouse.table("silver_known_headers")
-    with warehouse.audit.step(None, "maintenance.compact", "silver_known_headers") as step:
-        by_order = last_headers(headers.read()).orderBy("sales_order_id")
-        step.rows_total = headers.replace(by_order, headers.latest().batch_id)
+    fact, headers = warehouse.table(FACT_TABLE), warehouse.table("silver_known_headers")
+    with warehouse.audit.step(None, "maintenance.compact", headers.name) as step:
+        known = last_headers(headers.read(headers.companion_of(fact.latest())))
+        step.rows_total = headers.replace(known.orderBy("sales_order_id"))
+        fact.take_companion(headers)
 
 
 def retired_folders(warehouse: Warehouse, keep_editions: int = KEPT_EDITIONS) -> list[str]:
-    """The data folders that no table has used in its last `keep_editions` editions.
+    """The data folders that neither any table's last `keep_editions` nor their companions use.
 
     They hold superseded editions and failed writes, and can be expired while no job is running.
     """
-    tables = (name.removesuffix("/editions") for name in warehouse.folder.glob("*/*/editions"))
+    if keep_editions < 1:
+        raise ValueError("The latest edition must be kept")
+    tables = {name: warehouse.table(name, StructType()) for name in warehouse.table_names()}
+    needed = set()
+    for table in tables.values():
+        for edition in islice(table.history(), keep_editions):
+            needed |= {(table.name, edition.number), *edition.companions.items()}
+    used = {
+        (name, written_folder(folder))
+        for name, number in needed
+        for folder in tables[name].edition(number).folders
+    }
     return [
-        folder
-        for name in tables
-        for folder in PublishedTable(warehouse.folder / name, StructType()).retired_folders(
-            keep_editions
-        )
+        (table.folder / folder).path
+        for table in tables.values()
+        for folder in table.written_folders()
+        if (table.name, folder) not in used
     ]

@@ -23,7 +23,9 @@ def store_customer_sketches(warehouse: Warehouse, star: Star, by: Sequence[str])
     return warehouse.store("models_customer_sketches", sketches)
 
 
-def cluster_customers(warehouse: Warehouse, star: Star, today: date, clusters: int = 4) -> DataFrame:
+def cluster_customers(
+    warehouse: Warehouse, star: Star, today: date, clusters: int = 4
+) -> DataFrame:
     """Learn and store customer clusters, and return each buying customer with their cluster."""
     activity = materialize(customer_activity(Selection(star), today))
     model = fit_clusters(activity, clusters)

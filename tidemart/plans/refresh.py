@@ -6,12 +6,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from tidemart.model.batch import Batch
-from tidemart.model.feeds import FEEDS, TARGETS, Feed
+from tidemart.model.feeds import FEEDS, SILVER_TABLES, TARGETS, Feed
 from tidemart.operators.changes import highest_lsn
 from tidemart.operators.runs import highest_batch_id
 from tidemart.plans.bronze import ingest
 from tidemart.plans.gold import rebuild_star
-from tidemart.plans.silver import load_silver
+from tidemart.plans.silver import check_time_advances, load_silver
 from tidemart.plans.warehouse import Warehouse
 from tidemart.sources.inputs import InputTables
 
@@ -40,6 +40,9 @@ def refresh(
     batch = Batch(warehouse.next_batch_id(after=logged), process_time)
 
     with warehouse.audit.step(batch.id, "refresh"):
+        # Silver looks for copies only from the day of its last load on, so none may land earlier.
+        for name in SILVER_TABLES:
+            check_time_advances(warehouse.table(name).latest(), process_time)
         if "bronze" in layers:
             with warehouse.audit.step(batch.id, "bronze"):
                 source = inputs.changes()

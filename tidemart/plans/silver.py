@@ -5,49 +5,18 @@ row, so a job that is killed at any point can be run again: a table that has the
 and an audit row that didn't get written is made up for.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import partial
+from collections.abc import Mapping
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from tidemart.model.batch import Batch
-from tidemart.model.feeds import (
-    DETAIL_FEED,
-    DIMENSIONS,
-    FACT_TABLE,
-    HEADER_FEED,
-    SILVER_TABLES,
-    TARGETS,
-    Dimension,
-    Feed,
-)
-from tidemart.operators import facts, scd2
-from tidemart.operators.joins import union_all
-from tidemart.operators.validation import loadable, required_checks, split_faulty
-from tidemart.plans import fact_storage
-from tidemart.plans.audit import Step
+from tidemart.model.feeds import FACT_TABLE, SILVER_TABLES, TARGETS, Feed
 from tidemart.plans.staging import empty_staging, stage_changes
-from tidemart.plans.summary import SUMMARY_EDITION, update_summary
+from tidemart.plans.table_loads import DimensionLoad, FactLoad
 from tidemart.plans.warehouse import Warehouse
-from tidemart.session import side_by_side
-from tidemart.sources.frames import empty_frame
 from tidemart.sources.published import Edition
-from tidemart.sources.scratch import materialize_measured
-
-# The note in which each edition of the fact names the edition of the lines that wait for it.
-WAITING_EDITION = "waiting_edition"
-
-_DIMENSIONS = {dimension.table: dimension for dimension in DIMENSIONS}
-
-
-@dataclass
-class _NextEdition:
-    """What a table is about to publish."""
-
-    folders: Sequence[str]
-    notes: dict[str, Any] = field(default_factory=dict)
 
 
 def load_silver(
@@ -77,27 +46,19 @@ def load_table(
     Changes that lack a required value go to the feed's quarantine. `progress` is published with
     the table as notes, for callers that need to know later how far it got.
     """
-    table = warehouse.table(name)
-    stored = published_edition(warehouse, name)
+    table, stored = warehouse.table(name), audited_edition(warehouse, name)
     if stored.includes(batch.id):
         return
     with warehouse.audit.step(batch.id, "silver.load", name) as step:
-        process_time = batch.process_time.isoformat()
-        if process_time < stored.notes.get("process_time", ""):
-            raise ValueError(f"{name} was loaded at {stored.notes['process_time']} already")
-        own = {feed: rows for feed, rows in changes.items() if TARGETS[feed] == name}
-        quarantines = [partial(_quarantine, warehouse, feed, own[feed], batch) for feed in own]
-        write = partial(_write_table, warehouse, name, stored, own, batch, step)
-        written, *rejected = side_by_side(warehouse.spark, [write, *quarantines])
-
-        step.rows_rejected = sum(rejected)
-        if step.rows_total is None:
-            step.rows_total = _row_count(warehouse, name, stored) + step.rows_inserted
-        notes = {"audit": step.audit_row(), "process_time": process_time, **written.notes}
-        table.publish(written.folders, batch.id, row_count=step.rows_total, **notes, **progress)
+        check_time_advances(stored, batch.process_time)
+        kind = FactLoad if name == FACT_TABLE else DimensionLoad
+        load = kind(warehouse, table, stored, batch, step)
+        folders = load.write({feed: changes[feed] for feed in changes if TARGETS[feed] == name})
+        notes = {"audit": step.audit_row(), "process_time": batch.process_time.isoformat()}
+        table.publish(folders, batch.id, load.companions, **load.notes, **notes, **progress)
 
 
-def published_edition(warehouse: Warehouse, name: str) -> Edition:
+def audited_edition(warehouse: Warehouse, name: str) -> Edition:
     """A silver table's latest edition, after making sure that its load is in the audit trail."""
     edition = warehouse.table(name).latest()
     if "audit" in edition.notes:
@@ -105,104 +66,8 @@ def published_edition(warehouse: Warehouse, name: str) -> Edition:
     return edition
 
 
-def _row_count(warehouse: Warehouse, name: str, edition: Edition) -> int:
-    if "row_count" in edition.notes:
-        return edition.notes["row_count"]
-    return warehouse.table(name).read_folders(edition.folders).count()
-
-
-def _quarantine(warehouse: Warehouse, feed: Feed, changes: DataFrame, batch: Batch) -> int:
-    faulty = split_faulty(changes, required_checks(feed)).faulty
-    stamped = faulty.selectExpr("*", f"{batch.id}L AS batch_id")
-    return warehouse.quarantine(feed).append(stamped, batch.id)
-
-
-def _write_table(
-    warehouse: Warehouse,
-    name: str,
-    stored: Edition,
-    changes: Mapping[Feed, DataFrame],
-    batch: Batch,
-    step: Step,
-) -> _NextEdition:
-    if not changes:
-        return _NextEdition(stored.folders)
-    valid = {feed: loadable(rows, feed) for feed, rows in changes.items()}
-    if name == FACT_TABLE:
-        return _write_fact(warehouse, stored, valid, batch, step)
-    dimension = _DIMENSIONS[name]
-    return _write_dimension(warehouse, dimension, stored, valid[dimension.feed], batch, step)
-
-
-def _write_dimension(
-    warehouse: Warehouse,
-    dimension: Dimension,
-    stored: Edition,
-    changes: DataFrame,
-    batch: Batch,
-    step: Step,
-) -> _NextEdition:
-    table = warehouse.table(dimension.table)
-    versions = table.read_folders(stored.folders)
-    decisions, decided = materialize_measured(
-        scd2.decide(versions, changes, dimension, warehouse.merge_options)
-    )
-    if not decided["rows"]:
-        return _NextEdition(stored.folders)
-    draft = table.write(
-        scd2.apply(versions, decisions, dimension, batch),
-        added=f"count_if(batch_id = {batch.id} AND merge_action IN {scd2.ADDED})",
-        closed=f"count_if(batch_id = {batch.id} AND merge_action IN {scd2.CLOSED})",
-        deleted=f"count_if(batch_id = {batch.id} AND merge_action = 'deleted')",
-    )
-    step.rows_inserted, step.rows_closed = draft.metrics["added"], draft.metrics["closed"]
-    step.rows_deleted, step.rows_total = draft.metrics["deleted"], draft.rows
-    return _NextEdition(draft.folders)
-
-
-def _write_fact(
-    warehouse: Warehouse,
-    stored: Edition,
-    changes: Mapping[Feed, DataFrame],
-    batch: Batch,
-    step: Step,
-) -> _NextEdition:
-    """Lines and headers may arrive in different batches, so each is kept for the other."""
-    spark, table = warehouse.spark, warehouse.table(FACT_TABLE)
-    waiting = warehouse.table("silver_waiting_lines")
-    known_headers = warehouse.table("silver_known_headers")
-    cutoff = facts.correction_cutoff(batch.process_time, warehouse.correction_days)
-
-    details, headers = (
-        changes[feed] if feed in changes else empty_frame(spark, feed.schema)
-        for feed in (DETAIL_FEED, HEADER_FEED)
-    )
-    carried = waiting.read_folders(waiting.edition(stored.notes.get(WAITING_EDITION, 0)).folders)
-    planning = partial(
-        materialize_measured,
-        facts.plan_load(
-            table.read_folders(stored.folders),
-            union_all([details, carried]),
-            union_all([headers, known_headers.read()]),
-            cutoff,
-        ),
-        inserted="count_if(insert_outcome = 'inserted')",
-        corrected="count_if(update_outcome = 'corrected')",
-    )
-    remembering = partial(known_headers.append, facts.last_headers(headers), batch.id)
-    (plan, planned), _ = side_by_side(spark, [planning, remembering])
-    step.rows_inserted, step.rows_updated = planned["inserted"], planned["corrected"]
-
-    settled = fact_storage.settled_folders(stored, cutoff)
-    unsettled = table.read_folders(sorted(set(stored.folders) - set(settled)))
-    lines = facts.apply_plan(unsettled, plan, batch, cutoff)
-    writing = partial(fact_storage.write_lines, table, lines, cutoff)
-    carrying = partial(waiting.replace, facts.waiting_inserts(plan), batch.id)
-    draft, _ = side_by_side(spark, [writing, carrying])
-    if not settled:
-        step.rows_total = draft.rows
-
-    notes = {fact_storage.SETTLED_BEFORE: str(cutoff), WAITING_EDITION: waiting.latest().number}
-    if SUMMARY_EDITION in stored.notes:
-        notes[SUMMARY_EDITION] = update_summary(warehouse, plan, batch).number
-    return _NextEdition([*settled, *draft.folders], notes)
+def check_time_advances(stored: Edition, process_time: datetime) -> None:
+    """Refuse a time before a table's last load, at which versions would end before they start."""
+    loaded_at = stored.notes.get("process_time")
+    if loaded_at and process_time < datetime.fromisoformat(loaded_at):
+        raise ValueError(f"Can't load at {process_time}: silver was loaded at {loaded_at} already")

@@ -122,9 +122,10 @@ def _stage_or_quarantine(
     batch: Batch,
 ) -> None:
     with warehouse.audit.step(batch.id, "staging.check", feed.name) as step:
+        stamped = faulty.selectExpr("*", f"{batch.id}L AS batch_id")
         writes = [
             partial(warehouse.staging(feed).replace, staged, batch.id),
-            partial(quarantine.append, faulty.selectExpr("*", f"{batch.id}L AS batch_id"), batch.id),
+            partial(quarantine.append, quarantine.before(batch.id), stamped, batch.id),
         ]
         step.rows_inserted, step.rows_rejected = side_by_side(warehouse.spark, writes)
         step.rows_read = step.rows_inserted + step.rows_rejected

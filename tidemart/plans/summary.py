@@ -10,9 +10,6 @@ from tidemart.plans.upsert import KeyedTable, adding_up
 from tidemart.plans.warehouse import Warehouse
 from tidemart.sources.published import Edition
 
-# The note in which each edition of the fact names the edition of the summary that matches it.
-SUMMARY_EDITION = "summary_edition"
-
 
 def monthly_summary(warehouse: Warehouse) -> KeyedTable:
     """`batch_id` is the last batch that touched a group; null if none has since the build."""
@@ -29,18 +26,19 @@ def monthly_summary(warehouse: Warehouse) -> KeyedTable:
 def build_summary(warehouse: Warehouse) -> None:
     """Summarise the whole fact afresh."""
     fact = warehouse.table(FACT_TABLE)
-    stored = fact.latest()
-    totals = facts.monthly_product_sales(fact.read_folders(stored.folders))
-    built = monthly_summary(warehouse).upsert(Edition(), totals, stored.batch_id)
-    fact.publish(stored.folders, stored.batch_id, **{SUMMARY_EDITION: built.edition.number})
+    summary = monthly_summary(warehouse)
+    summary.upsert(Edition(), facts.monthly_product_sales(fact.read()), fact.latest().batch_id)
+    fact.take_companion(summary.table)
 
 
-def update_summary(warehouse: Warehouse, plan: DataFrame, batch: Batch) -> Edition:
+def update_summary(warehouse: Warehouse, plan: DataFrame, batch: Batch) -> None:
     """Add the effect of a load that is planned on the stored fact, without reading the fact.
 
-    It builds on the summary that matches the stored fact, so a repeat counts nothing twice.
+    It builds on the summary that belongs with the stored fact, so a repeat counts nothing twice.
     """
     summary = monthly_summary(warehouse)
-    base = summary.table.edition(warehouse.table(FACT_TABLE).latest().notes[SUMMARY_EDITION])
+    base = summary.table.companion_of(warehouse.table(FACT_TABLE).latest())
+    if not base.number:
+        raise ValueError(f"{summary.table.name} must be built before it can be updated")
     deltas = facts.monthly_product_deltas(plan).selectExpr("*", f"{batch.id}L AS batch_id")
-    return summary.upsert(base, deltas, batch.id).edition
+    summary.upsert(base, deltas, batch.id)

@@ -76,7 +76,13 @@ class Warehouse:
 
     def table(self, name: str, schema: StructType | None = None) -> PublishedTable:
         """A table of the regular load or, given its `schema`, one that another job keeps."""
-        return PublishedTable(self.folder / name.replace("_", "/", 1), schema or TABLE_SCHEMAS[name])
+        folder = self.folder / name.replace("_", "/", 1)
+        return PublishedTable(name, folder, TABLE_SCHEMAS[name] if schema is None else schema)
+
+    def table_names(self) -> list[str]:
+        """The tables that any job has published."""
+        folders = self.folder.glob("*/*/editions")
+        return [folder.removesuffix("/editions").replace("/", "_") for folder in folders]
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a report or model table with `rows`, and return them as stored."""

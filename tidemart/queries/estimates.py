@@ -47,6 +47,7 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product subcategory's sales for the thirty days after `TRAINING_DAYS`."""
     warehouse, by = new_warehouse(InputTables(spark, data_dir)), ["product_subcategory_id"]
-    fitted = models.train_sales_forecast(warehouse, silver_star(spark, data_dir), by, *TRAINING_DAYS)
-    days = forecast(fitted, TRAINING_DAYS[1] + timedelta(days=1), FORECAST_DAYS)
+    star, (first_day, last_day) = silver_star(spark, data_dir), TRAINING_DAYS
+    fitted = models.train_sales_forecast(warehouse, star, by, first_day, last_day)
+    days = forecast(fitted, last_day + timedelta(days=1), FORECAST_DAYS)
     return days.select(*by, "forecast_date", "forecast_sales", "train_rmse")

@@ -1,16 +1,18 @@
 """Rebuilding the star, whole or table by table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.model import schemas
 from tidemart.model.feeds import CUSTOMERS, DIMENSIONS, FACT_TABLE, PRODUCTS, SILVER_TABLES
 from tidemart.operators import star
-from tidemart.operators.ordering import with_surrogate_key
-from tidemart.operators.scd2 import current_versions
 from tidemart.plans import gold
-from tidemart.queries.common import CALENDAR, NOW, new_warehouse, present
+from tidemart.queries.common import NOW, new_warehouse, present
+from tidemart.session import side_by_side
 from tidemart.sources.inputs import InputTables
+from tidemart.sources.scratch import materialize
 
 _VERSION_MARKS = ("is_current", "load_lsn")
 
@@ -66,17 +68,11 @@ def gold_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star's fact, with the surrogate keys of the current dimensions."""
     inputs = InputTables(spark, data_dir)
-    warehouse = new_warehouse(inputs)
-
-    def build() -> DataFrame:
-        products, customers = (
-            with_surrogate_key(current_versions(inputs[d.table], d.key, []), f"{d.name}_key", [d.key])
-            for d in DIMENSIONS
-        )
-        territories = star.territory_dimension(inputs["sales_territory"])
-        return star.sales_fact(inputs[FACT_TABLE], products, customers, territories, CALENDAR)
-
-    gold.reload_table(warehouse, gold.STAR_FACT, build, NOW, warehouse.next_batch_id())
+    warehouse = new_warehouse(inputs, FACT_TABLE)
+    keyed = [star.keyed_current(inputs[each.table], each, columns=[]) for each in DIMENSIONS]
+    keyed.append(star.territory_dimension(inputs["sales_territory"]))
+    dimensions = side_by_side(spark, (partial(materialize, keys) for keys in keyed))
+    gold.reload_fact(warehouse, NOW, warehouse.next_batch_id(), dimensions)
     return warehouse[gold.STAR_FACT].drop("order_date", "load_ts")
 
 

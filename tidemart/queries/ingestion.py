@@ -113,4 +113,5 @@ def watermark_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         copied = [feed for feed in FEEDS if feed.name in names]
         bronze.set_watermarks(warehouse, copied, bound, end_of(day))
         states.append(warehouse["control_watermarks"].selectExpr("*", f"DATE '{day}' AS run_date"))
-    return present(union_all(states), "run_date", "table_name AS feed", "last_lsn", "last_processed")
+    history = union_all(states)
+    return present(history, "run_date", "table_name AS feed", "last_lsn", "last_processed")

@@ -1,5 +1,7 @@
 """The quality and freshness of the data."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.model.batch import Batch
@@ -13,16 +15,21 @@ from tidemart.model.feeds import (
     PRODUCTS,
     SILVER_TABLES,
     TARGETS,
+    Dimension,
     Feed,
 )
-from tidemart.operators import facts, quality, reconciliation, scd2
+from tidemart.operators import delivery, facts, quality, reconciliation, scd2
 from tidemart.operators.changes import stack_feeds
-from tidemart.operators.joins import as_one_row, union_all
+from tidemart.operators.joins import as_one_row, narrow_to_keys, union_all
 from tidemart.operators.validation import loadable
 from tidemart.queries.common import CALENDAR, NOW, present
+from tidemart.session import side_by_side
 from tidemart.sources.inputs import InputTables
 from tidemart.sources.scratch import materialize
 
+# The load that the comparisons with the source assume. Nothing of it is stored.
+_BATCH = Batch(1, NOW)
+
 
 def etl_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How stale each silver table is, and how many changes wait for it."""
@@ -58,7 +65,8 @@ def dq_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_dropped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored order lines that the star loses, and why."""
     dropped = quality.dropped_lines(*_silver(InputTables(spark, data_dir)), CALENDAR)
-    return dropped.select(facts.LINE, "product_state", "customer_state", "in_calendar", "line_total")
+    reasons = ("product_state", "customer_state", "in_calendar")
+    return dropped.select(facts.LINE, *reasons, "line_total")
 
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,21 +77,46 @@ def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_silver_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys on which silver, once it has loaded the feeds, disagrees with the source."""
-    inputs, batch = InputTables(spark, data_dir), Batch(1, NOW)
-    changes = inputs.changes()
-    valid = {feed: loadable(rows, feed) for feed, rows in changes.items()}
-
-    loaded = {}
-    for dimension in DIMENSIONS:
-        merged = scd2.merge(inputs[dimension.table], valid[dimension.feed], dimension, batch)
-        loaded[dimension.feed] = scd2.current_versions(merged, dimension.key, dimension.feed.values)
-    fact, cutoff = inputs[FACT_TABLE], facts.correction_cutoff(NOW)
-    plan = materialize(facts.plan_load(fact, valid[DETAIL_FEED], valid[HEADER_FEED], cutoff))
-    loaded[DETAIL_FEED] = facts.apply_plan(fact, plan, batch, cutoff)
-
-    drifted = {f: reconciliation.drift(state, changes[f], f) for f, state in loaded.items()}
+    inputs = InputTables(spark, data_dir)
+    loads = {each.feed: partial(_current_after_merge, inputs, each) for each in DIMENSIONS}
+    loads[DETAIL_FEED] = partial(_fact_after_load, inputs)
+    drifted = {
+        feed: reconciliation.drift(state, inputs[feed.name], feed)
+        for feed, state in zip(loads, side_by_side(spark, loads.values()), strict=True)
+    }
     return stack_feeds(drifted, "drift")
 
 
+def sales_misstatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What ignored deletes and refused corrections do to each month's sales after a load."""
+    inputs, cutoff = InputTables(spark, data_dir), facts.correction_cutoff(NOW)
+    loaded = _fact_after_load(inputs)
+    return present(reconciliation.sales_misstatement(loaded, inputs[DETAIL_FEED.name], cutoff))
+
+
+def feed_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each feed's daily rows were new, repeated or too late for a watermark."""
+    return delivery.delivery_report(InputTables(spark, data_dir).changes())
+
+
+def cdc_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places in the feeds where a change must have been lost."""
+    return present(delivery.chain_breaks(InputTables(spark, data_dir).changes()))
+
+
+def _current_after_merge(inputs: InputTables, dimension: Dimension) -> DataFrame:
+    changes = loadable(inputs[dimension.feed.name], dimension.feed)
+    stored = narrow_to_keys(inputs[dimension.table], inputs[dimension.feed.name], dimension.key)
+    merged = scd2.merge(stored, changes, dimension, _BATCH)
+    return scd2.current_versions(merged, dimension.key, dimension.feed.values)
+
+
+def _fact_after_load(inputs: InputTables) -> DataFrame:
+    fact, cutoff = inputs[FACT_TABLE], facts.correction_cutoff(NOW)
+    details, headers = (loadable(inputs[feed.name], feed) for feed in (DETAIL_FEED, HEADER_FEED))
+    plan = materialize(facts.plan_load(fact, details, headers, cutoff))
+    return facts.apply_plan(fact, plan, _BATCH, cutoff)
+
+
 def _silver(inputs: InputTables) -> tuple[DataFrame, DataFrame, DataFrame]:
     return inputs[FACT_TABLE], inputs[PRODUCTS.table], inputs[CUSTOMERS.table]

@@ -1,5 +1,6 @@
 WITH flows AS (
-    SELECT order_date, CASE WHEN year(ship_date) BETWEEN 2021 AND 2024 THEN ship_date END AS shipped,
+    SELECT order_date,
+           CASE WHEN year(ship_date) BETWEEN 2021 AND 2024 THEN ship_date END AS shipped,
            sum(line_total) AS sales
     FROM {{star_lines}}
     GROUP BY ALL

@@ -63,7 +63,7 @@ def stream_change_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(inputs)
     for _, streams in _deliveries(warehouse, inputs, [DETAIL_FEED]):
         staging.start_deduplication(warehouse, DETAIL_FEED, streams[DETAIL_FEED]).awaitTermination()
-    distinct = staging.distinct_changes(warehouse, DETAIL_FEED)
+    distinct = staging.distinct_changes(warehouse, DETAIL_FEED).read()
     return present(distinct, *DETAIL_FEED.payload.names, *CHANGE_IDENTITY)
 
 
@@ -135,7 +135,7 @@ def stream_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def _deliveries(
     warehouse: Warehouse, inputs: InputTables, feeds: Sequence[Feed]
 ) -> Iterator[tuple[date, dict[Feed, DataFrame]]]:
-    """Deliver the backlog and then the newest day; after each, give its last day and the streams."""
+    """Deliver the backlog, then the newest day; after each, give its last day and the streams."""
     folders = [BronzeFeed(warehouse.folder / "deliveries" / feed.name, feed) for feed in feeds]
     splits = (partial(folder.split_by_day, inputs[folder.feed.name]) for folder in folders)
     waiting = side_by_side(warehouse.spark, splits)

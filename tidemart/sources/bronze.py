@@ -97,10 +97,13 @@ class BronzeFeed:
             return empty_frame(spark, columns(schema, source_file=TEXT))
         return _with_lineage(read_parquet(spark, schema, paths))
 
-    def stream(self) -> DataFrame:
-        """The changes of all present and future files, as a stream."""
+    def stream(self, **options: str) -> DataFrame:
+        """The changes of all present and future files, with `options` of Spark's file source.
+
+        A stream can't take rows back, so it sees a retried copy as a repeated delivery.
+        """
         self.folder.make_folder()
-        reader = self.folder.spark.readStream.schema(self.feed.schema)
+        reader = self.folder.spark.readStream.schema(self.feed.schema).options(**options)
         return _with_lineage(reader.parquet(self.folder.path, recursiveFileLookup=True))
 
     def _day_folder(self, day: date) -> Location:

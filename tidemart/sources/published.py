@@ -12,9 +12,8 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
-from itertools import islice
-from typing import Any
+from dataclasses import asdict, dataclass, field
+from typing import Any, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -27,13 +26,20 @@ from tidemart.sources.location import Location
 class Edition:
     """One published state of a table. Number 0 is the empty table that precedes all others.
 
-    `notes` tell the next job how far this one got; they are carried on until they are set again.
+    Attributes:
+        companions: The editions of other tables that belong with this one. A job that writes
+            several tables publishes its main one last and names the others here, so that a
+            failure in between leaves nothing that the next job builds on.
+        notes: What the next job needs to know about how far this one got.
+
+    Both are carried on from edition to edition until they are set again.
     """
 
     number: int = 0
     folders: Sequence[str] = ()
     batch_id: int | None = None
-    notes: Mapping[str, Any] = field(default_factory=dict)
+    companions: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
 
     def includes(self, batch_id: int) -> bool:
         """Whether that batch, or a later one, has been published."""
@@ -58,31 +64,42 @@ def partition_value(folder: str, column: str) -> str | None:
     return {name: value for name, equals, value in pairs if equals}.get(column)
 
 
+def written_folder(folder: str) -> str:
+    """The folder of the write that a folder of an edition came from: itself, or one above it."""
+    return "/".join(name for name in folder.split("/") if "=" not in name)
+
+
 @dataclass(frozen=True)
 class PublishedTable:
     """A table in a folder of its own. Until something is published, it reads as empty."""
 
+    name: str
     folder: Location
     schema: StructType
 
     def edition(self, number: int) -> Edition:
         if number == 0:
             return Edition()
-        return Edition(number, **json.loads(self._edition_file(number).read_text()))
+        return Edition(**json.loads(self._edition_file(number).read_text()))
 
     def history(self) -> Iterator[Edition]:
         """The editions, newest first."""
         return map(self.edition, range(self._latest_number(), 0, -1))
 
     def latest(self) -> Edition:
-        return next(self.history(), Edition())
+        return self.edition(self._latest_number())
 
     def before(self, batch_id: int) -> Edition:
         """The table as a batch found it, whatever earlier attempts at that batch published."""
         return next((e for e in self.history() if not e.includes(batch_id)), Edition())
 
-    def read(self) -> DataFrame:
-        return self.read_folders(self.latest().folders)
+    def companion_of(self, other: Edition) -> Edition:
+        """The edition of this table that belongs with an edition of another."""
+        return self.edition(other.companions.get(self.name, 0))
+
+    def read(self, edition: Edition | None = None) -> DataFrame:
+        """The rows of an edition, by default the latest."""
+        return self.read_folders((edition or self.latest()).folders)
 
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
         """The rows in some of the table's folders. One with a scheme lies outside the table's."""
@@ -96,21 +113,28 @@ class PublishedTable:
         """
         name = f"data/{uuid.uuid4().hex}"
         target = self.folder / name
-        wanted = [*self.schema.names, *partition_by]
-        if rows.columns != wanted:
-            rows = rows.selectExpr(*wanted)
-        measured = write_parquet(rows, target.path, partition_by, **metrics)
+        declared = rows.selectExpr(*self.schema.names, *partition_by)
+        self._check_types(declared.schema)
+        measured = write_parquet(declared, target.path, partition_by, **metrics)
         if not partition_by:
             return Draft([name], measured)
         partitions = target.glob("/".join(f"{column}=*" for column in partition_by))
         return Draft([f"{name}/{partition}" for partition in partitions], measured)
 
-    def publish(self, folders: Iterable[str], batch_id: int | None = None, **notes: Any) -> Edition:
-        """Make `folders` the table, in one step."""
+    def publish(
+        self,
+        folders: Iterable[str],
+        batch_id: int | None = None,
+        companions: Iterable[Self] = (),
+        **notes: Any,
+    ) -> Edition:
+        """Make `folders` the table, in one step, together with `companions` as they are now."""
         previous = self.latest()
-        content = {"folders": list(folders), "batch_id": batch_id, "notes": previous.notes | notes}
-        self._edition_file(previous.number + 1).write_text(json.dumps(content, indent=2))
-        return Edition(previous.number + 1, **content)
+        pinned = previous.companions | {table.name: table.latest().number for table in companions}
+        number = previous.number + 1
+        edition = Edition(number, list(folders), batch_id, pinned, previous.notes | notes)
+        self._edition_file(number).write_text(json.dumps(asdict(edition), indent=2))
+        return edition
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Replace the whole table and return its number of rows."""
@@ -118,25 +142,33 @@ class PublishedTable:
         self.publish(draft.folders, batch_id)
         return draft.rows
 
-    def append(self, rows: DataFrame, batch_id: int) -> int:
-        """Add a batch's rows, in place of any earlier attempt's, and return their number."""
+    def append(self, base: Edition, rows: DataFrame, batch_id: int) -> int:
+        """Publish the edition `base` with `rows` added, and return their number."""
         draft = self.write(rows)
-        added = draft.folders if draft.rows else []
-        self.publish([*self.before(batch_id).folders, *added], batch_id)
+        self.publish([*base.folders, *draft.folders] if draft.rows else base.folders, batch_id)
         return draft.rows
 
     def clear(self, batch_id: int | None = None) -> None:
         self.publish([], batch_id)
 
-    def retired_folders(self, keep_editions: int) -> list[str]:
-        """The paths of written folders that none of the last `keep_editions` editions uses."""
-        kept = islice(self.history(), keep_editions)
-        used = {"/".join(name.split("/")[:2]) for edition in kept for name in edition.folders}
-        written = self.folder.glob("data/*")
-        return [(self.folder / name).path for name in written if name not in used]
+    def take_companion(self, table: Self) -> None:
+        """Declare that another table, as it is now, belongs with this one as it is now."""
+        current = self.latest()
+        self.publish(current.folders, current.batch_id, [table])
+
+    def written_folders(self) -> list[str]:
+        """The folders of all writes, published or not."""
+        return self.folder.glob("data/*")
+
+    def _check_types(self, written: StructType) -> None:
+        """Parquet would take any type, and fail only those who read the table later."""
+        for column in self.schema:
+            declared, found = (c.dataType.simpleString() for c in (column, written[column.name]))
+            if found != declared:
+                raise TypeError(f"{self.name}.{column.name} is declared {declared}, not {found}")
 
     def _latest_number(self) -> int:
-        """Numbers have no gaps, so a few probes find the last where a listing would keep growing."""
+        """Numbers have no gaps, so a few probes find the last, however many there are."""
 
         def is_missing(number: int) -> bool:
             return not self._edition_file(number).exists()

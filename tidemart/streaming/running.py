@@ -19,7 +19,7 @@ def start(
     writer = writer.option("checkpointLocation", (warehouse.folder / "checkpoints" / name).path)
     if every is None:
         return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds").start()
+    return writer.trigger(processingTime=f"{every.total_seconds():.3f} seconds").start()
 
 
 def start_in_batches(

@@ -1,29 +1,40 @@
-"""Streams that pass changes on to append-only tables. Spark's file sink commits each file once."""
+"""Streams that pass changes on to append-only tables."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemart.functions.changes import has_operation
 from tidemart.model.feeds import EFFECTIVE, Feed
 from tidemart.operators.changes import stage
+from tidemart.operators.joins import join_groups, narrow_to_keys
 from tidemart.plans.warehouse import Warehouse
 from tidemart.sources.frames import read_parquet
-from tidemart.streaming.running import start
+from tidemart.sources.published import PublishedTable
+from tidemart.streaming.running import start, start_in_batches
 
 
 def start_staging(
     warehouse: Warehouse, feed: Feed, changes: DataFrame, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Append each delete, insert and update to `streamed_staging`, labelled and hashed."""
-    staged = stage(changes, feed, None, EFFECTIVE)
-    return _append(staged, warehouse, f"staging_{feed.name}", every)
+    """Append each delete, insert and update to `streamed_staging`, labelled and hashed.
+
+    Spark's file sink commits each input file exactly once, also across restarts.
+    """
+    writer = stage(changes, feed, None, EFFECTIVE).writeStream.format("parquet")
+    writer = writer.option("path", _staging_path(warehouse, feed))
+    return start(writer, warehouse, f"staging_{feed.name}", every)
 
 
 def streamed_staging(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    path = _sink_path(warehouse, f"staging_{feed.name}")
-    return read_parquet(warehouse.spark, warehouse.staging(feed).schema, [path])
+    schema = warehouse.staging(feed).schema
+    return read_parquet(warehouse.spark, schema, [_staging_path(warehouse, feed)])
+
+
+def _staging_path(warehouse: Warehouse, feed: Feed) -> str:
+    return (warehouse.folder / "streamed" / feed.name).path
 
 
 def start_deduplication(
@@ -31,25 +42,22 @@ def start_deduplication(
 ) -> StreamingQuery:
     """Append each delete, insert and update to `distinct_changes` when it is first seen.
 
-    A repeat may come any time later, so no watermark ever lets the stream forget a change. The
-    state grows with the feed; keep it in RocksDB, as the recommended session settings do.
+    A repeat may come any time later, so a state store could never forget a change. The table
+    serves as the memory instead. A repeat has the log position of its original, so only the
+    stretch of the log that a micro-batch covers needs to be read.
     """
+    table = distinct_changes(warehouse, feed)
     content = [name for name in feed.schema.names if name != "ingest_date"]
-    effective = changes.where(has_operation(EFFECTIVE)).select(*feed.schema.names)
-    return _append(effective.dropDuplicates(content), warehouse, f"distinct_{feed.name}", every)
 
+    def apply(rows: DataFrame, micro_batch: int) -> None:
+        earlier = table.before(micro_batch)
+        seen = narrow_to_keys(table.read(earlier), rows, "start_lsn").select(*content)
+        delivered = rows.groupBy(*content).agg(F.expr("min(ingest_date) AS ingest_date"))
+        table.append(earlier, join_groups(delivered, seen, content, "left_anti"), micro_batch)
 
-def distinct_changes(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    path = _sink_path(warehouse, f"distinct_{feed.name}")
-    return read_parquet(warehouse.spark, feed.schema, [path])
-
-
-def _append(
-    rows: DataFrame, warehouse: Warehouse, name: str, every: timedelta | None
-) -> StreamingQuery:
-    writer = rows.writeStream.format("parquet").option("path", _sink_path(warehouse, name))
-    return start(writer, warehouse, name, every)
+    effective = changes.where(has_operation(EFFECTIVE)).select(*feed.schema.names)
+    return start_in_batches(effective, apply, warehouse, table.name, every)
 
 
-def _sink_path(warehouse: Warehouse, name: str) -> str:
-    return (warehouse.folder / "streamed" / name).path
+def distinct_changes(warehouse: Warehouse, feed: Feed) -> PublishedTable:
+    return warehouse.table(f"live_distinct_{feed.name}", feed.schema)
