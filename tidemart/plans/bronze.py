@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from tidemart.model import schemas
 from tidemart.model.batch import Batch
 from tidemart.model.feeds import Feed
-from tidemart.operators.changes import extract_range, without_repeats
+from tidemart.operators.changes import CHANGE_IDENTITY, extract_range, without_repeats
 from tidemart.operators.watermarks import upsert_watermarks
 from tidemart.plans.warehouse import Warehouse
 from tidemart.session import side_by_side
-from tidemart.sources.frames import literal_frame
+from tidemart.sources.frames import gathered, literal_frame
 from tidemart.sources.published import PublishedTable
 
 
@@ -80,7 +80,8 @@ def compact_bronze(warehouse: Warehouse, feed: Feed) -> None:
     bronze, table = warehouse.bronze(feed), compacted_table(warehouse, feed)
     with warehouse.audit.step(None, "bronze.compact", feed.name) as step:
         changes = without_repeats(bronze.read_all(), feed)
-        by_day = changes.selectExpr("*", "ingest_date AS day").hint("rebalance", "day")
+        dated = changes.selectExpr("*", "ingest_date AS day")
+        by_day = gathered(dated, ["day"], [feed.key, *CHANGE_IDENTITY])
         draft = table.write(by_day, ["day"], deliveries="coalesce(sum(copies), 0)")
         table.publish(draft.folders)
         step.rows_read, step.rows_inserted = draft.metrics["deliveries"], draft.rows

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidemart.model.feeds import FACT_TABLE
 from tidemart.operators import facts
 from tidemart.plans.warehouse import Warehouse
+from tidemart.sources.frames import gathered
 from tidemart.sources.published import Draft, Edition, PublishedTable, partition_value
 
 SETTLED_BEFORE = "settled_before"
@@ -27,9 +28,12 @@ def settled_folders(edition: Edition, cutoff: date) -> list[str]:
     return [name for name in edition.folders if partition_value(name, "settled") == "true"]
 
 
-def write_lines(table: PublishedTable, lines: DataFrame, cutoff: date) -> Draft:
-    """Write lines in their ranges, without a shuffle."""
-    return table.write(_with_partitions(lines, cutoff), _PARTITIONS)
+def write_lines(table: PublishedTable, lines: DataFrame, cutoff: date, is_whole: bool) -> Draft:
+    """Write lines in their ranges. The whole fact isn't shuffled; a part is, to make few files."""
+    placed = _with_partitions(lines, cutoff)
+    if not is_whole:
+        placed = gathered(placed, _PARTITIONS, [facts.LINE])
+    return table.write(placed, _PARTITIONS)
 
 
 def read_range(warehouse: Warehouse, range_id: int) -> DataFrame:
@@ -49,7 +53,7 @@ def recluster_fact(warehouse: Warehouse) -> None:
     table = warehouse.table(FACT_TABLE)
     stored = table.latest()
     with warehouse.audit.step(None, "maintenance.recluster", FACT_TABLE) as step:
-        lines = _with_partitions(table.read_folders(stored.folders), _settled_before(stored))
+        lines = _with_partitions(table.read(stored), _settled_before(stored))
         order = [*_PARTITIONS, "product_id", facts.LINE]
         clustered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
         draft = table.write(clustered, _PARTITIONS)

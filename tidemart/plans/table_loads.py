@@ -151,7 +151,7 @@ class FactLoad(TableLoad):
         settled = fact_storage.settled_folders(self.stored, self._cutoff)
         unsettled = self.table.read_folders(sorted(set(self.stored.folders) - set(settled)))
         lines = facts.apply_plan(unsettled, plan, self.batch, self._cutoff)
-        draft = fact_storage.write_lines(self.table, lines, self._cutoff)
+        draft = fact_storage.write_lines(self.table, lines, self._cutoff, is_whole=not settled)
         self.notes[fact_storage.SETTLED_BEFORE] = self._cutoff.isoformat()
         if not settled:
             self.step.rows_total = draft.rows

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.operators.joins import join_groups, union_all
+from tidemart.sources.frames import gathered
 from tidemart.sources.published import Edition, PublishedTable, partition_value
 from tidemart.sources.scratch import materialize_measured
 
@@ -53,7 +54,7 @@ class KeyedTable:
         bucket = F.expr(self.bucket)
         rewritten = [
             unchanged.withColumn("bucket", bucket),
-            self._declared(after).withColumn("bucket", bucket).hint("rebalance", "bucket"),
+            gathered(self._declared(after).withColumn("bucket", bucket), ["bucket"], self.keys),
         ]
         draft = self.table.write(union_all(rewritten), ["bucket"])
         untouched = [folder for folder in base.folders if folder not in touched]

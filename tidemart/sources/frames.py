@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+WRITERS_PER_PARTITION = 8
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions it takes part in."""
@@ -28,6 +30,16 @@ def read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str])
     return spark.read.schema(schema).parquet(*paths) if paths else empty_frame(spark, schema)
 
 
+def gathered(rows: DataFrame, partition_by: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Shuffle rows so that each partition is written as a few files, not as one by every task.
+
+    A hash of `keys` shares each partition among several tasks, and adaptive execution cuts one
+    that is still too large.
+    """
+    share = f"pmod(hash({', '.join(keys)}), {WRITERS_PER_PARTITION}) AS _share"
+    return rows.selectExpr("*", share).hint("rebalance", *partition_by, "_share").drop("_share")
+
+
 def write_parquet(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), **metrics: str
 ) -> dict[str, Any]:
