@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -56,6 +57,17 @@ def test_quantiles_are_order_values_at_about_the_right_position(spark, data_dir)
             assert row[name] in near
 
 
+def test_a_quantile_keeps_digits_that_a_double_would_lose(spark, given):
+    amount = Decimal("987654321098765.4321")
+    inputs = given(
+        silver_product=[version(product(1))],
+        silver_customer=[version(customer(1))],
+        silver_fact=[line(1, TODAY, amount)],
+    )
+    quantiles = estimates.approx_order_value_quantiles(spark, inputs.folder)
+    assert values(quantiles, "p50", "p90", "p99") == [(amount,) * 3]
+
+
 def test_heavy_keys_are_all_found_and_counted(spark, data_dir):
     lines = read_table(data_dir, "silver_fact")
     columns = ("product_id", "customer_id", "sales_order_id")

@@ -54,6 +54,11 @@ def test_a_large_table_is_narrowed_to_the_range_of_the_wanted_keys(spark, as_if_
     assert narrow_to_keys(spark.range(100), spark.range(0), "id").isEmpty()
 
 
+def test_few_wanted_keys_narrow_a_large_table_exactly(spark):
+    large = spark.range(10**7)
+    assert values(narrow_to_keys(large, large.where("id IN (4, 8)"), "id"), "id") == [4, 8]
+
+
 def test_null_is_a_group(spark):
     rows = spark.sql("VALUES ('a', 1), (NULL, 2), ('b', 3) AS t(name, part)")
     groups = spark.sql("VALUES ('a', 10), (NULL, 20) AS t(name, whole)")

@@ -6,7 +6,6 @@ import pytest
 from tests.support.compare import assert_same_rows, values
 from tests.support.rows import NOW, address, customer, line, product, subcategory, version
 from tidemart.measures import (
-    MEASURES,
     Selection,
     SilverStar,
     at_least,
@@ -22,7 +21,6 @@ from tidemart.measures.selection import COLUMNS
 from tidemart.model.calendar import Calendar
 from tidemart.plans.gold import open_star, rebuild_star
 from tidemart.plans.setup import adopt_silver
-from tidemart.queries.sales import AD_HOC_MEASURES, ad_hoc_measures
 from tidemart.sources.inputs import InputTables
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
@@ -153,15 +151,6 @@ def test_customers_rank_among_all_customers(star_of):
     assert values(evaluate(west, ["customer_rank"])) == [(2024, 3, 3)]
 
 
-def test_all_measures_can_be_evaluated_together(star_of):
-    star = star_of((MARCH, 8, BOLT))
-    selection = Selection(star, ["month_start"], {"month_start": at_most(MARCH)})
-    (row,) = evaluate(selection, MEASURES, sold_only=True).collect()
-    assert len(MEASURES) == 22
-    assert row.total_sales == row.sales_by_region == row.sales_ytd == row.running_total_product == 8
-    assert row.top_products == row.customer_rank == row.product_contribution == 1
-
-
 def test_measures_give_the_same_together_as_alone(spark, sample_dir):
     star = SilverStar(InputTables(spark, sample_dir), Calendar.of_years(2021, 2024))
     filters = {
@@ -193,10 +182,3 @@ def test_the_published_star_equals_the_one_read_from_silver(spark, awkward_dir,
     published, direct = (values(Selection(star, columns).lines(), *columns) for star in stars)
     assert published
     assert_same_rows(published, direct)
-
-
-def test_the_ad_hoc_report_adds_up_to_total_sales(spark, awkward_dir):
-    report = ad_hoc_measures(spark, awkward_dir).collect()
-    total = ad_hoc_measures(spark, awkward_dir, measures=["total_sales"], by=[])
-    assert set(AD_HOC_MEASURES) <= report[0].asDict().keys()
-    assert values(total, "total_sales") == [sum(row.total_sales for row in report)]

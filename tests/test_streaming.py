@@ -5,11 +5,20 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.support.awkward import AwkwardTables
+from tests.support.brute_force import load_day_by_day, merge_day_by_day
 from tests.support.compare import assert_matches_sql, values
 from tests.support.outage import outage_at_publishing
-from tests.support.rows import NOW, TODAY, change, customer, detail, header, product
-from tidemart.model.feeds import CUSTOMER_FEED, DETAIL_FEED, FACT_TABLE, FEEDS, HEADER_FEED
-from tidemart.queries.sql import statement
+from tests.support.rows import NOW, TODAY, change, customer, detail, header, product, read_table
+from tidemart.model.feeds import (
+    CUSTOMER_FEED,
+    DETAIL_FEED,
+    DIMENSIONS,
+    FACT_TABLE,
+    FEEDS,
+    HEADER_FEED,
+)
+from tidemart.queries.sql import expand, statement
 from tidemart.queries.streams import stream_warehouse_refresh
 from tidemart.sources.bronze import BronzeFeed
 from tidemart.sources.inputs import InputTables
@@ -147,15 +156,21 @@ def test_a_continuous_refresh_resumes_its_batch_after_a_failure(given, warehouse
     assert values(succeeded, "batch_id", "rows_inserted") == [(1, 1)] * 3
 
 
-def test_each_delivery_reaches_the_star(spark, given):
-    inputs = given(
-        product_cdc=[change(2, 1, product(1), YESTERDAY)],
-        customer_cdc=[change(2, 1, customer(1), TODAY)],
-        order_header_cdc=[change(2, 2, header(1), YESTERDAY)],
-        order_detail_cdc=[
-            change(2, 2, detail(1), YESTERDAY),
-            change(4, 3, detail(1, order_qty=3, line_total=30), TODAY),
-        ],
-    )
-    summary = stream_warehouse_refresh(spark, inputs.folder)
-    assert values(summary) == [(2024, None, None, None, 1, 3, 30, 1)]
+def test_each_delivery_is_one_batch_that_reaches_the_star(spark, given):
+    tables = AwkwardTables(2).tables()
+    inputs = given(**tables)
+    stored = {name: read_table(inputs.folder, name) for name in tables}
+    for row in (row for feed in FEEDS for row in stored[feed.name]):
+        row["ingest_date"] = max(row["ingest_date"], YESTERDAY)
+    for each in DIMENSIONS:
+        stored[each.table] = merge_day_by_day(stored[each.table], stored[each.feed.name], each)
+    order_tables = (stored[name] for name in (FACT_TABLE, DETAIL_FEED.name, HEADER_FEED.name))
+    expected = given(**stored | {FACT_TABLE: load_day_by_day(*order_tables)})
+
+    summary = """
+        SELECT order_year, category_name, country_region_name, territory_name,
+               count(*) AS line_count, sum(order_qty) AS total_quantity,
+               sum(line_total) AS total_sales, count(DISTINCT customer_id) AS unique_customers
+        FROM {{star_lines}} GROUP BY ALL"""
+    result = stream_warehouse_refresh(spark, inputs.folder)
+    assert_matches_sql(result, expected.folder, expand(summary))

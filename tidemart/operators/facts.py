@@ -10,6 +10,7 @@ batch. The other functions read that plan.
 
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,13 @@ COMPARED = ("order_qty", "unit_price", "unit_price_discount")
 CORRECTED = (*COMPARED, "line_total")
 
 
+class Carried(NamedTuple):
+    """What earlier batches left: their `waiting_inserts`, and the `last_headers` of each."""
+
+    waiting_inserts: DataFrame
+    headers: DataFrame
+
+
 def correction_cutoff(process_time: datetime, days: int = CORRECTION_DAYS) -> date:
     """The earliest order date whose midnight lies no more than `days` before `process_time`."""
     limit = process_time - timedelta(days=days)
@@ -62,14 +70,25 @@ def last_headers(headers: DataFrame) -> DataFrame:
     return last_per_key(upserts, [ORDER], LOG_ORDER)
 
 
-def plan_load(fact: DataFrame, details: DataFrame, headers: DataFrame, cutoff: date) -> DataFrame:
+def plan_load(
+    fact: DataFrame,
+    details: DataFrame,
+    headers: DataFrame,
+    cutoff: date,
+    carried: Carried | None = None,
+) -> DataFrame:
     """What a batch of valid changes does to the fact: the rows of `classify` that have an effect.
 
-    Lines ordered before `cutoff` can't be corrected, so they are searched only for the ids of
-    the inserts. Those are recent, which lets the scan skip nearly all of a large fact.
+    Lines ordered before `cutoff` can't be corrected, so they and the carried headers are searched
+    only for the ids of the batch's inserts. Those are recent, which lets the scans skip nearly
+    everything. Lines that have been waiting, perhaps for years, are known to be in neither.
     """
     inserts = details.where(f"cdc_op = {INSERT}")
-    classified = classify(_named_lines(fact, cutoff, details, inserts), details, headers, cutoff)
+    stored = _named_lines(fact, cutoff, details, inserts)
+    if carried:
+        details = union_all([details, carried.waiting_inserts])
+        headers = union_all([headers, narrow_to_keys(carried.headers, inserts, ORDER)])
+    classified = classify(stored, details, headers, cutoff)
     return classified.where("new_line IS NOT NULL OR insert_outcome = 'waiting'")
 
 
@@ -91,11 +110,10 @@ def classify(stored: DataFrame, details: DataFrame, headers: DataFrame, cutoff:
         .join(stored.selectExpr(LINE, f"{_line_from('')} AS old_line"), LINE, "left")
         .selectExpr("*", f"last_insert.{ORDER}")
     )
-    inserts = details.where(f"cdc_op = {INSERT}")
-    order_headers = last_headers(narrow_to_keys(headers, inserts, ORDER)).selectExpr(
+    order_headers = last_headers(headers).selectExpr(
         ORDER, f"struct({', '.join(FROM_HEADER)}) AS header"
     )
-    with_header = join_lookup(per_line, order_headers, ORDER, "left", keys_from=inserts)
+    with_header = join_lookup(per_line, order_headers, ORDER, "left", keys_from=details)
     return _judge_updates(_judge_inserts(with_header), cutoff).drop(ORDER, "header")
 
 

@@ -13,6 +13,9 @@ from tidemart.session import broadcast_limit, shuffle_partitions
 # The share of the rows that is looked at to find hot keys. It steers the layout, not the result.
 HOT_KEY_SAMPLE = 0.01
 
+# The widest key, a log position.
+KEY_BYTES = 10
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the data that a frame is made from is within the session's broadcast limit.
@@ -89,12 +92,13 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     table the range of the wanted keys reaches the scan, which skips the files outside it.
     """
     wanted = wanted.select(key)
-    if not is_small(rows):
-        lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
+    if is_small(rows):
+        are_few = is_small(wanted)
+    else:
+        lowest, highest, count = wanted.agg(F.min(key), F.max(key), F.count(key)).first()
         rows = rows.where(F.col(key).between(lowest, highest))
-    if is_small(wanted):
-        rows = rows.join(F.broadcast(wanted), key, "left_semi")
-    return rows
+        are_few = count * KEY_BYTES <= broadcast_limit(rows.sparkSession)
+    return rows.join(F.broadcast(wanted), key, "left_semi") if are_few else rows
 
 
 def join_groups(

@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemart.operators.joins import join_groups
+
 # 2**14 registers: a standard error of 0.8 % in at most 16 KB.
 SKETCH_BITS = 14
 
@@ -41,16 +43,28 @@ def order_value_quantiles(
 ) -> DataFrame:
     """Per group, the exact `order_count` and the named quantiles of its orders' sales.
 
-    Each quantile is the value of one of the orders, to the fifteen digits that the sketch keeps.
+    Each quantile is the value of one of the group's orders.
     """
     orders = lines.groupBy(*by, "sales_order_id").agg(F.expr("sum(line_total) AS order_value"))
     fractions = ", ".join(map(str, quantiles.values()))
-    estimates = orders.groupBy(*by).agg(
+    sketched = orders.groupBy(*by).agg(
         F.expr("count(*) AS order_count"),
         F.expr(f"percentile_approx(order_value, array({fractions}), {QUANTILE_ACCURACY}) AS found"),
     )
     named = (f"found[{position}] AS {name}" for position, name in enumerate(quantiles))
-    return estimates.selectExpr(*by, "order_count", *named)
+    estimates = sketched.selectExpr(*by, "order_count", *named)
+
+    # The sketch holds doubles, which round amounts of over fifteen digits; those are looked up.
+    as_sketched = F.col("order_value").cast("double").cast(orders.schema["order_value"].dataType)
+    rounded = (
+        orders.where(as_sketched != F.col("order_value"))
+        .groupBy(*by, as_sketched.alias("rounded"))
+        .agg(F.expr("min(order_value) AS exact"))
+    )
+    for name in quantiles:
+        restored = join_groups(estimates, rounded.withColumnRenamed("rounded", name), [*by, name])
+        estimates = restored.withColumn(name, F.coalesce("exact", name)).drop("exact")
+    return estimates
 
 
 def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:

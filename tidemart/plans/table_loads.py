@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from tidemart.model.batch import Batch
 from tidemart.model.feeds import DETAIL_FEED, DIMENSIONS, HEADER_FEED, Feed
 from tidemart.operators import facts, scd2
-from tidemart.operators.joins import union_all
 from tidemart.operators.validation import loadable, required_checks, split_faulty
 from tidemart.plans import fact_storage, summary
 from tidemart.plans.audit import Step
@@ -62,6 +61,9 @@ class TableLoad(ABC):
         stamped = faulty.selectExpr("*", f"{self.batch.id}L AS batch_id")
         return self._add_to(self.warehouse.quarantine(feed), stamped)
 
+    def _read(self, companion: PublishedTable) -> DataFrame:
+        return companion.read(companion.companion_of(self.stored))
+
     def _add_to(self, companion: PublishedTable, rows: DataFrame) -> int:
         self.companions.append(companion)
         return companion.append(companion.companion_of(self.stored), rows, self.batch.id)
@@ -114,12 +116,11 @@ class FactLoad(TableLoad):
             for feed in (DETAIL_FEED, HEADER_FEED)
         )
 
-        all_details = self._with_kept(details, waiting_lines)
-        all_headers = self._with_kept(headers, known_headers)
+        carried = facts.Carried(self._read(waiting_lines), self._read(known_headers))
         plan, _ = side_by_side(
             spark,
             [
-                lambda: self._plan(all_details, all_headers),
+                lambda: self._plan(details, headers, carried),
                 lambda: self._add_to(known_headers, facts.last_headers(headers)),
             ],
         )
@@ -134,12 +135,9 @@ class FactLoad(TableLoad):
         self.companions.append(waiting_lines)
         return folders
 
-    def _with_kept(self, changes: DataFrame, kept: PublishedTable) -> DataFrame:
-        return union_all([changes, kept.read(kept.companion_of(self.stored))])
-
-    def _plan(self, details: DataFrame, headers: DataFrame) -> DataFrame:
+    def _plan(self, details: DataFrame, headers: DataFrame, carried: facts.Carried) -> DataFrame:
         plan, planned = materialize_measured(
-            facts.plan_load(self.table.read(self.stored), details, headers, self._cutoff),
+            facts.plan_load(self.table.read(self.stored), details, headers, self._cutoff, carried),
             inserted="count_if(insert_outcome = 'inserted')",
             corrected="count_if(update_outcome = 'corrected')",
         )

@@ -41,6 +41,7 @@ DASHBOARD_MEASURES = (
 _LISTS = ("top_products", "running_total_product", "customer_rank")
 AD_HOC_MEASURES = tuple(name for name in MEASURES if name not in _LISTS)
 AD_HOC_GROUPS = ("calendar_year", "quarter_name", "country_region_name")
+AD_HOC_FILTERS = {"calendar_year": one_of(NOW.year)}
 
 _YEAR = "calendar_year AS order_year"
 
@@ -57,10 +58,13 @@ def ad_hoc_measures(
     *,
     measures: Sequence[str] = AD_HOC_MEASURES,
     by: Sequence[str] = AD_HOC_GROUPS,
-    filters: Mapping[str, Filter] | None = None,
+    filters: Mapping[str, Filter] = AD_HOC_FILTERS,
 ) -> DataFrame:
-    """Any of the sales measures, for the groups that have lines under the caller's filters."""
-    selection = Selection(silver_star(spark, data_dir), by, filters or {})
+    """Any of the sales measures, for the groups that have lines under the caller's filters.
+
+    The defaults give this year's quarters by country, state and category.
+    """
+    selection = Selection(silver_star(spark, data_dir), by, filters)
     return present(evaluate(selection, measures, sold_only=True))
 
 

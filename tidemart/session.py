@@ -13,7 +13,7 @@ Result = TypeVar("Result")
 # Recommended settings. The library gives the same results without them.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.enabled": "true",
     # Join by hashing instead of sorting where every partition of one side proves this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
