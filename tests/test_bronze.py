@@ -10,6 +10,7 @@ from tests.support.rows import NOW, change, customer, lsn, product
 from tidemart.model.batch import Batch
 from tidemart.model.feeds import CUSTOMER_FEED, PRODUCT_FEED
 from tidemart.plans.bronze import compact_bronze, compacted_table, ingest, set_watermarks
+from tidemart.plans.change_sources import FrameSource
 from tidemart.plans.setup import seed_watermarks
 
 FIRST, SECOND = date(2024, 11, 30), date(2024, 12, 1)
@@ -47,10 +48,11 @@ def test_only_the_asked_days_are_opened_and_an_unreadable_one_fails(inputs, ware
 
 def test_a_failed_copy_holds_back_only_its_own_watermark(inputs, warehouse):
     seed_watermarks(warehouse, NOW)
-    source = inputs.changes()
-    broken = source[CUSTOMER_FEED].withColumn("store_id", F.raise_error("outage").cast("long"))
+    source = FrameSource(inputs.changes())
+    broken = inputs[CUSTOMER_FEED.name].withColumn("store_id", F.raise_error("outage").cast("long"))
+    failing = FrameSource(source.changes | {CUSTOMER_FEED: broken})
     with pytest.raises(Exception, match="outage"):
-        ingest(warehouse, source | {CUSTOMER_FEED: broken}, Batch(1, NOW), lsn(3))
+        ingest(warehouse, failing, Batch(1, NOW), lsn(3))
     assert marks(warehouse)[PRODUCT_FEED.name] == lsn(3)
     assert marks(warehouse)[CUSTOMER_FEED.name] is None
     assert landed(warehouse, CUSTOMER_FEED) == []
@@ -69,10 +71,10 @@ def test_a_retried_copy_replaces_its_own_output(inputs, warehouse):
 
 def test_only_tables_with_a_watermark_are_copied(inputs, warehouse):
     with pytest.raises(ValueError, match="no watermarks"):
-        ingest(warehouse, inputs.changes(), Batch(1, NOW), lsn(5))
+        ingest(warehouse, FrameSource(inputs.changes()), Batch(1, NOW), lsn(5))
     for _ in range(2):
         set_watermarks(warehouse, [PRODUCT_FEED], lsn(1), NOW)
-    ingest(warehouse, inputs.changes(), Batch(1, NOW), lsn(5))
+    ingest(warehouse, FrameSource(inputs.changes()), Batch(1, NOW), lsn(5))
     assert marks(warehouse) == {PRODUCT_FEED.name: lsn(5)}
     assert (landed(warehouse, PRODUCT_FEED), landed(warehouse, CUSTOMER_FEED)) == ([2], [])
 

@@ -1,6 +1,7 @@
 """Load, monitor and query a sales warehouse that is fed by change data capture."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -16,6 +17,7 @@ from tidemart.operators import runs
 from tidemart.operators.scd2 import MergeOptions
 from tidemart.plans import gold, maintenance
 from tidemart.plans.catch_up import catch_up
+from tidemart.plans.change_sources import DatabaseSource
 from tidemart.plans.monitoring import check_health
 from tidemart.plans.refresh import LAYERS, refresh
 from tidemart.plans.setup import adopt_silver, last_stamped_batch, set_up
@@ -23,6 +25,7 @@ from tidemart.plans.warehouse import Warehouse
 from tidemart.queries.index import all_queries
 from tidemart.session import session_builder
 from tidemart.sources.bronze import BronzeFeed
+from tidemart.sources.database import Database
 from tidemart.sources.inputs import InputTables
 from tidemart.sources.location import Location
 from tidemart.streaming.refresh import start_refresh
@@ -50,8 +53,9 @@ def run_setup(spark: SparkSession, options: Options) -> None:
 
 def run_refresh(spark: SparkSession, options: Options) -> None:
     """Take the feeds' new changes through bronze, silver and gold."""
-    inputs = InputTables(spark, options.input)
-    refresh(_warehouse(spark, options), inputs, options.at, options.layers, _run_log(inputs))
+    warehouse, inputs = _warehouse(spark, options), InputTables(spark, options.input)
+    source = _database_source(spark, options.database) if options.database else None
+    refresh(warehouse, inputs, options.at, options.layers, _run_log(inputs), source)
 
 
 def run_gold(spark: SparkSession, options: Options) -> None:
@@ -131,6 +135,12 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
     return warehouse
 
 
+def _database_source(spark: SparkSession, settings_file: str) -> DatabaseSource:
+    settings = json.loads(Location(spark, settings_file).read_text())
+    tables = settings.pop("tables", {})
+    return DatabaseSource(Database(spark, **settings), tables)
+
+
 def _run_log(inputs: InputTables) -> DataFrame | None:
     return inputs["etl_run_log"] if inputs.location("etl_run_log").exists() else None
 
@@ -170,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("refresh", run_refresh, stored, given, timed)
     option("--layers", nargs="+", choices=LAYERS, default=LAYERS)
+    option("--database", metavar="FILE", help="JSON settings of a database to copy changes from")
 
     command("gold", run_gold, stored, given, timed)
 

@@ -1,32 +1,29 @@
 """The bronze layer: copying new changes from the source and keeping the watermarks."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from tidemart.model import schemas
 from tidemart.model.batch import Batch
-from tidemart.model.feeds import Feed
-from tidemart.operators.changes import CHANGE_IDENTITY, extract_range, without_repeats
+from tidemart.model.feeds import FEEDS, Feed
+from tidemart.operators.changes import CHANGE_IDENTITY, without_repeats
 from tidemart.operators.watermarks import upsert_watermarks
+from tidemart.plans.change_sources import ChangeSource
 from tidemart.plans.warehouse import Warehouse
 from tidemart.session import side_by_side
 from tidemart.sources.frames import gathered, literal_frame
 from tidemart.sources.published import PublishedTable
 
 
-def ingest(
-    warehouse: Warehouse, source: Mapping[Feed, DataFrame], batch: Batch, bound: bytes | None
-) -> None:
+def ingest(warehouse: Warehouse, source: ChangeSource, batch: Batch, bound: bytes | None) -> None:
     """Copy the changes of each table in the watermark table, from its mark up to `bound`.
 
-    `bound` is shared by all tables, and is usually their `highest_lsn`; None copies nothing. The
-    copies run side by side. A mark advances only if its table's copy succeeded, so the next run
-    repeats exactly the copies that failed.
+    `bound` is shared by all tables, and is usually the source's `end_of_log`; None copies nothing.
+    The copies run side by side. A mark advances only if its table's copy succeeded, so the next
+    run repeats exactly the copies that failed.
     """
-    feeds = {feed.name: feed for feed in source}
+    feeds = {feed.name: feed for feed in FEEDS}
     marks = warehouse["control_watermarks"].collect()
     if not marks:
         raise ValueError(f"{warehouse.root} has no watermarks; set the warehouse up first")
@@ -40,7 +37,7 @@ def ingest(
 
     def copy(feed: Feed) -> None:
         with warehouse.audit.step(batch.id, "bronze.copy", feed.name) as step:
-            changes = extract_range(source[feed], behind[feed], bound)
+            changes = source.read(feed, behind[feed], bound)
             step.rows_inserted = warehouse.bronze(feed).land(changes, batch)
         copied.append(feed)
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 
 from tidemart.model.batch import Batch
 from tidemart.model.feeds import FEEDS, SILVER_TABLES, TARGETS, Feed
-from tidemart.operators.changes import highest_lsn
 from tidemart.operators.runs import highest_batch_id
 from tidemart.plans.bronze import ingest
+from tidemart.plans.change_sources import ChangeSource, FrameSource
 from tidemart.plans.gold import rebuild_star
 from tidemart.plans.silver import check_time_advances, load_silver
 from tidemart.plans.warehouse import Warehouse
@@ -24,6 +24,7 @@ def refresh(
     process_time: datetime,
     layers: Collection[str] = LAYERS,
     run_log: DataFrame | None = None,
+    source: ChangeSource | None = None,
 ) -> Batch:
     """Run the chosen layers in order as one new, audited batch.
 
@@ -31,7 +32,7 @@ def refresh(
     call this again: every layer finds what is left to do in the warehouse's stored state.
 
     Args:
-        inputs: Supplies the four feeds to bronze, and the lookups to gold.
+        inputs: Supplies the lookups to gold and, without a `source`, the feeds to bronze.
         run_log: A scheduler's record of earlier runs, whose batch ids are not to be used again.
     """
     if unknown := set(layers) - set(LAYERS):
@@ -45,8 +46,8 @@ def refresh(
             check_time_advances(warehouse.table(name).latest(), process_time)
         if "bronze" in layers:
             with warehouse.audit.step(batch.id, "bronze"):
-                source = inputs.changes()
-                ingest(warehouse, source, batch, highest_lsn(source.values()))
+                source = source or FrameSource(inputs.changes())
+                ingest(warehouse, source, batch, source.end_of_log())
         if "silver" in layers:
             load_pending_bronze(warehouse, batch)
         if "gold" in layers:

@@ -12,6 +12,7 @@ from tidemart.operators.changes import CHANGE_IDENTITY, highest_lsn, stack_feeds
 from tidemart.operators.joins import union_all
 from tidemart.operators.watermarks import daily_bounds
 from tidemart.plans import bronze, staging
+from tidemart.plans.change_sources import FrameSource
 from tidemart.plans.setup import seed_watermarks
 from tidemart.queries.common import NOW, new_warehouse, next_batch, present
 from tidemart.session import side_by_side
@@ -28,12 +29,13 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     The first run goes as far as the log had got on `FIRST_COPY_DAY`, the second to its end.
     """
     inputs = InputTables(spark, data_dir)
-    warehouse, source = new_warehouse(inputs), inputs.changes()
-    earlier = [rows.where(f"ingest_date <= DATE '{FIRST_COPY_DAY}'") for rows in source.values()]
+    warehouse, source = new_warehouse(inputs), FrameSource(inputs.changes())
+    is_early = f"ingest_date <= DATE '{FIRST_COPY_DAY}'"
+    earlier = [rows.where(is_early) for rows in source.changes.values()]
     first_run = Batch(1, end_of(FIRST_COPY_DAY))
     seed_watermarks(warehouse, first_run.process_time)
     bronze.ingest(warehouse, source, first_run, highest_lsn(earlier))
-    bronze.ingest(warehouse, source, Batch(2, NOW), highest_lsn(source.values()))
+    bronze.ingest(warehouse, source, Batch(2, NOW), source.end_of_log())
 
     landed = {feed: warehouse.bronze(feed).read_all() for feed in FEEDS}
     rows = stack_feeds(landed, *CHANGE_IDENTITY, "source_file")

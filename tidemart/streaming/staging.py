@@ -23,8 +23,8 @@ def start_staging(
 
     Spark's file sink commits each input file exactly once, also across restarts.
     """
-    writer = stage(changes, feed, None, EFFECTIVE).writeStream.format("parquet")
-    writer = writer.option("path", _staging_path(warehouse, feed))
+    staged = stage(changes, feed, process_time=None, operations=EFFECTIVE)
+    writer = staged.writeStream.format("parquet").option("path", _staging_path(warehouse, feed))
     return start(writer, warehouse, f"staging_{feed.name}", every)
 
 
