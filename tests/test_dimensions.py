@@ -10,7 +10,7 @@ from tidemart.model.feeds import CUSTOMERS, PRODUCTS
 from tidemart.operators import point_in_time, scd2, scd2_steps
 from tidemart.operators.history import history_faults
 from tidemart.plans.catch_up import catch_up
-from tidemart.plans.maintenance import dropped_versions, repair_dimension
+from tidemart.plans.maintenance import compact_silver, dropped_versions, repair_dimension
 from tidemart.plans.setup import adopt_silver
 from tidemart.plans.silver import load_table
 
@@ -120,6 +120,26 @@ def test_a_catch_up_resumes_after_the_day_it_stopped_at(given, warehouse):
     assert values(warehouse.audit.entries.read(), "batch_id") == [1, 2]
 
 
+def test_closed_versions_are_not_rewritten_until_compaction(given, warehouse):
+    days = [date(2024, 11, day) for day in (1, 2, 3)]
+    prices = [change(2, day.day, product(1, list_price=day.day), day) for day in days]
+    changes = given(product_cdc=prices).changes([PRODUCTS.feed])
+
+    def files():
+        return dict(values(warehouse[PRODUCTS.table], "list_price", "_metadata.file_path"))
+
+    catch_up(warehouse, PRODUCTS.table, changes, through=days[1])
+    first_file = files()[1]
+    catch_up(warehouse, PRODUCTS.table, changes)
+    assert files()[1] == first_file != files()[2]
+    assert values(warehouse.audit.entries.read(), "rows_total") == [1, 2, 3]
+
+    versions = values(warehouse[PRODUCTS.table])
+    compact_silver(warehouse)
+    assert files()[1] == files()[2]
+    assert values(warehouse[PRODUCTS.table]) == versions
+
+
 def test_a_repair_leaves_only_gaps_and_keeps_what_it_drops(given, warehouse):
     years = {year: datetime(year, 1, 1) for year in range(2020, 2025)}
     history = [

@@ -9,7 +9,7 @@ from tests.support.rows import NOW, TODAY, change, detail, header, line
 from tidemart.model.batch import Batch
 from tidemart.model.feeds import DETAIL_FEED, FACT_TABLE, HEADER_FEED
 from tidemart.operators import facts
-from tidemart.plans import fact_storage, maintenance, summary
+from tidemart.plans import silver_layout, maintenance, summary
 from tidemart.plans.setup import adopt_silver
 from tidemart.plans.silver import load_table
 
@@ -109,12 +109,12 @@ def test_reclustering_keeps_products_together_and_ranges_apart(given, warehouse)
     for _ in range(2):
         maintenance.compact_silver(warehouse)
     assert values(warehouse[FACT_TABLE], LINE) == list(range(12))
-    second = fact_storage.read_range(warehouse, 1)
+    second = silver_layout.read_range(warehouse.table(FACT_TABLE), 1)
     assert all("range_id=1" in file for file in second.inputFiles())
     assert [(row.order_date, row.product_id) for row in second.collect()] == [
         (days[1], product_id) for product_id in (0, 0, 1, 1)
     ]
-    assert fact_storage.read_range(warehouse, 2).isEmpty()
+    assert silver_layout.read_range(warehouse.table(FACT_TABLE), 2).isEmpty()
 
 
 def test_loads_keep_the_summary_in_step_also_after_a_failure(given, warehouse, load):

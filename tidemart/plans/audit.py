@@ -47,6 +47,10 @@ class Step:
     audit_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     start_time: datetime = field(default_factory=utc_now)
 
+    def __str__(self) -> str:
+        figures = (f"{n}={v}" for n, v in vars(self).items() if isinstance(v, int) and v)
+        return " ".join(filter(None, [self.process_name, self.table_name, *figures]))
+
     def audit_row(self, status: str = SUCCESS, error_message: str | None = None) -> dict[str, Any]:
         """The step's audit row if it ends now, in values that JSON can hold."""
         end_time = utc_now()
@@ -113,10 +117,8 @@ class AuditTrail:
         except Exception as error:
             self._log_failure(step, error)
             raise
-        row = step.audit_row()
-        self.entries.append(row)
-        counts = {name: count for name, count in row.items() if name.startswith("rows_") and count}
-        logger.info("batch %s: %s %s done %s", batch_id, process, table or "layer", counts or "")
+        self.entries.append(step.audit_row())
+        logger.info("Finished %s", step)
 
     def _log_failure(self, step: Step, error: Exception) -> None:
         row = step.audit_row(FAILED, str(error))

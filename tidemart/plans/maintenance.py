@@ -5,11 +5,11 @@ from itertools import islice
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemart.model.feeds import FACT_TABLE, Dimension
+from tidemart.model.feeds import DIMENSIONS, FACT_TABLE, Dimension
 from tidemart.model.schemas import TEXT, columns
 from tidemart.operators.facts import last_headers
 from tidemart.operators.history import repair_history
-from tidemart.plans.fact_storage import recluster_fact
+from tidemart.plans.silver_layout import write_clustered, write_versions
 from tidemart.plans.warehouse import Warehouse
 from tidemart.session import side_by_side
 from tidemart.sources.published import PublishedTable, written_folder
@@ -39,7 +39,7 @@ def repair_dimension(warehouse: Warehouse, dimension: Dimension) -> None:
         draft, step.rows_deleted = side_by_side(
             warehouse.spark,
             [
-                lambda: table.write(kept.withColumns(marks), repaired=repaired),
+                lambda: write_versions(table, kept.withColumns(marks), repaired=repaired),
                 lambda: side_table.append(dropped_earlier, dropped, batch_id),
             ],
         )
@@ -48,8 +48,33 @@ def repair_dimension(warehouse: Warehouse, dimension: Dimension) -> None:
 
 
 def compact_silver(warehouse: Warehouse) -> None:
-    """Gather the folders that each load adds to the fact and to its known headers."""
+    """Gather the folders that each load adds to the silver tables. No row changes."""
+    for dimension in DIMENSIONS:
+        _compact_dimension(warehouse, dimension)
     recluster_fact(warehouse)
+    _compact_known_headers(warehouse)
+
+
+def recluster_fact(warehouse: Warehouse) -> None:
+    """Rewrite the whole fact in its order-date ranges, clustered by product."""
+    table = warehouse.table(FACT_TABLE)
+    stored = table.latest()
+    with warehouse.audit.step(None, "maintenance.compact", table.name) as step:
+        draft = write_clustered(table, stored)
+        table.publish(draft.folders, stored.batch_id)
+        step.rows_total = draft.rows
+
+
+def _compact_dimension(warehouse: Warehouse, dimension: Dimension) -> None:
+    table = warehouse.table(dimension.table)
+    stored = table.latest()
+    with warehouse.audit.step(None, "maintenance.compact", table.name) as step:
+        draft = write_versions(table, table.read(stored).orderBy("is_current", dimension.key))
+        table.publish(draft.folders, stored.batch_id)
+        step.rows_total = draft.rows
+
+
+def _compact_known_headers(warehouse: Warehouse) -> None:
     fact, headers = warehouse.table(FACT_TABLE), warehouse.table("silver_known_headers")
     with warehouse.audit.step(None, "maintenance.compact", headers.name) as step:
         known = last_headers(headers.read(headers.companion_of(fact.latest())))

@@ -1,8 +1,8 @@
-"""How the silver fact is laid out.
+"""How silver is laid out, so that a load never rewrites rows that can no longer change.
 
-Lines lie in one folder per order-date range. Those too old to be corrected are *settled* and kept
-apart from the rest, so a load rewrites only the last few days and keeps every settled folder as it
-is. The edition's note `settled_before` says where that line was drawn.
+A dimension's closed versions lie apart from its current ones. The fact's lines lie in one folder
+per order-date range, and those too old to be corrected are *settled* and lie apart from the last
+few days. The edition's note `settled_before` says where that line was drawn.
 """
 
 from datetime import date
@@ -10,9 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.model.feeds import FACT_TABLE
 from tidemart.operators import facts
-from tidemart.plans.warehouse import Warehouse
 from tidemart.sources.frames import gathered
 from tidemart.sources.published import Draft, Edition, PublishedTable, partition_value
 
@@ -21,8 +19,17 @@ SETTLED_BEFORE = "settled_before"
 _PARTITIONS = ["range_id", "settled"]
 
 
+def closed_folders(edition: Edition) -> list[str]:
+    """The folders of a dimension that are known to hold only closed versions."""
+    return [name for name in edition.folders if partition_value(name, "closed") == "true"]
+
+
+def write_versions(table: PublishedTable, versions: DataFrame, **metrics: str) -> Draft:
+    return table.write(versions.selectExpr("*", "NOT is_current AS closed"), ["closed"], **metrics)
+
+
 def settled_folders(edition: Edition, cutoff: date) -> list[str]:
-    """The folders known to hold only lines ordered before `cutoff`."""
+    """The folders of the fact that are known to hold only lines ordered before `cutoff`."""
     if _settled_before(edition) > cutoff:
         return []
     return [name for name in edition.folders if partition_value(name, "settled") == "true"]
@@ -36,29 +43,22 @@ def write_lines(table: PublishedTable, lines: DataFrame, cutoff: date, is_whole:
     return table.write(placed, _PARTITIONS)
 
 
-def read_range(warehouse: Warehouse, range_id: int) -> DataFrame:
+def read_range(table: PublishedTable, range_id: int) -> DataFrame:
     """The lines of one order-date range. No file of another range is opened."""
-    table = warehouse.table(FACT_TABLE)
     wanted = (str(range_id), None)
     folders = [f for f in table.latest().folders if partition_value(f, "range_id") in wanted]
     return table.read_folders(folders).where(facts.order_date_range() == range_id)
 
 
-def recluster_fact(warehouse: Warehouse) -> None:
-    """Rewrite the whole fact with each product's lines together within their range.
+def write_clustered(table: PublishedTable, edition: Edition) -> Draft:
+    """Write an edition of the fact anew, with each product's lines together within their range.
 
-    This also gathers the small folders that loads leave. Files are cut by size along the sort
-    order, so a product with very many lines runs on over several files and tasks.
+    Files are cut by size along the sort order, so a product with very many lines runs on over
+    several files and tasks.
     """
-    table = warehouse.table(FACT_TABLE)
-    stored = table.latest()
-    with warehouse.audit.step(None, "maintenance.recluster", FACT_TABLE) as step:
-        lines = _with_partitions(table.read(stored), _settled_before(stored))
-        order = [*_PARTITIONS, "product_id", facts.LINE]
-        clustered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-        draft = table.write(clustered, _PARTITIONS)
-        table.publish(draft.folders, stored.batch_id)
-        step.rows_total = draft.rows
+    lines = _with_partitions(table.read(edition), _settled_before(edition))
+    order = [*_PARTITIONS, "product_id", facts.LINE]
+    return table.write(lines.repartitionByRange(*order).sortWithinPartitions(*order), _PARTITIONS)
 
 
 def _settled_before(edition: Edition) -> date:

@@ -13,12 +13,12 @@ from tidemart.model.batch import Batch
 from tidemart.model.feeds import DETAIL_FEED, DIMENSIONS, HEADER_FEED, Feed
 from tidemart.operators import facts, scd2
 from tidemart.operators.validation import loadable, required_checks, split_faulty
-from tidemart.plans import fact_storage, summary
+from tidemart.plans import silver_layout, summary
 from tidemart.plans.audit import Step
 from tidemart.plans.warehouse import Warehouse
 from tidemart.session import side_by_side
 from tidemart.sources.frames import empty_frame
-from tidemart.sources.published import Edition, PublishedTable
+from tidemart.sources.published import Draft, Edition, PublishedTable
 from tidemart.sources.scratch import materialize_measured
 
 
@@ -56,12 +56,21 @@ class TableLoad(ABC):
     def _apply(self, changes: Mapping[Feed, DataFrame]) -> Sequence[str]:
         """Write what valid changes make of the table, and return its next folders."""
 
+    def _read_except(self, kept: Sequence[str]) -> DataFrame:
+        """The stored rows that have to be written again, as they lie outside the `kept` folders."""
+        return self.table.read_folders(sorted(set(self.stored.folders) - set(kept)))
+
+    def _next_folders(self, kept: Sequence[str], draft: Draft) -> list[str]:
+        if not kept:
+            self.step.rows_total = draft.rows
+        return [*kept, *draft.folders]
+
     def _quarantine(self, feed: Feed, changes: DataFrame) -> int:
         faulty = split_faulty(changes, required_checks(feed)).faulty
         stamped = faulty.selectExpr("*", f"{self.batch.id}L AS batch_id")
         return self._add_to(self.warehouse.quarantine(feed), stamped)
 
-    def _read(self, companion: PublishedTable) -> DataFrame:
+    def _read_companion(self, companion: PublishedTable) -> DataFrame:
         return companion.read(companion.companion_of(self.stored))
 
     def _add_to(self, companion: PublishedTable, rows: DataFrame) -> int:
@@ -87,8 +96,10 @@ class DimensionLoad(TableLoad):
             return self.stored.folders
 
         touched = f"batch_id = {self.batch.id} AND merge_action"
-        draft = self.table.write(
-            scd2.apply(versions, decisions, dimension, self.batch),
+        history = silver_layout.closed_folders(self.stored)
+        draft = silver_layout.write_versions(
+            self.table,
+            scd2.apply(self._read_except(history), decisions, dimension, self.batch),
             added=f"count_if({touched} IN {scd2.ADDED})",
             closed=f"count_if({touched} IN {scd2.CLOSED})",
             deleted=f"count_if({touched} = 'deleted')",
@@ -96,8 +107,7 @@ class DimensionLoad(TableLoad):
         self.step.rows_inserted = draft.metrics["added"]
         self.step.rows_closed = draft.metrics["closed"]
         self.step.rows_deleted = draft.metrics["deleted"]
-        self.step.rows_total = draft.rows
-        return draft.folders
+        return self._next_folders(history, draft)
 
 
 class FactLoad(TableLoad):
@@ -116,7 +126,7 @@ class FactLoad(TableLoad):
             for feed in (DETAIL_FEED, HEADER_FEED)
         )
 
-        carried = facts.Carried(self._read(waiting_lines), self._read(known_headers))
+        carried = facts.Carried(*map(self._read_companion, (waiting_lines, known_headers)))
         plan, _ = side_by_side(
             spark,
             [
@@ -146,14 +156,11 @@ class FactLoad(TableLoad):
         return plan
 
     def _write_lines(self, plan: DataFrame) -> list[str]:
-        settled = fact_storage.settled_folders(self.stored, self._cutoff)
-        unsettled = self.table.read_folders(sorted(set(self.stored.folders) - set(settled)))
-        lines = facts.apply_plan(unsettled, plan, self.batch, self._cutoff)
-        draft = fact_storage.write_lines(self.table, lines, self._cutoff, is_whole=not settled)
-        self.notes[fact_storage.SETTLED_BEFORE] = self._cutoff.isoformat()
-        if not settled:
-            self.step.rows_total = draft.rows
-        return [*settled, *draft.folders]
+        settled = silver_layout.settled_folders(self.stored, self._cutoff)
+        lines = facts.apply_plan(self._read_except(settled), plan, self.batch, self._cutoff)
+        draft = silver_layout.write_lines(self.table, lines, self._cutoff, is_whole=not settled)
+        self.notes[silver_layout.SETTLED_BEFORE] = self._cutoff.isoformat()
+        return self._next_folders(settled, draft)
 
     def _update_summary(self, plan: DataFrame) -> None:
         table = summary.monthly_summary(self.warehouse).table

@@ -8,7 +8,7 @@ from tidemart.operators import facts
 from tidemart.operators.validation import loadable
 from tidemart.plans import summary
 from tidemart.plans.catch_up import catch_up
-from tidemart.plans.fact_storage import recluster_fact
+from tidemart.plans.maintenance import recluster_fact
 from tidemart.plans.silver import load_table
 from tidemart.queries.common import (
     FACT_COLUMNS,
