@@ -2,7 +2,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import values
-from tidemart.operators.joins import as_one_row, is_small, join_groups, join_lookup, narrow_to_keys
+from tidemart.operators.joins import (
+    as_one_row,
+    is_small,
+    join_groups,
+    join_lookup,
+    narrow_to_keys,
+    with_id_flags,
+)
 from tidemart.session import broadcast_limit
 
 ROWS = 120_000
@@ -33,6 +40,13 @@ def test_hot_and_null_keys_are_spread_over_tasks(skewed, lookup, as_if_large):
     assert max(load.rows for load in loads) < ROWS / 4
 
 
+def test_id_flags_are_exact_at_the_edges_of_words(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 127, 2**63 - 1]
+    rows = spark.range(1).select(F.explode(F.lit(ids)).alias("id"))
+    flagged = with_id_flags(rows, rows.where("id % 2 != 0"), "id", known="true", high="id > 1")
+    assert values(flagged) == [(n, n % 2 == 1, n % 2 == 1 and n > 1) for n in ids]
+
+
 def test_only_a_lookup_of_known_small_size_is_broadcast(spark, lookup):
     assert is_small(lookup)
     assert is_small(spark.range(10**6).join(spark.range(10**6), "id"))

@@ -9,8 +9,8 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.measures.star import AXES, DATE, LINE_COLUMNS, Axis, Star
-from tidemart.operators.joins import join_lookup
+from tidemart.measures.star import AXES, CUSTOMER, DATE, LINE_COLUMNS, PRODUCT, Axis, Star
+from tidemart.operators.joins import is_small, join_lookup
 from tidemart.sources.scratch import materialize
 
 # A condition on one column. Any function from the column to a boolean column will do.
@@ -94,15 +94,30 @@ class Selection:
         if not self.filters.keys().isdisjoint(DATE.attributes):
             # A filter on months or years becomes one on dates, so that it reaches the scan.
             own = own.where(F.col(DATE.key).between(*self.date_span))
-        lines = own
+        unused = [axis for axis in AXES if not self._attributes(axis)]
+        lines = self.star.matched(own, unused)
         for axis in AXES:
-            attributes = self._attributes(axis)
-            if attributes or axis in self.star.unresolved:
+            if attributes := self._attributes(axis):
                 members = self.star.dimension(axis, attributes)
                 joined = join_lookup(lines, members, axis.key, axis.join, keys_from=own)
                 lines = self._apply_filters(joined, attributes)
         return lines
 
+    def amounts(self) -> DataFrame:
+        """Rows whose `line_total` and `order_qty` add up, group by group, to those of `lines`.
+
+        If the groups are dates and the attributes of one dimension that is too large to broadcast,
+        lines are summed by its key first. Only those sums are joined, and no key is hot among them.
+        """
+        for axis in (PRODUCT, CUSTOMER):
+            attributes = self._attributes(axis)
+            stands_alone = set(self.by) <= {*axis.columns, *DATE.columns}
+            if attributes and stands_alone and not is_small(members := self.members(axis)):
+                by_key = self.without(attributes).grouped_by(axis.key)
+                sums = by_key.aggregate(line_total="sum(line_total)", order_qty="sum(order_qty)")
+                return sums.join(members, axis.key)
+        return self.lines()
+
     def aggregate(self, **aggregates: str) -> DataFrame:
         """One row per group that has lines, with the named SQL aggregates over them."""
         named = (F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
@@ -145,3 +160,6 @@ class SummedSelection(Selection):
         passes = [f"_passes_{name}" for name in self.filters if name not in DATE.columns]
         kept = self.sums.where(" AND ".join(passes) or "true")
         return join_lookup(kept, self.members(DATE), DATE.key)
+
+    def amounts(self) -> DataFrame:
+        return self.lines()

@@ -1,8 +1,8 @@
 """The star as measures see it: order lines, and the columns to group and filter them by."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tidemart.model import schemas
 from tidemart.model.calendar import Calendar
 from tidemart.operators import star
+from tidemart.operators.joins import with_id_flags
 from tidemart.operators.scd2 import current_versions
 
 
@@ -58,7 +59,7 @@ DATE = Axis(
     "calendar_date",
     ("month_start", *(name for name in schemas.GOLD_DATE.names if name != "calendar_date")),
 )
-AXES = (DATE, PRODUCT, CUSTOMER, TERRITORY)
+AXES = (PRODUCT, CUSTOMER, TERRITORY, DATE)
 
 # The columns of a line itself. Its `calendar_date` is the day it was ordered.
 LINE_COLUMNS = (
@@ -89,9 +90,7 @@ class Star(ABC):
 
     tables: Mapping[str, DataFrame]
     calendar: Calendar
-
-    # The axes that must be joined even if unused, as lines without a match are yet to be dropped.
-    unresolved = ()
+    _dimensions: dict[tuple, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -99,6 +98,12 @@ class Star(ABC):
 
     def dimension(self, axis: Axis, attributes: Sequence[str]) -> DataFrame:
         """One row per member of an axis, with its key and the given attributes."""
+        wanted = (axis, *attributes)
+        if wanted not in self._dimensions:
+            self._dimensions[wanted] = self._dimension(axis, attributes)
+        return self._dimensions[wanted]
+
+    def _dimension(self, axis: Axis, attributes: Sequence[str]) -> DataFrame:
         members = self._members(axis, set(attributes))
         if axis == DATE:
             members = members.selectExpr("*", "trunc(calendar_date, 'month') AS month_start")
@@ -106,6 +111,10 @@ class Star(ABC):
             members = members.withColumnsRenamed(_CUSTOMER_TERRITORY)
         return members.select(axis.key, *attributes)
 
+    @abstractmethod
+    def matched(self, lines: DataFrame, axes: Collection[Axis]) -> DataFrame:
+        """Drop the lines that a join with any of `axes` would drop without joining them."""
+
     @abstractmethod
     def _lines(self) -> DataFrame:
         """The lines ordered within the calendar, with at least `LINE_COLUMNS`."""
@@ -118,6 +127,9 @@ class Star(ABC):
 class GoldStar(Star):
     """The star read from the five gold tables."""
 
+    def matched(self, lines: DataFrame, axes: Collection[Axis]) -> DataFrame:
+        return lines
+
     def _lines(self) -> DataFrame:
         return self.tables["gold_fact_sales"]
 
@@ -131,7 +143,14 @@ class SilverStar(Star):
     A lookup is read only if one of its columns is asked for.
     """
 
-    unresolved = (PRODUCT, CUSTOMER)
+    def matched(self, lines: DataFrame, axes: Collection[Axis]) -> DataFrame:
+        kept = lines
+        for axis in (PRODUCT, CUSTOMER):
+            if axis in axes:
+                versions = self.tables[f"silver_{axis.name}"]
+                flagged = with_id_flags(kept, versions, axis.key, lines, is_live="is_current")
+                kept = flagged.where("is_live").drop("is_live")
+        return kept
 
     def _lines(self) -> DataFrame:
         lines = star.dated_lines(self.tables["silver_fact"], self.calendar)

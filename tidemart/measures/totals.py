@@ -14,7 +14,7 @@ from tidemart.operators.joins import join_groups, union_all
 # The figures that follow from a group's own lines. The mean of the orders' totals is their sum
 # over their number, so it needs no row per order.
 LINE_FIGURES = {
-    "total_sales": "sum(line_total)",
+    "total_sales": "cast(sum(line_total) AS decimal(29,4))",
     "total_quantity": "sum(order_qty)",
     "line_count": "count(*)",
     "order_count": "count(DISTINCT sales_order_id)",
@@ -26,7 +26,13 @@ LINE_FIGURES = {
 
 def line_figures(selection: Selection, *figures: str) -> DataFrame:
     """The named `LINE_FIGURES` for each group that has lines."""
-    return selection.aggregate(**{name: LINE_FIGURES[name] for name in figures})
+    only_sums = set(figures) <= {"total_sales", "total_quantity"}
+    return _by_group(selection.amounts() if only_sums else selection.lines(), selection, *figures)
+
+
+def _by_group(rows: DataFrame, selection: Selection, *figures: str) -> DataFrame:
+    named = (F.expr(f"{LINE_FIGURES[name]} AS {name}") for name in figures)
+    return rows.groupBy(*selection.by).agg(*named)
 
 
 def with_subtotals(selection: Selection) -> DataFrame:
@@ -52,10 +58,10 @@ def member_sales(selection: Selection, axis: Axis) -> DataFrame:
 
     Groups that span several axes are listed only if they have lines.
     """
-    rows = selection.lines().select(*selection.by, "line_total")
+    rows = selection.amounts().select(*selection.by, "line_total")
     if selection.by and set(selection.by) <= set(axis.columns):
         rows = union_all([rows, selection.members(axis).select(*selection.by)])
-    return rows.groupBy(*selection.by).agg(F.expr("sum(line_total) AS total_sales"))
+    return _by_group(rows, selection, "total_sales")
 
 
 def sales_by_category(selection: Selection) -> DataFrame:
@@ -81,7 +87,7 @@ def contribution(selection: Selection, lifted: Collection[str]) -> DataFrame:
     if selection.filters.keys().isdisjoint(lifted):
         wholes = parts.groupBy(*wider.by).agg(F.expr("sum(total_sales) AS whole"))
     else:
-        wholes = wider.aggregate(whole=LINE_FIGURES["total_sales"])
+        wholes = line_figures(wider, "total_sales").withColumnRenamed("total_sales", "whole")
     if wider.by and set(wider.by) <= set(DATE.columns):
         # No more rows than the calendar has days.
         wholes = F.broadcast(wholes)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.session import broadcast_limit, shuffle_partitions
+from tidemart.sources.scratch import materialize
 
 # The share of the rows that is looked at to find hot keys. It steers the layout, not the result.
 HOT_KEY_SAMPLE = 0.01
@@ -85,6 +86,29 @@ def _hot_keys(rows: DataFrame, key: str) -> tuple[list, int]:
     return hot, max((parts[value] for value in hot), default=1)
 
 
+def with_id_flags(
+    rows: DataFrame, members: DataFrame, key: str, keys_from: DataFrame | None = None, **flags: str
+) -> DataFrame:
+    """Add, for each SQL condition in `flags`, whether any member with the row's id meets it.
+
+    The answers are packed as bits, 64 neighbouring ids to a row. That is exact for any ids, and
+    for the usual consecutive ones it lets a far larger dimension pass the broadcast check.
+    """
+    word, bit = f"shiftright({key}, 6) AS _word", f"int({key} & 63)"
+    packed = members.groupBy(F.expr(word)).agg(
+        *(F.expr(f"bit_or(if({flags[name]}, shiftleft(1L, {bit}), 0)) AS {name}") for name in flags)
+    )
+    sampled = None if keys_from is None else keys_from.selectExpr(word)
+    joined = join_lookup(rows.selectExpr("*", word), measured(packed), "_word", "left", sampled)
+    unpacked = {name: F.expr(f"bit_get({name}, {bit}) <=> 1") for name in flags}
+    return joined.withColumns(unpacked).drop("_word")
+
+
+def measured(lookup: DataFrame) -> DataFrame:
+    """Store a lookup whose sources are large, so that it is judged by its own size instead."""
+    return lookup if is_small(lookup) else materialize(lookup)
+
+
 def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop, without a shuffle, as many as possible of the rows whose key isn't in `wanted`.
 

@@ -13,7 +13,7 @@ from tidemart.model import schemas
 from tidemart.model.calendar import Calendar
 from tidemart.model.feeds import CUSTOMERS, EFFECTIVE, FACT_TABLE, PRODUCTS, Feed
 from tidemart.operators.changes import CHANGE_IDENTITY, above_loaded
-from tidemart.operators.joins import join_lookup, union_all
+from tidemart.operators.joins import join_lookup, union_all, with_id_flags
 from tidemart.operators.star import in_calendar
 
 # What an accurate order line satisfies. Narrowing the discount keeps the product exact; one that
@@ -98,13 +98,12 @@ def with_link_states(
     `product_state` and `customer_state` are `current`, `closed` or, without any row, `unknown`.
     """
     lines = fact.selectExpr("*", f"{in_calendar('order_date', calendar)} AS in_calendar")
+    state = F.expr("if(is_live, 'current', if(is_known, 'closed', 'unknown'))")
     for dimension, versions in ((PRODUCTS, products), (CUSTOMERS, customers)):
-        states = _key_states(versions, dimension.key)
-        lines = join_lookup(lines, states, dimension.key, "left", keys_from=fact).selectExpr(
-            "* EXCEPT (is_live, version_count)",
-            f"""CASE WHEN is_live THEN 'current' WHEN NOT is_live THEN 'closed' ELSE 'unknown' END
-                AS {dimension.name}_state""",
+        flagged = with_id_flags(
+            lines, versions, dimension.key, keys_from=fact, is_live="is_current", is_known="true"
         )
+        lines = flagged.withColumn(f"{dimension.name}_state", state).drop("is_live", "is_known")
     return lines
 
 
