@@ -2,14 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import values
-from tidemart.operators.joins import (
-    as_one_row,
-    is_small,
-    join_groups,
-    join_lookup,
-    narrow_to_keys,
-    with_id_flags,
-)
+from tidemart.operators.joins import as_one_row, join_groups, join_lookup
+from tidemart.operators.membership import narrow_to_keys, with_id_flags
+from tidemart.operators.sizes import is_small
 from tidemart.session import broadcast_limit
 
 ROWS = 120_000
@@ -73,6 +68,12 @@ def test_few_wanted_keys_narrow_a_large_table_exactly(spark):
     assert values(narrow_to_keys(large, large.where("id IN (4, 8)"), "id"), "id") == [4, 8]
 
 
+def test_ids_too_many_to_broadcast_still_narrow_it_as_bits(spark, as_if_large):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    wanted = spark.range(0, 100_000, 2)
+    assert narrow_to_keys(spark.range(10**6), wanted, "id").count() == wanted.count()
+
+
 def test_null_is_a_group(spark):
     rows = spark.sql("VALUES ('a', 1), (NULL, 2), ('b', 3) AS t(name, part)")
     groups = spark.sql("VALUES ('a', 10), (NULL, 20) AS t(name, whole)")

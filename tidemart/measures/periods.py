@@ -5,7 +5,7 @@ day if anything asks about days. Windows over that timeline give every figure, a
 the date filters and date groups applied. A window holds at most one row per calendar day.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -43,6 +43,18 @@ _REACH = {
     "growth_color": 366,
 }
 
+# The column of a step that each figure comes from, and how a period of several steps combines it.
+_SUM, _FIRST, _LAST = "sum({})", "min_by({}, step)", "max_by({}, step)"
+_OF_STEPS = {
+    "total_sales": ("sales", _SUM),
+    "sales_mtd": ("month_to_date", _LAST),
+    "sales_ytd": ("year_to_date", _LAST),
+    "sales_previous_month": ("month_before", _FIRST),
+    "sales_previous_year": ("previous_year", _SUM),
+    "trailing_sales": ("trailing_sales", _LAST),
+    "days_with_sales": ("trailing_days", _LAST),
+}
+
 # With this many slots to every month, the same date a year earlier is a fixed distance away.
 _MONTH_SLOTS = 32
 _YEAR_SLOTS = 12 * _MONTH_SLOTS
@@ -72,26 +84,15 @@ def period_figures(
         F.broadcast(_selected_steps(selection, is_daily)), "step"
     )
     previous_year = _same_days_last_year(selection) if is_daily else "year_before"
-    periods = (
-        steps.withColumn("previous_year", F.expr(previous_year))
-        .groupBy(*selection.by)
-        .agg(
-            F.expr("sum(sales) AS total_sales"),
-            F.expr("max_by(month_to_date, step) AS sales_mtd"),
-            F.expr("max_by(year_to_date, step) AS sales_ytd"),
-            F.expr("min_by(month_before, step) AS sales_previous_month"),
-            F.expr("sum(previous_year) AS sales_previous_year"),
-            F.expr("max_by(trailing_sales, step) AS trailing_sales"),
-            F.expr("int(max_by(trailing_days, step)) AS days_with_sales"),
-        )
-    )
+    compared = steps.withColumn("previous_year", F.expr(previous_year))
     quotients = {
         "mom_growth": growth("total_sales", "sales_previous_month"),
         "yoy_growth": growth("total_sales", "sales_previous_year"),
         "sales_moving_average": ratio("trailing_sales", "days_with_sales"),
     }
     return (
-        periods.withColumns(quotients)
+        _per_period(compared, selection.by, is_daily)
+        .withColumns(quotients)
         .withColumn("growth_color", growth_color("yoy_growth"))
         .select(*selection.by, *figures)
     )
@@ -141,7 +142,7 @@ def _step_number(day: date, is_daily: bool) -> int:
     return (day - date(1970, 1, 1)).days if is_daily else (day.year - 1970) * 12 + day.month - 1
 
 
-def _with_windows(timeline: DataFrame, series: list[str], average_days: int) -> DataFrame:
+def _with_windows(timeline: DataFrame, series: Sequence[str], average_days: int) -> DataFrame:
     """Add every windowed sum. The optimizer removes those that no requested figure uses.
 
     `previous_day` and `next_day` are the neighbours of `year_before`, which leap years need.
@@ -162,7 +163,7 @@ def _with_windows(timeline: DataFrame, series: list[str], average_days: int) ->
         f"sum(sales) {exactly_back(slot, _YEAR_SLOTS + 1)} AS previous_day",
         f"sum(sales) {exactly_back(slot, _YEAR_SLOTS - 1)} AS next_day",
         f"sum(sales) {trailing} AS trailing_sales",
-        f"count(sales) {trailing} AS trailing_days",
+        f"int(count(sales) {trailing}) AS trailing_days",
     )
 
 
@@ -173,6 +174,14 @@ def _selected_steps(selection: Selection, is_daily: bool) -> DataFrame:
     return selection.members(DATE).selectExpr(f"{step} AS step", *groups).distinct()
 
 
+def _per_period(steps: DataFrame, by: Sequence[str], is_daily: bool) -> DataFrame:
+    """Combine the steps of each period, which takes no aggregation if it has only one."""
+    if (DATE.key if is_daily else "month_start") in by:
+        return steps.withColumnsRenamed({column: name for name, (column, _) in _OF_STEPS.items()})
+    combined = (f"{how.format(column)} AS {name}" for name, (column, how) in _OF_STEPS.items())
+    return steps.groupBy(*by).agg(*map(F.expr, combined))
+
+
 def _same_days_last_year(selection: Selection) -> str:
     """SQL for what a day adds to its period's sales of the previous year.
 
@@ -188,7 +197,7 @@ def _same_days_last_year(selection: Selection) -> str:
              ELSE year_before END"""
 
 
-def _over(partition: list[str], order: str, frame: str = "") -> str:
+def _over(partition: Sequence[str], order: str, frame: str = "") -> str:
     partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
     return f"OVER ({partition_by} ORDER BY {order} {frame})"
 

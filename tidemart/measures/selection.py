@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.measures.star import AXES, CUSTOMER, DATE, LINE_COLUMNS, PRODUCT, Axis, Star
-from tidemart.operators.joins import is_small, join_lookup
+from tidemart.operators.joins import join_lookup
+from tidemart.operators.sizes import is_small
 from tidemart.sources.scratch import materialize
 
 # A condition on one column. Any function from the column to a boolean column will do.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tidemart.model import schemas
 from tidemart.model.calendar import Calendar
 from tidemart.operators import star
-from tidemart.operators.joins import with_id_flags
+from tidemart.operators.membership import keep_members
 from tidemart.operators.scd2 import current_versions
 
 
@@ -147,9 +147,8 @@ class SilverStar(Star):
         kept = lines
         for axis in (PRODUCT, CUSTOMER):
             if axis in axes:
-                versions = self.tables[f"silver_{axis.name}"]
-                flagged = with_id_flags(kept, versions, axis.key, lines, is_live="is_current")
-                kept = flagged.where("is_live").drop("is_live")
+                current = self.tables[f"silver_{axis.name}"].where("is_current")
+                kept = keep_members(kept, current, axis.key, keys_from=lines)
         return kept
 
     def _lines(self) -> DataFrame:

@@ -29,8 +29,10 @@ from tidemart.model.feeds import (
     UPDATE,
     UPSERTS,
 )
-from tidemart.operators.joins import is_small, join_lookup, narrow_to_keys, union_all
+from tidemart.operators.joins import join_lookup, union_all
+from tidemart.operators.membership import narrow_to_keys
 from tidemart.operators.ordering import last_per_key
+from tidemart.operators.sizes import is_small
 from tidemart.operators.validation import loadable
 
 LINE, ORDER = DETAIL_FEED.key, HEADER_FEED.key
@@ -89,7 +91,10 @@ def plan_load(
         details = union_all([details, carried.waiting_inserts])
         headers = union_all([headers, narrow_to_keys(carried.headers, inserts, ORDER)])
     classified = classify(stored, details, headers, cutoff)
-    return classified.where("new_line IS NOT NULL OR insert_outcome = 'waiting'")
+    return classified.selectExpr(
+        "* EXCEPT (last_insert, last_update, loaded_line)",
+        "if(insert_outcome = 'waiting', last_insert, NULL) AS waiting",
+    ).where("new_line IS NOT NULL OR waiting IS NOT NULL")
 
 
 def classify(stored: DataFrame, details: DataFrame, headers: DataFrame, cutoff: date) -> DataFrame:
@@ -154,7 +159,7 @@ def new_lines(plan: DataFrame, batch: Batch) -> DataFrame:
 
 def waiting_inserts(plan: DataFrame) -> DataFrame:
     """The inserts whose order has no header yet, as feed rows to offer to the next batch."""
-    return plan.where("insert_outcome = 'waiting'").selectExpr(LINE, "last_insert.*")
+    return plan.where("waiting IS NOT NULL").selectExpr(LINE, "waiting.*")
 
 
 def apply_plan(fact: DataFrame, plan: DataFrame, batch: Batch, cutoff: date) -> DataFrame:

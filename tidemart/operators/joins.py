@@ -4,40 +4,15 @@ import math
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.session import broadcast_limit, shuffle_partitions
-from tidemart.sources.scratch import materialize
+from tidemart.operators.sizes import is_small
+from tidemart.session import shuffle_partitions
 
 # The share of the rows that is looked at to find hot keys. It steers the layout, not the result.
 HOT_KEY_SAMPLE = 0.01
 
-# The widest key, a log position.
-KEY_BYTES = 10
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the data that a frame is made from is within the session's broadcast limit.
-
-    That bounds any frame whose joins don't multiply rows. Spark's own check is of no use for
-    those, as it takes the size of a join to be the product of both sides.
-    """
-    limit, plans = broadcast_limit(rows.sparkSession), rows._jdf.queryExecution()
-    whole_files = sum(map(_needed_bytes, _each(plans.analyzed().collectLeaves())))
-    return whole_files <= limit or _needed_bytes(plans.optimizedPlan()) <= limit
-
-
-def _needed_bytes(plan: JavaObject) -> int:
-    """Spark's estimate, which allows for unread columns, but no more than that of the inputs."""
-    estimate, inputs = plan.stats().sizeInBytes(), _each(plan.children())
-    return min(estimate, sum(map(_needed_bytes, inputs))) if inputs else estimate
-
-
-def _each(sequence: JavaObject) -> list[JavaObject]:
-    return [sequence.apply(position) for position in range(sequence.size())]
-
 
 def join_lookup(
     rows: DataFrame,
@@ -86,45 +61,6 @@ def _hot_keys(rows: DataFrame, key: str) -> tuple[list, int]:
     return hot, max((parts[value] for value in hot), default=1)
 
 
-def with_id_flags(
-    rows: DataFrame, members: DataFrame, key: str, keys_from: DataFrame | None = None, **flags: str
-) -> DataFrame:
-    """Add, for each SQL condition in `flags`, whether any member with the row's id meets it.
-
-    The answers are packed as bits, 64 neighbouring ids to a row. That is exact for any ids, and
-    for the usual consecutive ones it lets a far larger dimension pass the broadcast check.
-    """
-    word, bit = f"shiftright({key}, 6) AS _word", f"int({key} & 63)"
-    packed = members.groupBy(F.expr(word)).agg(
-        *(F.expr(f"bit_or(if({flags[name]}, shiftleft(1L, {bit}), 0)) AS {name}") for name in flags)
-    )
-    sampled = None if keys_from is None else keys_from.selectExpr(word)
-    joined = join_lookup(rows.selectExpr("*", word), measured(packed), "_word", "left", sampled)
-    unpacked = {name: F.expr(f"bit_get({name}, {bit}) <=> 1") for name in flags}
-    return joined.withColumns(unpacked).drop("_word")
-
-
-def measured(lookup: DataFrame) -> DataFrame:
-    """Store a lookup whose sources are large, so that it is judged by its own size instead."""
-    return lookup if is_small(lookup) else materialize(lookup)
-
-
-def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop, without a shuffle, as many as possible of the rows whose key isn't in `wanted`.
-
-    Rows with other keys may remain, so this prepares a join and doesn't replace it. For a large
-    table the range of the wanted keys reaches the scan, which skips the files outside it.
-    """
-    wanted = wanted.select(key)
-    if is_small(rows):
-        are_few = is_small(wanted)
-    else:
-        lowest, highest, count = wanted.agg(F.min(key), F.max(key), F.count(key)).first()
-        rows = rows.where(F.col(key).between(lowest, highest))
-        are_few = count * KEY_BYTES <= broadcast_limit(rows.sparkSession)
-    return rows.join(F.broadcast(wanted), key, "left_semi") if are_few else rows
-
-
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

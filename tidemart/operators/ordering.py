@@ -35,19 +35,27 @@ def last_per_key(
 
 
 def with_surrogate_key(
-    rows: DataFrame, name: str, identity: Sequence[str], cluster_by: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    identity: Sequence[str],
+    cluster_by: Sequence[str] = (),
+    count_from: DataFrame | None = None,
 ) -> DataFrame:
     """Number the rows from 1 without gaps, in no particular order.
 
     The numbers depend only on the `identity` columns, which must be unique together, so a task
-    that runs again gives the same ones. Each task's rows come out sorted by `cluster_by`, which
-    must have a bounded number of values.
+    that runs again gives the same ones.
+
+    Args:
+        cluster_by: Columns with a bounded number of values, by which each task's rows are sorted.
+        count_from: The same rows, with at least the named columns, if those are cheaper to make.
     """
     block_count = HASH_BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    blocks = rows.selectExpr("*", f"pmod(xxhash64({', '.join(identity)}), {block_count}) AS _block")
-    block = [*cluster_by, "_block"]
+    hashed = F.expr(f"pmod(xxhash64({', '.join(identity)}), {block_count})")
+    blocks, block = rows.withColumn("_block", hashed), [*cluster_by, "_block"]
     offsets = (
-        blocks.groupBy(*block)
+        (blocks if count_from is None else count_from.withColumn("_block", hashed))
+        .groupBy(*block)
         .count()
         .selectExpr(*block, f"sum(count) OVER (ORDER BY {', '.join(block)}) - count AS _offset")
     )

@@ -13,7 +13,8 @@ from tidemart.model import schemas
 from tidemart.model.calendar import Calendar
 from tidemart.model.feeds import CUSTOMERS, EFFECTIVE, FACT_TABLE, PRODUCTS, Feed
 from tidemart.operators.changes import CHANGE_IDENTITY, above_loaded
-from tidemart.operators.joins import join_lookup, union_all, with_id_flags
+from tidemart.operators.joins import join_lookup, union_all
+from tidemart.operators.membership import with_id_flags
 from tidemart.operators.star import in_calendar
 
 # What an accurate order line satisfies. Narrowing the discount keeps the product exact; one that

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemart.model.feeds import DELETE, DETAIL_FEED, HEADER_FEED, LOG_ORDER, Feed
 from tidemart.operators.changes import last_changes
-from tidemart.operators.joins import narrow_to_keys
+from tidemart.operators.membership import narrow_to_keys
 
 
 def order_total_differences(headers: DataFrame, details: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from tidemart.model import schemas
 from tidemart.model.batch import Batch
 from tidemart.model.feeds import DELETE, UPDATE, Dimension
 from tidemart.operators.changes import last_changes
-from tidemart.operators.joins import join_lookup, narrow_to_keys, union_all
+from tidemart.operators.joins import join_lookup, union_all
+from tidemart.operators.membership import narrow_to_keys
 from tidemart.operators.ordering import last_per_key
 from tidemart.sources.scratch import materialize
 

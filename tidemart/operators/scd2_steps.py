@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from tidemart.functions.times import time_sql
 from tidemart.model.batch import Batch
 from tidemart.model.feeds import DELETE, INSERT, UPDATE, Dimension
-from tidemart.operators.joins import join_lookup, narrow_to_keys
+from tidemart.operators.joins import join_lookup
+from tidemart.operators.membership import narrow_to_keys
 from tidemart.operators.scd2 import add_versions, changed_keys, close_versions
 from tidemart.sources.scratch import materialize
 

@@ -8,6 +8,7 @@ from tidemart.functions.times import date_key
 from tidemart.model.calendar import Calendar
 from tidemart.model.feeds import CUSTOMERS, PRODUCTS, Dimension
 from tidemart.operators.joins import join_lookup
+from tidemart.operators.membership import keep_members
 from tidemart.operators.ordering import with_surrogate_key
 from tidemart.operators.scd2 import VERSION_ORDER, current_versions
 
@@ -155,18 +156,16 @@ def sales_fact(
     A line drops out if its product, customer or order date isn't in its dimension. An unknown
     territory becomes null. Each task's rows come out sorted by `order_year`.
     """
-    lines = dated_lines(fact, calendar)
-    for name, dimension, how in (
-        ("product", products, "inner"),
-        ("customer", customers, "inner"),
-        ("territory", territories, "left"),
-    ):
-        keys = dimension.select(f"{name}_id", f"{name}_key")
-        lines = join_lookup(lines, keys, f"{name}_id", how, keys_from=fact)
-    shaped = lines.selectExpr(
+    keyed = counted = dated_lines(fact, calendar).withColumn("order_year", F.year("order_date"))
+    for name, dimension in (("product", products), ("customer", customers)):
+        natural, surrogate = f"{name}_id", f"{name}_key"
+        keyed = join_lookup(keyed, dimension.select(natural, surrogate), natural, keys_from=fact)
+        counted = keep_members(counted, dimension, natural, keys_from=fact)
+    territory_keys = territories.select("territory_id", "territory_key")
+    shaped = join_lookup(keyed, territory_keys, "territory_id", "left", keys_from=fact).selectExpr(
         "* EXCEPT (territory_id, order_qty)",
         "if(territory_key IS NULL, NULL, territory_id) AS territory_id",
         "int(order_qty) AS order_qty",
-        "year(order_date) AS order_year",
     )
-    return with_surrogate_key(shaped, "fact_key", ["sales_order_detail_id"], ["order_year"])
+    identity = ["sales_order_detail_id"]
+    return with_surrogate_key(shaped, "fact_key", identity, ["order_year"], count_from=counted)

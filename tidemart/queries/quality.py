@@ -20,7 +20,8 @@ from tidemart.model.feeds import (
 )
 from tidemart.operators import delivery, facts, quality, reconciliation, scd2
 from tidemart.operators.changes import stack_feeds
-from tidemart.operators.joins import as_one_row, narrow_to_keys, union_all
+from tidemart.operators.joins import as_one_row, union_all
+from tidemart.operators.membership import narrow_to_keys
 from tidemart.operators.validation import loadable
 from tidemart.queries.common import CALENDAR, NOW, present
 from tidemart.session import side_by_side

@@ -23,7 +23,7 @@ from tidemart.model.feeds import (
 )
 from tidemart.operators.changes import CHANGE_IDENTITY, stack_feeds
 from tidemart.operators.facts import LINE
-from tidemart.operators.joins import narrow_to_keys
+from tidemart.operators.membership import narrow_to_keys
 from tidemart.plans.warehouse import Warehouse
 from tidemart.queries.common import (
     FACT_COLUMNS,

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemart.functions.changes import has_operation
 from tidemart.model.feeds import EFFECTIVE, Feed
 from tidemart.operators.changes import stage
-from tidemart.operators.joins import join_groups, narrow_to_keys
+from tidemart.operators.joins import join_groups
+from tidemart.operators.membership import narrow_to_keys
 from tidemart.plans.warehouse import Warehouse
 from tidemart.sources.frames import read_parquet
 from tidemart.sources.published import PublishedTable
