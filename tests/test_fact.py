@@ -67,7 +67,7 @@ def test_every_outcome(given):
     ]
 
 
-def test_lines_and_headers_wait_for_each_other_across_a_failure(warehouse, load):
+def test_lines_and_headers_wait_for_each_other_across_a_failure_and_compaction(warehouse, load):
     early_headers = [change(2, 1, header(1)), change(4, 2, header(1, customer_id=7))]
     load(warehouse, [change(2, 3, detail(20, order_id=2))], early_headers)
     assert warehouse[FACT_TABLE].isEmpty()
@@ -76,6 +76,7 @@ def test_lines_and_headers_wait_for_each_other_across_a_failure(warehouse, load)
     with pytest.raises(Outage), outage_at_publishing(FACT_TABLE):
         load(warehouse, *rest)
     assert warehouse[FACT_TABLE].isEmpty()
+    maintenance.compact_silver(warehouse)
     load(warehouse, *rest)
     loaded = values(warehouse[FACT_TABLE], LINE, "customer_id", "batch_id")
     assert loaded == [(10, 7, 3), (20, 8, 3)]
@@ -106,8 +107,8 @@ def test_reclustering_keeps_products_together_and_ranges_apart(given, warehouse)
     days = [date(2021, 12, 31), date(2022, 1, 1), date(2024, 1, 1)]
     lines = [line(n, days[n % 3], product_id=n % 2) for n in range(12)]
     adopt_silver(warehouse, given(silver_fact=lines), [FACT_TABLE])
-    for _ in range(2):
-        maintenance.compact_silver(warehouse)
+    for column in ("order_date", "product_id"):
+        maintenance.recluster_fact(warehouse, by=column)
     assert values(warehouse[FACT_TABLE], LINE) == list(range(12))
     second = silver_layout.read_range(warehouse.table(FACT_TABLE), 1)
     assert all("range_id=1" in file for file in second.inputFiles())

@@ -24,7 +24,7 @@ from tidemart.sources.bronze import BronzeFeed
 from tidemart.sources.inputs import InputTables
 from tidemart.streaming import orders, staging
 from tidemart.streaming.refresh import start_refresh
-from tidemart.streaming.silver import start_silver_load
+from tidemart.streaming.silver import release_held_days, start_silver_load
 
 YESTERDAY = date(2024, 12, 1)
 
@@ -70,8 +70,8 @@ def test_a_repeat_is_dropped_however_late_it_comes(warehouse, folders, deliver,
 def test_a_day_waits_for_the_slower_feed(warehouse, folders, deliver):
     streams = {feed: folders[feed].stream() for feed in (HEADER_FEED, DETAIL_FEED)}
 
-    def loaded(**options):
-        start_silver_load(warehouse, FACT_TABLE, streams, **options).awaitTermination()
+    def loaded():
+        start_silver_load(warehouse, FACT_TABLE, streams).awaitTermination()
         return values(warehouse[FACT_TABLE], DETAIL_FEED.key, "order_qty")
 
     deliver(
@@ -83,7 +83,12 @@ def test_a_day_waits_for_the_slower_feed(warehouse, folders, deliver):
     assert loaded() == []
     deliver(HEADER_FEED, change(2, 1, header(1), YESTERDAY))
     assert loaded() == [(1, 5)]
-    assert loaded(complete_through=TODAY) == [(1, 5), (2, 1)]
+    release_held_days(warehouse, FACT_TABLE)
+    assert loaded() == [(1, 5), (2, 1)]
+
+    deliver(HEADER_FEED, change(2, 4, header(2), TODAY))
+    with pytest.raises(StreamingQueryException, match="after it had completed that day"):
+        loaded()
 
 
 def test_a_failed_micro_batch_merges_each_day_once_and_a_split_day_is_refused(

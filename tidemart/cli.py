@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemart.measures import MEASURES, Selection, between, evaluate, one_of
 from tidemart.model.batch import utc_now
 from tidemart.model.calendar import Calendar
-from tidemart.model.feeds import DIMENSIONS, FEEDS, SILVER_TABLES, TARGETS
+from tidemart.model.feeds import DIMENSIONS, FEEDS, SILVER_TABLES, feeds_of
 from tidemart.operators import runs
 from tidemart.operators.scd2 import MergeOptions
 from tidemart.plans import gold, maintenance
@@ -69,8 +69,7 @@ def run_catch_up(spark: SparkSession, options: Options) -> None:
     """Load the feeds' backlog into silver, one delivery day at a time."""
     warehouse, inputs = _warehouse(spark, options), InputTables(spark, options.input)
     for table in SILVER_TABLES:
-        changes = inputs.changes(feed for feed in FEEDS if TARGETS[feed] == table)
-        catch_up(warehouse, table, changes, options.through)
+        catch_up(warehouse, table, inputs.changes(feeds_of(table)), options.through)
 
 
 def run_stream(spark: SparkSession, options: Options) -> None:

@@ -46,7 +46,8 @@ class Selection:
     """A star's lines, filtered column by column and grouped by the columns in `by`.
 
     Filters are kept by column so that a measure can lift some: a share drops those on its own
-    dimension for the divisor, and a year-to-date total looks beyond the selected dates.
+    dimension for the divisor, and a year-to-date total looks beyond the selected dates. Filters
+    on a line's own `order_date` are never lifted; select periods with the calendar's columns.
     """
 
     star: Star

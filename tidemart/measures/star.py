@@ -113,7 +113,7 @@ class Star(ABC):
 
     @abstractmethod
     def matched(self, lines: DataFrame, axes: Collection[Axis]) -> DataFrame:
-        """Drop the lines that a join with any of `axes` would drop without joining them."""
+        """The lines that joins with `axes` would keep, for when none of their columns is needed."""
 
     @abstractmethod
     def _lines(self) -> DataFrame:

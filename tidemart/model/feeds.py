@@ -134,3 +134,8 @@ TARGETS = {
     HEADER_FEED: FACT_TABLE,
     DETAIL_FEED: FACT_TABLE,
 }
+
+
+def feeds_of(table: str) -> list[Feed]:
+    """The feeds that a silver table is loaded from."""
+    return [feed for feed, target in TARGETS.items() if target == table]

@@ -14,7 +14,7 @@ from tidemart.plans.warehouse import Warehouse
 from tidemart.session import side_by_side
 from tidemart.sources.published import PublishedTable, written_folder
 
-# Enough editions for readers that are under way, and for a failed stream to resume from.
+# Enough editions for readers that are still under way.
 KEPT_EDITIONS = 10
 
 
@@ -51,16 +51,19 @@ def compact_silver(warehouse: Warehouse) -> None:
     """Gather the folders that each load adds to the silver tables. No row changes."""
     for dimension in DIMENSIONS:
         _compact_dimension(warehouse, dimension)
-    recluster_fact(warehouse)
+    recluster_fact(warehouse, by="order_date")
     _compact_known_headers(warehouse)
 
 
-def recluster_fact(warehouse: Warehouse) -> None:
-    """Rewrite the whole fact in its order-date ranges, clustered by product."""
+def recluster_fact(warehouse: Warehouse, by: str) -> None:
+    """Rewrite the whole fact in its order-date ranges, keeping equal values of `by` together.
+
+    `order_date` lets loads skip the most files; `product_id` suits reading single products.
+    """
     table = warehouse.table(FACT_TABLE)
     stored = table.latest()
     with warehouse.audit.step(None, "maintenance.compact", table.name) as step:
-        draft = write_clustered(table, stored)
+        draft = write_clustered(table, stored, by)
         table.publish(draft.folders, stored.batch_id)
         step.rows_total = draft.rows
 
@@ -92,7 +95,11 @@ def retired_folders(warehouse: Warehouse, keep_editions: int = KEPT_EDITIONS) ->
     tables = {name: warehouse.table(name, StructType()) for name in warehouse.table_names()}
     needed = set()
     for table in tables.values():
-        for edition in islice(table.history(), keep_editions):
+        kept = list(islice(table.history(), keep_editions))
+        if (last_batch := table.latest().batch_id) is not None:
+            # However often the last batch was tried, another try would build on this edition.
+            kept.append(table.before(last_batch))
+        for edition in kept:
             needed |= {(table.name, edition.number), *edition.companions.items()}
     used = {
         (name, written_folder(folder))

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tidemart.model.batch import Batch
-from tidemart.model.feeds import FACT_TABLE, SILVER_TABLES, TARGETS, Feed
+from tidemart.model.feeds import FACT_TABLE, SILVER_TABLES, Feed, feeds_of
 from tidemart.plans.staging import empty_staging, stage_changes
 from tidemart.plans.table_loads import DimensionLoad, FactLoad
 from tidemart.plans.warehouse import Warehouse
@@ -53,7 +53,7 @@ def load_table(
         check_time_advances(stored, batch.process_time)
         kind = FactLoad if name == FACT_TABLE else DimensionLoad
         load = kind(warehouse, table, stored, batch, step)
-        folders = load.write({feed: changes[feed] for feed in changes if TARGETS[feed] == name})
+        folders = load.write({feed: changes[feed] for feed in feeds_of(name) if feed in changes})
         notes = {"audit": step.audit_row(), "process_time": batch.process_time.isoformat()}
         table.publish(folders, batch.id, load.companions, **load.notes, **notes, **progress)
 

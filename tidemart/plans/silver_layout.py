@@ -50,14 +50,14 @@ def read_range(table: PublishedTable, range_id: int) -> DataFrame:
     return table.read_folders(folders).where(facts.order_date_range() == range_id)
 
 
-def write_clustered(table: PublishedTable, edition: Edition) -> Draft:
-    """Write an edition of the fact anew, with each product's lines together within their range.
+def write_clustered(table: PublishedTable, edition: Edition, by: str) -> Draft:
+    """Write an edition of the fact anew, with each range sorted by the column `by`.
 
-    Files are cut by size along the sort order, so a product with very many lines runs on over
+    Files are cut by size along the sort order, so a value with very many lines runs on over
     several files and tasks.
     """
     lines = _with_partitions(table.read(edition), _settled_before(edition))
-    order = [*_PARTITIONS, "product_id", facts.LINE]
+    order = [*_PARTITIONS, by, facts.LINE]
     return table.write(lines.repartitionByRange(*order).sortWithinPartitions(*order), _PARTITIONS)
 
 

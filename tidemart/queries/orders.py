@@ -50,7 +50,7 @@ def fact_change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_range_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the fact into order-date ranges, clustered by product, and describe each range."""
     warehouse = new_warehouse(InputTables(spark, data_dir), FACT_TABLE)
-    recluster_fact(warehouse)
+    recluster_fact(warehouse, by="product_id")
     ranges = warehouse[FACT_TABLE].groupBy(facts.order_date_range().alias("range_id"))
     return present(
         ranges.agg(

@@ -39,7 +39,7 @@ from tidemart.sources.bronze import BronzeFeed
 from tidemart.sources.inputs import InputTables
 from tidemart.streaming import health, orders, staging
 from tidemart.streaming.refresh import start_refresh
-from tidemart.streaming.silver import start_silver_load
+from tidemart.streaming.silver import release_held_days, start_silver_load
 
 
 def stream_cdc_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +81,9 @@ def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = InputTables(spark, data_dir)
     warehouse = continued_warehouse(inputs, FACT_TABLE)
     first_batch = warehouse.next_batch_id()
-    for day, streams in _deliveries(warehouse, inputs, [HEADER_FEED, DETAIL_FEED]):
-        start_silver_load(warehouse, FACT_TABLE, streams, complete_through=day).awaitTermination()
+    for _, streams in _deliveries(warehouse, inputs, [HEADER_FEED, DETAIL_FEED]):
+        start_silver_load(warehouse, FACT_TABLE, streams).awaitTermination()
+    release_held_days(warehouse, FACT_TABLE)
 
     touched = warehouse[FACT_TABLE].where(f"batch_id >= {first_batch}")
     known = narrow_to_keys(inputs[FACT_TABLE], touched, LINE).selectExpr(LINE, "true AS was_stored")

@@ -2,7 +2,7 @@
 
 Each day is one batch, whatever micro-batches it arrives in. Arrivals are first put into an inbox,
 where a day waits until every feed of the table has got that far: loading a day's lines without its
-headers would lose their corrections.
+headers would lose their corrections. The inbox's note `reached` holds each feed's last day.
 """
 
 from collections.abc import Iterable, Mapping
@@ -10,11 +10,12 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tidemart.model.feeds import Feed
+from tidemart.model.feeds import Feed, feeds_of
 from tidemart.plans.catch_up import last_loaded_day, load_day
 from tidemart.plans.warehouse import Warehouse
-from tidemart.sources.published import Edition, partition_value
+from tidemart.sources.published import Edition, PublishedTable, partition_value
 from tidemart.streaming.running import interleave, start_in_batches
 
 
@@ -23,49 +24,66 @@ def start_silver_load(
     table: str,
     changes: Mapping[Feed, DataFrame],
     every: timedelta | None = None,
-    complete_through: date = date.min,
 ) -> StreamingQuery:
     """Load a silver table from the streams of its feeds, one batch per delivered day.
 
-    Args:
-        complete_through: A day up to which all deliveries are known to have arrived. Such days
-            are loaded even if one feed has nothing for them or after them.
+    Days that the table had before the stream first ran are skipped. Rows for a day that their
+    feed has completed stop the stream, as they could no longer be loaded in order.
     """
-    stream = interleave(changes)
-    inbox = warehouse.table(f"inbox_{table}", stream.drop("feed").schema)
-
-    def unloaded(folders: Iterable[str]) -> list[str]:
-        loaded = last_loaded_day(warehouse, table)
-        return [folder for folder in folders if _day(folder) > loaded]
-
-    def load_complete_days(held: Edition) -> None:
-        reached = held.notes.get("reached", {})
-        slowest = min(reached.get(feed.name, date.min.isoformat()) for feed in changes)
-        complete = max(complete_through, date.fromisoformat(slowest))
-        for day in sorted({_day(f) for f in unloaded(held.folders) if _day(f) <= complete}):
-            of_day = [folder for folder in held.folders if _day(folder) == day]
-            rows = {
-                feed: inbox.read_folders(f for f in of_day if _feed(f) == feed.name)
-                for feed in changes
-            }
-            load_day(warehouse, table, rows, day)
+    inbox = _inbox(warehouse, table)
 
     def receive(arrivals: DataFrame, micro_batch: int) -> None:
         earlier = inbox.before(micro_batch)
         draft = inbox.write(arrivals.selectExpr("*", "ingest_date AS day"), ["feed", "day"])
         reached = _advance(earlier.notes.get("reached", {}), draft.folders)
-        held = unloaded([*earlier.folders, *draft.folders])
-        load_complete_days(inbox.publish(held, micro_batch, reached=reached))
+        held = _unloaded(warehouse, table, [*earlier.folders, *draft.folders])
+        _load_complete_days(warehouse, table, inbox.publish(held, micro_batch, reached=reached))
 
-    load_complete_days(inbox.latest())
-    return start_in_batches(stream, receive, warehouse, table, every)
+    return start_in_batches(interleave(changes), receive, warehouse, table, every)
+
+
+def release_held_days(warehouse: Warehouse, table: str) -> None:
+    """Load the days that wait for a feed which is known to have nothing for them.
+
+    Call it while the stream is stopped, after it has worked off all that was delivered.
+    """
+    inbox = _inbox(warehouse, table)
+    held = inbox.latest()
+    if _unloaded(warehouse, table, held.folders):
+        last_day = max(held.notes["reached"].values())
+        reached = {feed.name: last_day for feed in feeds_of(table)}
+        released = inbox.publish(held.folders, held.batch_id, reached=reached)
+        _load_complete_days(warehouse, table, released)
+
+
+def _inbox(warehouse: Warehouse, table: str) -> PublishedTable:
+    columns = {column.name: column for feed in feeds_of(table) for column in feed.schema}
+    return warehouse.table(f"inbox_{table}", StructType(list(columns.values())))
+
+
+def _load_complete_days(warehouse: Warehouse, table: str, held: Edition) -> None:
+    inbox, feeds = _inbox(warehouse, table), feeds_of(table)
+    slowest = min(held.notes["reached"].get(feed.name, "") for feed in feeds)
+    complete = [name for name in _unloaded(warehouse, table, held.folders) if _day(name) <= slowest]
+    for day in sorted(set(map(_day, complete))):
+        of_day = [name for name in complete if _day(name) == day]
+        changes = {
+            feed: inbox.read_folders(name for name in of_day if _feed(name) == feed.name)
+            for feed in feeds
+        }
+        load_day(warehouse, table, changes, date.fromisoformat(day))
+
+
+def _unloaded(warehouse: Warehouse, table: str, folders: Iterable[str]) -> list[str]:
+    loaded = last_loaded_day(warehouse, table).isoformat()
+    return [folder for folder in folders if _day(folder) > loaded]
 
 
 def _advance(reached: Mapping[str, str], arrived: Iterable[str]) -> dict[str, str]:
     """The last day that each feed has delivered, once the `arrived` inbox folders are counted."""
     advanced = dict(reached)
     for folder in sorted(arrived, key=_day):
-        feed, day = _feed(folder), _day(folder).isoformat()
+        feed, day = _feed(folder), _day(folder)
         if day <= reached.get(feed, ""):
             raise ValueError(f"{feed} delivered rows for {day} after it had completed that day")
         advanced[feed] = day
@@ -76,5 +94,6 @@ def _feed(folder: str) -> str:
     return partition_value(folder, "feed")
 
 
-def _day(folder: str) -> date:
-    return date.fromisoformat(partition_value(folder, "day"))
+def _day(folder: str) -> str:
+    """An inbox folder's day as ISO text, which sorts like the days themselves."""
+    return partition_value(folder, "day")
