@@ -83,6 +83,18 @@ def test_lines_and_headers_wait_for_each_other_across_a_failure_and_compaction(w
     assert warehouse["silver_waiting_lines"].isEmpty()
 
 
+def test_compaction_keeps_known_headers_and_rejected_rows(warehouse, load):
+    for n in (1, 2):
+        incomplete = change(2, n, header(9, customer_id=None))
+        load(warehouse, headers=[change(4, n, header(1, customer_id=n)), incomplete])
+    maintenance.compact_silver(warehouse)
+    load(warehouse, [change(2, 3, detail(1))], [change(2, 3, header(2))])
+    assert values(warehouse[FACT_TABLE], "customer_id") == [2]
+    quarantine = warehouse.quarantine(HEADER_FEED)
+    assert values(quarantine.read(), "batch_id") == [1, 2]
+    assert len(quarantine.latest().folders) == 1
+
+
 def test_settled_lines_are_not_rewritten_unless_the_window_grows(given, warehouse, load):
     stored = [line(1, date(2023, 5, 1)), line(2, date(2024, 11, 1)), line(3, TODAY)]
     adopt_silver(warehouse, given(silver_fact=stored), [FACT_TABLE])

@@ -63,6 +63,7 @@ def test_a_repeat_is_dropped_however_late_it_comes(warehouse, folders, deliver,
     for day, rows in ((date(2020, 1, 1), [first, first]), (TODAY, [first, other])):
         deliver(DETAIL_FEED, *(change(4, 7, row, day) for row in rows))
         staging.start_deduplication(warehouse, DETAIL_FEED, changes).awaitTermination()
+        staging.compact_distinct_changes(warehouse, DETAIL_FEED)
     distinct = staging.distinct_changes(warehouse, DETAIL_FEED).read()
     assert values(distinct, "order_qty", "ingest_date") == [(None, date(2020, 1, 1)), (2, TODAY)]
 

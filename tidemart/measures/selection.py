@@ -34,10 +34,12 @@ def between(lowest: Any, highest: Any) -> Filter:
 
 
 def at_least(lowest: Any) -> Filter:
+    """Keep the values from `lowest` up."""
     return lambda column: column >= lowest
 
 
 def at_most(highest: Any) -> Filter:
+    """Keep the values up to `highest`."""
     return lambda column: column <= highest
 
 

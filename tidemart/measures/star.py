@@ -94,6 +94,7 @@ class Star(ABC):
 
     @cached_property
     def lines(self) -> DataFrame:
+        """The lines within the calendar. Joins or `matched` may still have to drop some."""
         return self._lines().selectExpr(*LINE_COLUMNS, "order_date AS calendar_date")
 
     def dimension(self, axis: Axis, attributes: Sequence[str]) -> DataFrame:

@@ -55,11 +55,13 @@ class ClusterModel:
         return points.selectExpr(*activity.columns, f"array({ids})[position] AS cluster_id")
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The model as a single row, for storing."""
         row = [getattr(self, name) for name in MODEL_SCHEMA.names]
         return literal_frame(spark, [row], MODEL_SCHEMA)
 
     @classmethod
     def from_frame(cls, stored: DataFrame) -> Self:
+        """The model that `to_frame` stored."""
         return cls(**stored.first().asDict())
 
 

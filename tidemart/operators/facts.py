@@ -5,7 +5,7 @@ correction can change it, and only while its order is recent. Deletes and header
 alter a stored line.
 
 `plan_load` works out what a batch does to each line it names; the result is no larger than the
-batch. The other functions read that plan.
+batch. `apply_plan`, `waiting_inserts` and `monthly_product_deltas` read that plan.
 """
 
 from collections.abc import Sequence

@@ -28,43 +28,46 @@ def effective_spans(
     Args:
         first_tick_from: Gives the first tick at or after the time in the named column.
     """
-    span = [key, "start_tick", "end_tick"]
-    last_version = F.expr("max(version) AS version")
-    covering = (
-        versions.select(
-            key,
-            first_tick_from("valid_from").alias("start_tick"),
-            first_tick_from("valid_to").alias("end_tick"),
-            F.struct(*VERSION_ORDER, *values).alias("version"),
-        )
-        .where("start_tick < end_tick")
-        .groupBy(*span)
-        .agg(last_version)
+    spans = versions.select(
+        key,
+        first_tick_from("valid_from").alias("start_tick"),
+        first_tick_from("valid_to").alias("end_tick"),
+        F.struct(*VERSION_ORDER, *values).alias("version"),
     )
+    covering = _last_per_span(spans.where("start_tick < end_tick"), key)
+    return _last_per_span(_cut_into_pieces(_without_hidden_ends(covering, key), key), key)
+
+
+def _last_per_span(spans: DataFrame, key: str) -> DataFrame:
+    return spans.groupBy(key, "start_tick", "end_tick").agg(F.expr("max(version) AS version"))
+
 
-    # A version is over for good once a later one begins that lasts at least as long. Ending it
-    # there keeps versions that were never closed from being cut into ever more pieces below.
+def _without_hidden_ends(spans: DataFrame, key: str) -> DataFrame:
+    """End a span where a later version begins that lasts at least as long.
+
+    That keeps versions that were never closed from being cut into ever more pieces.
+    """
     longest_later = f"""
         max(struct(end_tick, -start_tick AS earliness)) OVER (
             PARTITION BY {key} ORDER BY version DESC
             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     final_end = "if(later.end_tick >= end_tick, least(end_tick, -later.earliness), end_tick)"
-    trimmed = (
-        covering.withColumn("later", F.expr(longest_later))
+    return (
+        spans.withColumn("later", F.expr(longest_later))
         .withColumn("end_tick", F.expr(final_end))
         .where("start_tick < end_tick")
     )
 
-    # Cut at every start and end of the key's spans; pieces then either coincide or are disjoint.
+
+def _cut_into_pieces(spans: DataFrame, key: str) -> DataFrame:
+    """Cut at every start and end of a key's spans, so that pieces coincide or are disjoint."""
     cuts = f"""sort_array(array_union(collect_set(start_tick) OVER (PARTITION BY {key}),
                                       collect_set(end_tick) OVER (PARTITION BY {key})))"""
     pieces = "sequence(array_position(cuts, start_tick), array_position(cuts, end_tick) - 1)"
     return (
-        trimmed.withColumn("cuts", F.expr(cuts))
+        spans.withColumn("cuts", F.expr(cuts))
         .selectExpr(key, "version", "cuts", f"explode({pieces}) AS piece")
         .selectExpr(key, "version", "cuts[piece - 1] AS start_tick", "cuts[piece] AS end_tick")
-        .groupBy(*span)
-        .agg(last_version)
     )
 
 

@@ -39,6 +39,7 @@ def status_counts(runs: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame
 
 
 def with_success_rate(counts: DataFrame) -> DataFrame:
+    """Add the percentage of runs that succeeded to `status_counts`; null without runs."""
     return counts.withColumn("success_rate", rounded_percent("succeeded", "total_runs"))
 
 
@@ -114,6 +115,7 @@ def with_verdict(figures: DataFrame, force_alert: bool = False) -> DataFrame:
 
 
 def highest_batch_id(log: DataFrame) -> int | None:
+    """The highest `batch_id` of any frame that has one; None if none is set."""
     return log.agg(F.max("batch_id")).first()[0]
 
 

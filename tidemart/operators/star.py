@@ -50,11 +50,13 @@ def with_main_address(customers: DataFrame, addresses: DataFrame) -> DataFrame:
 
 
 def with_territory_name(customers: DataFrame, territories: DataFrame) -> DataFrame:
+    """Add the name of the customer's territory, or null."""
     names = territories.select("territory_id", "territory_name")
     return join_lookup(customers, names, "territory_id", "left")
 
 
 def with_type_name(customers: DataFrame) -> DataFrame:
+    """Replace the code in `customer_type` with its name."""
     return customers.withColumn("customer_type", customer_type_name("customer_type"))
 
 
@@ -105,6 +107,7 @@ def _describe_customers(
 
 
 def territory_dimension(territories: DataFrame) -> DataFrame:
+    """Every territory, used or not, with its surrogate key."""
     return with_surrogate_key(territories, "territory_key", ["territory_id"])
 
 

@@ -81,9 +81,11 @@ class Log:
         return self._read(self.folder)
 
     def read_batch(self, batch_id: int | None) -> DataFrame:
+        """One batch's rows, without listing those of the others."""
         return self._read(self._batch_folder(batch_id))
 
     def batch_ids(self) -> list[int]:
+        """The batches that have a row, found from the folder names alone."""
         return [int(name.removeprefix("batch-")) for name in self.folder.glob("batch-*")]
 
     def _batch_folder(self, batch_id: int | None) -> Location:

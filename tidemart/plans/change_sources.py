@@ -12,6 +12,8 @@ from tidemart.sources.database import Database
 
 
 class ChangeSource(Protocol):
+    """The change tables of one source system, which share a log."""
+
     def end_of_log(self) -> bytes | None:
         """The last log position in any feed; None if there are no changes at all."""
 

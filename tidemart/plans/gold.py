@@ -43,6 +43,7 @@ _HISTORY_SCHEMAS = {
 
 
 def gold_table(warehouse: Warehouse, name: str) -> PublishedTable:
+    """A table of the star, or one of the two dimensions over all versions."""
     return warehouse.table(name, _HISTORY_SCHEMAS.get(name))
 
 

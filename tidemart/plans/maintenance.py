@@ -1,13 +1,15 @@
 """Occasional upkeep: repairing history, gathering small folders and finding unused ones."""
 
+from collections.abc import Callable
 from itertools import islice
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemart.model.feeds import DIMENSIONS, FACT_TABLE, Dimension
+from tidemart.model.feeds import DIMENSIONS, FACT_TABLE, LOG_ORDER, TARGETS, Dimension
 from tidemart.model.schemas import TEXT, columns
-from tidemart.operators.facts import last_headers
+from tidemart.operators.facts import ORDER, last_headers
 from tidemart.operators.history import repair_history
 from tidemart.plans.silver_layout import write_clustered, write_versions
 from tidemart.plans.warehouse import Warehouse
@@ -48,11 +50,15 @@ def repair_dimension(warehouse: Warehouse, dimension: Dimension) -> None:
 
 
 def compact_silver(warehouse: Warehouse) -> None:
-    """Gather the folders that each load adds to the silver tables. No row changes."""
+    """Gather the folders that each load adds to the silver tables and their quarantines."""
     for dimension in DIMENSIONS:
         _compact_dimension(warehouse, dimension)
     recluster_fact(warehouse, by="order_date")
-    _compact_known_headers(warehouse)
+    fact, headers = warehouse.table(FACT_TABLE), warehouse.table("silver_known_headers")
+    _compact_companion(warehouse, fact, headers, lambda rows: last_headers(rows).orderBy(ORDER))
+    for feed, name in TARGETS.items():
+        owner, quarantine = warehouse.table(name), warehouse.quarantine(feed)
+        _compact_companion(warehouse, owner, quarantine, lambda rows: rows.orderBy(*LOG_ORDER))
 
 
 def recluster_fact(warehouse: Warehouse, by: str) -> None:
@@ -77,12 +83,17 @@ def _compact_dimension(warehouse: Warehouse, dimension: Dimension) -> None:
         step.rows_total = draft.rows
 
 
-def _compact_known_headers(warehouse: Warehouse) -> None:
-    fact, headers = warehouse.table(FACT_TABLE), warehouse.table("silver_known_headers")
-    with warehouse.audit.step(None, "maintenance.compact", headers.name) as step:
-        known = last_headers(headers.read(headers.companion_of(fact.latest())))
-        step.rows_total = headers.replace(known.orderBy("sales_order_id"))
-        fact.take_companion(headers)
+def _compact_companion(
+    warehouse: Warehouse,
+    owner: PublishedTable,
+    companion: PublishedTable,
+    arrange: Callable[[DataFrame], DataFrame],
+) -> None:
+    stored = companion.companion_of(owner.latest())
+    if len(stored.folders) > 1:
+        with warehouse.audit.step(None, "maintenance.compact", companion.name) as step:
+            step.rows_total = companion.replace(arrange(companion.read(stored)), stored.batch_id)
+            owner.take_companion(companion)
 
 
 def retired_folders(warehouse: Warehouse, keep_editions: int = KEPT_EDITIONS) -> list[str]:

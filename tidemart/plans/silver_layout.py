@@ -25,6 +25,7 @@ def closed_folders(edition: Edition) -> list[str]:
 
 
 def write_versions(table: PublishedTable, versions: DataFrame, **metrics: str) -> Draft:
+    """Write versions with the closed ones apart, measuring `metrics` on the way."""
     return table.write(versions.selectExpr("*", "NOT is_current AS closed"), ["closed"], **metrics)
 
 

@@ -33,6 +33,8 @@ NEW_VALUES_ONLY = {PRODUCT_FEED: UPSERTS, CUSTOMER_FEED: UPSERTS, DETAIL_FEED: (
 
 
 class StagedCounts(NamedTuple):
+    """A feed's rows that staging read, and those that had an operation to keep."""
+
     read: int
     kept: int
 
@@ -66,6 +68,7 @@ def stage_changes(
 
 
 def empty_staging(warehouse: Warehouse, batch: Batch) -> None:
+    """Leave all staging tables without rows."""
     for feed in FEEDS:
         warehouse.staging(feed).clear(batch.id)
 

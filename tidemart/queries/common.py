@@ -40,6 +40,7 @@ def next_batch(warehouse: Warehouse) -> Batch:
 
 
 def silver_star(spark: SparkSession, data_dir: str) -> SilverStar:
+    """The star over the silver tables and lookups in `data_dir`."""
     return SilverStar(InputTables(spark, data_dir), CALENDAR)
 
 
@@ -57,6 +58,7 @@ def present(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def present_versions(versions: DataFrame, dimension: Dimension, *extra: str) -> DataFrame:
+    """A dimension's payload, validity and log position, and any `extra` columns."""
     names = [*dimension.feed.payload.names, *schemas.VALIDITY.names, "load_lsn"]
     return present(versions, *names, *extra)
 

@@ -1,7 +1,7 @@
 """What the queries must return, stated independently in DuckDB's SQL over the input tables.
 
-Each file is named for what it computes. `{{name}}` in one stands for the file `name.sql` as a
-subquery. Surrogate keys, whose values are open, are left out.
+Each file is named for what it computes; `parts/` holds those that only others use. `{{name}}`
+stands for the file `name.sql` as a subquery. Surrogate keys, whose values are open, are left out.
 """
 
 import re
@@ -10,8 +10,10 @@ from importlib.resources import files
 
 def statement(name: str) -> str:
     """The complete SQL of one file."""
-    return expand(files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
+    whole, part = (files(__name__) / path for path in (f"{name}.sql", f"parts/{name}.sql"))
+    return expand((whole if whole.is_file() else part).read_text(encoding="utf-8"))
 
 
 def expand(sql: str) -> str:
+    """SQL with each `{{name}}` replaced by its subquery."""
     return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{statement(match[1])})", sql)

@@ -24,6 +24,9 @@ _DAY_FOLDERS = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
 _DAY_IN_PATH = r"/(\d{4}/\d{2}/\d{2})/(?:batch-[^/]+/)?[^/]+$"
 _COPY_IN_PATH = r"batch-(-?\d+)\.(\d+)/[^/]+$"
 
+# Marks a finished copy. Spark's own marker can be switched off for a whole cluster.
+_COMPLETE = "_complete"
+
 
 def source_folder() -> Column:
     """The day folder that a bronze row was read from, like `2024/12/02`."""
@@ -47,7 +50,9 @@ class BronzeFeed:
         day = self._day_folder(batch.process_time.date())
         attempts = [int(name.rpartition(".")[2]) for name in day.glob(f"batch-{batch.id}.*")]
         target = day / f"batch-{batch.id}.{max(attempts, default=0) + 1:04d}"
-        return write_parquet(changes, target.path)["rows"]
+        row_count = write_parquet(changes, target.path)["rows"]
+        (target / _COMPLETE).write_text(str(row_count))
+        return row_count
 
     def split_by_day(self, changes: DataFrame) -> dict[date, Location]:
         """Write changes by `ingest_date`, in one pass, to hidden folders that await `deliver`."""
@@ -112,7 +117,7 @@ class BronzeFeed:
     def _copies_of(self, days: Iterable[date]) -> dict[int, str]:
         copies = {}
         for folder in map(self._day_folder, days):
-            for marker in folder.glob("batch-*/_SUCCESS"):
+            for marker in folder.glob(f"batch-*/{_COMPLETE}"):
                 batch_id = int(re.match(_COPY_IN_PATH, marker).group(1))
                 copies[batch_id] = (folder / marker.partition("/")[0]).path
         return copies

@@ -40,4 +40,5 @@ class InputTables:
         return Location(self.spark, str(self.folder)) / f"{table}.parquet"
 
     def changes(self, feeds: Iterable[Feed] = FEEDS) -> dict[Feed, DataFrame]:
+        """The rows of each of the given feeds."""
         return {feed: self[feed.name] for feed in feeds}

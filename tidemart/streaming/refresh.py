@@ -43,12 +43,15 @@ def start_refresh(
 
 
 def _batch_for(warehouse: Warehouse, micro_batch: int, clock: Callable[[], datetime]) -> Batch:
-    """The batch is fixed before any work starts, so a repeated micro-batch resumes the same one."""
-    record = warehouse.folder / f"checkpoints/refresh/batches/{micro_batch}"
-    if not record.exists():
-        record.write_text(f"{warehouse.next_batch_id()} {clock().isoformat()}")
-    batch_id, process_time = record.read_text().split()
-    return Batch(int(batch_id), datetime.fromisoformat(process_time))
+    """The batch that a micro-batch began earlier, if no other has run since, or else a new one."""
+    records = warehouse.folder / f"checkpoints/refresh/batches/{micro_batch}"
+    next_id = warehouse.next_batch_id()
+    for batch_id in (next_id - 1, next_id):
+        if (record := records / str(batch_id)).exists():
+            return Batch(batch_id, datetime.fromisoformat(record.read_text()))
+    batch = Batch(next_id, clock())
+    (records / str(batch.id)).write_text(batch.process_time.isoformat())
+    return batch
 
 
 def _land(warehouse: Warehouse, feed: Feed, changes: DataFrame, batch: Batch) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemart.functions.changes import has_operation
-from tidemart.model.feeds import EFFECTIVE, Feed
+from tidemart.model.feeds import EFFECTIVE, LOG_ORDER, Feed
 from tidemart.operators.changes import stage
 from tidemart.operators.joins import join_groups
 from tidemart.operators.membership import narrow_to_keys
@@ -30,6 +30,7 @@ def start_staging(
 
 
 def streamed_staging(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """The rows that a feed's staging stream has committed."""
     schema = warehouse.staging(feed).schema
     return read_parquet(warehouse.spark, schema, [_staging_path(warehouse, feed)])
 
@@ -61,4 +62,12 @@ def start_deduplication(
 
 
 def distinct_changes(warehouse: Warehouse, feed: Feed) -> PublishedTable:
+    """Each change once, with the `ingest_date` on which the stream first saw it."""
     return warehouse.table(f"live_distinct_{feed.name}", feed.schema)
+
+
+def compact_distinct_changes(warehouse: Warehouse, feed: Feed) -> None:
+    """Gather the folders of all micro-batches, in log order, while the stream is stopped."""
+    table = distinct_changes(warehouse, feed)
+    stored = table.latest()
+    table.replace(table.read(stored).orderBy(*LOG_ORDER), stored.batch_id)
