@@ -14,6 +14,7 @@ from tidemart.plans import gold
 from tidemart.plans.refresh import refresh
 from tidemart.plans.setup import adopt_silver, seed_watermarks, set_up
 from tidemart.plans.silver import load_table
+from tidemart.plans.table_loads import DimensionLoad
 from tidemart.plans.warehouse import TABLE_SCHEMAS
 
 ONE_SALE = {
@@ -94,6 +95,19 @@ def test_the_audit_row_of_a_killed_load_is_made_up_for_once(given, warehouse):
     assert audited == [("SUCCESS", 1)]
 
 
+def test_a_load_does_not_publish_over_one_that_overtook_it(given, warehouse, monkeypatch):
+    write = DimensionLoad.write
+
+    def overtaken(load, changes):
+        load.table.clear(batch_id=2)
+        return write(load, changes)
+
+    monkeypatch.setattr(DimensionLoad, "write", overtaken)
+    with pytest.raises(RuntimeError, match="Another job published silver_product"):
+        load_table(warehouse, PRODUCTS.table, given(**ONE_SALE).changes(), Batch(1, NOW))
+    assert warehouse.table(PRODUCTS.table).latest().batch_id == 2
+
+
 def test_readers_keep_a_consistent_star_when_a_rebuild_fails(spark, given, warehouse):
     def rebuild(product_ids):
         inputs = given(

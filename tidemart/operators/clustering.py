@@ -117,7 +117,7 @@ def _group_by_nearest(
     """One row per centre that is nearest to any point, in the order of the centres."""
     former = _with_nearest(points, former_centres).withColumnRenamed("position", "former")
     groups = (
-        _with_nearest(former, centres)
+        _with_nearest(former.drop("distance"), centres)
         .groupBy("position")
         .agg(
             F.expr(_MEAN_POINT),
@@ -138,13 +138,16 @@ def _outliers(points: DataFrame, centres: Sequence[Point], groups: Sequence[Row]
 
 def _with_nearest(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
     """Add the squared `distance` to the nearest centre, and its `position` among them."""
-    distances = {
-        f"to_centre_{position}": " + ".join(
-            f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(_AXES, centre, strict=True)
-        )
-        for position, centre in enumerate(centres)
-    }
-    least = f"least({', '.join(distances)}, double('infinity'))"
-    cases = " ".join(f"WHEN {name} THEN {position}" for position, name in enumerate(distances))
-    nearest = {"distance": F.expr(least), "position": F.expr(f"CASE {least} {cases} END")}
-    return points.withColumns({n: F.expr(sql) for n, sql in distances.items()}).withColumns(nearest)
+    names = [f"to_centre_{position}" for position in range(len(centres))]
+    distances = (f"{_squared_distance(centre)} AS {names[n]}" for n, centre in enumerate(centres))
+    least = f"least({', '.join(names)}, double('infinity'))"
+    cases = " ".join(f"WHEN {name} THEN {position}" for position, name in enumerate(names))
+    return points.selectExpr("*", *distances).selectExpr(
+        f"* EXCEPT ({', '.join(names)})",
+        f"{least} AS distance",
+        f"CASE {least} {cases} END AS position",
+    )
+
+
+def _squared_distance(centre: Point) -> str:
+    return " + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(_AXES, centre, strict=True))

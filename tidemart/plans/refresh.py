@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from tidemart.model.batch import Batch
-from tidemart.model.feeds import FEEDS, SILVER_TABLES, TARGETS, Feed
+from tidemart.model.feeds import SILVER_TABLES, TARGETS, Feed
 from tidemart.operators.runs import highest_batch_id
 from tidemart.plans.bronze import ingest
 from tidemart.plans.change_sources import ChangeSource, FrameSource
@@ -61,7 +61,7 @@ def load_pending_bronze(warehouse: Warehouse, batch: Batch) -> None:
     Watermarks move before silver runs, so they can't tell that. Each silver table records for
     itself the last batch whose copies it has loaded.
     """
-    pending = {feed: _pending_copies(warehouse, feed, batch) for feed in FEEDS}
+    pending = {feed: _pending_copies(warehouse, feed, batch) for feed in TARGETS}
     day = batch.process_time.date().isoformat()
     load_silver(warehouse, pending, batch, bronze_batch=batch.id, bronze_day=day)
 

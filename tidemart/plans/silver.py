@@ -54,6 +54,8 @@ def load_table(
         kind = FactLoad if name == FACT_TABLE else DimensionLoad
         load = kind(warehouse, table, stored, batch, step)
         folders = load.write({feed: changes[feed] for feed in feeds_of(name) if feed in changes})
+        if table.latest().number != stored.number:
+            raise RuntimeError(f"Another job published {name} while batch {batch.id} was loading")
         notes = {"audit": step.audit_row(), "process_time": batch.process_time.isoformat()}
         table.publish(folders, batch.id, load.companions, **load.notes, **notes, **progress)
 
