@@ -1,6 +1,5 @@
 """Joins that stay balanced when one key holds much of a table."""
 
-import math
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
@@ -9,9 +8,12 @@ from pyspark.sql import functions as F
 
 from tidemart.operators.sizes import is_small
 from tidemart.session import shuffle_partitions
+from tidemart.sources.scratch import materialize
 
 # The share of the rows that is looked at to find hot keys. It steers the layout, not the result.
 HOT_KEY_SAMPLE = 0.01
+# A key is cut into no more parts than this many sampled rows each can vouch for.
+SAMPLED_ROWS_PER_SALT = 3
 
 
 def join_lookup(
@@ -36,29 +38,29 @@ def join_lookup(
     if is_small(rows):
         return rows.join(lookup, key, how)
 
-    hot_keys, salts = _hot_keys(rows if keys_from is None else keys_from, key)
-    is_hot = F.col(key).isin(hot_keys)
+    hot = F.broadcast(hot_keys(rows if keys_from is None else keys_from, key))
+    salts = F.coalesce("_salts", F.lit(1))
     # The input partition, unlike a random number, is the same when a lost task runs again, and
     # unlike a hash of the row it also spreads exact copies.
     origin = F.spark_partition_id()
-    salt = F.when(F.isnull(key), origin).when(is_hot, origin % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", salt)
-    return salted.join(lookup.withColumn("_salt", every_salt), [key, "_salt"], how).drop("_salt")
+    salt = F.when(F.isnull(key), origin).otherwise(origin % salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    salted = rows.join(hot, key, "left").withColumn("_salt", salt).drop("_salts")
+    copies = lookup.join(hot, key, "left").withColumn("_salt", every_salt).drop("_salts")
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, key: str) -> tuple[list, int]:
-    """The keys that would fill over half a shuffle partition, and into how many parts to cut them.
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that would fill over half a shuffle partition, with the `_salts` that each needs.
 
-    There can't be more of them than twice the number of partitions.
+    Whatever the data, there are at most twice as many such keys as partitions, and their salts add
+    up to at most four times as many.
     """
     halves = 2 * shuffle_partitions(rows.sparkSession)
-    counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).rollup(key).count()
-    # The largest count is the rollup's grand total.
-    largest = counts.orderBy(F.desc("count")).take(halves + 1)
-    parts = {value: math.ceil(count * halves / largest[0]["count"]) for value, count in largest}
-    hot = [value for value in parts if value is not None and parts[value] > 1]
-    return hot, max((parts[value] for value in hot), default=1)
+    counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).count()
+    by_share = F.ceil(F.col("count") * halves / counts.agg(F.sum("count")).scalar())
+    salts = F.least(by_share, F.floor(F.col("count") / SAMPLED_ROWS_PER_SALT)).cast("int")
+    return materialize(counts.select(key, salts.alias("_salts")).where("_salts > 1"))
 
 
 def join_groups(
