@@ -47,11 +47,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create the file, which readers then see whole or not at all. It must not exist yet."""
         hidden = Location(self.spark, self.path.rpartition("/")[0]) / f"_{uuid.uuid4().hex}"
         stream = self._file_system.create(hidden._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         hidden.move_to(self)
