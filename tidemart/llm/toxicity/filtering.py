@@ -15,6 +15,8 @@ from tidemart.operators.membership import with_id_flags
 
 DEFAULT_THRESHOLD = 0.5
 THRESHOLD_STEPS = 100
+# Moving a threshold a tenth away from the default must save more than one error.
+ERRORS_PER_DISTANCE = 10
 
 
 @dataclass(frozen=True)
@@ -66,8 +68,8 @@ def fit_toxicity_model(
 def calibrate(scored: DataFrame, min_texts: int) -> dict[str, float]:
     """Per `language`, the threshold on `toxicity` that gets the fewest of its `label`s wrong.
 
-    Of equally good thresholds the one nearest to the default wins. The rows are first reduced to a
-    histogram, so a dominant language costs no more than another.
+    Leaving the default has a price, so that a few odd texts can't pull a threshold far. The rows
+    are first reduced to a histogram, so a dominant language costs no more than another.
     """
     last = THRESHOLD_STEPS - 1
     step = F.least(F.floor(F.col("toxicity") * THRESHOLD_STEPS), F.lit(last)).alias("step")
@@ -84,7 +86,8 @@ def calibrate(scored: DataFrame, min_texts: int) -> dict[str, float]:
         .where(F.isnotnull("language") & (F.col("support") >= min_texts))
     )
     distance = F.abs(F.col("threshold") - DEFAULT_THRESHOLD)
-    best_first = Window.partitionBy("language").orderBy("errors", distance, "threshold")
+    cost = F.col("errors") + ERRORS_PER_DISTANCE * distance
+    best_first = Window.partitionBy("language").orderBy(cost, distance, "threshold")
     best = tried.withColumn("place", F.row_number().over(best_first)).where("place = 1")
     return {row.language: row.threshold for row in best.collect()}
 

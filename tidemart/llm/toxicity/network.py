@@ -5,6 +5,7 @@ a few abusive words count as much in a long text as in a short one, and a logist
 """
 
 import string
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -26,16 +27,17 @@ PRIOR_TEXTS = 10
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    # A word's vector is the mean of table rows: two for the word and two for its stem. Thus a hash
-    # collision moves it only a little, and unseen inflections resemble the forms that were seen.
+    # A word's vector is the mean of table rows: one for the word and one for each of its stems. Thus
+    # a hash collision moves it only a little, and unseen inflections resemble the forms seen.
     table_rows: int = 1 << 19
-    stem_length: int = 5
-    dimensions: int = 8
+    stem_lengths: tuple[int, ...] = (4, 5, 6, 7)
+    dimensions: int = 4
     widths: tuple[int, ...] = (1, 2, 3)
-    filters_per_width: int = 8
+    filters_per_width: int = 16
     steps: int = 600
     texts_per_step: int = 32
     learning_rate: float = 0.1
+    filter_learning_rate: float = 0.01
     embedding_learning_rate: float = 0.5
     seed: int = 0
 
@@ -56,14 +58,15 @@ class Sequences:
     def of(cls, texts: pa.Array, settings: NetworkSettings) -> Self:
         words = Texts(texts).words(WORD_BYTES)
         forms = pc.utf8_lower(pc.utf8_trim(words.distinct, OUTER_MARKS))
-        stems = pc.utf8_slice_codeunits(forms, 0, settings.stem_length)
-        halves = np.column_stack([hashed(forms), scrambled(hashed(stems))]).view(np.uint32)
+        stems = (pc.utf8_slice_codeunits(forms, 0, length) for length in settings.stem_lengths)
+        hashes = np.column_stack([hashed(part) for part in (forms, *stems)])
+        salted = scrambled(hashes + np.arange(hashes.shape[1], dtype=np.uint64))
 
         padding = max(settings.widths)
         bounds = bounds_of(np.diff(words.bounds) + 2 * padding)
         padded = np.full(bounds[-1], -1, np.int32)
         padded[np.arange(len(words.ids)) + padding * (2 * owners(words.bounds) + 1)] = words.ids
-        return cls(halves % settings.table_rows, padded, bounds)
+        return cls((salted % settings.table_rows).astype(np.int32), padded, bounds)
 
     def take(self, texts: np.ndarray) -> Self:
         """Some of the texts, with only their own words."""
@@ -73,7 +76,12 @@ class Sequences:
 
 
 class Network:
-    """The weights, and the passes through them. A filter is zero beyond its own width."""
+    """The weights, and the passes through them. A filter is zero beyond its own width.
+
+    A maximum can't count. So the first value of a word's embedding is moved into one of several
+    channels, as its hash decides, and each filter starts out listening to one channel. Several telling
+    words then excite more filters than a single one does.
+    """
 
     def __init__(self, settings: NetworkSettings):
         self.settings = settings
@@ -85,10 +93,12 @@ class Network:
             return random.normal(0, scale, shape).astype(np.float32)
 
         self.table = noise(0.01, settings.table_rows, settings.dimensions)
-        self.filters = noise(0.1, max(widths), len(widths), settings.dimensions)
-        self.filters[..., 0] += 1 / widths
+        self.channels, numbers = settings.filters_per_width, np.arange(len(widths))
+        inputs = self.channels + settings.dimensions - 1
+        self.filters = noise(0.03, max(widths), len(widths), inputs)
+        self.filters[0, numbers, numbers % self.channels] = 1
         self.filters *= self.in_width
-        self.biases = -random.uniform(0, 1, len(widths))
+        self.biases = np.full(len(widths), -0.5)
         self.weights = np.full(len(widths), 0.1)
         self.offset = np.array([-2.0])
 
@@ -121,18 +131,24 @@ class Network:
         covered = winners + np.arange(len(self.filters))[:, None, None]
         by_word = np.zeros(vectors.shape)
         np.add.at(by_word, batch.words[covered], by_pooled[..., None] * self.filters[:, None])
+        by_embedding = by_word[self._channel_cells(batch)], by_word[:-1, self.channels :]
         return {
             "offset": by_logit.sum(keepdims=True),
             "weights": by_logit @ hidden,
             "biases": by_pooled.sum(axis=0),
             "filters": np.einsum("tf,otfd->ofd", by_pooled, sequence[covered]) * self.in_width,
-            "words": by_word[:-1],
+            "words": np.column_stack(by_embedding),
         }
 
     def _vectors(self, batch: Sequences) -> np.ndarray:
         """A vector for each distinct word, followed by the padding's."""
-        total = sum(self.table.take(rows, axis=0) for rows in batch.rows.T)
-        return np.pad(total / batch.rows.shape[1], [(0, 1), (0, 0)])
+        mean = sum(self.table.take(rows, axis=0) for rows in batch.rows.T) / batch.rows.shape[1]
+        vectors = np.zeros((len(mean) + 1, self.filters.shape[-1]), mean.dtype)
+        vectors[self._channel_cells(batch)], vectors[:-1, self.channels :] = mean[:, 0], mean[:, 1:]
+        return vectors
+
+    def _channel_cells(self, batch: Sequences) -> tuple[np.ndarray, np.ndarray]:
+        return np.arange(len(batch.rows)), batch.rows[:, 0] % self.channels
 
     def _responses(self, sequence: np.ndarray) -> np.ndarray:
         """A row per filter and a column per window."""
@@ -145,36 +161,49 @@ class Network:
 
 
 def train(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> Network:
-    """Fit by backpropagation: AdaGrad for the dense weights and plain descent for the table."""
+    """Fit by backpropagation: AdaGrad for the dense weights and plain descent for the table.
+
+    Max pooling teaches only the winning windows, so from random vectors the network would learn its
+    texts by heart. The table's first dimension is therefore counted instead of learned: it tells how
+    much more often a row occurs under label 1. A batch sees these counts without its own share, as
+    new texts will.
+    """
     network = Network(settings)
     if not len(texts):
         return network
     examples = Sequences.of(texts, settings)
-    network.table[:, 0] = _evidence(examples, labels, settings.table_rows)
+    own_rows = [np.unique(examples.take([text]).rows) for text in range(len(texts))]
+    seen = np.zeros((2, settings.table_rows))
+    prior = PRIOR_TEXTS * (np.bincount(labels, minlength=2) + 1) / (len(labels) + 2)
 
-    random, squares = np.random.RandomState(settings.seed), {}
-    for _ in range(settings.steps):
-        chosen = random.permutation(len(texts))[: settings.texts_per_step]
+    def count(chosen: Iterable[int], sign: int) -> None:
+        for text in chosen:
+            seen[labels[text], own_rows[text]] += sign
+
+    def set_evidence(rows: np.ndarray | slice) -> None:
+        clean, toxic = (np.log1p(seen[label, rows] / prior[label]) for label in (0, 1))
+        network.table[rows, 0] = toxic - clean
+
+    count(range(len(texts)), 1)
+    squares = {}
+    for chosen in _batches(len(texts), settings):
         batch = examples.take(chosen)
+        count(chosen, -1)
+        set_evidence(batch.rows)
+        count(chosen, 1)
         slopes = network.gradients(batch, labels[chosen])
         by_word = slopes.pop("words") * settings.embedding_learning_rate
         moved = by_word.any(axis=1)
         np.subtract.at(network.table, batch.rows[moved], by_word[moved, None])
         for name, slope in slopes.items():
             squares[name] = squares.get(name, 1e-3) + slope**2
-            getattr(network, name)[...] -= settings.learning_rate * slope / np.sqrt(squares[name])
+            rate = settings.filter_learning_rate if name == "filters" else settings.learning_rate
+            getattr(network, name)[...] -= rate * slope / np.sqrt(squares[name])
+    set_evidence(slice(None))
     return network
 
 
-def _evidence(examples: Sequences, labels: np.ndarray, table_rows: int) -> np.ndarray:
-    """Per table row, the log of how much more often it occurs in texts of label 1.
-
-    Max pooling teaches only the winning windows. Starting one dimension from these ratios makes the
-    telling words win from the first step, where random vectors would learn texts by heart.
-    """
-    seen = np.zeros((2, table_rows))
-    for text, label in enumerate(labels):
-        seen[label, examples.take([text]).rows] += 1
-    share = (np.bincount(labels, minlength=2) + 1) / (len(labels) + 2)
-    clean, toxic = np.log1p(seen / (PRIOR_TEXTS * share[:, None]))
-    return toxic - clean
+def _batches(texts: int, settings: NetworkSettings) -> Iterator[np.ndarray]:
+    """Random batches, each small enough to leave most of the texts to count from."""
+    random, size = np.random.RandomState(settings.seed), min(settings.texts_per_step, texts // 8 + 1)
+    return (random.permutation(texts)[:size] for _ in range(settings.steps))
