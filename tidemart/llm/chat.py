@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.llm.common.tasks import text_of
-from tidemart.operators.joins import join_groups
+from tidemart.operators.joins import join_lookup, union_all
 from tidemart.operators.ordering import with_running_totals
 from tidemart.sources.scratch import materialize
 
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
 LAST_PLACE = 2**63 - 1
-PART = ["conv_id", "block", "crowded_turn", "share"]
+TURN_ORDER = ("turn", "speaker", "text")
 
 
 @dataclass(frozen=True)
@@ -62,8 +62,8 @@ def rotate_perspectives(
     characters from `start` up to `stop`, counted from 0, of the speaker's own texts and end markers.
     `loss_chars` is their total; all other characters are masked.
 
-    A dialogue whose turn numbers run past `turns_per_part` goes on in parts 1, 2 and so on, so no task
-    holds a huge one whole. The parts' texts, joined in order, are the whole rendering.
+    A dialogue of more than `turns_per_part` turns goes on in parts 1, 2 and so on, so no task holds
+    a huge one whole. The parts' texts, joined in order, are the whole rendering.
 
     `system` is no participant and is always masked, so a dialogue of nothing else gives no row. A null
     speaker is called `unknown`, a null text is empty, and null conversation ids form one dialogue.
@@ -71,28 +71,29 @@ def rotate_perspectives(
     repeated in full counts once. Other columns are ignored.
     """
     rows = turns.select(
-        F.col(conversation).alias("conv_id"),
+        F.struct(F.col(conversation).alias("conv_id")).alias("dialogue"),
         F.coalesce(F.col(turn).cast("long"), F.lit(LAST_PLACE)).alias("turn"),
         F.coalesce(text_of(speaker), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         F.coalesce(text_of(text), F.lit("")).alias("text"),
     )
-    placed = _with_parts(rows, turns_per_part)
-    parts = materialize(placed.select(PART).distinct())
-    numbered = with_running_totals(parts, PART[1:], {"part": "1"}, within=["conv_id"])
-    speakers = rows.where(F.col("speaker") != SYSTEM).selectExpr("conv_id", "speaker AS perspective")
-    views = join_groups(numbered, speakers.distinct(), ["conv_id"], "inner")
-
-    # One struct as the key lets the join reuse the grouping's shuffle, the only one of the texts.
-    key = F.struct(PART).alias("key")
-    in_order = F.array_sort(F.collect_set(F.struct("turn", "speaker", "text")))
-    dialogues = placed.groupBy(key).agg(in_order.alias("turns"))
-    seen = dialogues.join(views.select(key, "conv_id", "perspective", "part"), "key")
+    lengths = rows.groupBy("dialogue").count()
+    too_long = materialize(lengths.where(F.col("count") > turns_per_part).drop("count"))
+    whole = join_lookup(rows, too_long, "dialogue", "left_anti")
+    cut = _in_parts(join_lookup(rows, too_long, "dialogue", "left_semi"), turns_per_part)
+    speakers = rows.where(F.col("speaker") != SYSTEM).select("dialogue", "speaker").distinct()
+    views = speakers.join(cut.select("dialogue", "part").distinct(), "dialogue", "left")
+
+    # One struct as the key lets the join reuse the shuffle that groups the texts.
+    key = F.expr("struct(dialogue.conv_id, coalesce(part, 0) AS part) AS key")
+    in_order = F.array_sort(F.collect_set(F.struct(*TURN_ORDER)))
+    dialogues = union_all([whole, cut]).groupBy(key).agg(in_order.alias("turns"))
+    seen = dialogues.join(views.select(key, F.col("speaker").alias("perspective")), "key")
     messages = F.transform("turns", lambda each: template.message(each, F.col("perspective")))
     lines = F.transform("messages", lambda m: F.concat(m["head"], m["body"], F.lit("\n")))
     rendered = seen.withColumn("messages", messages).select(
-        "conv_id",
+        "key.conv_id",
         "perspective",
-        (F.col("part") - 1).alias("part"),
+        "key.part",
         F.size("messages").alias("n_turns"),
         F.array_join(lines, "").alias("text"),
         _loss_spans(F.col("messages")).alias("loss_spans"),
@@ -101,23 +102,10 @@ def rotate_perspectives(
     return rendered.withColumn("loss_chars", loss_chars)
 
 
-def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add the columns of `PART`, which cut each dialogue in order into stretches of bounded size.
-
-    A block of turn numbers is one part, unless tied numbers crowd it. Then each number stands alone,
-    and a hash shares out its rows.
-    """
-    blocks = rows.withColumn("block", F.expr(f"turn div {turns_per_part}"))
-    sizes = blocks.groupBy("conv_id", "block").agg(
-        F.ceil(F.count_distinct(F.xxhash64("turn", "speaker", "text")) / turns_per_part).alias("shares")
-    )
-    known = join_groups(blocks, materialize(sizes.where("shares > 1")), ["conv_id", "block"])
-    return known.withColumns(
-        {
-            "crowded_turn": F.expr("if(shares IS NULL, 0, turn)"),
-            "share": F.expr("if(shares IS NULL, 0, pmod(xxhash64(speaker, text), shares))"),
-        }
-    )
+def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each distinct turn's `part`, counting through a dialogue in many tasks at once."""
+    counted = with_running_totals(rows.distinct(), TURN_ORDER, {"part": "1"}, within=["dialogue"])
+    return counted.withColumn("part", F.expr(f"(part - 1) div {turns_per_part}"))
 
 
 def _loss_spans(messages: Column) -> Column:
