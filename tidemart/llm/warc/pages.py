@@ -73,10 +73,13 @@ def page_inventory(spark: SparkSession, folder: str) -> DataFrame:
     `payload_bytes` and the base 32 SHA-1 `payload_digest` are measured on the stored payload, which for
     a revisit is that of the page it `refers_to`. They are null if that page is missing.
     """
-    stored = read_warc(
-        spark, folder, "record_type string, record_id string, page_id long, payload binary"
-    )
-    hashed = stored.where("record_type = 'response'").withColumn("sha1", F.sha1("payload"))
+
+    def read(record_type: str, columns: str) -> DataFrame:
+        schema = f"record_type string, page_id long, {columns}"
+        return read_warc(spark, folder, schema, where=F.col("record_type") == record_type)
+
+    stored = read("response", "record_id string, payload binary")
+    hashed = stored.withColumn("sha1", F.sha1("payload"))
     responses = materialize(
         hashed.select(
             "record_id",
@@ -86,8 +89,7 @@ def page_inventory(spark: SparkSession, folder: str) -> DataFrame:
             "record_type",
         )
     )
-    headers = read_warc(spark, folder, "record_type string, page_id long, refers_to string")
-    revisits = headers.where("record_type = 'revisit'").withColumnRenamed("refers_to", "record_id")
+    revisits = read("revisit", "refers_to string").withColumnRenamed("refers_to", "record_id")
     originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
     resolved = join_lookup(materialize(revisits), originals, "record_id", "left")
     records = responses.unionByName(resolved, allowMissingColumns=True)

@@ -15,7 +15,8 @@ from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructType
 
@@ -54,7 +55,11 @@ def register(spark: SparkSession) -> None:
 
 
 def read_warc(
-    spark: SparkSession, path: str, schema: str = columns.SCHEMA, **options: Any
+    spark: SparkSession,
+    path: str,
+    schema: str = columns.SCHEMA,
+    where: Column | str = "true",
+    **options: Any,
 ) -> DataFrame:
     """The records of an archive, or of all `.warc` and `.warc.gz` files below a folder.
 
@@ -62,6 +67,10 @@ def read_warc(
     string or long column for any header; see `columns`. A header that is absent, or isn't the number
     it should be, is null. A folder without archives gives no rows.
 
+    `where` is pushed down, but later filters on the result are not. Spark 4.1 keeps one set of pushed
+    filters per loaded source, so two uses of one frame would otherwise get each other's rows. Whoever
+    uses `format("warc")` directly must likewise load it anew for each filter.
+
     Options:
         maxPartitionBytes: How much a partition holds, unless one file is larger.
         minPartitions: How many partitions to aim for if the files allow; the cores by default.
@@ -70,7 +79,9 @@ def read_warc(
     register(spark)
     options = {"minPartitions": spark.sparkContext.defaultParallelism, **options}
     reader = spark.read.format("warc").schema(schema).options(**options)
-    return reader.load(Location(spark, path).absolute())
+    filtered = reader.load(Location(spark, path).absolute()).where(where)
+    # The optimizer moves no filter past one that it takes to be nondeterministic.
+    return filtered.where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, folder: str, **options: Any) -> None:
