@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemart.llm.common.arrays import as_binary, as_numpy, bounds_of, owners, places
 from tidemart.llm.common.tasks import Computed, text_of, with_computed
 from tidemart.llm.common.texts import Texts
-from tidemart.llm.tokens.fragments import library_encoder
+from tidemart.llm.tokens.fragments import TOKEN_SLICE_BYTES, library_encoder
 from tidemart.llm.tokens.pretokens import PATTERN_CONTEXT, WHITE_SPACE, Pretokens
 from tidemart.llm.tokens.segment_tree import CHARACTERS, TOKENS, SegmentTree
 from tidemart.llm.tokens.vocabulary import share_definition, vocabulary_of
@@ -39,7 +39,8 @@ def with_token_index(docs: DataFrame, tokenizer_file: str, text: str = "text") -
     def compute(texts: pa.Array) -> Computed:
         return _described([SegmentTree.of(leaves) for leaves in _leaves(texts, definition.value)])
 
-    return with_computed(docs, [text_of(text)], "n_tokens long, token_tree binary", compute)
+    schema = "n_tokens long, token_tree binary"
+    return with_computed(docs, [text_of(text)], schema, compute, TOKEN_SLICE_BYTES)
 
 
 def apply_edits(
@@ -74,7 +75,7 @@ def apply_edits(
 
     schema = f"`{text}` string, n_tokens long, token_tree binary, reencoded_chars long"
     inputs = [text_of(text), F.col("token_tree"), F.col(edits)]
-    return with_computed(indexed, inputs, schema, compute)
+    return with_computed(indexed, inputs, schema, compute, TOKEN_SLICE_BYTES)
 
 
 @dataclass

@@ -6,6 +6,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tidemart.llm.common.arrays import as_binary, as_numpy, bounds_of, from_binary
@@ -13,11 +14,11 @@ from tidemart.llm.common.texts import Texts
 from tidemart.llm.tokens.vocabulary import ID_TYPE, vocabulary_of
 
 # Larger slices repeat more of their fragments.
-TOKEN_SLICE_BYTES = 2 << 20
+TOKEN_SLICE_BYTES = 4 << 20
 WORDS_PER_CALL = 256
-MEMO_BYTES = 64 << 20
-# What Python needs for a dictionary entry and its two objects, besides their content.
-ENTRY_BYTES = 120
+MEMO_BYTES = 40 << 20
+MEMO_CHUNKS = 64
+MEMO = pa.schema({"fragment": pa.large_binary(), "ids": pa.binary()})
 
 
 class FragmentEncoder:
@@ -25,8 +26,7 @@ class FragmentEncoder:
 
     def __init__(self, encode_new: Callable[[list[bytes]], list[bytes]]):
         self._encode_new = encode_new
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._memo = MEMO.empty_table()
 
     def encode(
         self, texts: Texts, cuts: np.ndarray, bounds: np.ndarray
@@ -37,21 +37,27 @@ class FragmentEncoder:
         """
         positions = np.flatnonzero(cuts)
         coded = as_binary(texts.data, positions).dictionary_encode()
-        packed = pa.array(self._packed_ids(as_numpy(coded.dictionary).tolist()), pa.large_binary())
-        ids, fragment_bounds = from_binary(packed.take(coded.indices), ID_TYPE)
+        packed = self._packed_ids(coded.dictionary).take(coded.indices)
+        ids, fragment_bounds = from_binary(packed, ID_TYPE)
         return ids, fragment_bounds[np.searchsorted(positions, bounds)]
 
-    def _packed_ids(self, fragments: list[bytes]) -> list[bytes]:
-        if self._memo_bytes > MEMO_BYTES:
+    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
+        if (size := self._memo.nbytes) > MEMO_BYTES:
             # Common fragments turn up early, so the newest entries are the ones to forget.
-            while self._memo_bytes > MEMO_BYTES * 3 // 4:
-                fragment, packed = self._memo.popitem()
-                self._memo_bytes -= ENTRY_BYTES + len(fragment) + len(packed)
-        new = [fragment for fragment in fragments if fragment not in self._memo]
-        encoded = self._encode_new(new)
-        self._memo.update(zip(new, encoded, strict=True))
-        self._memo_bytes += ENTRY_BYTES * len(new) + sum(map(len, chain(new, encoded)))
-        return [self._memo[fragment] for fragment in fragments]
+            self._memo = self._memo[: int(0.75 * len(self._memo) * MEMO_BYTES / size)]
+        if size > MEMO_BYTES or self._memo["ids"].num_chunks > MEMO_CHUNKS:
+            self._memo = self._memo.combine_chunks()
+
+        # The memo streams past a hash table of the wanted fragments, which stays in the cache.
+        places = pc.index_in(self._memo["fragment"], value_set=distinct)
+        known, is_new = places.drop_null().to_numpy(), np.ones(len(distinct), bool)
+        is_new[known] = False
+        remembered = self._memo["ids"].filter(places.is_valid())
+        new = distinct.filter(is_new)
+        encoded = pa.array(self._encode_new(as_numpy(new).tolist()), pa.binary())
+        self._memo = pa.concat_tables([self._memo, pa.table([new, encoded], schema=MEMO)])
+        order = np.argsort(np.concatenate([known, np.flatnonzero(is_new)]))
+        return pa.concat_arrays([*remembered.chunks, encoded]).take(order)
 
 
 @lru_cache(maxsize=1)
@@ -60,12 +66,12 @@ def library_encoder(definition: str) -> FragmentEncoder:
     tokenizer, lengths = Tokenizer.from_str(definition), vocabulary_of(definition).lengths
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encode = partial(tokenizer.encode, is_pretokenized=True, add_special_tokens=False)
+    encode = partial(tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
 
     def encode_new(pretokens: list[bytes]) -> list[bytes]:
         words = [pretoken.decode() for pretoken in pretokens]
         calls = (words[at : at + WORDS_PER_CALL] for at in range(0, len(words), WORDS_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(encode(call).ids for call in calls), ID_TYPE)
+        ids = np.fromiter(chain.from_iterable(encode([call])[0].ids for call in calls), ID_TYPE)
         byte_bounds = bounds_of([len(pretoken) for pretoken in pretokens])
         id_bounds = np.searchsorted(bounds_of(lengths[ids]), byte_bounds)
         return as_numpy(as_binary(ids, id_bounds)).tolist()

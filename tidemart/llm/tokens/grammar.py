@@ -105,12 +105,14 @@ def _frequency_ranks(sequence: np.ndarray, symbols: int) -> np.ndarray:
 
 
 def _sorted_with_places(keys: np.ndarray, key_limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys that leave room for their places in 64 bits sort several times faster than by index."""
+    """Keys that leave room for their places in 64 bits are sorted in place, which is far faster."""
     bits = len(keys).bit_length()
     if key_limit << bits > 1 << 64:
         places = np.argsort(keys)
         return keys[places], places
-    packed = keys << np.uint64(bits)
-    packed |= np.arange(len(keys), dtype=np.uint64)
-    packed.sort()
-    return packed >> np.uint64(bits), packed.view(np.int64) & ((1 << bits) - 1)
+    keys <<= np.uint64(bits)
+    keys |= np.arange(len(keys), dtype=np.uint64)
+    keys.sort()
+    places = keys.view(np.int64) & ((1 << bits) - 1)
+    keys >>= np.uint64(bits)
+    return keys, places
