@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from tidemart.functions.changes import has_operation
 from tidemart.model.feeds import (
     DELETE,
+    EFFECTIVE,
     INSERT,
     LOG_ORDER,
     OPERATION_LABELS,
     UPDATE,
     UPDATE_BEFORE,
+    UPSERTS,
     Feed,
 )
 from tidemart.operators.changes import CHANGE_IDENTITY, stack_feeds
+from tidemart.operators.joins import union_all
 from tidemart.operators.ordering import last_per_key, with_next_value
 
 _ROW = ["feed", "row_key"]
@@ -24,15 +27,15 @@ _ROW = ["feed", "row_key"]
 def delivery_report(changes: Mapping[Feed, DataFrame]) -> DataFrame:
     """What each feed delivered on each day: new changes, repeated rows and late changes.
 
-    A change is late if an earlier day had reached its log position already. A copy that runs
-    daily from a watermark would never see it.
+    A delete, insert or update is late if any feed had reached its log position on an earlier day.
+    All feeds share one watermark, so a copy that runs daily would never see it.
     """
     stacked = stack_feeds(changes, *LOG_ORDER)
-    in_order = Window.partitionBy("feed").orderBy("ingest_date")
-    earlier_days = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    # One row per feed and day.
+    earlier_days = Window.orderBy("ingest_date").rowsBetween(Window.unboundedPreceding, -1)
+    is_late = f"is_new AND cdc_op IN {EFFECTIVE} AND start_lsn <= reached"
+    # One row per day.
     reached = (
-        stacked.groupBy("feed", "ingest_date")
+        stacked.groupBy("ingest_date")
         .agg(F.expr("max(start_lsn) AS reached"))
         .withColumn("reached", F.max("reached").over(earlier_days))
     )
@@ -41,23 +44,23 @@ def delivery_report(changes: Mapping[Feed, DataFrame]) -> DataFrame:
         stacked.groupBy(*_ROW, *LOG_ORDER)
         .count()
         .selectExpr("*", f"ingest_date = {first_day} AS is_new")
-        .join(F.broadcast(reached), ["feed", "ingest_date"])
+        .join(F.broadcast(reached), "ingest_date")
         .groupBy("feed", "ingest_date")
         .agg(
             F.expr("sum(count) AS delivered_rows"),
             F.expr("count_if(is_new) AS new_changes"),
             F.expr("sum(count) - count_if(is_new) AS repeated_rows"),
-            F.expr("count_if(is_new AND start_lsn <= reached) AS late_changes"),
+            F.expr(f"count_if({is_late}) AS late_changes"),
         )
     )
 
 
 def chain_breaks(changes: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The changes that can't follow their key's previous one, and what is `missing` between them.
+    """The changes that show that another of their key was lost, a row for each that is `missing`.
 
     - `insert`: a deleted row changes.
     - `delete`: a live row is inserted.
-    - `before_image`, `after_image`: one half of an update stands alone.
+    - `before_image`, `after_image`: this half of an update stands alone, anywhere in the chain.
     - `update`: an update's before image isn't what the previous change left.
     """
     images = {
@@ -69,16 +72,25 @@ def chain_breaks(changes: Mapping[Feed, DataFrame]) -> DataFrame:
     stacked = stack_feeds(images, *LOG_ORDER, "image")
     distinct = last_per_key(stacked, [*_ROW, *CHANGE_IDENTITY], ["ingest_date"])
     change = f"struct({', '.join(CHANGE_IDENTITY)}, image)"
-    missing = f"""
-        CASE WHEN cdc_op = {DELETE} THEN if(next.cdc_op = {INSERT}, NULL, 'insert')
-             WHEN cdc_op = {UPDATE_BEFORE} THEN if(
-                 next.cdc_op = {UPDATE} AND next.start_lsn = start_lsn, NULL, 'after_image')
-             WHEN next.cdc_op = {INSERT} THEN 'delete'
-             WHEN next.cdc_op = {UPDATE} THEN 'before_image'
-             WHEN next.cdc_op = {UPDATE_BEFORE} AND next.image != image THEN 'update' END"""
+    # A row without a change opens each chain, so that the first change is also some row's next.
+    chains = union_all([distinct, stacked.select(*_ROW).distinct()])
+    is_pair = f"cdc_op = {UPDATE_BEFORE} AND next.cdc_op = {UPDATE} AND next.start_lsn = start_lsn"
+    findings = {
+        "insert": ("next", f"cdc_op = {DELETE} AND next.cdc_op != {INSERT}"),
+        "delete": ("next", f"cdc_op != {DELETE} AND next.cdc_op = {INSERT}"),
+        "before_image": ("next", f"next.cdc_op = {UPDATE} AND ({is_pair}) IS NOT TRUE"),
+        "after_image": (change, f"cdc_op = {UPDATE_BEFORE} AND ({is_pair}) IS NOT TRUE"),
+        "update": (
+            "next",
+            f"cdc_op IN {UPSERTS} AND next.cdc_op = {UPDATE_BEFORE} AND next.image != image",
+        ),
+    }
+    entries = ", ".join(
+        f"if({holds}, struct({shown_by} AS shown_by, '{missing}' AS missing), NULL)"
+        for missing, (shown_by, holds) in findings.items()
+    )
     return (
-        with_next_value(distinct, "next", change, _ROW, CHANGE_IDENTITY)
-        .where("next IS NOT NULL")
-        .selectExpr(*_ROW, *(f"next.{name}" for name in CHANGE_IDENTITY), f"{missing} AS missing")
-        .where("missing IS NOT NULL")
+        with_next_value(chains, "next", change, _ROW, CHANGE_IDENTITY)
+        .selectExpr(*_ROW, f"inline(array_compact(array({entries})))")
+        .selectExpr(*_ROW, *(f"shown_by.{name}" for name in CHANGE_IDENTITY), "missing")
     )

@@ -26,16 +26,16 @@ WITH images AS (
         PARTITION BY feed, row_key, start_lsn, seqval, cdc_op ORDER BY ingest_date DESC) = 1
 ), linked AS (
     SELECT *, lag(cdc_op) OVER in_order AS previous_op, lag(image) OVER in_order AS previous_image,
-           lag(start_lsn) OVER in_order = start_lsn AS is_same_transaction
+           lag((cdc_op, start_lsn)) OVER in_order IS NOT DISTINCT FROM (3, start_lsn) AS has_before,
+           lead((cdc_op, start_lsn)) OVER in_order IS NOT DISTINCT FROM (4, start_lsn) AS has_after
     FROM changes
     WINDOW in_order AS (PARTITION BY feed, row_key ORDER BY start_lsn, seqval, cdc_op)
+), findings AS (
+    SELECT *, 'insert' AS missing FROM linked WHERE previous_op = 1 AND cdc_op != 2
+    UNION ALL SELECT *, 'delete' FROM linked WHERE previous_op != 1 AND cdc_op = 2
+    UNION ALL SELECT *, 'before_image' FROM linked WHERE cdc_op = 4 AND NOT has_before
+    UNION ALL SELECT *, 'after_image' FROM linked WHERE cdc_op = 3 AND NOT has_after
+    UNION ALL SELECT *, 'update' FROM linked
+              WHERE previous_op IN (2, 4) AND cdc_op = 3 AND image IS DISTINCT FROM previous_image
 )
-SELECT feed, row_key, hex(start_lsn) AS start_lsn, seqval, cdc_op,
-       CASE WHEN previous_op = 1 AND cdc_op != 2 THEN 'insert'
-            WHEN previous_op = 3 AND NOT (cdc_op = 4 AND is_same_transaction) THEN 'after_image'
-            WHEN previous_op IN (2, 4) AND cdc_op = 2 THEN 'delete'
-            WHEN previous_op IN (2, 4) AND cdc_op = 4 THEN 'before_image'
-            WHEN previous_op IN (2, 4) AND cdc_op = 3 AND image IS DISTINCT FROM previous_image
-                THEN 'update' END AS missing
-FROM linked
-WHERE missing IS NOT NULL
+SELECT feed, row_key, hex(start_lsn) AS start_lsn, seqval, cdc_op, missing FROM findings

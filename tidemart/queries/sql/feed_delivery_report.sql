@@ -8,9 +8,8 @@ WITH changes AS (
     GROUP BY ALL
 ), judged AS (
     SELECT feed, first_day AS ingest_date,
-           EXISTS (FROM days d
-                   WHERE d.feed = c.feed AND d.ingest_date < first_day AND reached >= start_lsn)
-               AS is_late
+           cdc_op IN (1, 2, 4)
+           AND EXISTS (FROM days d WHERE d.ingest_date < first_day AND reached >= start_lsn) AS is_late
     FROM changes c
 )
 SELECT feed, ingest_date, delivered_rows, count(is_late) AS new_changes,
