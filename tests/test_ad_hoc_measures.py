@@ -9,15 +9,18 @@ import pytest
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.measure_model import Cell, day_columns, days_from
 from tidemart.measures import MEASURES, between
-from tidemart.queries.sales import AD_HOC_GROUPS, AD_HOC_MEASURES, ad_hoc_measures
+from tidemart.queries.sales import AD_HOC_GROUPS, ad_hoc_measures
 from tidemart.queries.sql import statement
 
 CALENDAR = [day_columns(day) for day in days_from(date(2021, 1, 1), date(2024, 12, 31))]
-WITHOUT_OWN_GROUPS = [name for name in AD_HOC_MEASURES if not name.startswith("sales_by")]
+LISTS = ("top_products", "running_total_product", "customer_rank")
+WITHOUT_LISTS = [name for name in MEASURES if name not in LISTS]
+WITHOUT_OWN_GROUPS = [name for name in WITHOUT_LISTS if not name.startswith("sales_by")]
 
 # Measures, groups, and filters as the lowest and highest value to keep.
 SELECTIONS = {
-    "the defaults": (AD_HOC_MEASURES, AD_HOC_GROUPS, {"calendar_year": (2024, 2024)}),
+    "the defaults": (MEASURES, AD_HOC_GROUPS, {"calendar_year": (2024, 2024)}),
+    "no lists": (WITHOUT_LISTS, AD_HOC_GROUPS, {"calendar_year": (2024, 2024)}),
     "no groups": (WITHOUT_OWN_GROUPS, [], {"calendar_date": (date(2024, 2, 28), date(2024, 4, 9))}),
     "months across years": (
         WITHOUT_OWN_GROUPS,

@@ -13,6 +13,7 @@ from tidemart.measures import (
     between,
     evaluate,
     one_of,
+    periods,
     rankings,
     totals,
 )
@@ -182,3 +183,28 @@ def test_the_published_star_equals_the_one_read_from_silver(spark, awkward_dir,
     published, direct = (values(Selection(star, columns).lines(), *columns) for star in stars)
     assert published
     assert_same_rows(published, direct)
+
+
+def test_measures_take_the_callers_arguments(star_of):
+    sales = (JANUARY, 10, AXLE), (date(2024, 1, 31), 30, AXLE), (date(2025, 12, 30), 7, AXLE)
+    star = star_of(*sales, (JANUARY, 5, BOLT))
+    january = Selection(star, filters={"month_start": one_of(JANUARY)})
+    measures = ["top_products", "customer_segment", "sales_moving_average"]
+    arguments = {"top_products": {"count": 1}, "customer_segment": {"limits": {"Some": 6}}}
+    for anchor, average in (("row", 30), ("calendar_end", 7)):
+        arguments["sales_moving_average"] = {"average_days": 2, "anchor": anchor}
+        result = evaluate(january, measures, sold_only=True, **arguments)
+        assert values(result) == [("axle", 1, "Some", average), ("bolt", None, "At Risk", None)]
+
+
+@pytest.mark.parametrize("dates", [[], ["calendar_date"]])
+def test_timelines_follow_the_sales_and_not_the_calendar(star_of, monkeypatch, dates):
+    timelines, with_windows = [], periods._with_windows
+    monkeypatch.setattr(
+        periods, "_with_windows", lambda *given: timelines.append(given[0]) or with_windows(*given)
+    )
+    star = star_of((date(2025, 1, 1), 1), (date(2025, 3, 1), 2, AXLE, 2))
+    selection = Selection(star, ["customer_id", *dates])
+    figures = period_figures(selection, "sales_moving_average", "sales_ytd", sold_only=bool(dates))
+    assert values(figures, "customer_id", "sales_ytd") == [(1, 1), (2, 2)]
+    assert timelines[0].count() <= 6

@@ -5,7 +5,15 @@
 """
 
 from tidemart.measures.catalog import MEASURES, evaluate
-from tidemart.measures.selection import Filter, Selection, at_least, at_most, between, one_of
+from tidemart.measures.selection import (
+    Filter,
+    Selection,
+    all_of,
+    at_least,
+    at_most,
+    between,
+    one_of,
+)
 from tidemart.measures.star import GoldStar, SilverStar, Star
 
 __all__ = [
@@ -15,6 +23,7 @@ __all__ = [
     "Selection",
     "SilverStar",
     "Star",
+    "all_of",
     "at_least",
     "at_most",
     "between",

@@ -1,7 +1,7 @@
 """The 22 sales measures by name, and their evaluation side by side."""
 
-from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from tidemart.operators.joins import join_groups, union_all
 class TableMeasure(NamedTuple):
     """A measure with a table of its own: the column that holds it, and the groups it needs."""
 
-    compute: Callable[[Selection], DataFrame]
+    compute: Callable[..., DataFrame]
     column: str
     groups: tuple[str, ...] = ()
 
@@ -52,9 +52,15 @@ TABLE_MEASURES = {
     "customer_rank": TableMeasure(rankings.customer_rank, "sales_rank", ("customer_id",)),
 }
 MEASURES = (*LINE_MEASURES, *PERIOD_MEASURES, *TABLE_MEASURES, "report_title")
+WITH_ARGUMENTS = {"top_products", "customer_segment", "sales_moving_average"}
 
 
-def evaluate(selection: Selection, measures: Sequence[str], sold_only: bool = False) -> DataFrame:
+def evaluate(
+    selection: Selection,
+    measures: Sequence[str],
+    sold_only: bool = False,
+    **arguments: Mapping[str, Any],
+) -> DataFrame:
     """One column per measure, and one row per group for which any of them gives a row.
 
     Each measure keeps or lifts the selection's filters as its definition says. One that is about
@@ -63,14 +69,18 @@ def evaluate(selection: Selection, measures: Sequence[str], sold_only: bool = Fa
 
     Args:
         sold_only: Keep only the groups that have lines passing all filters.
+        arguments: By measure, what to use instead of its defaults: `count` for `top_products`,
+            `limits` for `customer_segment`, `average_days` and `anchor` for `sales_moving_average`.
     """
+    if unknown := arguments.keys() - WITH_ARGUMENTS:
+        raise ValueError(f"Only {sorted(WITH_ARGUMENTS)} take arguments, not {sorted(unknown)}")
     if not measures or not set(measures) <= set(MEASURES):
         raise ValueError(f"Expected some of {list(MEASURES)}, got {list(measures)}")
     for name in measures:
         if name in TABLE_MEASURES:
             selection = selection.grouped_by(*TABLE_MEASURES[name].groups)
 
-    parts = list(_parts(selection, measures, sold_only))
+    parts = list(_parts(selection, measures, sold_only, arguments))
     if not parts:
         return periods.report_title(selection)
     rows = union_all(parts)
@@ -85,19 +95,24 @@ def evaluate(selection: Selection, measures: Sequence[str], sold_only: bool = Fa
     return rows.select(*selection.by, *measures)
 
 
-def _parts(selection: Selection, measures: Sequence[str], count_lines: bool) -> Iterator[DataFrame]:
+def _parts(
+    selection: Selection, measures: Sequence[str], sold_only: bool, arguments: Mapping[str, Mapping]
+) -> Iterator[DataFrame]:
     of_lines = [name for name in LINE_MEASURES if name in measures]
-    if count_lines:
+    if sold_only:
         of_lines.append("line_count")
     if of_lines:
         yield totals.line_figures(selection, *of_lines)
 
     of_periods = [name for name in PERIOD_MEASURES if name in measures]
     with_tables = [name for name in TABLE_MEASURES if name in measures]
+    average = arguments.get("sales_moving_average", {})
     if bool(of_periods) + len(with_tables) > 1:
-        selection = SummedSelection.of(selection, periods.reach_in_days(of_periods))
+        days = periods.reached_days(selection, of_periods, **average)
+        selection = SummedSelection.of(selection, days)
     if of_periods:
-        yield periods.period_figures(selection, *of_periods)
+        yield periods.period_figures(selection, *of_periods, sold_only=sold_only, **average)
     for name in with_tables:
         compute, column, _ = TABLE_MEASURES[name]
-        yield compute(selection).selectExpr(*selection.by, f"{column} AS {name}")
+        table = compute(selection, **arguments.get(name, {}))
+        yield table.selectExpr(*selection.by, f"{column} AS {name}")

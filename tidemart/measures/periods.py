@@ -2,24 +2,26 @@
 
 Lines are summed once into a timeline per group of the columns that aren't dates: by month, or by
 day if anything asks about days. Windows over that timeline give every figure, and only then are
-the date filters and date groups applied. A window holds at most one row per calendar day.
+the date filters and date groups applied. A timeline holds only the steps that have sales and those
+that a result row is read from, so its rows follow the input and the output, not the calendar.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.functions.labels import growth_color
 from tidemart.functions.ratios import growth, ratio
-from tidemart.functions.times import month_number, month_start_of
 from tidemart.measures.selection import Selection, between
 from tidemart.measures.star import DATE
 from tidemart.operators.joins import union_all
 from tidemart.session import shuffle_partitions
 
 MOVING_AVERAGE_DAYS = 30
+# Where the moving average ends: on each period's last day, or for all on the calendar's.
+ANCHORS = ("row", "calendar_end")
 
 _MONTH_COLUMNS = {
     "month_start",
@@ -30,6 +32,7 @@ _MONTH_COLUMNS = {
     "month_name",
 }
 _MOVING_FIGURES = {"sales_moving_average", "days_with_sales"}
+_YEARLY_FIGURES = {"sales_previous_year", "yoy_growth", "growth_color"}
 
 # The most days by which each figure reaches back before the first selected day.
 _REACH = {
@@ -59,9 +62,22 @@ _OF_STEPS = {
 _MONTH_SLOTS = 32
 _YEAR_SLOTS = 12 * _MONTH_SLOTS
 
+# What a day adds to its period's sales of the previous year. 29 February stands for the 28th,
+# unless it `continues` a period that has that day already. A period that runs through the end of a
+# short February takes in the leap day of the year before.
+_SAME_DAYS_LAST_YEAR = """
+    CASE WHEN month(step) != 2 OR step != last_day(step) THEN year_before
+         WHEN day(step) = 29 THEN if(continues, NULL, previous_day)
+         WHEN continues THEN coalesce(year_before + next_day, year_before, next_day)
+         ELSE year_before END"""
+
 
 def period_figures(
-    selection: Selection, *figures: str, average_days: int = MOVING_AVERAGE_DAYS
+    selection: Selection,
+    *figures: str,
+    average_days: int = MOVING_AVERAGE_DAYS,
+    anchor: str = "row",
+    sold_only: bool = False,
 ) -> DataFrame:
     """The named figures for every selected period, for each group with sales within their reach.
 
@@ -71,19 +87,26 @@ def period_figures(
     - `sales_previous_year`: the period's dates a year earlier.
     - `mom_growth`, `yoy_growth`: `total_sales` against those two; `growth_color` shows the latter.
     - `sales_moving_average`: mean daily sales over the `average_days` up to the period's last
-      day, counting only the `days_with_sales`.
+      day, or another of the `ANCHORS`, counting only the `days_with_sales`.
 
-    A sum without lines is null.
+    A sum without lines is null. With `sold_only`, a group has only the periods in which it sold.
     """
+    if anchor not in ANCHORS:
+        raise ValueError(f"Expected one of {ANCHORS}, got {anchor}")
     date_columns = selection.used_columns.intersection(DATE.columns)
     is_daily = bool(date_columns - _MONTH_COLUMNS or _MOVING_FIGURES.intersection(figures))
     series = selection.without(DATE.columns).by
 
-    timeline = _timeline(selection, reach_in_days(figures, average_days), is_daily)
-    steps = _with_windows(timeline, series, average_days).join(
-        F.broadcast(_selected_steps(selection, is_daily)), "step"
-    )
-    previous_year = _same_days_last_year(selection) if is_daily else "year_before"
+    reached = reached_days(selection, figures, average_days, anchor)
+    average_end = None if anchor == "row" else reached[1]
+    undated = selection.without(DATE.columns)
+    sums = _step_sales(undated.filtered(calendar_date=between(*reached)), is_daily)
+
+    selected = _selected_steps(selection, is_daily)
+    timeline = _timeline(sums, series, selected, figures, sold_only)
+    windowed = _with_windows(timeline, series, average_days, average_end)
+    steps = windowed.join(F.broadcast(selected.drop("ends")), "step")
+    previous_year = _SAME_DAYS_LAST_YEAR if is_daily else "year_before"
     compared = steps.withColumn("previous_year", F.expr(previous_year))
     quotients = {
         "mom_growth": growth("total_sales", "sales_previous_month"),
@@ -92,57 +115,76 @@ def period_figures(
     }
     return (
         _per_period(compared, selection.by, is_daily)
+        .where("total_sales IS NOT NULL" if sold_only else "true")
         .withColumns(quotients)
         .withColumn("growth_color", growth_color("yoy_growth"))
         .select(*selection.by, *figures)
     )
 
 
-def reach_in_days(figures: Iterable[str], average_days: int = MOVING_AVERAGE_DAYS) -> int:
-    """The most days by which any of the figures looks back before the first selected day."""
+def reached_days(
+    selection: Selection,
+    figures: Iterable[str],
+    average_days: int = MOVING_AVERAGE_DAYS,
+    anchor: str = "row",
+) -> tuple[date, date]:
+    """The first and last day whose sales any of the figures needs."""
+    first_day, last_day = selection.date_span
     reach = _REACH | dict.fromkeys(_MOVING_FIGURES, average_days)
-    return max((reach[name] for name in figures), default=0)
+    first_day -= timedelta(days=max((reach[name] for name in figures), default=0))
+    return first_day, last_day if anchor == "row" else selection.star.calendar.last_day
 
 
-def _timeline(selection: Selection, reach_days: int, is_daily: bool) -> DataFrame:
-    """Each group's `sales` per `step`, which is a day or the first of a month.
+def _step_sales(series: Selection, is_daily: bool) -> DataFrame:
+    """Each group's `sales` per `step` that has any, which is a day or the first of a month."""
+    step = F.expr(f"{_step(is_daily)} AS step")
+    sums = series.lines().groupBy(*series.by, step).agg(F.expr("sum(line_total) AS sales"))
+    if series.by:
+        # The periods may multiply the rows, so partitions mustn't be merged for being small.
+        return sums.repartition(shuffle_partitions(sums.sparkSession), *series.by)
+    # The total has a timeline even without lines.
+    return union_all([sums, sums.sparkSession.sql("SELECT date(NULL) AS step")])
+
+
+def _timeline(
+    sums: DataFrame,
+    series: Sequence[str],
+    selected: DataFrame,
+    figures: Collection[str],
+    sold_only: bool,
+) -> DataFrame:
+    """Add to the sums, without sales, the steps that the figures of a period are read from.
 
-    Within the selected span there is a row for every step, and before it for those with sales.
+    Those are its two `ends` and, to look a year back, its steps that had sales then.
     """
-    series = selection.without(DATE.columns)
-    first_day, last_day = selection.date_span
-    reached = between(first_day - timedelta(days=reach_days), last_day)
-    if is_daily:
-        number, step = F.unix_date(DATE.key), F.date_from_unix_date("filled")
+    if sold_only:
+        asked = sums.join(F.broadcast(selected.select("step", "ends")), "step", "left")
     else:
-        number, step = month_number(DATE.key), month_start_of("filled")
-    first, last = (_step_number(day, is_daily) for day in (first_day, last_day))
-
-    lines = series.filtered(calendar_date=reached).lines()
-    sums = lines.groupBy(*series.by, number.alias("number")).agg(F.expr("sum(line_total) AS sales"))
-    if series.by:
-        # Filling the gaps multiplies the rows, so partitions mustn't be merged for being small.
-        sums = sums.repartition(shuffle_partitions(sums.sparkSession), *series.by)
-    else:
-        # The total has a timeline even without lines. This row starts it, and lies past its end.
-        sums = union_all([sums, sums.sparkSession.sql(f"SELECT {last + 1} AS number")])
-
-    in_order = _over(series.by, "number")
-    start = f"if(lag(number) {in_order} IS NULL, least(number, {first}), number)"
-    stop = f"coalesce(lead(number) {in_order} - 1, greatest(number, {last}))"
+        all_ends = selected.selectExpr("explode(ends) AS end").agg(F.collect_set("end")).scalar()
+        is_first = F.row_number().over(Window.partitionBy(*series).orderBy("step")) == 1
+        asked = sums.withColumn("is_first", is_first).withColumn(
+            "ends", F.when(F.col("is_first"), all_ends)
+        )
+    steps = ["step"]
+    if _YEARLY_FIGURES.intersection(figures):
+        # The second is the leap day that follows the 28th.
+        steps += ["add_months(step, 12)", "add_months(step + 1, 12) - 1"]
+    wanted = f"array_union(array({', '.join(steps)}), coalesce(ends, array()))"
     return (
-        sums.selectExpr("*", f"{start} AS start", f"{stop} AS stop")
-        .selectExpr("*", "explode(sequence(start, stop)) AS filled")
-        .where(f"filled = number OR filled >= {first}")
-        .select(*series.by, step.alias("step"), F.expr("if(filled = number, sales, NULL) AS sales"))
+        asked.selectExpr(*series, "sales", "step AS sold", f"explode({wanted}) AS step")
+        .where("step IS NOT NULL")
+        .groupBy(*series, "step")
+        .agg(F.expr("max(if(step = sold, sales, NULL)) AS sales"))
     )
 
 
-def _step_number(day: date, is_daily: bool) -> int:
-    return (day - date(1970, 1, 1)).days if is_daily else (day.year - 1970) * 12 + day.month - 1
+def _step(is_daily: bool) -> str:
+    return DATE.key if is_daily else f"trunc({DATE.key}, 'month')"
 
 
-def _with_windows(timeline: DataFrame, series: Sequence[str], average_days: int) -> DataFrame:
+def _with_windows(
+    timeline: DataFrame, series: Sequence[str], average_days: int, average_end: date | None
+) -> DataFrame:
     """Add every windowed sum. The optimizer removes those that no requested figure uses.
 
     `previous_day` and `next_day` are the neighbours of `year_before`, which leap years need.
@@ -153,7 +195,11 @@ def _with_windows(timeline: DataFrame, series: Sequence[str], average_days: int)
     def exactly_back(order: str, distance: int) -> str:
         return _over(series, order, f"RANGE BETWEEN {distance} PRECEDING AND {distance} PRECEDING")
 
-    trailing = _over(series, "unix_date(step)", f"RANGE {average_days - 1} PRECEDING")
+    averaged, frame = "sales", f"RANGE {average_days - 1} PRECEDING"
+    if average_end:
+        averaged = f"if(step > DATE '{average_end}' - {average_days}, sales, NULL)"
+        frame = "RANGE BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    trailing = _over(series, "unix_date(step)", frame)
     return timeline.selectExpr(
         "*",
         f"sum(sales) {_over([*series, month], 'step')} AS month_to_date",
@@ -162,16 +208,25 @@ def _with_windows(timeline: DataFrame, series: Sequence[str], average_days: int)
         f"sum(sales) {exactly_back(slot, _YEAR_SLOTS)} AS year_before",
         f"sum(sales) {exactly_back(slot, _YEAR_SLOTS + 1)} AS previous_day",
         f"sum(sales) {exactly_back(slot, _YEAR_SLOTS - 1)} AS next_day",
-        f"sum(sales) {trailing} AS trailing_sales",
-        f"int(count(sales) {trailing}) AS trailing_days",
+        f"sum({averaged}) {trailing} AS trailing_sales",
+        f"int(count({averaged}) {trailing}) AS trailing_days",
     )
 
 
 def _selected_steps(selection: Selection, is_daily: bool) -> DataFrame:
-    """The steps that pass the date filters, with their date groups: one row per day at most."""
+    """The steps that pass the date filters, with their date groups: one row per day at most.
+
+    `ends` are the first and last step of the period, and `continues` tells if it has the day
+    before.
+    """
     groups = [name for name in selection.by if name in DATE.columns]
-    step = DATE.key if is_daily else f"trunc({DATE.key}, 'month')"
-    return selection.members(DATE).selectExpr(f"{step} AS step", *groups).distinct()
+    steps = selection.members(DATE).selectExpr(f"{_step(is_daily)} AS step", *groups).distinct()
+    period = _over(groups, "step", "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    return steps.selectExpr(
+        "*",
+        f"array(min(step) {period}, max(step) {period}) AS ends",
+        f"lag(step) {_over(groups, 'step')} <=> step - 1 AS continues",
+    )
 
 
 def _per_period(steps: DataFrame, by: Sequence[str], is_daily: bool) -> DataFrame:
@@ -182,21 +237,6 @@ def _per_period(steps: DataFrame, by: Sequence[str], is_daily: bool) -> DataFram
     return steps.groupBy(*by).agg(*map(F.expr, combined))
 
 
-def _same_days_last_year(selection: Selection) -> str:
-    """SQL for what a day adds to its period's sales of the previous year.
-
-    29 February stands for the 28th, unless the period has that day already. A period that runs
-    through the end of a short February takes in the leap day of the year before.
-    """
-    day_before = f"lag(step) {_over([*selection.by, 'last_day(step)'], 'step')}"
-    continues = f"{day_before} <=> date_sub(step, 1)"
-    return f"""
-        CASE WHEN month(step) != 2 OR step != last_day(step) THEN year_before
-             WHEN day(step) = 29 THEN if({continues}, NULL, previous_day)
-             WHEN {continues} THEN coalesce(year_before + next_day, year_before, next_day)
-             ELSE year_before END"""
-
-
 def _over(partition: Sequence[str], order: str, frame: str = "") -> str:
     partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
     return f"OVER ({partition_by} ORDER BY {order} {frame})"

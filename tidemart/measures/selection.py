@@ -2,14 +2,24 @@
 
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from datetime import date, timedelta
-from functools import cached_property
+from datetime import date
+from functools import cached_property, reduce
+from operator import and_
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.measures.star import AXES, CUSTOMER, DATE, LINE_COLUMNS, PRODUCT, Axis, Star
+from tidemart.measures.star import (
+    AXES,
+    CUSTOMER,
+    DATE,
+    LINE_COLUMNS,
+    MONTH_PARTITION,
+    PRODUCT,
+    Axis,
+    Star,
+)
 from tidemart.operators.joins import join_lookup
 from tidemart.operators.sizes import is_small
 from tidemart.sources.scratch import materialize
@@ -43,6 +53,11 @@ def at_most(highest: Any) -> Filter:
     return lambda column: column <= highest
 
 
+def all_of(*filters: Filter) -> Filter:
+    """Keep the values that pass every one of the filters."""
+    return lambda column: reduce(and_, (keep(column) for keep in filters))
+
+
 @dataclass(frozen=True)
 class Selection:
     """A star's lines, filtered column by column and grouped by the columns in `by`.
@@ -98,6 +113,9 @@ class Selection:
         if not self.filters.keys().isdisjoint(DATE.attributes):
             # A filter on months or years becomes one on dates, so that it reaches the scan.
             own = own.where(F.col(DATE.key).between(*self.date_span))
+        if MONTH_PARTITION in own.columns and not self.filters.keys().isdisjoint(DATE.columns):
+            first_day, last_day = self.date_span
+            own = own.where(F.col(MONTH_PARTITION).between(first_day.replace(day=1), last_day))
         unused = [axis for axis in AXES if not self._attributes(axis)]
         lines = self.star.matched(own, unused)
         for axis in AXES:
@@ -148,11 +166,10 @@ class SummedSelection(Selection):
     sums: DataFrame
 
     @classmethod
-    def of(cls, selection: Selection, reach_days: int) -> Self:
-        """Sum the lines of the selected days and of the `reach_days` before them."""
+    def of(cls, selection: Selection, days: tuple[date, date]) -> Self:
+        """Sum the lines of a range of days, which must include the selected ones."""
         series = selection.without(DATE.columns)
-        first_day, last_day = selection.date_span
-        reached = {DATE.key: between(first_day - timedelta(days=reach_days), last_day)}
+        reached = {DATE.key: between(*days)}
         lines = Selection(selection.star, sorted(series.used_columns), reached).lines()
         passes = [keep(F.col(on)).alias(f"_passes_{on}") for on, keep in series.filters.items()]
         sums = lines.groupBy(DATE.key, *series.by, *passes).agg(

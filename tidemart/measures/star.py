@@ -77,6 +77,9 @@ LINE_COLUMNS = (
     "line_total",
 )
 
+# The written star's lines also have the month whose folder they lie in.
+MONTH_PARTITION = "order_month"
+
 # A customer's own territory is named apart from that of the line.
 _CUSTOMER_TERRITORY = {
     "territory_id": "customer_territory_id",
@@ -95,7 +98,9 @@ class Star(ABC):
     @cached_property
     def lines(self) -> DataFrame:
         """The lines within the calendar. Joins or `matched` may still have to drop some."""
-        return self._lines().selectExpr(*LINE_COLUMNS, "order_date AS calendar_date")
+        lines = self._lines()
+        partition = {MONTH_PARTITION}.intersection(lines.columns)
+        return lines.selectExpr(*LINE_COLUMNS, *partition, "order_date AS calendar_date")
 
     def dimension(self, axis: Axis, attributes: Sequence[str]) -> DataFrame:
         """One row per member of an axis, with its key and the given attributes."""

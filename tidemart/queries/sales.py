@@ -37,9 +37,6 @@ DASHBOARD_MEASURES = (
     "report_title",
 )
 
-# By default the ad hoc report shows every measure but those that list single products or customers.
-_LISTS = ("top_products", "running_total_product", "customer_rank")
-AD_HOC_MEASURES = tuple(name for name in MEASURES if name not in _LISTS)
 AD_HOC_GROUPS = ("calendar_year", "quarter_name", "country_region_name")
 AD_HOC_FILTERS = {"calendar_year": one_of(NOW.year)}
 
@@ -56,13 +53,14 @@ def ad_hoc_measures(
     spark: SparkSession,
     data_dir: str,
     *,
-    measures: Sequence[str] = AD_HOC_MEASURES,
+    measures: Sequence[str] = MEASURES,
     by: Sequence[str] = AD_HOC_GROUPS,
     filters: Mapping[str, Filter] = AD_HOC_FILTERS,
 ) -> DataFrame:
     """Any of the sales measures, for the groups that have lines under the caller's filters.
 
-    The defaults give this year's quarters by country, state and category.
+    The defaults give all 22 for this year's quarters by country. Those about categories, states,
+    product names and single customers add their columns to the groups.
     """
     selection = Selection(silver_star(spark, data_dir), by, filters)
     return present(evaluate(selection, measures, sold_only=True))
