@@ -116,11 +116,18 @@ def dropped_lines(
 
 
 def row_counts(
-    fact: DataFrame, products: DataFrame, customers: DataFrame, calendar: Calendar
+    fact: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    calendar: Calendar,
+    expected: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """The rows of each silver table and of the gold table made from it, against its distinct keys.
 
     History shows as a positive `difference`, and what the star loses as a negative one.
+
+    Args:
+        expected: Row counts to compare some of the tables with instead, by table name.
     """
 
     def compare(per_key: DataFrame, silver_table: str, gold_table: str) -> DataFrame:
@@ -141,6 +148,8 @@ def row_counts(
             compare(per_line, FACT_TABLE, "gold_fact_sales"),
         ]
     )
+    given = (F.when(F.col("table_name") == name, rows) for name, rows in (expected or {}).items())
+    counts = counts.withColumn("expected_rows", F.coalesce(*given, "expected_rows"))
     difference = "actual_rows - expected_rows AS difference"
     return counts.selectExpr("table_name", "expected_rows", "actual_rows", difference)
 

@@ -1,5 +1,6 @@
 """The quality and freshness of the data."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,9 +46,11 @@ def etl_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(measure, (PRODUCTS.feed, CUSTOMERS.feed, DETAIL_FEED)))
 
 
-def dq_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the silver and gold tables against the distinct keys in silver."""
-    return quality.row_counts(*_silver(InputTables(spark, data_dir)), CALENDAR)
+def dq_row_counts(
+    spark: SparkSession, data_dir: str, *, expected: Mapping[str, int] | None = None
+) -> DataFrame:
+    """The rows of the silver and gold tables against `expected` counts, or silver's keys."""
+    return quality.row_counts(*_silver(InputTables(spark, data_dir)), CALENDAR, expected)
 
 
 def dq_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
