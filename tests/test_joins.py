@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import values
-from tidemart.operators.joins import as_one_row, join_groups, join_lookup
+from tidemart.operators.joins import as_one_row, hot_keys, join_groups, join_lookup
 from tidemart.operators.membership import narrow_to_keys, with_id_flags
 from tidemart.operators.sizes import is_small
 from tidemart.session import broadcast_limit
@@ -35,6 +35,14 @@ def test_hot_and_null_keys_are_spread_over_tasks(skewed, lookup, as_if_large):
     assert max(load.rows for load in loads) < ROWS / 4
 
 
+def test_lookup_copies_stay_few_however_many_partitions_there_are(spark, monkeypatch):
+    monkeypatch.setattr("tidemart.operators.joins.shuffle_partitions", lambda _: 20_000)
+    rows = spark.range(2_400_000).selectExpr("if(id % 10 = 0, 7, id % 9001) AS key")
+    salts = dict(hot_keys(rows, "key").collect())
+    assert sum(salts.values()) < 20_000
+    assert salts.pop(7) > 500 and max(salts.values()) < 6
+
+
 def test_id_flags_are_exact_at_the_edges_of_words(spark):
     ids = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 127, 2**63 - 1]
     rows = spark.range(1).select(F.explode(F.lit(ids)).alias("id"))
@@ -63,6 +71,16 @@ def test_a_large_table_is_narrowed_to_the_range_of_the_wanted_keys(spark, as_if_
     assert narrow_to_keys(spark.range(100), spark.range(0), "id").isEmpty()
 
 
+def test_one_old_id_does_not_make_a_scan_read_the_files_in_between(spark, tmp_path, as_if_large):
+    spark.range(200_000, numPartitions=20).write.parquet(str(tmp_path / "lines"))
+    strays = spark.range(1).select(F.explode(F.lit([-(2**63), 5, 2**63 - 1])).alias("id"))
+    wanted = spark.range(199_000, 201_000).union(strays)
+    narrowed = narrow_to_keys(spark.read.parquet(str(tmp_path / "lines")), wanted, "id")
+    assert sorted(row.id for row in narrowed.collect()) == [5, *range(199_000, 200_000)]
+    scan = narrowed._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 20_000
+
+
 def test_few_wanted_keys_narrow_a_large_table_exactly(spark):
     large = spark.range(10**7)
     assert values(narrow_to_keys(large, large.where("id IN (4, 8)"), "id"), "id") == [4, 8]

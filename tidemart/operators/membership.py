@@ -1,5 +1,9 @@
 """Finding the rows of a large table whose key is in a set, if possible without shuffling them."""
 
+from functools import reduce
+from itertools import chain, pairwise
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -13,6 +17,11 @@ from tidemart.sources.scratch import materialize
 KEY_BYTES = 10
 WORD_BYTES = 16
 
+# How many id ranges a scan is given, and the gap below which skipping would save no read.
+MOST_RANGES = 32
+NARROWEST_GAP = 1_000
+CELLS_PER_FOLD = 32
+
 
 def with_id_flags(
     rows: DataFrame, members: DataFrame, key: str, keys_from: DataFrame | None = None, **flags: str
@@ -42,29 +51,53 @@ def keep_members(
     return flagged.where("_is_member").drop("_is_member")
 
 
+def with_keys_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows whose id is in `wanted`, read without the files that can't hold any."""
+    return keep_members(narrow_to_keys(rows, wanted, key), wanted, key)
+
+
 def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop as many of the rows whose key isn't in `wanted` as can be dropped without a shuffle.
 
     Rows with other keys may remain, so this prepares a join and doesn't replace it. For a large
-    table the range of the wanted keys reaches the scan, which skips the files outside it; the
+    table the ranges of the wanted keys reach the scan, which skips the files outside them; the
     keys themselves are applied if they can be broadcast, as they are or as bits.
     """
-    wanted = wanted.select(key)
+    wanted = wanted.select(key).dropna()
+    distinct = F.broadcast(wanted.distinct())
     if is_small(rows):
-        return rows.join(F.broadcast(wanted), key, "left_semi") if is_small(wanted) else rows
+        return rows.join(distinct, key, "left_semi") if is_small(wanted) else rows
 
     is_id = isinstance(wanted.schema[key].dataType, IntegralType)
-    word_count = F.approx_count_distinct(_word_of(key)) if is_id else F.lit(None)
-    extent = wanted.agg(F.min(key), F.max(key), F.count(key), word_count)
-    lowest, highest, keys, words = extent.first()
-    in_range = rows.where(F.col(key).between(lowest, highest))
+    of_ids = [F.approx_count_distinct(_word_of(key)), F.percentile_approx(key, 0.5, 100)]
+    extent = wanted.agg(F.min(key), F.max(key), F.count(key), *(of_ids if is_id else []))
+    lowest, highest, keys, *more = extent.first()
+    words, middle = more or (None, None)
+    ranges = [(lowest, highest)] if middle is None else _id_ranges(wanted, key, middle)
+    in_range = rows.where(reduce(or_, (F.col(key).between(*ends) for ends in ranges)))
     limit = broadcast_limit(rows.sparkSession)
     if keys * KEY_BYTES <= limit:
-        return in_range.join(F.broadcast(wanted), key, "left_semi")
+        return in_range.join(distinct, key, "left_semi")
     if is_id and words * WORD_BYTES <= limit:
         return keep_members(in_range, wanted, key)
     return in_range
 
 
+def _id_ranges(ids: DataFrame, key: str, middle: int) -> list[tuple[int, int]]:
+    """At most `MOST_RANGES` ranges that hold all the ids, and leave out the widest gaps.
+
+    The ids are summarised in cells that widen with their distance from the `middle` one. There are
+    under 3,000 such cells, and a stray id never shares one with the bulk.
+    """
+    distance = F.col(key).cast("double") - middle
+    cell = F.round(F.signum(distance) * F.log1p(F.abs(distance)) * CELLS_PER_FOLD)
+    cells = sorted(row[1:] for row in ids.groupBy(cell).agg(F.min(key), F.max(key)).collect())
+    gaps = [(before[1], after[0]) for before, after in pairwise(cells)]
+    wide = [gap for gap in gaps if gap[1] - gap[0] > NARROWEST_GAP]
+    widest = sorted(wide, key=lambda gap: gap[0] - gap[1])[: MOST_RANGES - 1]
+    ends = [cells[0][0], *chain.from_iterable(sorted(widest)), cells[-1][1]]
+    return list(zip(ends[::2], ends[1::2], strict=True))
+
+
 def _word_of(key: str) -> Column:
     return F.shiftright(key, 6).alias("_word")

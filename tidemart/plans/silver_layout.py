@@ -2,7 +2,8 @@
 
 A dimension's closed versions lie apart from its current ones. The fact's lines lie in one folder
 per order-date range, and those too old to be corrected are *settled* and lie apart from the last
-few days. The edition's note `settled_before` says where that line was drawn.
+few days. The edition's note `settled_before` says where that line was drawn. Loads sort their
+files by line id, by which the next ones search them.
 """
 
 from datetime import date
@@ -41,7 +42,7 @@ def write_lines(table: PublishedTable, lines: DataFrame, cutoff: date, is_whole:
     placed = _with_partitions(lines, cutoff)
     if not is_whole:
         placed = gathered(placed, _PARTITIONS, [facts.LINE])
-    return table.write(placed, _PARTITIONS)
+    return table.write(placed.sortWithinPartitions(*_PARTITIONS, facts.LINE), _PARTITIONS)
 
 
 def read_range(table: PublishedTable, range_id: int) -> DataFrame:
