@@ -9,6 +9,7 @@ from datetime import date, datetime, timedelta
 
 from tests.support import rows
 from tidemart.functions.times import END_OF_TIME
+from tidemart.model.feeds import DIMENSIONS, FEEDS
 
 IDS = [-(2**63), -1, 0, *range(1, 13), 50, 70, 350, 2**63 - 1]
 LINE_IDS = [-(2**63), *range(-5, 200), 2**63 - 1]
@@ -40,6 +41,13 @@ class AwkwardTables(random.Random):
     """`AwkwardTables(seed).tables()` gives the rows of every input table."""
 
     def tables(self):
+        tables = self.regular_tables()
+        for dimension, make in zip(DIMENSIONS, (self.product, self.customer), strict=True):
+            quarantine = self.rejects(dimension.feed, make, tables[dimension.feed.name])
+            tables[f"{dimension.name}_quarantine"] = quarantine
+        return tables | {"quarantine_fix": self.fixes(tables)}
+
+    def regular_tables(self):
         return {
             "silver_product": self.versions(self.product, "product_id"),
             "silver_customer": self.versions(self.customer, "customer_id"),
@@ -134,6 +142,27 @@ class AwkwardTables(random.Random):
             for day in self.choices(DAYS, k=self.choice([1, 1, 2]))
         ]
 
+    def rejects(self, feed, make, delivered):
+        """Incomplete changes, half of which tie in log order with delivered ones."""
+        identity, unique = (feed.key, "start_lsn", "seqval", "cdc_op"), {}
+        for row in self.feed(make, 20) + self.sample(delivered, 30):
+            if row["cdc_op"] in (2, 4):
+                other = make() | {feed.key: row[feed.key], self.choice(feed.required): None}
+                unique[tuple(row[name] for name in identity)] = row | other
+        return list(unique.values())
+
+    def fixes(self, tables):
+        """Up to three submissions for any change, each of which supplies only some values."""
+        submissions, makers = [], (self.product, self.customer, self.header, self.detail)
+        for feed, make in zip(FEEDS, makers, strict=True):
+            rejects = tables.get(feed.name.replace("_cdc", "_quarantine"), [])
+            for row in tables[feed.name] + rejects:
+                for values in (make() for _ in range(self.randrange(4))):
+                    supplied = {name: self.or_null([values[name]]) for name in feed.required}
+                    submissions.append(row | supplied | {"feed": feed.name})
+        self.shuffle(submissions)
+        return [row | {"fix_id": fix_id} for fix_id, row in enumerate(submissions)]
+
     def person(self, person_id):
         names = {"first_name": self.or_null(NAMES), "last_name": self.or_null(NAMES)}
         return {"business_entity_id": person_id} | names

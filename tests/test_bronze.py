@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import values
+from tests.support.outage import Outage, outage_at_publishing
 from tests.support.rows import NOW, change, customer, lsn, product
 from tidemart.model.batch import Batch
 from tidemart.model.feeds import CUSTOMER_FEED, PRODUCT_FEED
-from tidemart.plans.bronze import compact_bronze, compacted_table, ingest, set_watermarks
+from tidemart.plans.bronze import compact_bronze, ingest, set_watermarks
 from tidemart.plans.change_sources import FrameSource
 from tidemart.plans.setup import seed_watermarks
 
@@ -79,12 +80,22 @@ def test_only_tables_with_a_watermark_are_copied(inputs, warehouse):
     assert (landed(warehouse, PRODUCT_FEED), landed(warehouse, CUSTOMER_FEED)) == ([2], [])
 
 
-def test_compacting_again_changes_nothing(inputs, warehouse):
+def test_readers_get_each_change_once_after_compaction(inputs, warehouse):
     feed, bronze = inputs[PRODUCT_FEED.name], warehouse.bronze(PRODUCT_FEED)
     bronze.land_by_day(feed)
     bronze.land_by_day(feed.withColumn("ingest_date", F.lit(SECOND)))
+    with pytest.raises(Outage), outage_at_publishing(bronze.compacted.name):
+        compact_bronze(warehouse, PRODUCT_FEED)
+    assert landed(warehouse, PRODUCT_FEED) == [1, 1, 2, 2]
     for _ in range(2):
         compact_bronze(warehouse, PRODUCT_FEED)
-        compacted = compacted_table(warehouse, PRODUCT_FEED).read()
-        shown = values(compacted, "product_id", "ingest_date", "copies")
-        assert shown == [(1, FIRST, 2), (2, SECOND, 2)]
+        assert values(bronze.read_all(), "product_id", "ingest_date") == [(1, FIRST), (2, SECOND)]
+        assert values(bronze.compacted.read(), "copies") == [2, 2]
+    assert values(bronze.read_days([SECOND]), "product_id") == [2]
+
+    bronze.land_by_day(feed.where("product_id = 1"))
+    bronze.land(feed, Batch(1, NOW))
+    assert landed(warehouse, PRODUCT_FEED) == [1, 1, 1, 2, 2]
+    compact_bronze(warehouse, PRODUCT_FEED)
+    assert landed(warehouse, PRODUCT_FEED) == [1, 2]
+    assert values(bronze.compacted.read(), "product_id", "copies") == [(1, 4), (2, 3)]

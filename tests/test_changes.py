@@ -92,7 +92,7 @@ def test_a_text_extract_is_matched_by_name_and_bad_values_are_quarantined(wareho
     extract.write_text(
         "sub_total,free text,sales_order_id,order_date,start_lsn,order_status\n"
         '1.5,"a, ""b""",1,2024-02-29,0000000000000000000A,\n'
-        "n/a,,2,2024,XYZ,99999\n"
+        "n/a,,2,2024,0A,99999\n"
         "7,,3\n"
     )
     staging.stage_text_extract(warehouse, HEADER_FEED, str(extract), BATCH, {"freight": 0})

@@ -109,10 +109,10 @@ def test_a_catch_up_resumes_after_the_day_it_stopped_at(given, warehouse):
     days = [date(2024, 12, day) for day in (1, 2)]
     prices = [change(2, day.day, product(1, list_price=day.day), day) for day in days]
     changes = given(product_cdc=prices).changes([PRODUCTS.feed])
-    catch_up(warehouse, PRODUCTS.table, changes, through=days[0])
+    catch_up(warehouse, PRODUCTS.table, changes, NOW, through=days[0])
     assert values(warehouse[PRODUCTS.table], "list_price") == [1]
     for _ in range(2):
-        catch_up(warehouse, PRODUCTS.table, changes)
+        catch_up(warehouse, PRODUCTS.table, changes, NOW)
     assert values(warehouse[PRODUCTS.table], "list_price", "valid_from", "valid_to") == [
         (1, datetime(2024, 12, 2), NOW),
         (2, NOW, END_OF_TIME),
@@ -128,9 +128,9 @@ def test_closed_versions_are_not_rewritten_until_compaction(given, warehouse):
     def files():
         return dict(values(warehouse[PRODUCTS.table], "list_price", "_metadata.file_path"))
 
-    catch_up(warehouse, PRODUCTS.table, changes, through=days[1])
+    catch_up(warehouse, PRODUCTS.table, changes, NOW, through=days[1])
     first_file = files()[1]
-    catch_up(warehouse, PRODUCTS.table, changes)
+    catch_up(warehouse, PRODUCTS.table, changes, NOW)
     assert files()[1] == first_file != files()[2]
     assert values(warehouse.audit.entries.read(), "rows_total") == [1, 2, 3]
 

@@ -52,7 +52,7 @@ def test_ties_do_not_gather_in_one_task(rows):
 
 def test_surrogate_keys_have_no_gaps_and_ignore_partitioning(rows):
     keyed, again = (
-        values(ordering.with_surrogate_key(frame, "key", ["id"], ["team"]), "key", "id")
+        values(ordering.with_surrogate_key(frame, "key", ["id"]), "key", "id")
         for frame in (rows, rows.repartition(5))
     )
     assert [key for key, _ in keyed] == list(range(1, 601))

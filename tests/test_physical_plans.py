@@ -4,12 +4,20 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tidemart.measures import Selection, between
+from tidemart.measures import Selection, between, one_of
+from tidemart.measures.details import drill_through
 from tidemart.measures.totals import line_figures
+from tidemart.model.feeds import DIMENSIONS, FACT_TABLE
+from tidemart.operators import star
+from tidemart.plans import gold
+from tidemart.plans.setup import adopt_silver
 from tidemart.queries import quality, sales
-from tidemart.queries.common import silver_star
+from tidemart.queries.common import CALENDAR, NOW, silver_star
 from tidemart.queries.index import all_queries
+from tidemart.sources.inputs import InputTables
+from tidemart.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -19,7 +27,7 @@ def plan_of(spark, capsys):
     def explain(frame):
         frame.collect()
         frame.explain()
-        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+        return capsys.readouterr().out.partition("\n+- == Initial Plan ==")[0]
 
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     yield explain
@@ -51,4 +59,31 @@ def test_a_month_filter_and_the_choice_of_columns_reach_the_scan(spark, sample_d
 
 @pytest.mark.parametrize("query", [sales.sales_by_region, quality.gold_dropped_lines])
 def test_large_dimensions_are_not_broadcast(spark, sample_dir, plan_of, query, as_if_large):
-    assert "Broadcast" not in plan_of(query(spark, sample_dir))
+    plan = plan_of(query(spark, sample_dir))
+    broadcast = re.findall(r"- BroadcastExchange.*?FileScan parquet \[(.*?)\]", plan, re.DOTALL)
+    assert all("_salts" in columns for columns in broadcast)
+
+
+def test_the_one_shuffle_that_lays_out_the_fact_also_numbers_it(spark, sample_dir, plan_of):
+    inputs = InputTables(spark, sample_dir)
+    keyed = [star.keyed_current(inputs[each.table], each, columns=[]) for each in DIMENSIONS]
+    dimensions = [*map(materialize, [*keyed, star.territory_dimension(inputs["sales_territory"])])]
+    months = dict(inputs[FACT_TABLE].groupBy(F.trunc("order_date", "month")).count().collect())
+    plan = plan_of(gold.arranged_fact(inputs[FACT_TABLE], dimensions, CALENDAR, months, date.max))
+    shuffled = re.findall(r"- Exchange hashpartitioning.*\n(.*)", plan)
+    assert len([source for source in shuffled if "functions=[partial_" not in source]) == 1
+
+
+def test_reports_and_drill_through_on_gold_prune_months_and_products(
+    spark, sample_dir, warehouse, plan_of
+):
+    inputs = InputTables(spark, sample_dir)
+    adopt_silver(warehouse, inputs)
+    gold.rebuild_star(warehouse, inputs, NOW, None)
+    written = gold.open_star(warehouse)
+    february = Selection(written).filtered(calendar_year=one_of(2024), calendar_month=one_of(2))
+    lines = drill_through(written, (date(2024, 2, 3), date(2024, 2, 20)), range(1, 10))
+    for frame in (line_figures(february, "total_sales"), lines):
+        (scan,) = re.findall(r"FileScan .*fact_sales.*", plan_of(frame))
+        assert re.search(r"PartitionFilters: \[.*>= 2024-02-01.*<= 2024-02-2.\)\]", scan)
+    assert "In(product_id" in scan

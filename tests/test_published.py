@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import values
 from tidemart.model.schemas import ID, columns
-from tidemart.plans.maintenance import retired_folders
-from tidemart.plans.upsert import KeyedTable, adding_up
+from tidemart.plans.maintenance import expire, retired_folders
+from tidemart.plans.upsert import MOST_RUNS, AppendedTable, KeyedTable, adding_up
 from tidemart.sources.location import Location
 from tidemart.sources.scratch import scratch_folder
 
@@ -56,8 +56,33 @@ def test_only_folders_that_no_kept_edition_or_companion_uses_are_retired(spark,
     table.replace(spark.range(2))
     table.publish(table.write(spark.range(3).selectExpr("id", "id AS part"), ["part"]).folders[:1])
     table.replace(spark.range(4))
-    (retired,) = retired_folders(warehouse, keep_editions=2)
-    assert spark.read.parquet(retired).count() == 2
+    retired = retired_folders(warehouse, keep_editions=2)
+    assert sorted(values(spark.read.parquet(path), "id") for path in retired) == [[0, 1], [1], [2]]
+
+
+def test_expiry_frees_only_retired_folders_that_this_process_wrote(spark, warehouse, table):
+    table.replace(spark.range(1))
+    table.replace(spark.range(2))
+    foreign = Path(table.folder.path, "data/of-another-process")
+    foreign.mkdir()
+    for _ in range(2):
+        assert expire(warehouse, keep_editions=1) == [str(foreign)]
+    assert foreign.exists() and len(table.written_folders()) == 2
+    assert values(table.read(), "id") == [0, 1]
+
+
+def test_scattered_keys_are_appended_without_rewriting_the_table(spark, warehouse):
+    totals = warehouse.table("test_totals", columns(id=ID, total=ID))
+    appended = AppendedTable(totals, "id", adding_up(["id"], "total"))
+    appended.append(totals.latest(), spark.range(10_000).withColumn("total", F.lit(1)), 0)
+    (first,), scattered = totals.latest().folders, totals.read().where("id % 2500 = 0")
+    for batch_id in range(1, MOST_RUNS + 1):
+        appended.append(totals.latest(), scattered, batch_id)
+    last = appended.upsert(totals.latest(), scattered, MOST_RUNS + 1)
+    assert values(last.before, "total") == [MOST_RUNS + 1] * 4
+    assert values(appended.read().where("total > 1")) == values(last.after)
+    assert last.edition.folders[0] == first
+    assert list(last.edition.notes["runs"].values()) == [10_000, 4, 4]
 
 
 def test_a_file_is_never_overwritten(spark, tmp_path):

@@ -1,21 +1,25 @@
 """The whole load: setting up, failing, resuming, and the command line."""
 
-from datetime import timedelta
+import json
+from datetime import date, datetime, timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import values
 from tests.support.outage import Kill, Outage, outage_at_publishing
-from tests.support.rows import NOW, change, customer, detail, header, line, product, version
+from tests.support.rows import NOW, change, customer, detail, header, line, lsn, product, version
 from tidemart.cli import main
 from tidemart.model.batch import Batch
 from tidemart.model.feeds import DETAIL_FEED, FACT_TABLE, FEEDS, PRODUCTS, SILVER_TABLES
 from tidemart.plans import gold
+from tidemart.plans.catch_up import catch_up
 from tidemart.plans.refresh import refresh
 from tidemart.plans.setup import adopt_silver, seed_watermarks, set_up
 from tidemart.plans.silver import load_table
 from tidemart.plans.table_loads import DimensionLoad
-from tidemart.plans.warehouse import TABLE_SCHEMAS
+from tidemart.plans.warehouse import TABLE_SCHEMAS, Warehouse
 
 ONE_SALE = {
     "product_cdc": [change(2, 1, product(1, color="Red"))],
@@ -127,15 +131,74 @@ def test_readers_keep_a_consistent_star_when_a_rebuild_fails(spark, given, wareh
 
 
 def test_the_command_line_from_setup_to_a_report(spark, given, warehouse, tmp_path, capsys):
-    place = ["--warehouse", warehouse.root, "--years", "2024", "2024"]
+    place = ["--warehouse", warehouse.root]
     source = ["--input", given(**ONE_SALE).folder]
-    main(["setup", *place])
+    main(["setup", *place, "--years", "2024", "2024"])
     main(["refresh", *place, *source, "--at", "2024-12-03T01:00+01:00"])
     assert values(warehouse[FACT_TABLE], "load_ts") == [NOW]
 
     report = str(tmp_path / "report")
-    filters = "--equals color Red Blue --between calendar_month 11 12".split()
+    filters = "--equals color Red Blue --between calendar_month 9 12".split()
+    filters += "--equals calendar_month 1 11 12".split()
     main(["measure", "sales_ytd", *place, "--by", "month_name", *filters, "--output", report])
     assert values(spark.read.parquet(report)) == [("December", 10), ("November", None)]
     main(["query", "cdc_net_changes", *source])
     assert "net_op" in capsys.readouterr().out
+
+
+def test_every_job_follows_the_rules_that_the_warehouse_was_set_up_with(spark, given, warehouse):
+    place = ["--warehouse", warehouse.root]
+    with pytest.raises(SystemExit, match="--years"):
+        main(["setup", *place])
+    main(["setup", *place, "--years", "2018", "2024", "--reopen-deleted"])
+    main(["setup", *place, "--correction-days", "30"])
+    opened = Warehouse.open(spark, warehouse.root)
+    assert (opened.merge_options.reopen_deleted, opened.correction_days) == (True, 30)
+
+    orders = {
+        "order_header_cdc": [change(2, 2, header(y, date(y, 5, 1))) for y in (2017, 2019)],
+        "order_detail_cdc": [change(2, 2, detail(y, order_id=y)) for y in (2017, 2019)],
+    }
+    main(["refresh", *place, "--input", given(**ONE_SALE | orders).folder])
+    assert values(warehouse[gold.STAR_FACT], "order_date_key") == [20190501]
+    audited = warehouse.audit.entries.read().where(f"table_name = '{gold.STAR_FACT}'")
+    assert values(audited, "rows_read", "rows_inserted", "rows_rejected") == [(2, 1, 1)]
+
+
+def test_catching_up_at_noon_leaves_the_day_open_and_late_rows_are_reported(given, warehouse):
+    first, second, noon = date(2024, 12, 1), date(2024, 12, 2), datetime(2024, 12, 2, 12)
+    days = [first, second, second, first]
+    rows = [change(2, key, product(key), day) for key, day in enumerate(days)]
+
+    def caught_up(delivered, now):
+        changes = given(product_cdc=rows[:delivered]).changes([PRODUCTS.feed])
+        late = catch_up(warehouse, PRODUCTS.table, changes, now)
+        return values(warehouse[PRODUCTS.table], "product_id"), late
+
+    assert caught_up(2, noon) == ([0], {})
+    refresh(warehouse, given(), noon, ["silver"])
+    assert caught_up(3, NOW) == ([0, 1, 2], {})
+    assert caught_up(4, NOW) == ([0, 1, 2], {first: 1})
+    reported = warehouse.audit.entries.read().where("process_name = 'silver.late_rows'")
+    assert values(reported, "rows_rejected") == [1]
+
+
+def test_a_table_is_added_by_configuration_alone(given, warehouse, tmp_path):
+    config = {
+        "name": "parcel",
+        "key": "parcel_id",
+        "types": {"weight": "decimal(6,1)", "parcel_id": "bigint"},
+        "source_names": {"parcel_id": "Parcel ID", "start_lsn": "__$lsn"},
+    }
+    (tmp_path / "parcel.json").write_text(json.dumps(config))
+    set_up(warehouse, NOW)
+    inputs = given(**ONE_SALE)
+    for count in (1, 2):
+        main(["add-feed", str(tmp_path / "parcel.json"), "--warehouse", warehouse.root])
+        rows = [{"Parcel ID": n, "__$lsn": lsn(5 + n), "cdc_op": 2} for n in range(count)]
+        types = {"Parcel ID": pa.int64(), "__$lsn": pa.binary(), "cdc_op": pa.int32()}
+        pq.write_table(pa.Table.from_pylist(rows, pa.schema(types)), inputs.location("parcel").path)
+        refresh(warehouse, inputs, NOW, ["bronze", "silver"])
+        staged = warehouse.staging(warehouse.feeds()[-1]).read()
+        assert values(staged, "parcel_id", "ingest_date") == [(count - 1, NOW.date())]
+    assert warehouse.bronze(DETAIL_FEED).read_all().count() == 1

@@ -1,30 +1,26 @@
 """Streams under deliveries that are late, split or interrupted."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.awkward import AwkwardTables
-from tests.support.brute_force import load_day_by_day, merge_day_by_day
+from tests.support.brute_force import load_silver, midnight_after, not_superseded
 from tests.support.compare import assert_matches_sql, values
 from tests.support.outage import outage_at_publishing
 from tests.support.rows import NOW, TODAY, change, customer, detail, header, product, read_table
-from tidemart.model.feeds import (
-    CUSTOMER_FEED,
-    DETAIL_FEED,
-    DIMENSIONS,
-    FACT_TABLE,
-    FEEDS,
-    HEADER_FEED,
-)
+from tidemart.model.feeds import CUSTOMER_FEED, DETAIL_FEED, FACT_TABLE, FEEDS, HEADER_FEED
+from tidemart.plans.maintenance import retired_folders
 from tidemart.queries.sql import expand, statement
 from tidemart.queries.streams import stream_warehouse_refresh
 from tidemart.sources.bronze import BronzeFeed
 from tidemart.sources.inputs import InputTables
+from tidemart.sources.scratch import scratch_folder
 from tidemart.streaming import orders, staging
 from tidemart.streaming.refresh import start_refresh
-from tidemart.streaming.silver import release_held_days, start_silver_load
+from tidemart.streaming.silver import release_held_days, start_silver_load, stragglers
 
 YESTERDAY = date(2024, 12, 1)
 
@@ -95,9 +91,9 @@ def test_a_day_waits_for_the_slower_feed(warehouse, folders, deliver):
 def test_a_failed_micro_batch_merges_each_day_once_and_a_split_day_is_refused(
     warehouse, folders, deliver
 ):
-    def merge():
+    def merge(**options):
         streams = {CUSTOMER_FEED: folders[CUSTOMER_FEED].stream()}
-        start_silver_load(warehouse, "silver_customer", streams).awaitTermination()
+        start_silver_load(warehouse, "silver_customer", streams, **options).awaitTermination()
 
     deliver(CUSTOMER_FEED, change(2, 1, customer(1), YESTERDAY), change(1, 2, customer(1), TODAY))
     with pytest.raises(StreamingQueryException), outage_at_publishing("silver_customer"):
@@ -111,6 +107,10 @@ def test_a_failed_micro_batch_merges_each_day_once_and_a_split_day_is_refused(
     deliver(CUSTOMER_FEED, change(2, 3, customer(2), TODAY))
     with pytest.raises(StreamingQueryException, match="2024-12-02"):
         merge()
+    deliver(CUSTOMER_FEED, change(2, 4, customer(3), NOW.date()))
+    merge(set_aside_late=True)
+    assert values(warehouse["silver_customer"], "customer_id") == [1, 3]
+    assert values(stragglers(warehouse, "silver_customer").read(), "customer_id") == [2]
 
 
 def test_a_late_change_neither_overwrites_nor_revives(warehouse, folders, deliver):
@@ -162,16 +162,38 @@ def test_a_continuous_refresh_resumes_its_batch_after_a_failure(given, warehouse
     assert values(succeeded, "batch_id", "rows_inserted") == [(1, 1)] * 3
 
 
+def test_a_continuous_refresh_reverts_nothing_and_leaves_nothing_behind(
+    spark, given, warehouse, folders, deliver
+):
+    inserts = [change(2, 1, row) for row in (product(1), customer(1), header(1), detail(1))]
+    renamed, corrected = product(1, product_name="new"), detail(1, order_qty=5)
+    updates = [change(4, 3, row) for row in (renamed, customer(1), header(1), corrected)]
+    lookups, streams = given(), {feed: folders[feed].stream() for feed in FEEDS}
+    scratch = Path(scratch_folder(spark, "unused").path.removeprefix("file:")).parent
+    before = set(scratch.glob("*"))
+
+    late = [*inserts[:3], change(4, 2, detail(1, order_qty=2))]
+    for rows in (updates, inserts, late):
+        for feed, row in zip(FEEDS, rows, strict=True):
+            deliver(feed, row)
+        start_refresh(warehouse, streams, lookups, None, lambda: NOW, 1).awaitTermination()
+    assert values(warehouse["gold_dim_product"], "product_name") == ["new"]
+    assert values(warehouse["gold_fact_sales"], "order_qty") == [5]
+    assert set(scratch.glob("*")) == before and not retired_folders(warehouse, 1)
+
+
 def test_each_delivery_is_one_batch_that_reaches_the_star(spark, given):
     tables = AwkwardTables(2).tables()
     inputs = given(**tables)
     stored = {name: read_table(inputs.folder, name) for name in tables}
     for row in (row for feed in FEEDS for row in stored[feed.name]):
         row["ingest_date"] = max(row["ingest_date"], YESTERDAY)
-    for each in DIMENSIONS:
-        stored[each.table] = merge_day_by_day(stored[each.table], stored[each.feed.name], each)
-    order_tables = (stored[name] for name in (FACT_TABLE, DETAIL_FEED.name, HEADER_FEED.name))
-    expected = given(**stored | {FACT_TABLE: load_day_by_day(*order_tables)})
+    for day in (YESTERDAY, TODAY):
+        so_far = {f: [row for row in stored[f.name] if row["ingest_date"] <= day] for f in FEEDS}
+        timely = {feed: not_superseded(rows, feed, stored) for feed, rows in so_far.items()}
+        timely[DETAIL_FEED] += [row for row in so_far[DETAIL_FEED] if row["cdc_op"] == 2]
+        stored |= load_silver(stored, timely, midnight_after(day))
+    expected = given(**stored)
 
     summary = """
         SELECT order_year, category_name, country_region_name, territory_name,

@@ -3,34 +3,42 @@
 import argparse
 import json
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemart.measures import MEASURES, Selection, between, evaluate, one_of
+from tidemart.measures import MEASURES, Selection, all_of, between, evaluate, one_of, periods
+from tidemart.measures.details import drill_through
 from tidemart.model.batch import utc_now
 from tidemart.model.calendar import Calendar
 from tidemart.model.feeds import DIMENSIONS, FEEDS, SILVER_TABLES, feeds_of
 from tidemart.operators import runs
-from tidemart.operators.scd2 import MergeOptions
 from tidemart.plans import gold, maintenance
+from tidemart.plans.bronze import compact_bronze
 from tidemart.plans.catch_up import catch_up
 from tidemart.plans.change_sources import DatabaseSource
+from tidemart.plans.late_changes import replay_quarantine
 from tidemart.plans.monitoring import check_health
 from tidemart.plans.refresh import LAYERS, refresh
-from tidemart.plans.setup import adopt_silver, last_stamped_batch, set_up
+from tidemart.plans.resync import resync
+from tidemart.plans.setup import add_feed, adopt_silver, last_stamped_batch, set_up
 from tidemart.plans.warehouse import Warehouse
 from tidemart.queries.index import all_queries
 from tidemart.session import session_builder
 from tidemart.sources.bronze import BronzeFeed
 from tidemart.sources.database import Database
+from tidemart.sources.frames import read_parquet
 from tidemart.sources.inputs import InputTables
 from tidemart.sources.location import Location
+from tidemart.sources.scratch import scratch_scope
 from tidemart.streaming.refresh import start_refresh
 
 Options = argparse.Namespace
+Settings = TypeVar("Settings")
 
 SHOWN_ROWS = 50
 
@@ -39,23 +47,46 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tidemart").setLevel(logging.INFO)
-    options.run(session_builder().getOrCreate(), options)
+    spark = session_builder().getOrCreate()
+    with scratch_scope(spark):
+        options.run(spark, options)
 
 
 def run_setup(spark: SparkSession, options: Options) -> None:
-    """Create the tables that the warehouse doesn't have yet."""
-    warehouse = _warehouse(spark, options)
+    """Create missing tables, and store the rules that all later jobs follow."""
+    calendar = Calendar.of_years(*options.years) if options.years else None
+    try:
+        stored = _warehouse(spark, options)
+    except FileNotFoundError:
+        if calendar is None:
+            raise SystemExit("A new warehouse needs its calendar's --years") from None
+        stored = Warehouse(spark, options.warehouse, calendar)
+    merge_options = _changed(
+        stored.merge_options,
+        reopen_deleted=options.reopen_deleted,
+        ignore_case_and_padding=options.ignore_case,
+    )
+    rules = {"merge_options": merge_options, "correction_days": options.correction_days}
+    warehouse = _changed(stored, calendar=calendar, **rules)
     set_up(warehouse, options.at)
     if options.adopt_silver:
         existing = InputTables(spark, options.adopt_silver)
         adopt_silver(warehouse, existing, last_batch_id=last_stamped_batch(existing))
 
 
+def run_add_feed(spark: SparkSession, options: Options) -> None:
+    """Add a change table to the warehouse, or map the columns of one that it has."""
+    config = json.loads(Location(spark, options.config).read_text())
+    add_feed(_warehouse(spark, options), config, options.at)
+
+
 def run_refresh(spark: SparkSession, options: Options) -> None:
     """Take the feeds' new changes through bronze, silver and gold."""
     warehouse, inputs = _warehouse(spark, options), InputTables(spark, options.input)
-    source = _database_source(spark, options.database) if options.database else None
+    source = _database_source(warehouse, options.database) if options.database else None
     refresh(warehouse, inputs, options.at, options.layers, _run_log(inputs), source)
+    if options.expire_to is not None:
+        maintenance.expire(warehouse, options.expire_to)
 
 
 def run_gold(spark: SparkSession, options: Options) -> None:
@@ -66,10 +97,25 @@ def run_gold(spark: SparkSession, options: Options) -> None:
 
 
 def run_catch_up(spark: SparkSession, options: Options) -> None:
-    """Load the feeds' backlog into silver, one delivery day at a time."""
+    """Load the feeds' backlog into silver, one finished delivery day at a time."""
     warehouse, inputs = _warehouse(spark, options), InputTables(spark, options.input)
     for table in SILVER_TABLES:
-        catch_up(warehouse, table, inputs.changes(feeds_of(table)), options.through)
+        catch_up(warehouse, table, inputs.changes(feeds_of(table)), options.at, options.through)
+
+
+def run_replay(spark: SparkSession, options: Options) -> None:
+    """Load the rejected changes that the input's `quarantine_fix` completes."""
+    supplied = InputTables(spark, options.input)["quarantine_fix"]
+    replay_quarantine(_warehouse(spark, options), supplied, options.at)
+
+
+def run_resync(spark: SparkSession, options: Options) -> None:
+    """Bring the dimensions in step with full extracts of the source."""
+    extracts = {
+        each: read_parquet(spark, each.feed.payload, [f"{options.extracts}/{each.name}.parquet"])
+        for each in DIMENSIONS
+    }
+    resync(_warehouse(spark, options), extracts, options.lsn, options.at)
 
 
 def run_stream(spark: SparkSession, options: Options) -> None:
@@ -77,8 +123,9 @@ def run_stream(spark: SparkSession, options: Options) -> None:
     deliveries = Location(spark, options.deliveries)
     streams = {feed: BronzeFeed(deliveries / feed.name, feed).stream() for feed in FEEDS}
     every = None if options.every is None else timedelta(seconds=options.every)
-    lookups = InputTables(spark, options.input)
-    start_refresh(_warehouse(spark, options), streams, lookups, every).awaitTermination()
+    warehouse, lookups = _warehouse(spark, options), InputTables(spark, options.input)
+    query = start_refresh(warehouse, streams, lookups, every, keep_editions=options.expire_to)
+    query.awaitTermination()
 
 
 def run_monitor(spark: SparkSession, options: Options) -> None:
@@ -98,10 +145,27 @@ def run_monitor(spark: SparkSession, options: Options) -> None:
 
 def run_measure(spark: SparkSession, options: Options) -> None:
     """Evaluate sales measures on the published star."""
-    filters = {column: one_of(*values) for column, *values in options.equals}
-    filters |= {column: between(lowest, highest) for column, lowest, highest in options.between}
+    conditions = defaultdict(list)
+    for column, *values in options.equals:
+        conditions[column].append(one_of(*values))
+    for column, lowest, highest in options.between:
+        conditions[column].append(between(lowest, highest))
+    filters = {column: all_of(*each) for column, each in conditions.items()}
+
+    average = {"average_days": options.average_days, "anchor": options.average_anchor}
+    arguments = {"sales_moving_average": average}
+    if options.top is not None:
+        arguments["top_products"] = {"count": options.top}
+    if options.segment:
+        arguments["customer_segment"] = {"limits": {n: int(least) for n, least in options.segment}}
     selection = Selection(gold.open_star(_warehouse(spark, options)), options.by, filters)
-    _deliver(evaluate(selection, options.measures, options.sold_only), options)
+    _deliver(evaluate(selection, options.measures, options.sold_only, **arguments), options)
+
+
+def run_lines(spark: SparkSession, options: Options) -> None:
+    """Fetch the star's order lines of some days or products."""
+    star = gold.open_star(_warehouse(spark, options))
+    _deliver(drill_through(star, options.days, options.products), options)
 
 
 def run_query(spark: SparkSession, options: Options) -> None:
@@ -116,8 +180,13 @@ def run_repair(spark: SparkSession, options: Options) -> None:
 
 
 def run_compact(spark: SparkSession, options: Options) -> None:
-    """Gather the small folders that loads add to silver."""
-    maintenance.compact_silver(_warehouse(spark, options))
+    """Take the repeats out of bronze, and gather the small folders that loads add to silver."""
+    warehouse = _warehouse(spark, options)
+    if "bronze" in options.layers:
+        for feed in warehouse.feeds():
+            compact_bronze(warehouse, feed)
+    if "silver" in options.layers:
+        maintenance.compact_silver(warehouse)
 
 
 def run_retired(spark: SparkSession, options: Options) -> None:
@@ -127,17 +196,18 @@ def run_retired(spark: SparkSession, options: Options) -> None:
 
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
-    merge_options = MergeOptions(options.reopen_deleted, options.ignore_case)
-    warehouse = Warehouse(spark, options.warehouse, merge_options=merge_options)
-    if options.years:
-        return replace(warehouse, calendar=Calendar.of_years(*options.years))
-    return warehouse
+    return Warehouse.open(spark, options.warehouse)
+
+
+def _changed(settings: Settings, **values: Any) -> Settings:
+    """The settings with those of the values that were given."""
+    return replace(settings, **{name: value for name, value in values.items() if value is not None})
 
 
-def _database_source(spark: SparkSession, settings_file: str) -> DatabaseSource:
-    settings = json.loads(Location(spark, settings_file).read_text())
+def _database_source(warehouse: Warehouse, settings_file: str) -> DatabaseSource:
+    settings = json.loads(Location(warehouse.spark, settings_file).read_text())
     tables = settings.pop("tables", {})
-    return DatabaseSource(Database(spark, **settings), tables)
+    return DatabaseSource(Database(warehouse.spark, **settings), tables, warehouse.feeds())
 
 
 def _run_log(inputs: InputTables) -> DataFrame | None:
@@ -159,13 +229,15 @@ def _utc_time(text: str) -> datetime:
 def _parser() -> argparse.ArgumentParser:
     stored, given, timed, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("--warehouse", required=True, help="the warehouse's folder")
-    stored.add_argument("--years", nargs=2, type=int, help="first and last year of gold's calendar")
-    stored.add_argument("--reopen-deleted", action="store_true", help="let deleted keys return")
-    stored.add_argument("--ignore-case", action="store_true", help="and trailing spaces, in merges")
     given.add_argument("--input", required=True, help="the folder of <table>.parquet inputs")
     timed.add_argument("--at", type=_utc_time, default=utc_now(), help="the time, by default now")
     result.add_argument("--output", help="a new folder to write to, instead of showing rows")
 
+    tidy = argparse.ArgumentParser(add_help=False)
+    tidy.add_argument(
+        "--expire-to", type=int, metavar="EDITIONS", help="free what this job wrote before those"
+    )
+
     parser = argparse.ArgumentParser(prog="tidemart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -175,18 +247,32 @@ def _parser() -> argparse.ArgumentParser:
         return own.add_argument
 
     option = command("setup", run_setup, stored, timed)
+    switch = argparse.BooleanOptionalAction
+    option("--years", nargs=2, type=int, help="first and last year of gold's calendar")
+    option("--reopen-deleted", action=switch, help="let deleted keys return")
+    option("--ignore-case", action=switch, help="and trailing spaces, in merges")
+    option("--correction-days", type=int, help="how long an order line can be corrected")
     option("--adopt-silver", metavar="FOLDER", help="start from the silver tables in this folder")
 
-    option = command("refresh", run_refresh, stored, given, timed)
+    option = command("add-feed", run_add_feed, stored, timed)
+    option("config", metavar="FILE", help="JSON with the table's name, key, types and column names")
+
+    option = command("refresh", run_refresh, stored, given, timed, tidy)
     option("--layers", nargs="+", choices=LAYERS, default=LAYERS)
     option("--database", metavar="FILE", help="JSON settings of a database to copy changes from")
 
     command("gold", run_gold, stored, given, timed)
 
-    option = command("catch-up", run_catch_up, stored, given)
+    option = command("catch-up", run_catch_up, stored, given, timed)
     option("--through", type=date.fromisoformat, default=date.max, help="the last day to load")
 
-    option = command("stream", run_stream, stored, given)
+    command("replay", run_replay, stored, given, timed)
+
+    option = command("resync", run_resync, stored, timed)
+    option("--extracts", required=True, help="the folder of product.parquet and customer.parquet")
+    option("--lsn", required=True, type=bytes.fromhex, help="their log position, in hex")
+
+    option = command("stream", run_stream, stored, given, tidy)
     option("--deliveries", required=True, help="the folder of <feed>/YYYY/MM/DD files")
     option("--every", type=float, help="seconds between looks; without it, stop when caught up")
 
@@ -201,12 +287,22 @@ def _parser() -> argparse.ArgumentParser:
     option("--equals", nargs="+", action="append", default=[], metavar=("COLUMN", "VALUE"))
     option("--between", nargs=3, action="append", default=[], metavar=("COLUMN", "LOW", "HIGH"))
     option("--sold-only", action="store_true", help="leave out groups without lines")
+    option("--top", type=int, help="how many products top_products lists")
+    option("--segment", nargs=2, action="append", default=[], metavar=("NAME", "LEAST_SALES"))
+    option("--average-days", type=int, default=periods.MOVING_AVERAGE_DAYS)
+    option("--average-anchor", choices=periods.ANCHORS, default=periods.ANCHORS[0])
+
+    option = command("lines", run_lines, stored, result)
+    option("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
+    option("--products", nargs="+", type=int, metavar="ID")
 
     option = command("query", run_query, given, result)
     option("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
 
     command("repair", run_repair, stored)
-    command("compact", run_compact, stored)
+
+    option = command("compact", run_compact, stored)
+    option("--layers", nargs="+", choices=LAYERS[:2], default=LAYERS[:2])
 
     option = command("retired", run_retired, stored)
     option("--keep-editions", type=int, default=maintenance.KEPT_EDITIONS)

@@ -1,7 +1,8 @@
 """The change feeds and the type-2 dimensions that they maintain: one entry per source table."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Any
 
 from pyspark.sql.types import StructType
 
@@ -24,9 +25,9 @@ UPSERTS = (INSERT, UPDATE)
 LOG_ORDER = tuple(schemas.LOG_POSITION.names)
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Feed:
-    """The changes of one source table.
+    """The changes of one source table. Feeds of the same name are equal.
 
     Attributes:
         name: The name of the feed, and of its folders in the warehouse.
@@ -35,14 +36,16 @@ class Feed:
         required: Columns in which silver takes no null.
         widths: The declared widths of text columns, in code points.
         hashed: The columns that staging puts into `row_hash`, in order.
+        source_names: What the source calls the columns that it names otherwise.
     """
 
     name: str
-    capture_instance: str
-    payload: StructType
-    required: tuple[str, ...]
-    widths: Mapping[str, int] = field(default_factory=dict)
-    hashed: tuple[str, ...] = ()
+    capture_instance: str = field(compare=False)
+    payload: StructType = field(compare=False)
+    required: tuple[str, ...] = field(compare=False)
+    widths: Mapping[str, int] = field(default_factory=dict, compare=False)
+    hashed: tuple[str, ...] = field(default=(), compare=False)
+    source_names: Mapping[str, str] = field(default_factory=dict, compare=False)
 
     @property
     def key(self) -> str:
@@ -57,6 +60,9 @@ class Feed:
     def schema(self) -> StructType:
         return schemas.columns(self.payload, schemas.LOG_POSITION)
 
+    def source_name(self, column: str) -> str:
+        return self.source_names.get(column, column)
+
 
 @dataclass(frozen=True, eq=False)
 class Dimension:
@@ -139,3 +145,29 @@ TARGETS = {
 def feeds_of(table: str) -> list[Feed]:
     """The feeds that a silver table is loaded from."""
     return [feed for feed, target in TARGETS.items() if target == table]
+
+
+def configured_feed(config: Mapping[str, Any]) -> Feed:
+    """A feed from settings that JSON can hold.
+
+    `name` and `source_names` suffice to map the columns of one of the `FEEDS`. A further table also
+    gives its `key` and the SQL `types` of its columns, and may list `tracked` and `required` ones.
+    """
+    name, source_names = config["name"], config.get("source_names", {})
+    if known := next((feed for feed in FEEDS if feed.name == name), None):
+        feed = replace(known, source_names=source_names)
+    else:
+        types = {config["key"]: config["types"][config["key"]], **config["types"]}
+        feed = Feed(
+            name,
+            config.get("capture_instance", name),
+            StructType.fromDDL(", ".join(f"`{column}` {kind}" for column, kind in types.items())),
+            required=tuple(config.get("required", ())),
+            hashed=tuple(config.get("tracked", ())),
+            source_names=source_names,
+        )
+    if odd := [word for word in (name, *feed.payload.names) if not word.isidentifier()]:
+        raise ValueError(f"Use plain names in the warehouse, not {odd}; see `source_names`")
+    if unknown := {*source_names, *feed.hashed, *feed.required} - set(feed.schema.names):
+        raise ValueError(f"{name} has no columns {sorted(unknown)}")
+    return feed

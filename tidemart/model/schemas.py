@@ -220,6 +220,16 @@ RUN_LOG = columns(
     rows_closed=INT,
 )
 
+# Values that people hand in for rejected changes: every feed's key and required columns.
+QUARANTINE_FIX = columns(
+    columns(fix_id=ID, feed=TEXT, start_lsn=LSN, seqval=INT, cdc_op=INT),
+    columns(product_id=ID, customer_id=ID, sales_order_id=ID, sales_order_detail_id=ID),
+    columns(product_name=TEXT, product_number=TEXT, standard_cost=MONEY, list_price=MONEY),
+    columns(sell_start_date=DATE, account_number=TEXT, customer_type=TEXT),
+    columns(order_date=DATE, due_date=DATE),
+    columns(order_qty=SMALLINT, unit_price=MONEY, unit_price_discount=MONEY, line_total=MONEY),
+)
+
 # Control tables.
 
 WATERMARK = columns(

@@ -14,8 +14,10 @@ from tidemart.functions.changes import (
 )
 from tidemart.functions.times import time_literal
 from tidemart.model.feeds import DELETE, EFFECTIVE, INSERT, LOG_ORDER, UPDATE, Feed
-from tidemart.operators.joins import union_all
+from tidemart.operators.joins import join_lookup, union_all
+from tidemart.operators.membership import narrow_to_keys, with_keys_in
 from tidemart.operators.ordering import last_per_key, with_dense_rank
+from tidemart.operators.validation import loadable
 
 START_OF_LOG = bytes(10)
 
@@ -102,6 +104,27 @@ def without_repeats(changes: DataFrame, feed: Feed) -> DataFrame:
     return grouped.selectExpr(*identity, "earliest.*", "copies")
 
 
+def earlier_changes(history: DataFrame, keys: DataFrame, feed: Feed) -> DataFrame:
+    """The last valid delete, insert and update in `history` of each key that `keys` has."""
+    valid = loadable(history.where(has_operation(EFFECTIVE)), feed)
+    order = [name for name in LOG_ORDER if name != "cdc_op"]
+    return last_per_key(with_keys_in(valid, keys, feed.key), [feed.key, "cdc_op"], order)
+
+
+def not_superseded(
+    changes: DataFrame, stored: DataFrame, feed: Feed, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """The changes whose key has no row in a silver table from later in the log.
+
+    Args:
+        keys_from: A frame with the same keys as `changes` that is cheaper to scan.
+    """
+    named = narrow_to_keys(stored, changes if keys_from is None else keys_from, feed.key)
+    reached = named.groupBy(feed.key).agg(F.max("load_lsn").alias("reached"))
+    compared = join_lookup(changes, reached, feed.key, "left", keys_from)
+    return compared.where("reached IS NULL OR reached <= start_lsn").drop("reached")
+
+
 def above_loaded(changes: DataFrame, stored: DataFrame, if_empty: bytes = b"") -> DataFrame:
     """The changes above the highest `load_lsn` of a silver table, or above `if_empty`."""
     mark = stored.agg(F.coalesce(F.max("load_lsn"), F.lit(if_empty))).scalar()

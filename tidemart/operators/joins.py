@@ -63,6 +63,11 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     return materialize(counts.select(key, salts.alias("_salts")).where("_salts > 1"))
 
 
+def join_unique(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """Like `join_lookup`, for rows that have each key once at most, so that none can be hot."""
+    return rows.join(F.broadcast(lookup) if is_small(lookup) else lookup, key, how)
+
+
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.operators.joins import join_groups
-from tidemart.session import shuffle_partitions
+from tidemart.session import broadcast_limit, shuffle_partitions
 from tidemart.sources.scratch import materialize
 
 # Blocks are hashed to partitions; several to each even out the collisions.
-HASH_BLOCKS_PER_PARTITION = 16
+HASH_BLOCKS_PER_PARTITION = 4
+OFFSET_BYTES = 40
 
 
 def last_per_key(
@@ -34,34 +35,40 @@ def last_per_key(
     return grouped.selectExpr(*keys, "_last.*", *aggregates)
 
 
-def with_surrogate_key(
-    rows: DataFrame,
-    name: str,
-    identity: Sequence[str],
-    cluster_by: Sequence[str] = (),
-    count_from: DataFrame | None = None,
-) -> DataFrame:
+def with_surrogate_key(rows: DataFrame, name: str, identity: Sequence[str]) -> DataFrame:
     """Number the rows from 1 without gaps, in no particular order.
 
     The numbers depend only on the `identity` columns, which must be unique together, so a task
     that runs again gives the same ones.
+    """
+    block_count = HASH_BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    blocks = rows.withColumn("_block", F.pmod(F.xxhash64(*identity), F.lit(block_count)))
+    return number_blocks(blocks, name, ["_block"], block_count, identity).drop("_block")
+
+
+def number_blocks(
+    rows: DataFrame,
+    name: str,
+    block: Sequence[str],
+    block_count: int,
+    order: Sequence[str],
+    count_from: DataFrame | None = None,
+) -> DataFrame:
+    """Bring each block's rows together, sorted by a unique `order`, and number all rows from 1.
 
     Args:
-        cluster_by: Columns with a bounded number of values, by which each task's rows are sorted.
-        count_from: The same rows, with at least the named columns, if those are cheaper to make.
+        block: Columns that are never null, and have at most `block_count` combinations.
+        count_from: The same rows, with at least the `block` columns, if those are cheaper to make.
     """
-    block_count = HASH_BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    hashed = F.expr(f"pmod(xxhash64({', '.join(identity)}), {block_count})")
-    blocks, block = rows.withColumn("_block", hashed), [*cluster_by, "_block"]
-    offsets = (
-        (blocks if count_from is None else count_from.withColumn("_block", hashed))
-        .groupBy(*block)
-        .count()
-        .selectExpr(*block, f"sum(count) OVER (ORDER BY {', '.join(block)}) - count AS _offset")
-    )
-    position = F.row_number().over(Window.partitionBy(*block).orderBy(*identity))
-    numbered = join_groups(blocks.withColumn(name, position), F.broadcast(offsets), block)
-    return numbered.withColumn(name, F.expr(f"_offset + {name}")).drop("_block", "_offset")
+    before = f"sum(count) OVER (ORDER BY {', '.join(block)}) - count AS _offset"
+    counts = (rows if count_from is None else count_from).groupBy(*block).count()
+    offsets = counts.selectExpr(*block, before)
+    if block_count * OFFSET_BYTES <= broadcast_limit(rows.sparkSession):
+        offsets = F.broadcast(offsets)
+    # Without a broadcast the join reuses the window's shuffle.
+    position = F.row_number().over(Window.partitionBy(*block).orderBy(*order))
+    numbered = rows.withColumn(name, position).join(offsets, list(block))
+    return numbered.withColumn(name, F.expr(f"_offset + {name}")).drop("_offset")
 
 
 def with_running_totals(

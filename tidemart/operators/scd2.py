@@ -170,6 +170,33 @@ def changed_keys(current: DataFrame, changes: DataFrame, dimension: Dimension) -
     return compared.where("changed_columns != ''")
 
 
+def compare_extract(
+    stored: DataFrame,
+    extract: DataFrame,
+    dimension: Dimension,
+    options: MergeOptions = DEFAULT_OPTIONS,
+) -> DataFrame:
+    """Every key that is current or in a full extract, with the extract's values and an `action`.
+
+    That is the first that fits: `deleted` if it isn't extracted, `rejected` if it lacks a required
+    value, `inserted` if it has no current version, `changed` if a tracked column differs, or else
+    `unchanged`.
+    """
+    key, tracked = dimension.key, tracked_values(dimension, options)
+    current = current_versions(stored, key, list(dimension.tracked))
+    is_incomplete = " OR ".join(f"{name} IS NULL" for name in dimension.feed.required) or "false"
+    action = f"""
+        CASE WHEN is_extracted IS NULL THEN 'deleted' WHEN {is_incomplete} THEN 'rejected'
+             WHEN stored IS NULL THEN 'inserted' WHEN stored != {tracked} THEN 'changed'
+             ELSE 'unchanged' END AS action"""
+    payload = dimension.feed.payload.names
+    return (
+        extract.selectExpr(*payload, "true AS is_extracted")
+        .join(current.selectExpr(key, f"{tracked} AS stored"), key, "full")
+        .selectExpr(*payload, action)
+    )
+
+
 def tracked_values(dimension: Dimension, options: MergeOptions = DEFAULT_OPTIONS) -> str:
     """SQL for a struct that is equal for two rows exactly if they are the same version."""
     fields = (f"{_comparable(dimension, name, options)} AS {name}" for name in dimension.tracked)

@@ -1,13 +1,18 @@
 """Building the star schema's tables from silver."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Mapping
+from datetime import date
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.functions.labels import customer_type_name
 from tidemart.functions.times import date_key
 from tidemart.model.calendar import Calendar
 from tidemart.model.feeds import CUSTOMERS, PRODUCTS, Dimension
-from tidemart.operators.joins import join_lookup
+from tidemart.operators.joins import join_lookup, join_unique
 from tidemart.operators.membership import keep_members
 from tidemart.operators.ordering import with_surrogate_key
 from tidemart.operators.scd2 import VERSION_ORDER, current_versions
@@ -16,6 +21,11 @@ MAIN_ADDRESS_TYPE = 2
 ADDRESS_COLUMNS = ("city", "state_province_name", "country_region_name")
 CATEGORY_COLUMNS = ("subcategory_name", "product_category_id", "category_name")
 
+# What happened to a row, from its `old` and `new` state.
+ACTION = """
+    CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted'
+         WHEN old = new THEN 'unchanged' ELSE 'updated' END AS action"""
+
 
 def in_calendar(column: str, calendar: Calendar) -> str:
     """SQL for whether a date is one of the calendar's days."""
@@ -39,14 +49,18 @@ def with_full_name(
 
 
 def with_main_address(customers: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Add the main address, or nulls. Of several the lowest id counts, so no sale is doubled."""
-    main = (
+    """Add the main address, or nulls, to one row per customer."""
+    return join_unique(customers, main_addresses(addresses), "customer_id", "left")
+
+
+def main_addresses(addresses: DataFrame) -> DataFrame:
+    """Of a customer's several main addresses the lowest id counts, so that no sale is doubled."""
+    return (
         addresses.where(f"address_type_id = {MAIN_ADDRESS_TYPE}")
         .groupBy("customer_id")
         .agg(F.expr(f"min(struct(address_id, {', '.join(ADDRESS_COLUMNS)})) AS address"))
         .selectExpr("customer_id", "address.*")
     )
-    return join_lookup(customers, main, "customer_id", "left")
 
 
 def with_territory_name(customers: DataFrame, territories: DataFrame) -> DataFrame:
@@ -73,9 +87,17 @@ def keyed_history(versions: DataFrame, dimension: Dimension) -> DataFrame:
     return with_surrogate_key(versions, f"{dimension.name}_key", [dimension.key, *VERSION_ORDER])
 
 
-def product_dimension(versions: DataFrame, subcategories: DataFrame) -> DataFrame:
+def _current(versions: DataFrame, dimension: Dimension, with_keys: bool) -> DataFrame:
+    if with_keys:
+        return keyed_current(versions, dimension)
+    return current_versions(versions, dimension.key)
+
+
+def product_dimension(
+    versions: DataFrame, subcategories: DataFrame, with_keys: bool = True
+) -> DataFrame:
     """The current products."""
-    return with_category(keyed_current(versions, PRODUCTS), subcategories)
+    return with_category(_current(versions, PRODUCTS, with_keys), subcategories)
 
 
 def product_history_dimension(versions: DataFrame, subcategories: DataFrame) -> DataFrame:
@@ -84,10 +106,14 @@ def product_history_dimension(versions: DataFrame, subcategories: DataFrame) ->
 
 
 def customer_dimension(
-    versions: DataFrame, persons: DataFrame, addresses: DataFrame, territories: DataFrame
+    versions: DataFrame,
+    persons: DataFrame,
+    addresses: DataFrame,
+    territories: DataFrame,
+    with_keys: bool = True,
 ) -> DataFrame:
     """The current customers, with or without a main address."""
-    located = with_main_address(keyed_current(versions, CUSTOMERS), addresses)
+    located = with_main_address(_current(versions, CUSTOMERS, with_keys), addresses)
     return _describe_customers(located, versions, persons, territories)
 
 
@@ -95,7 +121,7 @@ def customer_history_dimension(
     versions: DataFrame, persons: DataFrame, addresses: DataFrame, territories: DataFrame
 ) -> DataFrame:
     """Every version of the customers that have a main address."""
-    located = with_main_address(versions, addresses).where("address_id IS NOT NULL")
+    located = join_lookup(versions, main_addresses(addresses), "customer_id")
     return _describe_customers(keyed_history(located, CUSTOMERS), versions, persons, territories)
 
 
@@ -106,9 +132,23 @@ def _describe_customers(
     return with_type_name(with_territory_name(named, territories))
 
 
-def territory_dimension(territories: DataFrame) -> DataFrame:
+def territory_dimension(territories: DataFrame, with_keys: bool = True) -> DataFrame:
     """Every territory, used or not, with its surrogate key."""
-    return with_surrogate_key(territories, "territory_key", ["territory_id"])
+    keyed = with_surrogate_key(territories, "territory_key", ["territory_id"])
+    return keyed if with_keys else territories
+
+
+def compare_members(
+    stored: DataFrame, wanted: DataFrame, natural: str, surrogate: str
+) -> DataFrame:
+    """Every member of a stored dimension or of the `wanted` one, with the `action` that it needs.
+
+    The attributes are the wanted ones, while the surrogate key and `load_ts` are those stored.
+    """
+    attributes = [name for name in stored.columns if name not in (natural, surrogate, "load_ts")]
+    old = stored.select(natural, surrogate, "load_ts", F.struct(*attributes).alias("old"))
+    new = wanted.select(natural, F.struct(*attributes).alias("new"))
+    return old.join(new, natural, "full").selectExpr(natural, surrogate, "load_ts", "new.*", ACTION)
 
 
 def date_dimension(spark: SparkSession, calendar: Calendar) -> DataFrame:
@@ -147,28 +187,41 @@ def dated_lines(fact: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
-def sales_fact(
+def keyed_lines(
     fact: DataFrame,
     products: DataFrame,
     customers: DataFrame,
     territories: DataFrame,
     calendar: Calendar,
 ) -> DataFrame:
-    """The star's fact, given dimensions that have one keyed row per id.
+    """The star's lines, not yet numbered, given dimensions that have one keyed row per id.
 
     A line drops out if its product, customer or order date isn't in its dimension. An unknown
-    territory becomes null. Each task's rows come out sorted by `order_year`.
+    territory becomes null.
     """
-    keyed = counted = dated_lines(fact, calendar).withColumn("order_year", F.year("order_date"))
+    keyed = dated_lines(fact, calendar)
     for name, dimension in (("product", products), ("customer", customers)):
         natural, surrogate = f"{name}_id", f"{name}_key"
         keyed = join_lookup(keyed, dimension.select(natural, surrogate), natural, keys_from=fact)
-        counted = keep_members(counted, dimension, natural, keys_from=fact)
     territory_keys = territories.select("territory_id", "territory_key")
-    shaped = join_lookup(keyed, territory_keys, "territory_id", "left", keys_from=fact).selectExpr(
+    return join_lookup(keyed, territory_keys, "territory_id", "left", keys_from=fact).selectExpr(
         "* EXCEPT (territory_id, order_qty)",
         "if(territory_key IS NULL, NULL, territory_id) AS territory_id",
         "int(order_qty) AS order_qty",
     )
-    identity = ["sales_order_detail_id"]
-    return with_surrogate_key(shaped, "fact_key", identity, ["order_year"], count_from=counted)
+
+
+def matched_lines(
+    fact: DataFrame, products: DataFrame, customers: DataFrame, calendar: Calendar
+) -> DataFrame:
+    """The same lines as `keyed_lines` but without keys, which seldom takes a shuffle."""
+    known = keep_members(dated_lines(fact, calendar), products, "product_id", keys_from=fact)
+    return keep_members(known, customers, "customer_id", keys_from=fact)
+
+
+def share_of_month(lines_by_month: Mapping[date, int], blocks: int) -> Column:
+    """Which part of its `order_month` a line is in, of about `blocks` equal ones in all months."""
+    total = sum(lines_by_month.values())
+    parts = {month: math.ceil(blocks * lines / total) for month, lines in lines_by_month.items()}
+    by_month = F.create_map(*map(F.lit, chain.from_iterable(parts.items()))).cast("map<date, int>")
+    return F.pmod(F.xxhash64("sales_order_detail_id"), by_month[F.col("order_month")])

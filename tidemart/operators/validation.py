@@ -9,6 +9,10 @@ from pyspark.sql.types import StructField, StructType
 
 from tidemart.model import schemas
 from tidemart.model.feeds import OPERATION_LABELS, UPSERTS, Feed
+from tidemart.operators.joins import join_lookup
+
+# A log position is ten bytes.
+LSN_DIGITS = 20
 
 
 class Check(NamedTuple):
@@ -70,6 +74,26 @@ def loadable(changes: DataFrame, feed: Feed) -> DataFrame:
     return split_faulty(changes, required_checks(feed)).valid
 
 
+def with_supplied_values(rejected: DataFrame, supplied: DataFrame, feed: Feed) -> DataFrame:
+    """Add `is_complete`, and fill the missing required values of the changes for which it holds.
+
+    A row of `supplied` names its change by `feed`, key, `start_lsn`, `seqval` and `cdc_op`. For
+    each column, the value that isn't null and has the highest `fix_id` counts.
+    """
+    change = F.struct(feed.key, "start_lsn", "seqval", "cdc_op").alias("_change")
+    latest = (f"max_by({n}, fix_id) FILTER (WHERE {n} IS NOT NULL) AS {n}" for n in feed.required)
+    values = F.expr(f"struct({', '.join(latest)}) AS _supplied")
+    by_change = supplied.where(F.col("feed") == feed.name).groupBy(change).agg(values)
+    filled = {name: f"coalesce({name}, _supplied.{name})" for name in feed.required}
+    is_complete = " AND ".join(f"{value} IS NOT NULL" for value in filled.values())
+    return (
+        join_lookup(rejected.select("*", change), by_change, "_change", "left")
+        .withColumn("is_complete", F.expr(is_complete))
+        .withColumns({n: F.expr(f"if(is_complete, {value}, {n})") for n, value in filled.items()})
+        .drop("_change", "_supplied")
+    )
+
+
 def cut_to_widths(changes: DataFrame, feed: Feed) -> DataFrame:
     """Cut text to its declared width, for callers who prefer that to rejecting the row."""
     cut = {column: F.substring(column, 1, width) for column, width in feed.widths.items()}
@@ -111,7 +135,7 @@ def _conversion(field: StructField) -> str:
     """Spark's casts would also take a bare year for a date, and any text for bytes."""
     name = field.name
     if field.dataType == schemas.LSN:
-        return f"try_to_binary({name}, 'hex')"
+        return f"if(length({name}) = {LSN_DIGITS}, try_to_binary({name}, 'hex'), NULL)"
     cast = f"try_cast({name} AS {field.dataType.simpleString()})"
     if field.dataType == schemas.DATE:
         return f"if({name} RLIKE '^ *[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} *$', {cast}, NULL)"

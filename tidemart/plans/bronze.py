@@ -6,14 +6,13 @@ from functools import partial
 
 from tidemart.model import schemas
 from tidemart.model.batch import Batch
-from tidemart.model.feeds import FEEDS, Feed
+from tidemart.model.feeds import Feed
 from tidemart.operators.changes import CHANGE_IDENTITY, without_repeats
 from tidemart.operators.watermarks import upsert_watermarks
 from tidemart.plans.change_sources import ChangeSource
 from tidemart.plans.warehouse import Warehouse
 from tidemart.session import side_by_side
 from tidemart.sources.frames import gathered, literal_frame
-from tidemart.sources.published import PublishedTable
 
 
 def ingest(warehouse: Warehouse, source: ChangeSource, batch: Batch, bound: bytes | None) -> None:
@@ -23,7 +22,7 @@ def ingest(warehouse: Warehouse, source: ChangeSource, batch: Batch, bound: byte
     The copies run side by side. A mark advances only if its table's copy succeeded, so the next
     run repeats exactly the copies that failed.
     """
-    feeds = {feed.name: feed for feed in FEEDS}
+    feeds = {feed.name: feed for feed in warehouse.feeds()}
     marks = warehouse["control_watermarks"].collect()
     if not marks:
         raise ValueError(f"{warehouse.root} has no watermarks; set the warehouse up first")
@@ -62,23 +61,21 @@ def set_watermarks(
     table.replace(upsert_watermarks(table.read(), updates), batch_id)
 
 
-def compacted_table(warehouse: Warehouse, feed: Feed) -> PublishedTable:
-    """A feed's bronze without repeats, in one folder per `ingest_date`."""
-    schema = schemas.columns(feed.schema, copies=schemas.COUNT)
-    return warehouse.table(f"compacted_{feed.name}", schema)
-
-
 def compact_bronze(warehouse: Warehouse, feed: Feed) -> None:
-    """Rewrite a feed's day folders into its `compacted_table`, each change on its earliest day.
+    """Rewrite a feed's days so that readers get each change once, on its earliest day.
 
-    The raw folders aren't touched and the result is published whole, so stopping at any point
-    loses nothing, and compacting again gives the same table.
+    The result takes the place of the raw files in one step, so stopping at any point loses
+    nothing. Without new files there is nothing to do. Silver and streams keep reading the raw
+    files, by which they track their progress.
     """
-    bronze, table = warehouse.bronze(feed), compacted_table(warehouse, feed)
+    bronze = warehouse.bronze(feed)
+    table, entries = bronze.compacted, list(bronze.raw_entries(bronze.days()))
+    if set(entries) <= set(table.latest().notes.get("replaces", ())):
+        return
     with warehouse.audit.step(None, "bronze.compact", feed.name) as step:
-        changes = without_repeats(bronze.read_all(), feed)
+        changes = without_repeats(bronze.read_counted(entries), feed)
         dated = changes.selectExpr("*", "ingest_date AS day")
         by_day = gathered(dated, ["day"], [feed.key, *CHANGE_IDENTITY])
         draft = table.write(by_day, ["day"], deliveries="coalesce(sum(copies), 0)")
-        table.publish(draft.folders)
+        table.publish(draft.folders, replaces=entries)
         step.rows_read, step.rows_inserted = draft.metrics["deliveries"], draft.rows

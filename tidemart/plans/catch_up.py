@@ -1,7 +1,9 @@
 """Working off a backlog day by day, so that each day's state enters the history."""
 
+import logging
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -11,30 +13,53 @@ from tidemart.operators.joins import union_all
 from tidemart.plans.silver import audited_edition, load_table
 from tidemart.plans.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def catch_up(
-    warehouse: Warehouse, table: str, changes: Mapping[Feed, DataFrame], through: date = date.max
-) -> None:
-    """Load each `ingest_date` that a silver table hasn't had yet, up to `through`."""
+    warehouse: Warehouse,
+    table: str,
+    changes: Mapping[Feed, DataFrame],
+    now: datetime,
+    through: date = date.max,
+) -> dict[date, int]:
+    """Load each `ingest_date` that a silver table hasn't had and that has ended by `now`.
+
+    A day that is still being delivered waits for a later run. Rows that were added to a day after
+    it was loaded can't be loaded in order: they are audited as rejected, logged, and returned as
+    a count per day.
+    """
     delivered = union_all(rows.select("ingest_date") for rows in changes.values())
-    pending = delivered.where(
-        f"ingest_date > DATE '{last_loaded_day(warehouse, table)}'"
-        f" AND ingest_date <= DATE '{through}'"
-    )
-    for (day,) in sorted(pending.distinct().collect()):
+    row_counts = dict(delivered.groupBy("ingest_date").count().collect())
+    noted = audited_edition(warehouse, table).notes.get("day_rows", {})
+    loaded = {day: noted.get(str(day), 0) for day in row_counts}
+    last_day = last_loaded_day(warehouse, table)
+
+    # Days outside the span that this job has loaded were the business of another.
+    watched = [day for day in row_counts if noted and min(noted) <= str(day) <= max(noted)]
+    late = {day: row_counts[day] - loaded[day] for day in watched if row_counts[day] > loaded[day]}
+    if late:
+        logger.warning("Rows arrived for days that %s had loaded already: %s", table, late)
+        with warehouse.audit.step(None, "silver.late_rows", table) as step:
+            step.rows_rejected = sum(late.values())
+
+    day_rows = {str(day): loaded[day] for day in watched}
+    for day in sorted(day for day in row_counts if last_day < day <= through and day < now.date()):
         of_day = {feed: rows.where(f"ingest_date = DATE '{day}'") for feed, rows in changes.items()}
-        load_day(warehouse, table, of_day, day)
+        day_rows[str(day)] = row_counts[day]
+        load_day(warehouse, table, of_day, day, day_rows=day_rows)
+    return late
 
 
 def load_day(
-    warehouse: Warehouse, table: str, changes: Mapping[Feed, DataFrame], day: date
+    warehouse: Warehouse, table: str, changes: Mapping[Feed, DataFrame], day: date, **notes: Any
 ) -> None:
     """Load a day's changes as one batch at the midnight that ends it.
 
     The table records the day along with its rows, so a stopped job resumes with the next.
     """
     batch = Batch(warehouse.next_batch_id(), end_of(day))
-    load_table(warehouse, table, changes, batch, loaded_day=day.isoformat())
+    load_table(warehouse, table, changes, batch, loaded_day=day.isoformat(), **notes)
 
 
 def last_loaded_day(warehouse: Warehouse, table: str) -> date:

@@ -1,6 +1,6 @@
 """Where bronze copies changes from: Parquet feeds, or the change tables of a database."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -23,39 +23,50 @@ class ChangeSource(Protocol):
 
 @dataclass(frozen=True)
 class FrameSource:
-    """Feeds that Spark can read as frames."""
+    """Feeds that Spark can read as frames, under the source's column names."""
 
     changes: Mapping[Feed, DataFrame]
 
     def end_of_log(self) -> bytes | None:
-        return highest_lsn(self.changes.values())
+        return highest_lsn(_renamed(rows, feed) for feed, rows in self.changes.items())
 
     def read(self, feed: Feed, after: bytes | None, up_to: bytes) -> DataFrame:
-        return extract_range(self.changes[feed], after, up_to)
+        return _declared(extract_range(_renamed(self.changes[feed], feed), after, up_to), feed)
 
 
 @dataclass(frozen=True)
 class DatabaseSource:
-    """Change tables with the feeds' column names. Their `ingest_date` is the day of the copy.
+    """The change tables of a database.
 
     Attributes:
         tables: The table or view of each feed, by the feed's name, if it is named otherwise.
+        feeds: All feeds that share the log.
     """
 
     database: Database
     tables: Mapping[str, str] = field(default_factory=dict)
+    feeds: Sequence[Feed] = FEEDS
 
     def end_of_log(self) -> bytes | None:
-        ends = (self.database.extremes(self._table(feed), "start_lsn")[1] for feed in FEEDS)
+        ends = (
+            self.database.extremes(self._table(feed), feed.source_name("start_lsn"))[1]
+            for feed in self.feeds
+        )
         return max(filter(None, ends), default=None)
 
     def read(self, feed: Feed, after: bytes | None, up_to: bytes) -> DataFrame:
-        declared = (
-            f"cast({column.name} AS {column.dataType.simpleString()}) AS {column.name}"
-            for column in feed.schema
-            if column.name != "ingest_date"
-        )
-        return self.database.read_changes(self._table(feed), after, up_to).selectExpr(*declared)
+        changes = self.database.read_changes(self._table(feed), after, up_to, feed.source_names)
+        return _declared(changes, feed)
 
     def _table(self, feed: Feed) -> str:
         return self.tables.get(feed.name, feed.name)
+
+
+def _renamed(changes: DataFrame, feed: Feed) -> DataFrame:
+    return changes.withColumnsRenamed({theirs: own for own, theirs in feed.source_names.items()})
+
+
+def _declared(changes: DataFrame, feed: Feed) -> DataFrame:
+    """The feed's columns in its types. Without an `ingest_date`, the day of the copy counts."""
+    columns = (c for c in feed.schema if c.name != "ingest_date" or c.name in changes.columns)
+    return changes.selectExpr(*(f"cast({c.name} AS {c.dataType.simpleString()})" for c in columns))

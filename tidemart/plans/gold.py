@@ -1,15 +1,18 @@
 """The gold layer: rebuilding the star from silver.
 
-Surrogate keys are assigned anew by each rebuild. The fact's edition therefore names the editions
-of the dimensions that it was built against, and `open_star` reads those, so readers keep a
-consistent star while a rebuild is under way or after one has failed.
+Surrogate keys are assigned anew by each rebuild; `gold_update` keeps them. The fact's edition names
+the editions of the dimensions that it was built against, and `open_star` reads those, so readers
+keep a consistent star while a rebuild is under way or after one has failed.
 """
 
-from collections.abc import Sequence
+import hashlib
+import logging
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemart.functions.times import time_literal
 from tidemart.measures import GoldStar
@@ -17,12 +20,16 @@ from tidemart.model import schemas
 from tidemart.model.calendar import Calendar
 from tidemart.model.feeds import CUSTOMERS, FACT_TABLE, PRODUCTS, SILVER_TABLES
 from tidemart.operators import star
+from tidemart.operators.ordering import HASH_BLOCKS_PER_PARTITION, number_blocks
 from tidemart.operators.runs import latest_silver_batch
+from tidemart.plans import gold_layout
 from tidemart.plans.warehouse import Warehouse
-from tidemart.session import side_by_side
+from tidemart.session import shuffle_partitions, side_by_side
 from tidemart.sources.inputs import InputTables
 from tidemart.sources.published import PublishedTable
 
+logger = logging.getLogger(__name__)
+
 STAR_FACT = "gold_fact_sales"
 STAR_DIMENSIONS = ("gold_dim_product", "gold_dim_customer", "gold_dim_territory", "gold_dim_date")
 
@@ -68,35 +75,99 @@ def reload_fact(
 ) -> None:
     """Replace the star's fact, keyed by the published dimensions.
 
+    The lines that it leaves out are audited as rejected.
+
     Args:
         dimensions: Keyed products, customers and territories to use instead of those.
     """
-    table, calendar = warehouse.table(STAR_FACT), warehouse.calendar
+    table, silver = warehouse.table(STAR_FACT), warehouse.table(FACT_TABLE)
+    calendar, source = warehouse.calendar, silver.latest()
     with warehouse.audit.step(batch_id, "gold.reload", STAR_FACT) as step:
         published = [] if dimensions else [warehouse.table(name) for name in STAR_DIMENSIONS]
-        products, customers, territories, *_ = dimensions or [each.read() for each in published]
-        rows = star.sales_fact(warehouse[FACT_TABLE], products, customers, territories, calendar)
-        draft = table.write(_stamped(rows, load_time), ["order_year"], sales="sum(line_total)")
-        span = [calendar.first_day.isoformat(), calendar.last_day.isoformat()]
-        table.publish(draft.folders, batch_id, published, calendar=span)
+        dimensions = dimensions or [each.read() for each in published[:-1]]
+        lines = silver.read(source)
+        month = f"if({star.in_calendar('order_date', calendar)}, trunc(order_date, 'month'), NULL)"
+        by_month = dict(lines.groupBy(F.expr(month)).count().collect())
+        step.rows_read = sum(by_month.values())
+        warn_of_undated(by_month.pop(None, 0), calendar)
+
+        rows = arranged_fact(lines, dimensions, calendar, by_month, warehouse.cutoff(load_time))
+        partitions = gold_layout.PARTITIONS.names
+        draft = table.write(_stamped(rows, load_time), partitions, sales="sum(line_total)")
+        table.publish(
+            draft.folders,
+            batch_id,
+            published,
+            calendar=[calendar.first_day.isoformat(), calendar.last_day.isoformat()],
+            silver_edition=source.number,
+            last_key=draft.rows,
+            row_count=draft.rows,
+        )
         step.rows_inserted = step.rows_total = draft.rows
-        step.total_sales = draft.metrics["sales"]
+        step.rows_rejected, step.total_sales = step.rows_read - draft.rows, draft.metrics["sales"]
+
+
+def arranged_fact(
+    lines: DataFrame,
+    dimensions: Sequence[DataFrame],
+    calendar: Calendar,
+    lines_by_month: Mapping[date, int],
+    cutoff: date,
+) -> DataFrame:
+    """The star's fact, ready to write. The one shuffle that lays it out also numbers it."""
+    products, customers, territories = dimensions
+    blocks = HASH_BLOCKS_PER_PARTITION * shuffle_partitions(lines.sparkSession)
+    share = star.share_of_month(lines_by_month, blocks)
+    keyed, matched = (
+        gold_layout.with_partitions(rows, cutoff).withColumn("share", share)
+        for rows in (
+            star.keyed_lines(lines, products, customers, territories, calendar),
+            star.matched_lines(lines, products, customers, calendar),
+        )
+    )
+    # Each month rounds its share up, and the one with the cutoff has every share twice.
+    block, most = [*gold_layout.PARTITIONS.names, "share"], 2 * blocks + len(lines_by_month)
+    return number_blocks(keyed, "fact_key", block, most, gold_layout.FILE_ORDER, matched)
+
+
+def warn_of_undated(lines: int, calendar: Calendar) -> None:
+    if lines:
+        message = "Gold leaves out %d lines that were ordered outside its calendar, %s to %s"
+        logger.warning(message, lines, calendar.first_day, calendar.last_day)
 
 
 def reload_dimension(
     warehouse: Warehouse, lookups: InputTables, name: str, load_time: datetime, batch_id: int | None
 ) -> None:
     """Replace one of the star's dimensions, or a `_history` one, which has every version."""
+    table = gold_table(warehouse, name)
     with warehouse.audit.step(batch_id, "gold.reload", name) as step:
-        rows = _stamped(_dimension_rows(warehouse, lookups, name), load_time)
-        step.rows_inserted = step.rows_total = gold_table(warehouse, name).replace(rows, batch_id)
+        inputs = inputs_digest(warehouse, lookups, name)
+        draft = table.write(_stamped(dimension_rows(warehouse, lookups, name), load_time))
+        table.publish(draft.folders, batch_id, inputs=inputs, last_key=draft.rows)
+        step.rows_inserted = step.rows_total = draft.rows
 
 
-def _dimension_rows(warehouse: Warehouse, lookups: InputTables, name: str) -> DataFrame:
+def dimension_rows(
+    warehouse: Warehouse, lookups: InputTables, name: str, **options: bool
+) -> DataFrame:
+    """What a dimension should hold now; `options` go to its function in `operators.star`."""
     if name == "gold_dim_date":
         return star.date_dimension(warehouse.spark, warehouse.calendar)
     build, sources = _RECIPES[name]
-    return build(*(warehouse[s] if s in SILVER_TABLES else lookups[s] for s in sources))
+    return build(*(warehouse[s] if s in SILVER_TABLES else lookups[s] for s in sources), **options)
+
+
+def inputs_digest(warehouse: Warehouse, lookups: InputTables, name: str) -> str:
+    """A value that stays the same while the files or the calendar behind a dimension do."""
+
+    def state(source: str) -> Sequence[str]:
+        if source in SILVER_TABLES:
+            return warehouse.table(source).latest().folders
+        return lookups.location(source).listing()
+
+    states = [*map(state, _RECIPES[name][1])] if name in _RECIPES else warehouse.calendar
+    return hashlib.sha256(repr(states).encode()).hexdigest()
 
 
 def _stamped(rows: DataFrame, load_time: datetime) -> DataFrame:
@@ -115,10 +186,10 @@ def latest_silver_batch_id(warehouse: Warehouse, run_log: DataFrame | None = Non
 
 
 def open_star(warehouse: Warehouse) -> GoldStar:
-    """The last star that was rebuilt completely."""
+    """The last star that was published completely."""
     fact = warehouse.table(STAR_FACT)
     edition = fact.latest()
-    tables = {STAR_FACT: fact.read(edition)}
+    tables = {STAR_FACT: gold_layout.read_lines(fact, edition)}
     for dimension in map(warehouse.table, STAR_DIMENSIONS):
         tables[dimension.name] = dimension.read(dimension.companion_of(edition))
     if "calendar" not in edition.notes:

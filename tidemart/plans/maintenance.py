@@ -1,6 +1,6 @@
 """Occasional upkeep: repairing history, gathering small folders and finding unused ones."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 from pyspark.sql import DataFrame
@@ -12,8 +12,10 @@ from tidemart.model.schemas import TEXT, columns
 from tidemart.operators.facts import ORDER, last_headers
 from tidemart.operators.history import repair_history
 from tidemart.plans.silver_layout import write_clustered, write_versions
-from tidemart.plans.warehouse import Warehouse
+from tidemart.plans.warehouse import TABLE_SCHEMAS, Warehouse
 from tidemart.session import side_by_side
+from tidemart.sources.location import Location
+from tidemart.sources.own_folders import remove_if_own
 from tidemart.sources.published import PublishedTable, written_folder
 
 # Enough editions for readers that are still under way.
@@ -107,19 +109,37 @@ def retired_folders(warehouse: Warehouse, keep_editions: int = KEPT_EDITIONS) ->
     needed = set()
     for table in tables.values():
         kept = list(islice(table.history(), keep_editions))
-        if (last_batch := table.latest().batch_id) is not None:
-            # However often the last batch was tried, another try would build on this edition.
+        last_batch = table.latest().batch_id
+        if last_batch is not None and table.name not in TABLE_SCHEMAS:
+            # However often a stream tried its last batch, another try would build on this edition.
             kept.append(table.before(last_batch))
         for edition in kept:
             needed |= {(table.name, edition.number), *edition.companions.items()}
-    used = {
-        (name, written_folder(folder))
-        for name, number in needed
-        for folder in tables[name].edition(number).folders
-    }
+    used = {name: set() for name in tables}
+    for name, number in needed:
+        used[name].update(tables[name].edition(number).folders)
     return [
         (table.folder / folder).path
         for table in tables.values()
-        for folder in table.written_folders()
-        if (table.name, folder) not in used
+        for folder in _unused(table, used[table.name])
     ]
+
+
+def expire(warehouse: Warehouse, keep_editions: int = KEPT_EDITIONS) -> list[str]:
+    """Free the `retired_folders` that this process wrote itself, and return the others.
+
+    Call it between loads. The library removes nothing that another process made, so the rest is
+    left to the storage's own tools.
+    """
+    retired = retired_folders(warehouse, keep_editions)
+    return [path for path in retired if not remove_if_own(Location(warehouse.spark, path))]
+
+
+def _unused(table: PublishedTable, used: set[str]) -> Iterator[str]:
+    """The writes that nothing uses, and the unused partitions of the others."""
+    depths = {written_folder(folder): folder.count("=") for folder in used}
+    for written in table.written_folders():
+        if written not in depths:
+            yield written
+        else:
+            yield from sorted(set(table.folder.glob(written + "/*=*" * depths[written])) - used)

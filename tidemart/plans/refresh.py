@@ -2,17 +2,21 @@
 
 from collections.abc import Collection
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tidemart.model.batch import Batch
-from tidemart.model.feeds import SILVER_TABLES, TARGETS, Feed
+from tidemart.model.feeds import EFFECTIVE, SILVER_TABLES, TARGETS, Feed
 from tidemart.operators.runs import highest_batch_id
 from tidemart.plans.bronze import ingest
 from tidemart.plans.change_sources import ChangeSource, FrameSource
-from tidemart.plans.gold import rebuild_star
+from tidemart.plans.gold_update import update_star
+from tidemart.plans.late_changes import in_log_order
 from tidemart.plans.silver import check_time_advances, load_silver
+from tidemart.plans.staging import stage_changes
 from tidemart.plans.warehouse import Warehouse
+from tidemart.session import side_by_side
 from tidemart.sources.inputs import InputTables
 
 LAYERS = ("bronze", "silver", "gold")
@@ -46,26 +50,41 @@ def refresh(
             check_time_advances(warehouse.table(name).latest(), process_time)
         if "bronze" in layers:
             with warehouse.audit.step(batch.id, "bronze"):
-                source = source or FrameSource(inputs.changes())
+                source = source or FrameSource(inputs.changes(warehouse.feeds()))
                 ingest(warehouse, source, batch, source.end_of_log())
         if "silver" in layers:
             load_pending_bronze(warehouse, batch)
+            stage_added_feeds(warehouse, batch)
         if "gold" in layers:
-            rebuild_star(warehouse, inputs, process_time, batch.id)
+            update_star(warehouse, inputs, process_time, batch.id)
     return batch
 
 
-def load_pending_bronze(warehouse: Warehouse, batch: Batch) -> None:
+def load_pending_bronze(warehouse: Warehouse, batch: Batch, any_order: bool = False) -> None:
     """Load into silver, as one batch, every bronze copy that it hasn't had.
 
     Watermarks move before silver runs, so they can't tell that. Each silver table records for
     itself the last batch whose copies it has loaded.
+
+    Args:
+        any_order: The copies weren't cut by watermarks, so they may hold late and repeated changes.
     """
     pending = {feed: _pending_copies(warehouse, feed, batch) for feed in TARGETS}
+    if any_order:
+        ordered = (partial(in_log_order, warehouse, *entry, batch) for entry in pending.items())
+        pending = dict(zip(pending, side_by_side(warehouse.spark, ordered), strict=True))
     day = batch.process_time.date().isoformat()
     load_silver(warehouse, pending, batch, bronze_batch=batch.id, bronze_day=day)
 
 
+def stage_added_feeds(warehouse: Warehouse, batch: Batch) -> None:
+    """Stage the new copies of feeds that have no silver table, in place of the last batch's."""
+    for feed in (feed for feed in warehouse.feeds() if feed not in TARGETS):
+        bronze, staged = warehouse.bronze(feed), warehouse.staging(feed).before(batch.id)
+        new = [path for batch_id, path in bronze.copies().items() if not staged.includes(batch_id)]
+        stage_changes(warehouse, {feed: bronze.read(new)}, batch, {feed: EFFECTIVE})
+
+
 def _pending_copies(warehouse: Warehouse, feed: Feed, batch: Batch) -> DataFrame:
     bronze = warehouse.bronze(feed)
     notes = warehouse.table(TARGETS[feed]).latest().notes

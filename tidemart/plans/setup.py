@@ -1,27 +1,30 @@
 """Starting a warehouse, empty or from silver tables that exist already."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tidemart.model.feeds import FEEDS, SILVER_TABLES
+from tidemart.model.feeds import FEEDS, SILVER_TABLES, TARGETS, Feed, configured_feed
 from tidemart.operators.joins import union_all
 from tidemart.operators.runs import highest_batch_id
 from tidemart.operators.star import date_dimension
+from tidemart.operators.validation import required_checks, split_faulty
 from tidemart.plans.bronze import set_watermarks
-from tidemart.plans.warehouse import TABLE_SCHEMAS, Warehouse
+from tidemart.plans.warehouse import TABLE_SCHEMAS, Warehouse, stored_settings
 from tidemart.session import side_by_side
 from tidemart.sources.frames import empty_frame
 from tidemart.sources.inputs import InputTables
 
 
 def set_up(warehouse: Warehouse, now: datetime) -> None:
-    """Create every table that isn't there yet, seed the watermarks and fill the calendar.
+    """Store the rules, create every table that isn't there yet, and seed the watermarks.
 
-    Tables that exist keep their rows, so this can run before every load.
+    Tables that exist keep their rows, so this is also the way to change the rules later.
     """
+    warehouse.store_rules()
     warehouse.audit.entries.folder.make_folder()
     warehouse.audit.errors.folder.make_folder()
     seed_watermarks(warehouse, now)
@@ -34,6 +37,18 @@ def seed_watermarks(warehouse: Warehouse, now: datetime) -> None:
         set_watermarks(warehouse, FEEDS, None, now)
 
 
+def add_feed(warehouse: Warehouse, config: Mapping[str, Any], now: datetime) -> Feed:
+    """Store a `configured_feed`, which every refresh then copies to bronze and stages.
+
+    A table without a watermark is copied from the start of its log; another keeps its place.
+    """
+    feed, settings = configured_feed(config), stored_settings(warehouse.folder)
+    settings.publish([], feeds=settings.latest().notes.get("feeds", {}) | {feed.name: config})
+    if warehouse["control_watermarks"].where(f"table_name = '{feed.name}'").isEmpty():
+        set_watermarks(warehouse, [feed], None, now)
+    return feed
+
+
 def adopt_silver(
     warehouse: Warehouse,
     inputs: InputTables,
@@ -48,7 +63,17 @@ def adopt_silver(
     for name in tables:
         table = warehouse.table(name)
         if table.latest().batch_id is None:
-            table.publish([inputs.location(name).absolute()], last_batch_id)
+            source = inputs.location(name).absolute()
+            table.publish([source], last_batch_id, adopted=source)
+
+
+def adopt_quarantine(warehouse: Warehouse, feed: Feed, rejected: DataFrame) -> None:
+    """Add changes that were rejected elsewhere to a feed's quarantine, without a batch id."""
+    owner, quarantine = warehouse.table(TARGETS[feed]), warehouse.quarantine(feed)
+    judged = union_all(split_faulty(rejected, required_checks(feed)))
+    stored = quarantine.companion_of(owner.latest())
+    quarantine.append(stored, judged.selectExpr("*", "bigint(NULL) AS batch_id"), stored.batch_id)
+    owner.take_companion(quarantine)
 
 
 def last_stamped_batch(inputs: InputTables, tables: Iterable[str] = SILVER_TABLES) -> int | None:

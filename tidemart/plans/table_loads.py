@@ -115,7 +115,7 @@ class FactLoad(TableLoad):
 
     @property
     def _cutoff(self) -> date:
-        return facts.correction_cutoff(self.batch.process_time, self.warehouse.correction_days)
+        return self.warehouse.cutoff(self.batch.process_time)
 
     def _apply(self, changes: Mapping[Feed, DataFrame]) -> Sequence[str]:
         spark = self.warehouse.spark

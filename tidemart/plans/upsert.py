@@ -1,4 +1,4 @@
-"""Folding a batch into a keyed table, rewriting only the buckets that it touches."""
+"""Folding a batch into a keyed table, by rewriting the buckets it touches or by appending it."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.operators.joins import join_groups, union_all
+from tidemart.operators.membership import with_keys_in
 from tidemart.sources.frames import gathered
-from tidemart.sources.published import Edition, PublishedTable, partition_value
-from tidemart.sources.scratch import materialize_measured
+from tidemart.sources.published import Draft, Edition, PublishedTable, partition_value
+from tidemart.sources.scratch import materialize, materialize_measured
+
+# The folders that an appended table may have before the newest of them are combined.
+MOST_RUNS = 16
 
 
 class Upserted(NamedTuple):
@@ -52,18 +56,58 @@ class KeyedTable:
         unchanged = join_groups(stored, keys, self.keys, "left_anti")
         after = self.combine(union_all([before, rows])).where(self.keep)
         bucket = F.expr(self.bucket)
+        changed = _declared(after, self.table).withColumn("bucket", bucket)
         rewritten = [
             unchanged.withColumn("bucket", bucket),
-            gathered(self._declared(after).withColumn("bucket", bucket), ["bucket"], self.keys),
+            gathered(changed, ["bucket"], self.keys),
         ]
         draft = self.table.write(union_all(rewritten), ["bucket"])
         untouched = [folder for folder in base.folders if folder not in touched]
         edition = self.table.publish([*untouched, *draft.folders], batch_id)
         return Upserted(edition, before, after if base.folders else self.table.read())
 
-    def _declared(self, rows: DataFrame) -> DataFrame:
-        casts = (f"cast({f.name} AS {f.dataType.simpleString()})" for f in self.table.schema)
-        return rows.selectExpr(*casts)
+
+@dataclass(frozen=True)
+class AppendedTable:
+    """A table with one row per integer key, for batches whose keys are scattered all over it.
+
+    Each batch adds a folder with only its own keys, sorted, and readers `combine` a key's rows.
+    From time to time the newest folders are combined into one, but never with one that is larger
+    than they are together, so a row is rewritten only a logarithmic number of times.
+    """
+
+    table: PublishedTable
+    key: str
+    combine: Callable[[DataFrame], DataFrame]
+
+    def read(self) -> DataFrame:
+        return self.combine(self.table.read())
+
+    def append(self, base: Edition, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Publish the edition `base` with `rows`, and return these as stored: one per key."""
+        draft = self._write(rows)
+        added = dict.fromkeys(draft.folders, draft.rows) if draft.rows else {}
+        runs = base.notes.get("runs", {}) | added
+        if len(runs) > MOST_RUNS:
+            newest = dict(runs.popitem() for _ in range(2))
+            while runs and runs[next(reversed(runs))] <= sum(newest.values()):
+                newest.update([runs.popitem()])
+            merged = self._write(self.table.read_folders(newest))
+            runs |= dict.fromkeys(merged.folders, merged.rows)
+        self.table.publish(runs, batch_id, runs=runs)
+        return self.table.read_folders(draft.folders)
+
+    def upsert(self, base: Edition, rows: DataFrame, batch_id: int) -> Upserted:
+        """Like `append`, and also look up what the batch's keys were before."""
+        added = self.append(base, rows, batch_id)
+        stored = self.table.read(base)
+        if base.folders:
+            stored = materialize(self.combine(with_keys_in(stored, added, self.key)))
+        return Upserted(self.table.latest(), stored, self.combine(union_all([stored, added])))
+
+    def _write(self, rows: DataFrame) -> Draft:
+        combined = _declared(self.combine(rows), self.table)
+        return self.table.write(combined.sortWithinPartitions(self.key))
 
 
 def adding_up(keys: Sequence[str], *summed: str, **others: str) -> Callable[[DataFrame], DataFrame]:
@@ -72,3 +116,8 @@ def adding_up(keys: Sequence[str], *summed: str, **others: str) -> Callable[[Dat
     return lambda rows: rows.groupBy(*keys).agg(
         *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
     )
+
+
+def _declared(rows: DataFrame, table: PublishedTable) -> DataFrame:
+    casts = (f"cast({column.name} AS {column.dataType.simpleString()})" for column in table.schema)
+    return rows.selectExpr(*casts)

@@ -1,15 +1,24 @@
 """A warehouse: its folder, its tables and the rules that it is loaded by."""
 
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass
+from datetime import date, datetime
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemart.model import schemas
-from tidemart.model.batch import utc_now
 from tidemart.model.calendar import Calendar
-from tidemart.model.feeds import DETAIL_FEED, FEEDS, HEADER_FEED, LOG_ORDER, SILVER_TABLES, Feed
+from tidemart.model.feeds import (
+    DETAIL_FEED,
+    FEEDS,
+    HEADER_FEED,
+    LOG_ORDER,
+    SILVER_TABLES,
+    Feed,
+    configured_feed,
+)
 from tidemart.model.schemas import TEXT, columns
 from tidemart.operators import facts
 from tidemart.operators.scd2 import DEFAULT_OPTIONS, MergeOptions
@@ -18,8 +27,6 @@ from tidemart.sources.bronze import BronzeFeed
 from tidemart.sources.location import Location
 from tidemart.sources.published import PublishedTable
 
-FIRST_CALENDAR_YEAR = 2021
-
 _KNOWN_HEADER = [HEADER_FEED.key, *LOG_ORDER, *facts.FROM_HEADER]
 
 # The tables of the regular load. A table `<layer>_<name>` lies in the folder `<layer>/<name>`.
@@ -40,14 +47,14 @@ TABLE_SCHEMAS = {
 }
 
 
-def calendar_to_date() -> Calendar:
-    """Whole years up to and including the present one."""
-    return Calendar.of_years(FIRST_CALENDAR_YEAR, utc_now().year)
+def stored_settings(folder: Location) -> PublishedTable:
+    """A table without rows, whose notes hold a warehouse's `rules` and configured `feeds`."""
+    return PublishedTable("control_settings", folder / "control/settings", StructType())
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A handle on a warehouse folder. All state is in the folder; the handle holds none.
+    """A handle on a warehouse folder. `set_up` stores its rules there, and `open` reads them.
 
     Attributes:
         root: A folder that every executor can reach.
@@ -58,10 +65,39 @@ class Warehouse:
 
     spark: SparkSession
     root: str
-    calendar: Calendar = field(default_factory=calendar_to_date)
+    calendar: Calendar
     merge_options: MergeOptions = DEFAULT_OPTIONS
     correction_days: int = facts.CORRECTION_DAYS
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> Self:
+        """A warehouse with the rules that it was last set up with."""
+        rules = stored_settings(Location(spark, str(root))).latest().notes.get("rules")
+        if rules is None:
+            raise FileNotFoundError(f"{root} has no stored rules; set it up with a calendar first")
+        first, last, *holidays = map(date.fromisoformat, rules["calendar"])
+        calendar, options = Calendar(first, last, tuple(holidays)), MergeOptions(**rules["merges"])
+        return cls(spark, root, calendar, options, rules["correction_days"])
+
+    def store_rules(self) -> None:
+        days = (self.calendar.first_day, self.calendar.last_day, *self.calendar.holidays)
+        rules = {
+            "calendar": [day.isoformat() for day in days],
+            "merges": asdict(self.merge_options),
+            "correction_days": self.correction_days,
+        }
+        stored_settings(self.folder).publish([], rules=rules)
+
+    def feeds(self) -> list[Feed]:
+        """The four feeds of the sales model, as far as configured, and those that were added."""
+        configs = stored_settings(self.folder).latest().notes.get("feeds", {})
+        configured = {name: configured_feed(config) for name, config in configs.items()}
+        return list(({feed.name: feed for feed in FEEDS} | configured).values())
+
+    def cutoff(self, process_time: datetime) -> date:
+        """The earliest order date whose lines can still be corrected."""
+        return facts.correction_cutoff(process_time, self.correction_days)
+
     @cached_property
     def folder(self) -> Location:
         return Location(self.spark, str(self.root))
@@ -91,14 +127,15 @@ class Warehouse:
         return table.read()
 
     def bronze(self, feed: Feed) -> BronzeFeed:
-        return BronzeFeed(self.folder / "bronze" / feed.name, feed)
+        compacted = self.table(f"compacted_{feed.name}", columns(feed.schema, copies=schemas.COUNT))
+        return BronzeFeed(self.folder / "bronze" / feed.name, feed, compacted)
 
     def staging(self, feed: Feed) -> PublishedTable:
-        return self.table(f"staging_{feed.name}")
+        return self.table(f"staging_{feed.name}", columns(feed.schema, schemas.STAGING_MARKS))
 
     def quarantine(self, feed: Feed) -> PublishedTable:
         """The changes that silver rejected, with their reasons and batch."""
-        return self.table(f"quarantine_{feed.name}")
+        return self.table(f"quarantine_{feed.name}", columns(feed.schema, schemas.QUARANTINE_MARKS))
 
     def next_batch_id(self, after: int | None = None) -> int:
         """An id above `after` and above all that the warehouse has used, also in failed runs."""

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.model import schemas
-from tidemart.model.batch import Batch
+from tidemart.model.batch import Batch, utc_now
 from tidemart.model.feeds import CUSTOMERS, DIMENSIONS, FACT_TABLE, PRODUCTS, Dimension
 from tidemart.operators import point_in_time, scd2
 from tidemart.operators.history import history_faults
@@ -62,7 +62,7 @@ def scd2_daily_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension after merging its feed one delivery day at a time."""
     inputs = InputTables(spark, data_dir)
     warehouse = continued_warehouse(inputs, PRODUCTS.table)
-    catch_up(warehouse, PRODUCTS.table, inputs.changes([PRODUCTS.feed]))
+    catch_up(warehouse, PRODUCTS.table, inputs.changes([PRODUCTS.feed]), utc_now())
     return present_versions(warehouse[PRODUCTS.table], PRODUCTS)
 
 

@@ -1,21 +1,44 @@
-"""Rebuilding the star, whole or table by table."""
+"""Rebuilding the star, whole or table by table, updating it, and reading single lines from it."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemart.measures import Selection
+from tidemart.measures.details import drill_through
+from tidemart.measures.totals import line_figures
 from tidemart.model import schemas
 from tidemart.model.feeds import CUSTOMERS, DIMENSIONS, FACT_TABLE, PRODUCTS, SILVER_TABLES
 from tidemart.operators import star
+from tidemart.operators.joins import union_all
 from tidemart.plans import gold
-from tidemart.queries.common import NOW, new_warehouse, present
+from tidemart.plans.gold_update import update_star
+from tidemart.plans.silver import load_table
+from tidemart.queries.common import NOW, continued_warehouse, new_warehouse, next_batch, present
 from tidemart.session import side_by_side
 from tidemart.sources.inputs import InputTables
 from tidemart.sources.scratch import materialize
 
 _VERSION_MARKS = ("is_current", "load_lsn")
 
+REQUESTED_DAYS = {
+    "month": (date(2024, 2, 1), date(2024, 2, 29)),
+    "days": (date(2023, 12, 28), date(2024, 1, 3)),
+}
+
+# The natural id and surrogate key of the tables that an update changes, and what is shown of them.
+_UPDATED_TABLES = {
+    "gold_dim_product": ("product_id", "product_key", "list_price", "category_name"),
+    "gold_dim_customer": ("customer_id", "customer_key", "territory_name"),
+    gold.STAR_FACT: (
+        "sales_order_detail_id",
+        "fact_key",
+        *("product_key", "customer_key", "order_date_key", "order_qty", "line_total"),
+    ),
+}
+
 
 def gold_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the star from silver, register its tables as views, and return their audit rows."""
@@ -28,6 +51,47 @@ def gold_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return audited.select("table_name", "batch_id", "rows_inserted", "total_sales", "audit_status")
 
 
+def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star, load the feeds into silver, update the star, and compare it row by row."""
+    inputs = InputTables(spark, data_dir)
+    warehouse = continued_warehouse(inputs, *SILVER_TABLES)
+    gold.rebuild_star(warehouse, inputs, NOW, gold.latest_silver_batch_id(warehouse))
+    before, batch = gold.open_star(warehouse).tables, next_batch(warehouse)
+    load = partial(load_table, warehouse, changes=inputs.changes(), batch=batch)
+    side_by_side(spark, (partial(load, name) for name in SILVER_TABLES))
+    update_star(warehouse, inputs, NOW, batch.id)
+    after = gold.open_star(warehouse).tables
+
+    def compared(name: str, natural: str, surrogate: str, *shown: str) -> DataFrame:
+        old, new = (
+            tables[name].drop("load_ts").select(natural, F.struct("*").alias(state))
+            for state, tables in (("old", before), ("new", after))
+        )
+        return old.join(new, natural, "full").selectExpr(
+            f"'{name}' AS table_name",
+            f"{natural} AS natural_id",
+            star.ACTION,
+            f"old.{surrogate} AS old_key",
+            f"new.{surrogate} AS new_key",
+            *(f"new.{column}" for column in shown),
+        )
+
+    return union_all(compared(name, *columns) for name, columns in _UPDATED_TABLES.items())
+
+
+def gold_drill_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the written star, the lines of the `REQUESTED_DAYS` and of the best-selling product."""
+    inputs = InputTables(spark, data_dir)
+    warehouse = new_warehouse(inputs, *SILVER_TABLES)
+    gold.rebuild_star(warehouse, inputs, NOW, warehouse.next_batch_id())
+    written = gold.open_star(warehouse)
+    sales = line_figures(Selection(written, ["product_id"]), "total_sales")
+    best = sales.orderBy(F.desc("total_sales"), "product_id").take(1)
+    answers = {name: drill_through(written, days) for name, days in REQUESTED_DAYS.items()}
+    answers["product"] = drill_through(written, product_ids=[row.product_id for row in best])
+    return union_all(rows.selectExpr(f"'{name}' AS request", "*") for name, rows in answers.items())
+
+
 def gold_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current products, with category names and surrogate keys."""
     rows = _reloaded(InputTables(spark, data_dir), "gold_dim_product", PRODUCTS.table)

@@ -9,7 +9,6 @@ from tidemart.model.batch import Batch, end_of
 from tidemart.model.feeds import DETAIL_FEED, FEEDS, HEADER_FEED, LOG_ORDER, TARGETS
 from tidemart.operators import changes
 from tidemart.operators.changes import CHANGE_IDENTITY, highest_lsn, stack_feeds
-from tidemart.operators.joins import union_all
 from tidemart.operators.watermarks import daily_bounds
 from tidemart.plans import bronze, staging
 from tidemart.plans.change_sources import FrameSource
@@ -75,10 +74,11 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the order headers' bronze days without repeats, counting each change's copies."""
     inputs = InputTables(spark, data_dir)
     warehouse = new_warehouse(inputs)
-    warehouse.bronze(HEADER_FEED).land_by_day(inputs[HEADER_FEED.name])
+    folders = warehouse.bronze(HEADER_FEED)
+    folders.land_by_day(inputs[HEADER_FEED.name])
     bronze.compact_bronze(warehouse, HEADER_FEED)
     shown = ("revision_number", "order_date", "customer_id", "total_due", "copies")
-    compacted = bronze.compacted_table(warehouse, HEADER_FEED).read()
+    compacted = folders.read_counted(folders.raw_entries(folders.days()))
     return present(compacted, HEADER_FEED.key, *LOG_ORDER, *shown)
 
 
@@ -110,10 +110,13 @@ def watermark_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance the watermarks after each delivery day, and show the table as it then stood."""
     inputs = InputTables(spark, data_dir)
     warehouse = new_warehouse(inputs)
-    states = [warehouse["control_watermarks"].selectExpr("*", "date(NULL) AS run_date")]
     for day, names, bound in sorted(daily_bounds(inputs.changes()).collect()):
         copied = [feed for feed in FEEDS if feed.name in names]
         bronze.set_watermarks(warehouse, copied, bound, end_of(day))
-        states.append(warehouse["control_watermarks"].selectExpr("*", f"DATE '{day}' AS run_date"))
-    history = union_all(states)
+
+    table = warehouse.table("control_watermarks")
+    states = table.read_folders(name for edition in table.history() for name in edition.folders)
+    edition = "regexp_replace(input_file_name(), '[^/]+$', '') AS edition"
+    run_date = "date(max(last_processed) OVER (PARTITION BY edition)) - 1 AS run_date"
+    history = states.selectExpr("*", edition).selectExpr("*", run_date)
     return present(history, "run_date", "table_name AS feed", "last_lsn", "last_processed")

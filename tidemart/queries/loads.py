@@ -1,20 +1,34 @@
 """Loads that span several layers."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemart.measures import Selection
 from tidemart.measures.totals import line_figures
 from tidemart.model.batch import Batch
-from tidemart.model.feeds import SILVER_TABLES
+from tidemart.model.feeds import DIMENSIONS, FACT_TABLE, FEEDS, SILVER_TABLES
 from tidemart.operators.joins import union_all
-from tidemart.operators.runs import highest_batch_id
-from tidemart.plans.gold import STAR_DIMENSIONS, STAR_FACT, open_star
+from tidemart.operators.runs import highest_batch_id, latest_silver_batch
+from tidemart.plans.gold import STAR_DIMENSIONS, STAR_FACT, open_star, rebuild_star
+from tidemart.plans.late_changes import replay_quarantine
+from tidemart.plans.maintenance import expire
 from tidemart.plans.refresh import refresh
-from tidemart.plans.setup import seed_watermarks, set_up
+from tidemart.plans.setup import adopt_quarantine, seed_watermarks, set_up
 from tidemart.plans.silver import load_silver
 from tidemart.plans.warehouse import Warehouse
-from tidemart.queries.common import NOW, new_warehouse
+from tidemart.queries.common import NOW, continued_warehouse, new_warehouse, present
+from tidemart.sources.frames import read_parquet
 from tidemart.sources.inputs import InputTables
+from tidemart.sources.location import Location
+
+_REPLAYED_COLUMNS = """
+    table_name row_key valid_from valid_to is_current load_lsn
+    product_id product_name product_number standard_cost list_price sell_start_date
+    customer_id account_number customer_type territory_id
+    sales_order_id order_date due_date order_qty unit_price unit_price_discount line_total
+""".split()
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +61,55 @@ def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return audited.select("table_name", "batch_id", *(f"rows_{c}" for c in counts), "audit_status")
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after loading the feeds and, a day later, the rejected changes that were completed."""
+    inputs = InputTables(spark, data_dir)
+    warehouse = continued_warehouse(inputs, *SILVER_TABLES)
+    seed_watermarks(warehouse, NOW)
+    for dimension in DIMENSIONS:
+        adopt_quarantine(warehouse, dimension.feed, inputs[f"{dimension.name}_quarantine"])
+    refresh(warehouse, inputs, NOW, ["bronze", "silver"])
+    replay_quarantine(warehouse, inputs["quarantine_fix"], NOW + timedelta(days=1))
+
+    tables = {name: warehouse[name] for name in SILVER_TABLES}
+    named = (
+        rows.selectExpr(f"'{name}' AS table_name", f"{rows.columns[0]} AS row_key", "*")
+        for name, rows in tables.items()
+    )
+    return present(union_all(named), *_REPLAYED_COLUMNS)
+
+
+def warehouse_expire(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star, refresh it, free what that replaced, and count rows as read and as stored."""
+    inputs = InputTables(spark, data_dir)
+    warehouse, run_log = new_warehouse(inputs, *SILVER_TABLES), inputs["etl_run_log"]
+    seed_watermarks(warehouse, NOW)
+    rebuild_star(warehouse, inputs, NOW, latest_silver_batch(run_log))
+    refresh(warehouse, inputs, NOW, run_log=run_log)
+    expire(warehouse, keep_editions=1)
+
+    names = (*SILVER_TABLES, *STAR_DIMENSIONS, STAR_FACT)
+    tables = [(name, warehouse.table(name)) for name in names]
+    tables += [("staging", warehouse.staging(feed)) for feed in FEEDS]
+    counts = [_seen_and_stored(name, table.read(), table.data_folders()) for name, table in tables]
+    for bronze in map(warehouse.bronze, FEEDS):
+        counts.append(_seen_and_stored("bronze", bronze.read_all(), [bronze.folder]))
+    sums = (F.sum(name).alias(name) for name in ("row_count", "stored_rows", "total_sales"))
+    return present(union_all(counts).groupBy("table_name").agg(*sums))
+
+
+def _seen_and_stored(name: str, seen: DataFrame, folders: list[Location]) -> DataFrame:
+    """Figures that add up to the rows that readers see, and to all those in the folders."""
+    paths = [folder.path for folder in folders if folder.exists()]
+    stored = read_parquet(seen.sparkSession, seen.schema[:1], paths, recursiveFileLookup="true")
+    sales = ["sum(line_total) AS total_sales"] if name in (FACT_TABLE, STAR_FACT) else []
+    figures = [
+        seen.selectExpr("count(*) AS row_count", *sales),
+        stored.selectExpr("count(*) AS stored_rows"),
+    ]
+    return union_all(figures).withColumn("table_name", F.lit(name))
+
+
 def star_summary(warehouse: Warehouse) -> DataFrame:
     """The published star by order year, category, the customer's country and sales territory."""
     groups = ["calendar_year", "category_name", "country_region_name", "territory_name"]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemart.model.batch import utc_now
 from tidemart.model.feeds import DETAIL_FEED, FACT_TABLE, HEADER_FEED
 from tidemart.operators import facts
 from tidemart.operators.validation import loadable
@@ -35,7 +36,7 @@ def fact_daily_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after loading the order feeds one delivery day at a time."""
     inputs = InputTables(spark, data_dir)
     warehouse = continued_warehouse(inputs, FACT_TABLE)
-    catch_up(warehouse, FACT_TABLE, inputs.changes(ORDER_FEEDS))
+    catch_up(warehouse, FACT_TABLE, inputs.changes(ORDER_FEEDS), utc_now())
     return present(warehouse[FACT_TABLE], *FACT_COLUMNS)
 
 

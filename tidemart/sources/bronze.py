@@ -3,25 +3,31 @@
 A day folder can hold two things. Files delivered for that day lie directly in it, and take their
 `ingest_date` from its name. The copy that a batch made on that day lies in a subfolder
 `batch-<id>.<attempt>`; of a batch's attempts, only the last complete one counts.
+
+A compaction writes the days anew and names the files and copies that it `replaces`. Reads of days
+then take its folders in their place, along with whatever has arrived since.
 """
 
+import math
 import re
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tidemart.model.batch import Batch
 from tidemart.model.feeds import Feed
-from tidemart.model.schemas import TEXT, columns
+from tidemart.model.schemas import COUNT, TEXT, columns
 from tidemart.sources.frames import empty_frame, read_parquet, write_parquet
 from tidemart.sources.location import Location
+from tidemart.sources.published import Edition, PublishedTable, partition_value
 
 _DAY_FOLDERS = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
-_DAY_IN_PATH = r"/(\d{4}/\d{2}/\d{2})/(?:batch-[^/]+/)?[^/]+$"
+_DAY_IN_PATH = r"[/=](\d{4}[/-]\d{2}[/-]\d{2})/(?:batch-[^/]+/)?[^/]+$"
 _COPY_IN_PATH = r"batch-(-?\d+)\.(\d+)/[^/]+$"
 
 # Marks a finished copy. Spark's own marker can be switched off for a whole cluster.
@@ -30,7 +36,7 @@ _COMPLETE = "_complete"
 
 def source_folder() -> Column:
     """The day folder that a bronze row was read from, like `2024/12/02`."""
-    return F.regexp_extract("source_file", _DAY_IN_PATH, 1)
+    return F.translate(F.regexp_extract("source_file", _DAY_IN_PATH, 1), "-", "/")
 
 
 def source_batch() -> Column:
@@ -44,6 +50,7 @@ class BronzeFeed:
 
     folder: Location
     feed: Feed
+    compacted: PublishedTable | None = None
 
     def land(self, changes: DataFrame, batch: Batch) -> int:
         """Store a batch's copy, in place of any earlier attempt's, and return its row count."""
@@ -77,27 +84,42 @@ class BronzeFeed:
 
     def days(self) -> list[date]:
         """The days that have a folder, in order."""
-        return [date(*map(int, name.split("/"))) for name in self.folder.glob(_DAY_FOLDERS)]
+        raw = (name.replace("/", "-") for name in self.folder.glob(_DAY_FOLDERS))
+        compacted = (partition_value(name, "day") for name in self._compaction().folders)
+        return sorted(map(date.fromisoformat, {*raw, *compacted}))
 
     def copies(self, since: date = date.min) -> dict[int, str]:
         """The path of each batch's copy, for the batches that ran on or after `since`."""
         return self._copies_of(day for day in self.days() if day >= since)
 
-    def read_days(self, days: Iterable[date]) -> DataFrame:
+    def read_days(self, days: Iterable[date], before_batch: float = math.inf) -> DataFrame:
         """The changes in the folders of `days`; no other folder is listed or opened.
 
         A day without a folder has no changes, but a file that can't be read is an error.
         """
-        present = [day for day in sorted(set(days)) if self._day_folder(day).exists()]
-        delivered = [self._day_folder(day).path for day in present]
-        return self.read([*delivered, *self._copies_of(present).values()])
+        wanted, compaction = set(days), self._compaction()
+        raw = self.raw_entries(wanted, before_batch)
+        return self.read(self._paths(raw, compaction, wanted))
+
+    def read_counted(self, entries: Iterable[str]) -> DataFrame:
+        """The compacted changes and those of some `raw_entries`, each with its `copies`."""
+        paths = self._paths(entries, self._compaction(), set(self.days()))
+        return self.read(paths, copies=COUNT).fillna({"copies": 1})
+
+    def raw_entries(self, days: Iterable[date], before_batch: float = math.inf) -> Iterator[str]:
+        """The delivered files and the copies of some days, relative to the feed's folder."""
+        for day in sorted(days):
+            files = [name for name in self._day_folder(day).glob("*") if _is_delivered(name)]
+            copies = self._copies_of([day])
+            folders = [copies[n].rpartition("/")[2] for n in copies if n < before_batch]
+            yield from (f"{_day_path(day)}/{name}" for name in (*files, *folders))
 
     def read_all(self) -> DataFrame:
         return self.read_days(self.days())
 
-    def read(self, paths: Sequence[str]) -> DataFrame:
+    def read(self, paths: Sequence[str], **further_columns: DataType) -> DataFrame:
         """The changes in the files that lie directly in `paths`."""
-        spark, schema = self.folder.spark, self.feed.schema
+        spark, schema = self.folder.spark, columns(self.feed.schema, **further_columns)
         if not paths:
             return empty_frame(spark, columns(schema, source_file=TEXT))
         return _with_lineage(read_parquet(spark, schema, paths))
@@ -112,7 +134,20 @@ class BronzeFeed:
         return _with_lineage(reader.parquet(self.folder.path, recursiveFileLookup=True))
 
     def _day_folder(self, day: date) -> Location:
-        return self.folder / day.isoformat().replace("-", "/")
+        return self.folder / _day_path(day)
+
+    def _compaction(self) -> Edition:
+        return self.compacted.latest() if self.compacted else Edition()
+
+    def _paths(self, raw: Iterable[str], compaction: Edition, days: set[date]) -> list[str]:
+        """The raw entries that a compaction didn't replace, and its folders of the days."""
+        unreplaced = sorted(set(raw) - set(compaction.notes.get("replaces", ())))
+        names = set(map(str, days))
+        compacted = [name for name in compaction.folders if partition_value(name, "day") in names]
+        return [
+            *((self.folder / name).path for name in unreplaced),
+            *((self.compacted.folder / name).path for name in compacted),
+        ]
 
     def _copies_of(self, days: Iterable[date]) -> dict[int, str]:
         copies = {}
@@ -123,6 +158,14 @@ class BronzeFeed:
         return copies
 
 
+def _day_path(day: date) -> str:
+    return day.isoformat().replace("-", "/")
+
+
+def _is_delivered(name: str) -> bool:
+    return not (name.startswith(("_", ".")) or re.fullmatch(r"batch--?\d+\.\d+", name))
+
+
 def _with_lineage(files: DataFrame) -> DataFrame:
     folder_day = F.to_date(source_folder(), "yyyy/MM/dd")
     with_file = files.selectExpr("*", "_metadata.file_path AS source_file")

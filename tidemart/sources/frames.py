@@ -25,9 +25,13 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+def read_parquet(
+    spark: SparkSession, schema: StructType, paths: Sequence[str], **options: str
+) -> DataFrame:
     """The rows at `paths`, of which there may be none."""
-    return spark.read.schema(schema).parquet(*paths) if paths else empty_frame(spark, schema)
+    if not paths:
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).options(**options).parquet(*paths)
 
 
 def gathered(rows: DataFrame, partition_by: Sequence[str], keys: Sequence[str]) -> DataFrame:

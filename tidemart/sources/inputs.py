@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.model import schemas
-from tidemart.model.feeds import FEEDS, Feed
+from tidemart.model.feeds import DIMENSIONS, FEEDS, Feed
 from tidemart.sources.frames import read_parquet
 from tidemart.sources.location import Location
 
@@ -20,6 +20,8 @@ INPUT_SCHEMAS = {
     "product_subcategory": schemas.PRODUCT_SUBCATEGORY,
     "sales_territory": schemas.SALES_TERRITORY,
     "etl_run_log": schemas.RUN_LOG,
+    **{f"{each.name}_quarantine": each.feed.schema for each in DIMENSIONS},
+    "quarantine_fix": schemas.QUARANTINE_FIX,
 }
 
 
@@ -40,5 +42,10 @@ class InputTables:
         return Location(self.spark, str(self.folder)) / f"{table}.parquet"
 
     def changes(self, feeds: Iterable[Feed] = FEEDS) -> dict[Feed, DataFrame]:
-        """The rows of each of the given feeds."""
-        return {feed: self[feed.name] for feed in feeds}
+        """The rows of each of the given feeds, under the source's column names."""
+
+        def read(feed: Feed) -> DataFrame:
+            schema = schemas.columns(**{feed.source_name(c.name): c.dataType for c in feed.schema})
+            return read_parquet(self.spark, schema, [self.location(feed.name).path])
+
+        return {feed: read(feed) for feed in feeds}

@@ -39,6 +39,15 @@ class Location:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
+    def remove(self) -> None:
+        """Remove the folder with all it holds. Only `own_folders` may decide on that."""
+        self._file_system.delete(self._hadoop_path, True)
+
+    def listing(self) -> list[str]:
+        """The names, sizes and times of a file or of a folder's entries, which show any rewrite."""
+        statuses = self._file_system.listStatus(self._hadoop_path)
+        return sorted(f"{s.getPath()} {s.getLen()} {s.getModificationTime()}" for s in statuses)
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)
         try:

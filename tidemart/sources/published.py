@@ -5,11 +5,10 @@ which now make up the table. Readers follow the latest edition, so they never se
 under way or has failed, and a job may read the table that it is replacing. An edition can keep
 folders of the one before, so a job rewrites only the partitions that it changes.
 
-Each table takes one writer at a time. No file is ever overwritten or removed.
+Each table takes one writer at a time. No file is ever overwritten.
 """
 
 import json
-import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -20,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tidemart.sources.frames import read_parquet, write_parquet
 from tidemart.sources.location import Location
+from tidemart.sources.own_folders import new_folder
 
 
 @dataclass(frozen=True)
@@ -101,18 +101,28 @@ class PublishedTable:
         """The rows of an edition, by default the latest."""
         return self.read_folders((edition or self.latest()).folders)
 
-    def read_folders(self, folders: Iterable[str]) -> DataFrame:
-        """The rows in some of the table's folders. One with a scheme lies outside the table's."""
+    def read_folders(
+        self, folders: Iterable[str], partitions: StructType | None = None
+    ) -> DataFrame:
+        """The rows in some of the table's folders. One with a scheme lies outside the table's.
+
+        `partitions` adds the columns that name the folders, so that filters on them skip folders.
+        """
         paths = [name if ":/" in name else (self.folder / name).path for name in folders]
-        return read_parquet(self.folder.spark, self.schema, paths)
+        if partitions is None:
+            return read_parquet(self.folder.spark, self.schema, paths)
+        # The folders of several writes are one table, although they have no common parent.
+        options = {"basePath": (self.folder / "data").path, "ignoreInvalidPartitionPaths": "true"}
+        schema = StructType([*self.schema, *partitions])
+        return read_parquet(self.folder.spark, schema, paths, **options)
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = (), **metrics: str) -> Draft:
         """Write the declared columns without publishing them.
 
         `partition_by` names further columns, which only name the folders.
         """
-        name = f"data/{uuid.uuid4().hex}"
-        target = self.folder / name
+        target = new_folder(self.folder / "data")
+        name = f"data/{target.path.rpartition('/')[2]}"
         declared = rows.selectExpr(*self.schema.names, *partition_by)
         self._check_types(declared.schema)
         measured = write_parquet(declared, target.path, partition_by, **metrics)
@@ -160,6 +170,11 @@ class PublishedTable:
         """The folders of all writes, published or not."""
         return self.folder.glob("data/*")
 
+    def data_folders(self) -> list[Location]:
+        """Where all its files lie: in its own folder, and in any outside that it still reads."""
+        outside = (name for name in self.latest().folders if ":/" in name)
+        return [self.folder / "data", *(Location(self.folder.spark, name) for name in outside)]
+
     def _check_types(self, written: StructType) -> None:
         """Parquet would take any type, and fail only those who read the table later."""
         for column in self.schema:

@@ -1,20 +1,39 @@
 """Intermediate results, kept where they outlive the executors that made them."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.sources.frames import read_parquet, write_parquet
 from tidemart.sources.location import Location
+from tidemart.sources.own_folders import new_folder, remove_if_own
+
+# A local property of Spark, so that the threads of `side_by_side` inherit it.
+_SCOPE = "tidemart.scratch.scope"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new folder in the shared one that the session names in `spark.checkpoint.dir`."""
-    application = spark.sparkContext.applicationId
-    name = f"tidemart-{application}/{purpose}-{uuid.uuid4().hex}"
-    return Location(spark, _shared_folder(spark)) / name
+    context = spark.sparkContext
+    of_application = Location(spark, _shared_folder(spark)) / f"tidemart-{context.applicationId}"
+    parent = context.getLocalProperty(_SCOPE) or of_application.path
+    return new_folder(Location(spark, parent), f"{purpose}-")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch that the enclosed work makes; no frame that reads it may outlive this."""
+    context, folder = spark.sparkContext, scratch_folder(spark, "scope")
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        remove_if_own(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

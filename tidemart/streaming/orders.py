@@ -2,7 +2,8 @@
 
 A mirror keeps each key's last change in log order, deletes included, so an older change that
 arrives late finds a newer one in its place and has no effect. The tables are the only state: each
-micro-batch builds on the editions that the one before left, so repeating it changes nothing.
+micro-batch builds on the editions that the one before left, so repeating it changes nothing. It
+writes only the rows of its own orders and lines, wherever in the table they belong.
 """
 
 from datetime import timedelta
@@ -17,15 +18,10 @@ from tidemart.model.feeds import DELETE, DETAIL_FEED, EFFECTIVE, HEADER_FEED, LO
 from tidemart.model.schemas import COUNT, DATE, ID, MONEY, TOTAL, columns
 from tidemart.operators.joins import union_all
 from tidemart.operators.ordering import last_per_key
-from tidemart.plans.upsert import KeyedTable, Upserted, adding_up
+from tidemart.plans.upsert import AppendedTable, KeyedTable, Upserted, adding_up
 from tidemart.plans.warehouse import Warehouse
 from tidemart.streaming.running import fold, interleave, rows_of, start_in_batches
 
-# Ids are bucketed in stripes of consecutive values, as most changes concern recent ids. These two
-# must not change during a table's life.
-IDS_PER_STRIPE = 2**22
-ID_BUCKETS = 256
-
 _LINE_STATE = columns(
     columns(sales_order_detail_id=ID, sales_order_id=ID, line_total=MONEY), schemas.LOG_POSITION
 )
@@ -44,14 +40,15 @@ def start_mirror(
     effective = changes.where(has_operation(EFFECTIVE)).select(*feed.schema.names)
 
     def apply(rows: DataFrame, micro_batch: int) -> None:
-        fold(mirror, rows, micro_batch)
+        mirror.append(mirror.table.before(micro_batch), rows, micro_batch)
 
     return start_in_batches(effective, apply, warehouse, f"live_{feed.name}", every)
 
 
 def mirrored_rows(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """The last change of each key that isn't deleted."""
-    return warehouse.table(f"live_{feed.name}", feed.schema).read().where(f"cdc_op != {DELETE}")
+    mirror = _mirror(warehouse, f"live_{feed.name}", feed.schema)
+    return mirror.read().where(f"cdc_op != {DELETE}")
 
 
 def start_daily_sales(
@@ -64,10 +61,9 @@ def start_daily_sales(
     meet their header, so the two may arrive any time apart and a huge order is still one row.
     """
     lines = _mirror(warehouse, "live_line_amounts", _LINE_STATE)
-    orders = KeyedTable(
+    orders = AppendedTable(
         warehouse.table("live_order_amounts", _ORDER_STATE),
-        [HEADER_FEED.key],
-        _id_bucket(HEADER_FEED.key),
+        HEADER_FEED.key,
         adding_up([HEADER_FEED.key], "line_count", "total_sales", header="max(header)"),
     )
 
@@ -90,10 +86,10 @@ def daily_sales(warehouse: Warehouse) -> DataFrame:
     return _daily_totals(warehouse).table.read()
 
 
-def _mirror(warehouse: Warehouse, name: str, schema: StructType) -> KeyedTable:
+def _mirror(warehouse: Warehouse, name: str, schema: StructType) -> AppendedTable:
     key = schema.names[0]
     table = warehouse.table(name, schema)
-    return KeyedTable(table, [key], _id_bucket(key), lambda r: last_per_key(r, [key], LOG_ORDER))
+    return AppendedTable(table, key, lambda rows: last_per_key(rows, [key], LOG_ORDER))
 
 
 def _daily_totals(warehouse: Warehouse) -> KeyedTable:
@@ -107,10 +103,6 @@ def _daily_totals(warehouse: Warehouse) -> KeyedTable:
     )
 
 
-def _id_bucket(key: str) -> str:
-    return f"pmod({key} DIV {IDS_PER_STRIPE}, {ID_BUCKETS})"
-
-
 def _signed(change: Upserted) -> DataFrame:
     return union_all(
         [change.after.selectExpr("*", "1 AS sign"), change.before.selectExpr("*", "-1 AS sign")]

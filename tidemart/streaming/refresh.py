@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemart.functions.changes import has_operation
 from tidemart.model.batch import Batch, utc_now
 from tidemart.model.feeds import EFFECTIVE, Feed
-from tidemart.plans.gold import rebuild_star
+from tidemart.plans.gold_update import update_star
+from tidemart.plans.maintenance import expire
 from tidemart.plans.refresh import load_pending_bronze
 from tidemart.plans.warehouse import Warehouse
 from tidemart.session import side_by_side
@@ -24,10 +25,15 @@ def start_refresh(
     lookups: InputTables,
     every: timedelta | None = None,
     clock: Callable[[], datetime] = utc_now,
+    keep_editions: int | None = None,
 ) -> StreamingQuery:
     """Take each micro-batch of the feeds through all three layers as one audited batch.
 
-    The stream's checkpoint does the work of the watermarks.
+    The stream's checkpoint sees to it that each file is taken once. The changes in the files may
+    come late or repeatedly: none undoes a newer change of its key.
+
+    Args:
+        keep_editions: After each batch, `expire` what the stream wrote before so many editions.
     """
 
     def apply(rows: DataFrame, micro_batch: int) -> None:
@@ -35,8 +41,10 @@ def start_refresh(
         with warehouse.audit.step(batch.id, "refresh"):
             copies = (partial(_land, warehouse, f, rows_of(rows, f), batch) for f in changes)
             side_by_side(warehouse.spark, copies)
-            load_pending_bronze(warehouse, batch)
-            rebuild_star(warehouse, lookups, batch.process_time, batch.id)
+            load_pending_bronze(warehouse, batch, any_order=True)
+            update_star(warehouse, lookups, batch.process_time, batch.id)
+        if keep_editions is not None:
+            expire(warehouse, keep_editions)
 
     stream = interleave(changes).where(has_operation(EFFECTIVE))
     return start_in_batches(stream, apply, warehouse, "refresh", every)

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidemart.model.feeds import Feed
 from tidemart.operators.joins import union_all
-from tidemart.plans.upsert import KeyedTable, Upserted
+from tidemart.plans.upsert import AppendedTable, KeyedTable, Upserted
 from tidemart.plans.warehouse import Warehouse
+from tidemart.sources.scratch import scratch_scope
 
 
 def start(
@@ -32,11 +33,17 @@ def start_in_batches(
     """Start a stream that hands each micro-batch and its number to `apply`.
 
     After a failure Spark hands over the same micro-batch again, so `apply` must be repeatable.
+    Its intermediate results are removed when it ends.
     """
-    return start(stream.writeStream.foreachBatch(apply), warehouse, name, every)
 
+    def apply_and_tidy(rows: DataFrame, micro_batch: int) -> None:
+        with scratch_scope(warehouse.spark):
+            apply(rows, micro_batch)
 
-def fold(target: KeyedTable, rows: DataFrame, micro_batch: int) -> Upserted:
+    return start(stream.writeStream.foreachBatch(apply_and_tidy), warehouse, name, every)
+
+
+def fold(target: KeyedTable | AppendedTable, rows: DataFrame, micro_batch: int) -> Upserted:
     """Combine rows with a table as the micro-batch before left it, which makes it repeatable."""
     return target.upsert(target.table.before(micro_batch), rows, micro_batch)
 

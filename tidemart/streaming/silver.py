@@ -1,8 +1,9 @@
 """Keeping a silver table current from feeds that deliver whole days, in date order.
 
-Each day is one batch, whatever micro-batches it arrives in. Arrivals are first put into an inbox,
-where a day waits until every feed of the table has got that far: loading a day's lines without its
-headers would lose their corrections. The inbox's note `reached` holds each feed's last day.
+Each day is one batch, and each feed must deliver it within one micro-batch. Arrivals are first put
+into an inbox, where a day waits until every feed of the table has got that far: loading a day's
+lines without its headers would lose their corrections. The inbox's note `reached` holds each feed's
+last day.
 """
 
 from collections.abc import Iterable, Mapping
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tidemart.model import schemas
 from tidemart.model.feeds import Feed, feeds_of
 from tidemart.plans.catch_up import last_loaded_day, load_day
 from tidemart.plans.warehouse import Warehouse
@@ -24,16 +26,24 @@ def start_silver_load(
     table: str,
     changes: Mapping[Feed, DataFrame],
     every: timedelta | None = None,
+    set_aside_late: bool = False,
 ) -> StreamingQuery:
     """Load a silver table from the streams of its feeds, one batch per delivered day.
 
     Days that the table had before the stream first ran are skipped. Rows for a day that their
-    feed has completed stop the stream, as they could no longer be loaded in order.
+    feed has completed stop the stream, as they could no longer be loaded in order. Start it again
+    with `set_aside_late` to keep such rows in `stragglers` and go on.
     """
     inbox = _inbox(warehouse, table)
 
     def receive(arrivals: DataFrame, micro_batch: int) -> None:
         earlier = inbox.before(micro_batch)
+        if set_aside_late:
+            completed = earlier.notes.get("reached", {}).items()
+            tests = (f"feed = '{feed}' AND ingest_date <= DATE '{day}'" for feed, day in completed)
+            is_late, aside = " OR ".join(tests) or "false", stragglers(warehouse, table)
+            aside.append(aside.before(micro_batch), arrivals.where(is_late), micro_batch)
+            arrivals = arrivals.where(f"NOT ({is_late})")
         draft = inbox.write(arrivals.selectExpr("*", "ingest_date AS day"), ["feed", "day"])
         reached = _advance(earlier.notes.get("reached", {}), draft.folders)
         held = _unloaded(warehouse, table, [*earlier.folders, *draft.folders])
@@ -42,6 +52,12 @@ def start_silver_load(
     return start_in_batches(interleave(changes), receive, warehouse, table, every)
 
 
+def stragglers(warehouse: Warehouse, table: str) -> PublishedTable:
+    """The rows, each with its `feed`, that came after their day was complete."""
+    schema = schemas.columns(_inbox(warehouse, table).schema, feed=schemas.TEXT)
+    return warehouse.table(f"quarantine_stragglers_{table}", schema)
+
+
 def release_held_days(warehouse: Warehouse, table: str) -> None:
     """Load the days that wait for a feed which is known to have nothing for them.
 
