@@ -50,14 +50,15 @@ def with_computed(
         arrays = [_as_arrow(columns[field.name], field.type) for field in fields]
         return pa.StructArray.from_arrays(arrays, fields=fields)
 
-    def compute_batch(*arrays: pa.Array) -> pa.Array:
-        parts = slices(arrays[0], slice_bytes)
-        return pa.concat_arrays([as_struct(compute(*(a[part] for a in arrays))) for part in parts])
+    def compute_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in slices(batch.field(0), slice_bytes):
+                yield as_struct(compute(*batch[part].flatten()))
 
     # The mark keeps the optimizer from running the function a second time for a later filter.
-    function = F.arrow_udf(compute_batch, struct).asNondeterministic()
+    function = F.arrow_udf(compute_batches, struct).asNondeterministic()
     result = unused_name(rows, "_computed")
-    computed = rows.withColumn(result, function(*inputs))
+    computed = rows.withColumn(result, function(F.struct(*inputs)))
     return computed.withColumns({name: F.col(result)[name] for name in struct.names}).drop(result)
 
 
