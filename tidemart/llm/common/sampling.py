@@ -38,7 +38,9 @@ def bounded_sample(
     # A uniform draw times the size of the label estimates the row's rank within its label.
     draw = F.shiftrightunsigned(F.xxhash64("id"), 11) / 2**53
     ranked = join_lookup(labels, counts, "label").withColumn("rank", draw * F.col("count"))
-    chosen = F.broadcast(ranked.orderBy("rank", "id", "label").limit(bound.rows))
+    # Each partition would otherwise send its own first rows to the one task that merges them.
+    near_the_top = ranked.where(F.col("rank") < 2 * bound.rows + 100)
+    chosen = F.broadcast(near_the_top.orderBy("rank", "id", "label").limit(bound.rows))
     found = (
         texts.join(chosen, "id")
         .selectExpr("rank", "label", "coalesce(text, '') AS text")

@@ -123,6 +123,8 @@ def solve(texts: pa.Array, labels: np.ndarray, settings: LanguageSettings) -> La
     languages, numbers = np.unique(labels, return_inverse=True)
     if not len(languages):
         return LanguageModel(kernel, languages, np.zeros((1 << kernel.hash_bits, 0), np.float32))
+    if len(languages) > settings.landmarks:
+        raise ValueError(f"{len(languages)} languages need at least as many landmarks")
     targets = np.eye(len(languages))[numbers]
     turn = (targets.cumsum(axis=0) * targets).sum(axis=1)
     chosen = np.argsort(turn, kind="stable")[: settings.landmarks]
