@@ -23,14 +23,16 @@ ODD_TEXTS = [
     "one",
 ]
 # Texts from pieces at whose joints the pre-tokenizer's rules come into play.
-PIECES = [*" \n\t\u00a0\u2003'sd1.é日", "  ", "ll", "re", "the", "<|endoftext|>", "<|endof", "text|>"]
+PIECES = [*" \n\t\u00a0\u2003'sd1.é日", "  ", "ll", "re", "the"]
+PIECES += ["<|endoftext|>", "<|endof", "text|>"]
 TRICKY_TEXTS = st.lists(st.sampled_from(PIECES), max_size=30).map("".join)
 
 
 def documents(spark, texts, **columns):
     """A row per text, numbered from 0, with further columns given as SQL."""
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    return rows.coalesce(2).selectExpr("*", *(f"{sql} AS `{name}`" for name, sql in columns.items()))
+    further = (f"{sql} AS `{name}`" for name, sql in columns.items())
+    return rows.coalesce(2).selectExpr("*", *further)
 
 
 def by_id(frame, key="doc_id"):

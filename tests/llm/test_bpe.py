@@ -72,4 +72,4 @@ def test_the_digests_of_the_sample(spark, sample_dir, ids_of):
         return len(ids), sha256(ids).hexdigest(), sha256(text.encode()).hexdigest()
 
     docs = values(table(spark, sample_dir, "documents"), "doc_id", "text")
-    assert values(bpe_round_trip(spark, sample_dir)) == [(key, *digests(text)) for key, text in docs]
+    assert values(bpe_round_trip(spark, sample_dir)) == [(n, *digests(text)) for n, text in docs]

@@ -17,7 +17,8 @@ def trained_on(row):
 
 
 def test_each_of_three_speakers_becomes_the_assistant(spark):
-    said = [("system", "Be brief."), ("Ana", "Hi 👋"), ("Bo Li", "Yes?"), ("Cy", "No"), ("Ana", "Bye")]
+    said = [("system", "Be brief."), ("Ana", "Hi 👋"), ("Bo Li", "Yes?")]
+    said += [("Cy", "No"), ("Ana", "Bye")]
     views = rotated(spark, [(1, turn, *each) for turn, each in enumerate(said)][::-1])
     assert views[1, "Ana", 0].text == (
         "<|im_start|>system\nBe brief.<|im_end|>\n"
@@ -62,6 +63,7 @@ def test_empty_tables_and_clashing_columns(spark):
 
 
 def test_every_sample_turn_is_trained_on_exactly_once(spark, sample_dir):
-    learned = [text for row in chat_perspectives(spark, sample_dir).collect() for text in trained_on(row)]
+    rendered = chat_perspectives(spark, sample_dir).collect()
+    learned = [text for row in rendered for text in trained_on(row)]
     spoken = table(spark, sample_dir, "conversations").where("role != 'system'")
     assert sorted(learned) == values(spoken, "text")

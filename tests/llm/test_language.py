@@ -48,7 +48,8 @@ def test_with_every_text_as_a_landmark_it_is_exact_kernel_ridge_regression():
 
 def test_odd_rows_and_unknown_scripts(spark):
     rows = [*zip(range(30), TEXTS, LABELS), (30, None, "aa"), (31, "x", None), (None, "y", "zz")]
-    model = fit_language_model(spark.createDataFrame(rows * 2, "doc_id long, text string, lang string"))
+    labelled = spark.createDataFrame(rows * 2, "doc_id long, text string, lang string")
+    model = fit_language_model(labelled)
     assert model.languages.tolist() == list(SYLLABLES)
 
     late = "7 " * 100_000 + TEXTS[2]

@@ -35,7 +35,8 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, corpu
 def run_on(spark, folder, docs):
     docs.write.parquet(f"{folder}/documents.parquet")
     docs.selectExpr("doc_id", "int(NULL) AS toxic").write.parquet(f"{folder}/labels.parquet")
-    docs.selectExpr("doc_id AS item_id", "text").limit(0).write.parquet(f"{folder}/benchmark.parquet")
+    no_items = docs.selectExpr("doc_id AS item_id", "text").limit(0)
+    no_items.write.parquet(f"{folder}/benchmark.parquet")
     return corpus_pipeline.run(spark, str(folder))
 
 

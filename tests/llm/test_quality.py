@@ -48,7 +48,7 @@ def test_odd_rows(spark):
 
 
 def test_the_sample_matches_its_sql_and_its_quality_labels(spark, corpus_dir):
-    cleaned = line_cleaning(spark, corpus_dir)
-    assert_matches_statement(cleaned, "text_figures", documents=table(spark, corpus_dir, "documents"))
+    docs, cleaned = table(spark, corpus_dir, "documents"), line_cleaning(spark, corpus_dir)
+    assert_matches_statement(cleaned, "text_figures", documents=docs)
     judged = cleaned.where("NOT base_failed").join(table(spark, corpus_dir, "labels"), "doc_id")
     assert judged.selectExpr("avg(int(int(kept) = quality))").first()[0] > 0.98

@@ -6,17 +6,18 @@ from tests.llm.support import ODD_TEXTS, PIECES, by_id, documents
 from tidemart.llm.tokens.counts import apply_edits, with_token_index
 from tidemart.llm.tokens.segment_tree import SegmentTree
 
-EDITS = "array<struct<start: long, stop: long, replacement: string>>"
+EDITS = "doc_id long, edits array<struct<start: long, stop: long, replacement: string>>"
 
 
 def with_edits(indexed, edits):
-    rows = indexed.sparkSession.createDataFrame(list(enumerate(edits)), f"doc_id long, edits {EDITS}")
+    rows = indexed.sparkSession.createDataFrame(list(enumerate(edits)), EDITS)
     return indexed.drop("edits").join(rows, "doc_id")
 
 
 def test_a_tree_finds_leaves_and_keeps_its_sums():
     tree = SegmentTree.of(np.array([[3, 1], [0, 0], [4, 2], [5, 3], [1, 1]]))
-    assert [tree.locate(n) for n in (-5, 2, 3, 99)] == [(0, 0, 3), (0, 0, 3), (2, 3, 7), (4, 12, 13)]
+    found = [tree.locate(position) for position in (-5, 2, 3, 99)]
+    assert found == [(0, 0, 3), (0, 0, 3), (2, 3, 7), (4, 12, 13)]
     assert tree.replaced([(2, 4, np.array([[7, 7]]))]) is tree
     grown = tree.replaced([(0, 1, np.ones((9, 2), int))])
     assert grown.nodes[1].tolist() == [17, 17] and grown.capacity == 16
@@ -42,7 +43,8 @@ def test_counts_stay_exact_through_successive_random_edits(spark, tokenizer_file
         edited = apply_edits(with_edits(indexed, edits), tokenizer_file).toArrow()
         for row in edited.to_pylist():
             nodes = SegmentTree.from_bytes(row["token_tree"]).nodes
-            assert (row["text"], row["n_tokens"]) == (texts[row["doc_id"]], len(ids_of(row["text"])))
+            assert row["text"] == texts[row["doc_id"]]
+            assert row["n_tokens"] == len(ids_of(row["text"]))
             assert np.array_equal(nodes[1 : len(nodes) // 2], nodes[2::2] + nodes[3::2])
         indexed = spark.createDataFrame(edited)
 

@@ -14,6 +14,8 @@ from tidemart.llm.tokens.grammar import compress
 from tidemart.llm.tokens.shard_format import Shard
 from tidemart.llm.tokens.shards import TokenShards
 
+REPEATED_TOKENS = st.tuples(st.lists(st.integers(0, 3), min_size=1), st.integers(1, 9))
+
 
 def stored(ids, alphabet):
     grammar = compress(np.array(ids), alphabet)
@@ -26,7 +28,7 @@ def unpacked(packed):
 
 @settings(max_examples=200, deadline=None, database=None)
 @given(
-    runs=st.lists(st.tuples(st.lists(st.integers(0, 3), min_size=1), st.integers(1, 9)), min_size=1),
+    runs=st.lists(REPEATED_TOKENS, min_size=1),
     alphabet=st.sampled_from([4, 65_535, 200_000]),
     data=st.data(),
 )
@@ -54,7 +56,7 @@ def test_a_damaged_shard_is_refused():
         Shard.from_bytes(bytes(content))
 
 
-def test_odd_rows_in_many_shards_read_back_whole_and_in_part(spark, tmp_path, tokenizer_file, ids_of):
+def test_odd_rows_read_back_whole_and_in_part(spark, tmp_path, tokenizer_file, ids_of):
     texts = [*ODD_TEXTS, *(" ".join(made_up_words(n, 40)) for n in range(60))]
     rows = [(None, "no key"), (-1, "twice"), (-1, "twice"), *enumerate(texts)]
     docs = spark.createDataFrame(rows[::-1], "doc_id long, text string")

@@ -21,7 +21,8 @@ HEADERS = "record_type string, target_uri string, content_length long"
 
 # As another tool might write them: an older version, folded lines and names in any case.
 FOREIGN = [
-    b"WARC/1.0\r\nWARC-Type: warcinfo\r\nNote: one\r\n two\r\nContent-Length: 4\r\n\r\ninfo\r\n\r\n",
+    b"WARC/1.0\r\nWARC-Type: warcinfo\r\nNote: one\r\n two\r\nContent-Length: 4\r\n\r\n"
+    b"info\r\n\r\n",
     b"WARC/1.0\r\nwarc-type: response\r\nWARC-Target-URI: http://example.com/a\r\n"
     b"Content-Type: application/http\r\ncontent-length: 42\r\n\r\n"
     b"HTTP/1.1 404 Gone\r\nA: b\r\n\r\n\r\nWARC/1.0\r\n\r\n!\r\n\r\n",
@@ -96,7 +97,8 @@ def test_odd_pages_and_a_mass_of_copies_read_back(spark, tmp_path, compression,
 
 
 def test_small_payloads_null_keys_and_repeated_rows(spark):
-    rows = [(1, "u", "ab"), (2, "u", "ab"), (None, "u", "abc"), *[(3, "u", "abc"), (4, "u", "abc")] * 2]
+    rows = [(1, "u", "ab"), (2, "u", "ab"), (None, "u", "abc")]
+    rows += [(3, "u", "abc"), (4, "u", "abc")] * 2
     records = page_records(spark.createDataFrame(rows, PAGES), CAPTURED, min_revisit_bytes=3)
     assert records.count() == len(rows)
     assert values(records.where("record_type = 'revisit'"), "page_id") == [4, 4]
@@ -104,7 +106,8 @@ def test_small_payloads_null_keys_and_repeated_rows(spark):
 
 def test_neither_no_pages_nor_a_failed_write_leave_records(spark, tmp_path):
     write_warc(page_records(spark.createDataFrame([], PAGES), CAPTURED), str(tmp_path / "new"))
-    rows = spark.range(20).selectExpr("'x' record_type", "string(nullif(id, 19)) record_id", "'d' date")
+    record_id = "string(nullif(id, 19)) AS record_id"
+    rows = spark.range(20).selectExpr("'x' AS record_type", record_id, "'d' AS date")
     with pytest.raises(PySparkException, match="needs record_id"):
         write_warc(rows, str(tmp_path / "new"))
     assert page_inventory(spark, str(tmp_path / "new")).isEmpty()

@@ -59,16 +59,16 @@ def rotate_perspectives(
     """Render each dialogue once per speaker, as the assistant, with all others as named users.
 
     Returns `conv_id`, `perspective`, `part`, `n_turns`, the rendered `text`, and `loss_spans`: the
-    characters from `start` up to `stop`, counted from 0, of the speaker's own texts and end markers.
-    `loss_chars` is their total; all other characters are masked.
+    characters from `start` up to `stop`, counted from 0, of the speaker's own texts and end
+    markers. `loss_chars` is their total; all other characters are masked.
 
     A dialogue of more than `turns_per_part` turns goes on in parts 1, 2 and so on, so no task holds
     a huge one whole. The parts' texts, joined in order, are the whole rendering.
 
-    `system` is no participant and is always masked, so a dialogue of nothing else gives no row. A null
-    speaker is called `unknown`, a null text is empty, and null conversation ids form one dialogue.
-    Turns without a number come last, tied turns are all kept in a repeatable order, and a row that is
-    repeated in full counts once. Other columns are ignored.
+    `system` is no participant and is always masked, so a dialogue of nothing else gives no row. A
+    null speaker is called `unknown`, a null text is empty, and null conversation ids form one
+    dialogue. Turns without a number come last, tied turns are all kept in a repeatable order, and a
+    row that is repeated in full counts once. Other columns are ignored.
     """
     rows = turns.select(
         F.struct(F.col(conversation).alias("conv_id")).alias("dialogue"),

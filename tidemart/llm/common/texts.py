@@ -19,7 +19,7 @@ NOT_WHITE_SPACE = ~byte_set(b" \t\n\v\f\r")
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts: `distinct[ids[i]]` is the i-th, and `bounds` tell the texts apart."""
+    """The words of some texts: `distinct[ids[i]]` is the i-th; `bounds` tell the texts apart."""
 
     distinct: pa.Array
     ids: np.ndarray

@@ -1,9 +1,9 @@
 """Matching documents against benchmark items by their templates, with built-in functions only.
 
-Windows of the templates are hashed and joined. The matches of a document and an item that lie at the
-same distance from each other form an alignment, which pairs the item's tokens with the document's. An
-alignment is consistent if it fills the item's slots the way a rewrite of the question would: equal
-values stay equal, and different names stay different.
+Windows of the templates are hashed and joined. The matches of a document and an item that lie at
+the same distance from each other form an alignment, which pairs the item's tokens with the
+document's. An alignment is consistent if it fills the item's slots the way a rewrite of the
+question would: equal values stay equal, and different names stay different.
 """
 
 from dataclasses import dataclass
@@ -44,9 +44,9 @@ def find_leaks(
 ) -> DataFrame:
     """The pairs of `doc_id` and `item_id` in which the document leaks the item.
 
-    `coverage` is the share of the item's tokens that was found, and `changed_slots` says how many of
-    them had other values. Punctuation and spacing don't matter, nor does it if a copy is all in lower
-    or upper case.
+    `coverage` is the share of the item's tokens that was found, and `changed_slots` says how many
+    of them had other values. Punctuation and spacing don't matter, nor does it if a copy is all in
+    lower or upper case.
 
     Rows with a null key or text match nothing, and neither do items under `min_item_tokens`, which
     can't be told from common phrases. Repeated rows count once, and other columns are ignored.
@@ -71,10 +71,8 @@ def find_leaks(
     )
 
 
-def contamination_report(
-    docs: DataFrame, leaks: DataFrame, key: str = "doc_id"
-) -> DataFrame:
-    """Per row of `docs`, whether it is `contaminated` according to `find_leaks`, and by how many items.
+def contamination_report(docs: DataFrame, leaks: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Per row of `docs`, whether `find_leaks` found it `contaminated`, and by how many items.
 
     `item_id`, `coverage` and `changed_slots` describe the best covered item, the first of any tied.
     """
@@ -119,7 +117,7 @@ def _windows(rows: DataFrame, widths: Column) -> DataFrame:
 
 
 def _item_windows(items: DataFrame, rules: MatchRules) -> DataFrame:
-    """The items' windows, both as written and as they are in a copy that has lost its mixed case."""
+    """The items' windows, both as written and as in a copy that has lost its mixed case."""
     spellings = union_all([items, items.withColumn("tokens", F.col("words"))])
     long_enough = spellings.where(F.size("words") >= rules.min_item_tokens)
     width = F.array(F.least(F.size("words"), F.lit(rules.window)))
@@ -142,7 +140,8 @@ def _sieved(windows: DataFrame, index: DataFrame) -> DataFrame:
     cell = F.shiftrightunsigned("hash", 64 - SIEVE_BITS).alias("cell")
     bits = "shiftleft(1L, int(hash & 63)) | shiftleft(1L, int(shiftright(hash, 6) & 63))"
     sieve = index.groupBy(cell).agg(F.expr(f"bit_or({bits}) AS known"))
-    return windows.select("*", cell).join(F.broadcast(sieve), "cell").where(f"({bits}) & ~known = 0")
+    in_known_cells = windows.select("*", cell).join(F.broadcast(sieve), "cell")
+    return in_known_cells.where(f"({bits}) & ~known = 0")
 
 
 def _alignments(matches: DataFrame) -> DataFrame:

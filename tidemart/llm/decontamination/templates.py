@@ -48,8 +48,8 @@ class Lexicon:
     def template(self, tokens: Column, words: Column) -> Column:
         """The `words`, which are the `tokens` in lower case, with placeholders in their slots.
 
-        A name is any other word in mixed case. No type depends on a token's neighbours, so a passage
-        has the same template wherever it stands.
+        A name is any other word in mixed case. No type depends on a token's neighbours, so a
+        passage has the same template wherever it stands.
         """
 
         def canonical(token: Column, word: Column) -> Column:

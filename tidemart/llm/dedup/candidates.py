@@ -32,8 +32,8 @@ def remaining_pairs(
     """The pairs, out of unsettled buckets, that could still join two of the components in `roots`.
 
     Order all shingles from rare to common. Two sets can't overlap by more than either has left from
-    their first shared shingle on, so similar sets must share an early one. Common passages come last
-    and pair nobody. The many copies within one component are tested together, by their shape.
+    their first shared shingle on, so similar sets must share an early one. Common passages come
+    last and pair nobody. The many copies within one component are tested together, by their shape.
     """
     unsettled = keep_members(sets, _unsettled_ids(members, roots), "id")
     early = _early_shingles(materialize(with_root(unsettled, roots, "id", "root")), percent)
@@ -43,13 +43,17 @@ def remaining_pairs(
 
     # The smaller set of a pair meets a partner of at least its own size.
     smaller = early.where(could_link("remaining", "2 * size")).selectExpr(
-        "shingle", "id AS other", "root AS other_root", "size AS other_size", "remaining AS other_rest"
+        "shingle",
+        "id AS other",
+        "root AS other_root",
+        "size AS other_size",
+        "remaining AS other_remaining",
     )
     shapes = smaller.drop("other").distinct()
     fitting = (
         early.join(shapes, "shingle")
         .where("root != other_root AND struct(other_size, other_root) < struct(size, root)")
-        .where(could_link("least(remaining, other_rest)", "size + other_size"))
+        .where(could_link("least(remaining, other_remaining)", "size + other_size"))
     )
     return fitting.join(smaller, shapes.columns).select("id", "other")
 

@@ -55,11 +55,12 @@ class CirculantMinHash:
         places = scatter[shingles >> np.uint64(64 - self.ring_bits)]
         least = np.full(shifted.shape[1], len(scatter), np.uint32)
         for start in range(0, len(places), SHINGLES_PER_PASS):
-            least = np.minimum(least, shifted[places[start : start + SHINGLES_PER_PASS]].min(axis=0))
+            values = shifted[places[start : start + SHINGLES_PER_PASS]]
+            least = np.minimum(least, values.min(axis=0))
         return least
 
     def fingerprints(self, texts: pa.Array) -> Computed:
-        """The `size` and a 128-bit `digest` of each text's set, and one of its `buckets` per band."""
+        """The `size` and a 128-bit `digest` of each text's set, and its `buckets`, one a band."""
         sets = self.shingle_sets(texts)
         signatures = np.array([self.signature(shingles) for shingles in sets])
         buckets = np.tile(np.arange(self.bands, dtype=np.uint64), len(sets))

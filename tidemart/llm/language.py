@@ -2,8 +2,8 @@
 
 The blended-spectrum presence kernel counts the distinct character n-grams, of every length up to a
 limit, that two texts share. It is normalised so that each text has similarity 1 with itself. The
-Nyström method (Williams and Seeger, 2001) expresses each one-versus-rest regression through a text's
-similarities to a few landmark texts.
+Nyström method (Williams and Seeger, 2001) expresses each one-versus-rest regression through a
+text's similarities to a few landmark texts.
 """
 
 from collections.abc import Iterator

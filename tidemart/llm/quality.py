@@ -1,4 +1,4 @@
-"""Line-first cleaning: remove the lines that aren't prose, then judge what the document has left."""
+"""Line-first cleaning: remove the lines that aren't prose, then judge what is left."""
 
 from dataclasses import dataclass
 from functools import partial
@@ -98,10 +98,12 @@ def clean_lines(
     judged alike, and input columns named like the following are replaced.
 
     - `n_words`, `word_chars` (characters in words), `n_symbols`, `n_dup_lines` (lines with a word
-      that equal an earlier one) and `n_repeat_words` (words within any three-word window that occurs
-      twice) describe the original text. `base_failed` says that it is too short or repetitive.
-    - `n_punctuation_lines`, `n_navigation_lines` and `n_boilerplate_lines` count the lines that break
-      each rule, `removed_chars` their word characters, and `clean_text` holds the other lines.
+      that equal an earlier one) and `n_repeat_words` (words within any three-word window that
+      occurs twice) describe the original text. `base_failed` says that it is too short or
+      repetitive.
+    - `n_punctuation_lines`, `n_navigation_lines` and `n_boilerplate_lines` count the lines that
+      break each rule, `removed_chars` their word characters, and `clean_text` holds the other
+      lines.
     - `kept` is true unless `base_failed`, or the cleaning took too much.
     """
     measured = with_computed(docs, [text_of(text)], MEASURES, partial(_clean, rules=rules))

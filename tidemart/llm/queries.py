@@ -1,6 +1,7 @@
 """Ready-made runs of the operators on a folder of tables, each as `(spark, data_dir) -> DataFrame`.
 
-The folder holds `documents`, `labels`, `benchmark`, `pages` and `conversations` as `<name>.parquet`.
+The folder holds `documents`, `labels`, `benchmark`, `pages` and `conversations` as
+`<name>.parquet`.
 """
 
 import os
@@ -114,7 +115,7 @@ def token_shard_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages with repeated payloads as revisits, and describe each as it is read back."""
+    """Archive all pages with repeated payloads as revisits, and describe each as read back."""
     folder = scratch_folder(spark, "archives").path
     write_warc(page_records(table(spark, data_dir, "pages"), datetime.now(UTC)), folder)
     return page_inventory(spark, folder)

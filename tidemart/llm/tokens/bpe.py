@@ -1,8 +1,8 @@
 """BPE encoding by forced-boundary splitting, and decoding.
 
-No merge can join two neighbouring bytes that no token holds side by side, so a text may be cut there
-without changing its ids. These cuts come on top of the pre-tokenizer's. The fragments between them are
-merged independently, each distinct one once, and their ids are concatenated.
+No merge can join two neighbouring bytes that no token holds side by side, so a text may be cut
+there without changing its ids. These cuts come on top of the pre-tokenizer's. The fragments between
+them are merged independently, each distinct one once, and their ids are concatenated.
 """
 
 import heapq
@@ -28,10 +28,10 @@ def encode(
 ) -> DataFrame:
     """Add `n_tokens`, and `token_ids` packed as little-endian unsigned 32-bit integers.
 
-    The ids are those of the `tokenizers` library without truncation, padding or extra special tokens.
-    A null text counts as empty, repeated rows are all encoded, and nothing is shuffled. With
-    `round_trip`, the same pass also decodes the ids into `decoded`. Input columns of these names are
-    replaced.
+    The ids are those of the `tokenizers` library without truncation, padding or extra special
+    tokens. A null text counts as empty, repeated rows are all encoded, and nothing is shuffled.
+    With `round_trip`, the same pass also decodes the ids into `decoded`. Input columns of these
+    names are replaced.
     """
     definition = share_definition(docs.sparkSession, tokenizer_file)
 

@@ -31,8 +31,8 @@ LEAF_GROWTH = 4
 def with_token_index(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
     """Add `n_tokens` and the `token_tree` that `apply_edits` needs; store it beside the text.
 
-    A null text counts as empty, repeated rows are all counted, and nothing is shuffled. Input columns
-    of these two names are replaced.
+    A null text counts as empty, repeated rows are all counted, and nothing is shuffled. Input
+    columns of these two names are replaced.
     """
     definition = share_definition(docs.sparkSession, tokenizer_file)
 
@@ -48,13 +48,14 @@ def apply_edits(
 ) -> DataFrame:
     """Edit the texts, and bring their `n_tokens` and `token_tree` up to date without a shuffle.
 
-    `edits` is an array of structs that put `replacement` in place of the characters from `start` up to
-    `stop`, counted from 0 in the text as it is. Also added is `reencoded_chars`, the work it took.
+    `edits` is an array of structs that put `replacement` in place of the characters from `start` up
+    to `stop`, counted from 0 in the text as it is. Also added is `reencoded_chars`, the work it
+    took.
 
-    Edits apply in the order of their ranges, and of the array where those tie. Ranges are cut to the
-    text and to what earlier edits left of it. A null edit or start does nothing, a null stop inserts,
-    and a null replacement deletes. A null text is edited as an empty one. A row without a tree, or
-    with that of a text of another length, is encoded whole.
+    Edits apply in the order of their ranges, and of the array where those tie. Ranges are cut to
+    the text and to what earlier edits left of it. A null edit or start does nothing, a null stop
+    inserts, and a null replacement deletes. A null text is edited as an empty one. A row without a
+    tree, or with that of a text of another length, is encoded whole.
     """
     definition = share_definition(indexed.sparkSession, tokenizer_file)
 

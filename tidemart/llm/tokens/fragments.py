@@ -31,7 +31,7 @@ class FragmentEncoder:
     def encode(
         self, texts: Texts, cuts: np.ndarray, bounds: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the fragments between the marked `cuts`, and how many precede each of `bounds`.
+        """The ids of the fragments between the `cuts`, and how many precede each of `bounds`.
 
         The bounds are byte positions, at each of which there must be a cut.
         """

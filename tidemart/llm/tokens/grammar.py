@@ -1,4 +1,4 @@
-"""Re-Pair (Larsson and Moffat, 1999): a sequence as a grammar of pairs that can be read anywhere."""
+"""Re-Pair (Larsson and Moffat, 1999): a sequence as a grammar of pairs, readable anywhere."""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -28,8 +28,9 @@ class Grammar:
     def tokens(self, start: int, stop: int) -> np.ndarray:
         """The tokens of a range, found by expanding only the symbols that overlap it."""
         first, last = np.searchsorted(self._offsets, [start + 1, stop]) - [1, 0]
-        symbols, places = self.sequence[first:last], self._offsets[first:last] - self._offsets[first]
-        expanded = np.empty(self._offsets[last] - self._offsets[first], np.uint32)
+        origin = self._offsets[first]
+        symbols, places = self.sequence[first:last], self._offsets[first:last] - origin
+        expanded = np.empty(self._offsets[last] - origin, np.uint32)
         lefts, rights = np.ascontiguousarray(self.rules.T)
         while len(symbols):
             expanded[places] = symbols
@@ -38,7 +39,7 @@ class Grammar:
             left = lefts[rules]
             symbols = np.concatenate([left, rights[rules]])
             places = np.concatenate([places, places + self._symbol_lengths.take(left)])
-        return expanded[start - self._offsets[first] :][: stop - start]
+        return expanded[start - origin :][: stop - start]
 
     @cached_property
     def _symbol_lengths(self) -> np.ndarray:
@@ -52,8 +53,8 @@ class Grammar:
 def compress(ids: np.ndarray, alphabet: int) -> Grammar:
     """Replace frequent pairs of neighbours by new symbols, pass after pass.
 
-    One pass replaces many pairs. Where two overlap, the more frequent wins, as it would if they were
-    replaced one at a time.
+    One pass replaces many pairs. Where two overlap, the more frequent wins, as it would if they
+    were replaced one at a time.
     """
     sequence, lengths = ids.astype(np.uint32), np.ones(alphabet, np.uint32)
     rules, gain = [np.zeros((0, 2), np.uint32)], 1.0

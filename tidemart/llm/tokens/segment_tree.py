@@ -8,7 +8,7 @@ CHARACTERS, TOKENS = 0, 1
 
 
 class SegmentTree:
-    """`nodes[1]` is the root, and `nodes[i]` holds the sums of `nodes[2 * i]` and `nodes[2 * i + 1]`.
+    """`nodes[1]` is the root, and `nodes[i]` is the sum of `nodes[2 * i]` and `nodes[2 * i + 1]`.
 
     The second half of the nodes are the leaves, of which any may be empty.
     """

@@ -1,8 +1,8 @@
 """A corpus as binary files of Re-Pair compressed token ids, to be read whole or at any position.
 
-A folder holds the files under `data/` and a Parquet `manifest` with a row per shard. Every attempt of
-a task writes a file of its own, and Spark commits only the manifest rows of attempts that succeeded.
-So a lost executor can leave a stray file behind, but readers never see it.
+A folder holds the files under `data/` and a Parquet `manifest` with a row per shard. Every attempt
+of a task writes a file of its own, and Spark commits only the manifest rows of attempts that
+succeeded. So a lost executor can leave a stray file behind, but readers never see it.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -108,7 +108,7 @@ class TokenShards:
         return found.where(F.col("key").between(*key_range))
 
     def tokens(self, start: int, stop: int) -> DataFrame:
-        """The ids from position `start` up to `stop`: the `start` and `token_ids` of each shard's part.
+        """The ids from `start` up to `stop`: the `start` and `token_ids` of each shard's part.
 
         Only the rules that overlap the range are expanded.
         """

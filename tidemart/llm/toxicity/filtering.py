@@ -49,8 +49,9 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Train on a sample within `settings.sample`, then calibrate on all labelled documents.
 
-    `labels` has the integer `key` and a `label` of 0 or 1. Null labels and those of absent documents
-    are ignored, and a document with both labels counts as toxic. Without any, all scores are low.
+    `labels` has the integer `key` and a `label` of 0 or 1. Null labels and those of absent
+    documents are ignored, and a document with both labels counts as toxic. Without any, all scores
+    are low.
     """
     texts = docs.select(
         F.col(key).alias("id"), text_of(text).alias("text"), F.col(language).alias("language")
@@ -97,9 +98,9 @@ def with_toxicity(
 ) -> DataFrame:
     """Add `toxicity` from 0 to 1, the language's `toxicity_threshold`, and `is_toxic`.
 
-    The score depends on the whole text and nothing else; a null text scores as an empty one. A score
-    that equals the threshold is toxic, and a null or uncalibrated language has the threshold 0.5.
-    Repeated rows are all scored, and input columns of these three names are replaced.
+    The score depends on the whole text and nothing else; a null text scores as an empty one. A
+    score that equals the threshold is toxic, and a null or uncalibrated language has the threshold
+    0.5. Repeated rows are all scored, and input columns of these three names are replaced.
     """
     threshold = model.threshold(F.col(language))
     verdict = {"toxicity_threshold": threshold, "is_toxic": F.col("toxicity") >= threshold}

@@ -1,7 +1,8 @@
 """A convolutional text classifier (Kim, 2014) on hashed word embeddings.
 
-Filters of several widths slide over a text's word vectors. Each keeps only its strongest response, so
-a few abusive words count as much in a long text as in a short one, and a logistic unit weighs these.
+Filters of several widths slide over a text's word vectors. Each keeps only its strongest response,
+so a few abusive words count as much in a long text as in a short one, and a logistic unit weighs
+these.
 """
 
 import string
@@ -16,7 +17,8 @@ import pyarrow.compute as pc
 from tidemart.llm.common.arrays import bounds_of, owners, scrambled
 from tidemart.llm.common.texts import Texts, byte_set, hashed
 
-# Words are runs of ASCII letters and digits and of all other scripts, without these marks at the ends.
+# Words are runs of ASCII letters and digits and of all other scripts, without these marks at the
+# ends.
 WORD_BYTES = byte_set((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
 OUTER_MARKS = "¡¿«»‹›‘’‚“”„…–— "
 
@@ -27,8 +29,8 @@ PRIOR_TEXTS = 10
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    # A word's vector is the mean of table rows: one for the word and one for each of its stems. Thus
-    # a hash collision moves it only a little, and unseen inflections resemble the forms seen.
+    # A word's vector is the mean of table rows: one for the word and one for each of its stems.
+    # Thus a hash collision moves it only a little, and unseen inflections resemble the forms seen.
     table_rows: int = 1 << 19
     stem_lengths: tuple[int, ...] = (4, 5, 6, 7)
     dimensions: int = 4
@@ -79,8 +81,8 @@ class Network:
     """The weights, and the passes through them. A filter is zero beyond its own width.
 
     A maximum can't count. So the first value of a word's embedding is moved into one of several
-    channels, as its hash decides, and each filter starts out listening to one channel. Several telling
-    words then excite more filters than a single one does.
+    channels, as its hash decides, and each filter starts out listening to one channel. Several
+    telling words then excite more filters than a single one does.
     """
 
     def __init__(self, settings: NetworkSettings):
@@ -164,9 +166,9 @@ def train(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> Net
     """Fit by backpropagation: AdaGrad for the dense weights and plain descent for the table.
 
     Max pooling teaches only the winning windows, so from random vectors the network would learn its
-    texts by heart. The table's first dimension is therefore counted instead of learned: it tells how
-    much more often a row occurs under label 1. A batch sees these counts without its own share, as
-    new texts will.
+    texts by heart. The table's first dimension is therefore counted instead of learned: it tells
+    how much more often a row occurs under label 1. A batch sees these counts without its own share,
+    as new texts will.
     """
     network = Network(settings)
     if not len(texts):
@@ -205,5 +207,6 @@ def train(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> Net
 
 def _batches(texts: int, settings: NetworkSettings) -> Iterator[np.ndarray]:
     """Random batches, each small enough to leave most of the texts to count from."""
-    random, size = np.random.RandomState(settings.seed), min(settings.texts_per_step, texts // 8 + 1)
+    random = np.random.RandomState(settings.seed)
+    size = min(settings.texts_per_step, texts // 8 + 1)
     return (random.permutation(texts)[:size] for _ in range(settings.steps))

@@ -37,7 +37,7 @@ def header_name(column: str) -> str:
 
 
 def block_columns(content_type: str, block: bytes) -> dict[str, Any]:
-    """Split an HTTP message into status, headers and its body as sent; other blocks are all payload."""
+    """An HTTP message's status, headers and body as sent; any other block is all payload."""
     if not content_type.startswith(HTTP_MESSAGE):
         return {"http_status": None, "http_headers": None, "payload": block}
     stream = io.BytesIO(block)
@@ -50,7 +50,7 @@ def block_columns(content_type: str, block: bytes) -> dict[str, Any]:
 
 
 def row_bytes(row: Mapping[str, Any]) -> bytes:
-    """The record of a row. With an `http_status`, its block is an HTTP response around the payload."""
+    """The record of a row. With an `http_status`, the payload is put into an HTTP response."""
     if missing := [column for column in REQUIRED_COLUMNS if row.get(column) is None]:
         raise ValueError(f"A WARC record needs {', '.join(missing)}")
     block = row.get("payload") or b""

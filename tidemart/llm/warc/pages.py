@@ -70,8 +70,8 @@ def page_records(
 def page_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """What the archives of `page_records` really hold, a row per record.
 
-    `payload_bytes` and the base 32 SHA-1 `payload_digest` are measured on the stored payload, which for
-    a revisit is that of the page it `refers_to`. They are null if that page is missing.
+    `payload_bytes` and the base 32 SHA-1 `payload_digest` are measured on the stored payload, which
+    for a revisit is that of the page it `refers_to`. They are null if that page is missing.
     """
 
     def read(record_type: str, columns: str) -> DataFrame:

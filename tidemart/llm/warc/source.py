@@ -1,9 +1,9 @@
 """The `warc` format: a Python data source that reads and writes web archives.
 
-Reading packs files into partitions by size. Filters on the record type and on any other header column
-are tested as soon as a record's headers are parsed, and its block is decoded only if it passes and
-the schema has a column of the block. Writing gives each task its own files under hidden names, which
-become visible only when the whole job has succeeded.
+Reading packs files into partitions by size. Filters on the record type and on any other header
+column are tested as soon as a record's headers are parsed, and its block is decoded only if it
+passes and the schema has a column of the block. Writing gives each task its own files under hidden
+names, which become visible only when the whole job has succeeded.
 """
 
 import io
@@ -63,13 +63,13 @@ def read_warc(
 ) -> DataFrame:
     """The records of an archive, or of all `.warc` and `.warc.gz` files below a folder.
 
-    Spark doesn't prune the columns of Python sources, so name those needed in `schema`. It may add a
-    string or long column for any header; see `columns`. A header that is absent, or isn't the number
-    it should be, is null. A folder without archives gives no rows.
+    Spark doesn't prune the columns of Python sources, so name those needed in `schema`. It may add
+    a string or long column for any header; see `columns`. A header that is absent, or isn't the
+    number it should be, is null. A folder without archives gives no rows.
 
-    `where` is pushed down, but later filters on the result are not. Spark 4.1 keeps one set of pushed
-    filters per loaded source, so two uses of one frame would otherwise get each other's rows. Whoever
-    uses `format("warc")` directly must likewise load it anew for each filter.
+    `where` is pushed down, but later filters on the result are not. Spark 4.1 keeps one set of
+    pushed filters per loaded source, so two uses of one frame would otherwise get each other's
+    rows. Whoever uses `format("warc")` directly must likewise load it anew for each filter.
 
     Options:
         maxPartitionBytes: How much a partition holds, unless one file is larger.
