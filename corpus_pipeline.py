@@ -1,7 +1,7 @@
 """From raw documents to token ids: language, toxicity, near copies, benchmark leaks, encoding.
 
-Every stage takes `(spark, docs, sf_dir)`, where the folder holds the `labels` and `benchmark` tables.
-All but the last return the documents that they keep, unchanged.
+Every stage takes `(spark, docs, sf_dir)`, where the folder holds the `labels` and `benchmark`
+tables. All but the last return the documents that they keep, unchanged.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, storing each one's result as Parquet in the shared folder."""
+    """Apply the stages to `documents`, storing each result as Parquet in the shared folder."""
     docs = table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
