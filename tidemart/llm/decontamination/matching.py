@@ -102,7 +102,7 @@ def _with_template(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def _windows(rows: DataFrame, widths: Column) -> DataFrame:
-    """A row for every window of each of the `widths`: where it is `at`, and the words `found` there.
+    """A row per window of each of the `widths`: where it is `at`, and the words `found` there.
 
     Generated code slices the words only for windows that pass a later broadcast join.
     """

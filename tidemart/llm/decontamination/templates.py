@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 PLACEHOLDERS = (NUMBER, NAME, UNIT)
 
-# A word, a figure with its separators, or a currency, percent or degree sign. In scripts that are
-# written without spaces, each character is a word.
-UNSPACED = r"฀-๿぀-ヿ㐀-鿿"
+# A word, a figure with its separators, or a currency, percent or degree sign. In Thai, Japanese and
+# Chinese, which are written without spaces, each character is a word.
+UNSPACED = r"\x{0E00}-\x{0E7F}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 TOKEN = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]++|\p{{N}}++(?:[.,]\p{{N}}++)*+|[{UNSPACED}\p{{Sc}}%°]"
 
 # English words for numbers, and for units of money, length, weight, volume, time and proportion.

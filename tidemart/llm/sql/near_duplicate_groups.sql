@@ -3,10 +3,11 @@ WITH RECURSIVE words AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS w
     FROM documents),
+placed AS (SELECT doc_id, unnest(w) AS word, unnest(range(len(w))) AS place FROM words),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(w) - 4, 1) + 1), lambda i: array_to_string(w[i:i + 4], ' '))) AS shingle
-    FROM words WHERE len(w) > 0),
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle FROM placed
+    WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place = 0 OR count(*) OVER five = 5),
 sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),
 shared AS (
     SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n

@@ -4,10 +4,12 @@ WITH texts AS (
            list_filter(string_split(coalesce(text, ''), chr(10)),
                        lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents),
+placed AS (SELECT doc_id, unnest(w) AS word, unnest(range(len(w))) AS place FROM texts),
 windows AS (
-    SELECT doc_id, unnest(range(1, len(w) - 1)) AS place,
-           unnest(list_transform(range(1, len(w) - 1), lambda i: w[i:i + 2])) AS three
-    FROM texts),
+    SELECT doc_id, place,
+           word || ' ' || lead(word) OVER in_order || ' ' || lead(word, 2) OVER in_order AS three
+    FROM placed WINDOW in_order AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY three IS NOT NULL),
 repeated AS (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1),
 covered AS (
     SELECT doc_id, count(DISTINCT place + step) AS n
