@@ -25,6 +25,7 @@ from tidemart.model.feeds import FEEDS, TARGETS
 from tidemart.operators.facts import LINE
 from tidemart.plans import gold
 from tidemart.plans.gold_update import update_star
+from tidemart.plans.maintenance import compact_star
 from tidemart.plans.setup import adopt_silver
 from tidemart.plans.silver import load_table
 
@@ -97,6 +98,11 @@ def test_keys_stay_and_untouched_files_are_kept_also_after_a_failure(warehouse,
     assert warehouse.folder.glob("gold/*/data/*") == written
     assert star_lines(warehouse) == after
 
+    rows = values(warehouse[gold.STAR_FACT])
+    compact_star(warehouse, NOW)
+    assert values(warehouse[gold.STAR_FACT]) == rows
+    assert len(warehouse.table(gold.STAR_FACT).latest().folders) == 2
+
 
 def test_the_keys_of_deleted_rows_are_not_used_again(warehouse, inputs, load):
     deletes = [change(1, 2, product(1)), change(1, 2, product(2))]

@@ -20,7 +20,7 @@ from tidemart.operators import runs
 from tidemart.plans import gold, maintenance
 from tidemart.plans.bronze import compact_bronze
 from tidemart.plans.catch_up import catch_up
-from tidemart.plans.change_sources import DatabaseSource
+from tidemart.plans.change_sources import DatabaseSource, renamed
 from tidemart.plans.late_changes import replay_quarantine
 from tidemart.plans.monitoring import check_health
 from tidemart.plans.refresh import LAYERS, refresh
@@ -100,7 +100,9 @@ def run_catch_up(spark: SparkSession, options: Options) -> None:
     """Load the feeds' backlog into silver, one finished delivery day at a time."""
     warehouse, inputs = _warehouse(spark, options), InputTables(spark, options.input)
     for table in SILVER_TABLES:
-        catch_up(warehouse, table, inputs.changes(feeds_of(table)), options.at, options.through)
+        delivered = inputs.changes(feed for feed in warehouse.feeds() if feed in feeds_of(table))
+        changes = {feed: renamed(rows, feed) for feed, rows in delivered.items()}
+        catch_up(warehouse, table, changes, options.at, options.through)
 
 
 def run_replay(spark: SparkSession, options: Options) -> None:
@@ -180,13 +182,15 @@ def run_repair(spark: SparkSession, options: Options) -> None:
 
 
 def run_compact(spark: SparkSession, options: Options) -> None:
-    """Take the repeats out of bronze, and gather the small folders that loads add to silver."""
+    """Take the repeats out of bronze, and gather the small folders of silver and gold."""
     warehouse = _warehouse(spark, options)
     if "bronze" in options.layers:
         for feed in warehouse.feeds():
             compact_bronze(warehouse, feed)
     if "silver" in options.layers:
         maintenance.compact_silver(warehouse)
+    if "gold" in options.layers:
+        maintenance.compact_star(warehouse, options.at)
 
 
 def run_retired(spark: SparkSession, options: Options) -> None:
@@ -273,7 +277,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--lsn", required=True, type=bytes.fromhex, help="their log position, in hex")
 
     option = command("stream", run_stream, stored, given, tidy)
-    option("--deliveries", required=True, help="the folder of <feed>/YYYY/MM/DD files")
+    option("--deliveries", required=True, help="<feed>/YYYY/MM/DD files with the columns of bronze")
     option("--every", type=float, help="seconds between looks; without it, stop when caught up")
 
     option = command("monitor", run_monitor, stored, given, timed)
@@ -301,8 +305,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command("repair", run_repair, stored)
 
-    option = command("compact", run_compact, stored)
-    option("--layers", nargs="+", choices=LAYERS[:2], default=LAYERS[:2])
+    option = command("compact", run_compact, stored, timed)
+    option("--layers", nargs="+", choices=LAYERS, default=LAYERS)
 
     option = command("retired", run_retired, stored)
     option("--keep-editions", type=int, default=maintenance.KEPT_EDITIONS)

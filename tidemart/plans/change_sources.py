@@ -28,10 +28,10 @@ class FrameSource:
     changes: Mapping[Feed, DataFrame]
 
     def end_of_log(self) -> bytes | None:
-        return highest_lsn(_renamed(rows, feed) for feed, rows in self.changes.items())
+        return highest_lsn(renamed(rows, feed) for feed, rows in self.changes.items())
 
     def read(self, feed: Feed, after: bytes | None, up_to: bytes) -> DataFrame:
-        return _declared(extract_range(_renamed(self.changes[feed], feed), after, up_to), feed)
+        return _declared(extract_range(renamed(self.changes[feed], feed), after, up_to), feed)
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,8 @@ class DatabaseSource:
         return self.tables.get(feed.name, feed.name)
 
 
-def _renamed(changes: DataFrame, feed: Feed) -> DataFrame:
+def renamed(changes: DataFrame, feed: Feed) -> DataFrame:
+    """A source's changes under the warehouse's column names."""
     return changes.withColumnsRenamed({theirs: own for own, theirs in feed.source_names.items()})
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tidemart.model.schemas import DATE, FLAG, columns
 from tidemart.operators.facts import LINE
-from tidemart.sources.published import Edition, PublishedTable
+from tidemart.sources.frames import gathered
+from tidemart.sources.published import Draft, Edition, PublishedTable
 
 PARTITIONS = columns(order_month=DATE, settled=FLAG)
 FILE_ORDER = ("product_id", LINE)
@@ -28,6 +29,13 @@ def read_lines(table: PublishedTable, edition: Edition) -> DataFrame:
     return table.read_folders(edition.folders, PARTITIONS).drop("settled")
 
 
+def write_lines(table: PublishedTable, lines: DataFrame, cutoff: date) -> Draft:
+    """Write lines that have their keys already, as few files to each folder."""
+    placed = gathered(with_partitions(lines, cutoff), PARTITIONS.names, [LINE])
+    in_order = placed.sortWithinPartitions(*PARTITIONS.names, *FILE_ORDER)
+    return table.write(in_order, PARTITIONS.names)
+
+
 def stored_in() -> Column:
     """The folder that a line was read from, as editions name it."""
     return F.regexp_extract("_metadata.file_path", "/(data/[^/]+/[^/]+/[^/]+)/[^/]+$", 1)

@@ -24,7 +24,6 @@ from tidemart.plans import gold, gold_layout
 from tidemart.plans.audit import Step
 from tidemart.plans.warehouse import Warehouse
 from tidemart.session import side_by_side
-from tidemart.sources.frames import gathered
 from tidemart.sources.inputs import InputTables
 from tidemart.sources.published import Edition
 from tidemart.sources.scratch import materialize_measured
@@ -126,13 +125,10 @@ class _Update:
         superseded = plan.where("action != 'inserted'").select(LINE)
         kept = join_unique(table.read_folders(counts["folders"]), superseded, LINE, "left_anti")
         entering = self._after(plan, "fact_key", LINE, self.published.notes["last_key"])
-        lines = union_all([kept, entering.drop("order_month")])
-        placed = gold_layout.with_partitions(lines, self.warehouse.cutoff(self.load_time))
-        partitions = gold_layout.PARTITIONS.names
-        arranged = gathered(placed, partitions, [LINE])
-        in_order = arranged.sortWithinPartitions(*partitions, *gold_layout.FILE_ORDER)
+        cutoff = self.warehouse.cutoff(self.load_time)
+        draft = gold_layout.write_lines(table, union_all([kept, entering]), cutoff)
         untouched = [name for name in self.published.folders if name not in counts["folders"]]
-        return [*untouched, *table.write(in_order, partitions).folders], counts
+        return [*untouched, *draft.folders], counts
 
     def _entering(self, offered: DataFrame, step: Step) -> DataFrame:
         """Of some silver lines, those that the star lacks or has with other amounts."""
@@ -171,19 +167,18 @@ class _Update:
     def _applied_silver(self) -> Edition:
         return self.warehouse.table(FACT_TABLE).edition(self.published.notes["silver_edition"])
 
-    def _new_folders(self, silver: Edition) -> list[str]:
-        return sorted(set(silver.folders) - set(self._applied_silver.folders))
-
     def _was_adopted_anew(self, silver: Edition) -> bool:
         return silver.notes.get("adopted") != self._applied_silver.notes.get("adopted")
 
     def _loaded_since(self, silver: Edition) -> list[DataFrame]:
         """The lines that later batches added or corrected, which lie in the folders they wrote."""
-        if not (folders := self._new_folders(silver)):
+        table, applied = self.warehouse.table(FACT_TABLE), self._applied_silver
+        later = map(table.edition, range(applied.number + 1, silver.number + 1))
+        first_batch = next((e.batch_id for e in later if e.batch_id != applied.batch_id), None)
+        folders = sorted(set(silver.folders) - set(applied.folders))
+        if first_batch is None or not folders:
             return []
-        lines = self.warehouse.table(FACT_TABLE).read_folders(folders)
-        applied = self._applied_silver.batch_id
-        return [lines if applied is None else lines.where(f"batch_id > {applied}")]
+        return [table.read_folders(folders).where(f"batch_id >= {first_batch}")]
 
 
 def _lines_of(

@@ -1,6 +1,8 @@
 """Occasional upkeep: repairing history, gathering small folders and finding unused ones."""
 
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator
+from datetime import datetime
 from itertools import islice
 
 from pyspark.sql import DataFrame
@@ -11,6 +13,8 @@ from tidemart.model.feeds import DIMENSIONS, FACT_TABLE, LOG_ORDER, TARGETS, Dim
 from tidemart.model.schemas import TEXT, columns
 from tidemart.operators.facts import ORDER, last_headers
 from tidemart.operators.history import repair_history
+from tidemart.plans import gold_layout
+from tidemart.plans.gold import STAR_FACT
 from tidemart.plans.silver_layout import write_clustered, write_versions
 from tidemart.plans.warehouse import TABLE_SCHEMAS, Warehouse
 from tidemart.session import side_by_side
@@ -63,6 +67,21 @@ def compact_silver(warehouse: Warehouse) -> None:
         _compact_companion(warehouse, owner, quarantine, lambda rows: rows.orderBy(*LOG_ORDER))
 
 
+def compact_star(warehouse: Warehouse, now: datetime) -> None:
+    """Gather the months to which updates have added folders. Surrogate keys stay as they are."""
+    table = warehouse.table(STAR_FACT)
+    stored = table.latest()
+    partitions = {name: name.removeprefix(written_folder(name)) for name in stored.folders}
+    counts = Counter(partitions.values())
+    if scattered := [name for name in stored.folders if counts[partitions[name]] > 1]:
+        with warehouse.audit.step(None, "maintenance.compact", table.name) as step:
+            lines = table.read_folders(scattered)
+            draft = gold_layout.write_lines(table, lines, warehouse.cutoff(now))
+            kept = sorted(set(stored.folders) - set(scattered))
+            table.publish([*kept, *draft.folders], stored.batch_id)
+            step.rows_read = draft.rows
+
+
 def recluster_fact(warehouse: Warehouse, by: str) -> None:
     """Rewrite the whole fact in its order-date ranges, keeping equal values of `by` together.
 
@@ -98,7 +117,9 @@ def _compact_companion(
             owner.take_companion(companion)
 
 
-def retired_folders(warehouse: Warehouse, keep_editions: int = KEPT_EDITIONS) -> list[str]:
+def retired_folders(
+    warehouse: Warehouse, keep_editions: int = KEPT_EDITIONS, only: Collection[str] | None = None
+) -> list[str]:
     """The data folders that neither any table's last `keep_editions` nor their companions use.
 
     They hold superseded editions and failed writes, and can be expired while no job is running.
@@ -121,17 +142,20 @@ def retired_folders(warehouse: Warehouse, keep_editions: int = KEPT_EDITIONS) ->
     return [
         (table.folder / folder).path
         for table in tables.values()
+        if only is None or table.name in only
         for folder in _unused(table, used[table.name])
     ]
 
 
-def expire(warehouse: Warehouse, keep_editions: int = KEPT_EDITIONS) -> list[str]:
+def expire(
+    warehouse: Warehouse, keep_editions: int = KEPT_EDITIONS, only: Collection[str] | None = None
+) -> list[str]:
     """Free the `retired_folders` that this process wrote itself, and return the others.
 
-    Call it between loads. The library removes nothing that another process made, so the rest is
-    left to the storage's own tools.
+    Call it between loads, or name `only` the tables that no load is writing. The library removes
+    nothing that another process made, so the rest is left to the storage's own tools.
     """
-    retired = retired_folders(warehouse, keep_editions)
+    retired = retired_folders(warehouse, keep_editions, only)
     return [path for path in retired if not remove_if_own(Location(warehouse.spark, path))]
 
 

@@ -20,6 +20,7 @@ def remove_if_own(folder: Location) -> bool:
     for depth in range(len(names), 0, -1):
         if "/".join(names[:depth]) in _made and ".." not in names[depth:]:
             folder.remove()
-            _made.discard(folder.path)
+            inside = [path for path in _made.copy() if path.startswith(f"{folder.path}/")]
+            _made.difference_update([folder.path, *inside])
             return True
     return False

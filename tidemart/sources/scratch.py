@@ -15,12 +15,15 @@ from tidemart.sources.own_folders import new_folder, remove_if_own
 _SCOPE = "tidemart.scratch.scope"
 
 
+def application_folder(spark: SparkSession) -> Location:
+    """This application's part of the shared folder that `spark.checkpoint.dir` names."""
+    return Location(spark, _shared_folder(spark)) / f"tidemart-{spark.sparkContext.applicationId}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new folder in the shared one that the session names in `spark.checkpoint.dir`."""
-    context = spark.sparkContext
-    of_application = Location(spark, _shared_folder(spark)) / f"tidemart-{context.applicationId}"
-    parent = context.getLocalProperty(_SCOPE) or of_application.path
-    return new_folder(Location(spark, parent), f"{purpose}-")
+    """A new folder in the application's, or in that of the enclosing `scratch_scope`."""
+    scope = spark.sparkContext.getLocalProperty(_SCOPE)
+    return new_folder(Location(spark, scope) if scope else application_folder(spark), f"{purpose}-")
 
 
 @contextmanager

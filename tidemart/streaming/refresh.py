@@ -13,7 +13,7 @@ from tidemart.model.feeds import EFFECTIVE, Feed
 from tidemart.plans.gold_update import update_star
 from tidemart.plans.maintenance import expire
 from tidemart.plans.refresh import load_pending_bronze
-from tidemart.plans.warehouse import Warehouse
+from tidemart.plans.warehouse import TABLE_SCHEMAS, Warehouse
 from tidemart.session import side_by_side
 from tidemart.sources.inputs import InputTables
 from tidemart.streaming.running import interleave, rows_of, start_in_batches
@@ -44,7 +44,7 @@ def start_refresh(
             load_pending_bronze(warehouse, batch, any_order=True)
             update_star(warehouse, lookups, batch.process_time, batch.id)
         if keep_editions is not None:
-            expire(warehouse, keep_editions)
+            expire(warehouse, keep_editions, only=TABLE_SCHEMAS)
 
     stream = interleave(changes).where(has_operation(EFFECTIVE))
     return start_in_batches(stream, apply, warehouse, "refresh", every)
