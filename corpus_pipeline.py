@@ -2,6 +2,9 @@
 
 Every stage takes `(spark, docs, sf_dir)`, where the folder holds the `labels` and `benchmark`
 tables. All but the last return the documents that they keep, unchanged.
+
+Repeated rows share their fate, further columns pass through whatever their names, texts of any
+length are read whole, and an empty table stays empty. The stages say what they do with nulls.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +20,10 @@ from tidemart.sources.scratch import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the texts that are in one of the corpus's languages; null and letterless ones go."""
+    """Keep the texts that are in one of the corpus's languages; null and letterless ones go.
+
+    The languages are learned from the rows that have a `lang`, so without any, nothing is kept.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
@@ -27,17 +33,23 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the smallest id of each group of near copies, and all rows without an id or words."""
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, as it is or with other values."""
+    """Drop the documents that hold a benchmark item, as it is or with other values.
+
+    Rows without an id or a text stay.
+    """
     return drop_contaminated(docs, find_leaks(docs, table(spark, sf_dir, "benchmark")))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `n_tokens`, the packed `token_ids`, and whether decoding them gives the text back."""
+    """Add `n_tokens`, the packed `token_ids`, and whether decoding them is `lossless`.
+
+    A null text has no tokens. Columns of these names are replaced, and one named `decoded` goes.
+    """
     encoded = bpe.encode(docs, default_tokenizer(), round_trip=True)
     return encoded.withColumn("lossless", F.expr("decoded = coalesce(text, '')")).drop("decoded")
 
