@@ -68,7 +68,8 @@ def rotate_perspectives(
     `system` is no participant and is always masked, so a dialogue of nothing else gives no row. A
     null speaker is called `unknown`, a null text is empty, and null conversation ids form one
     dialogue. Turns without a number come last, tied turns are all kept in a repeatable order, and a
-    row that is repeated in full counts once. Other columns are ignored.
+    row that is repeated in full counts once. Other columns are ignored. No text is shortened, and
+    an empty table gives no rows.
     """
     rows = turns.select(
         F.struct(F.col(conversation).alias("conv_id")).alias("dialogue"),

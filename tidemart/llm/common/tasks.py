@@ -1,6 +1,7 @@
 """Running numpy code inside Spark's tasks."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from pathlib import Path
@@ -15,12 +16,14 @@ from pyspark.sql.types import StructType
 
 import tidemart
 from tidemart.llm.common.arrays import as_numpy, bounds_of
-from tidemart.sources.scratch import scratch_folder
+from tidemart.sources.own_folders import new_folder
+from tidemart.sources.scratch import application_folder
 
 # How much text is worked on at once. Working memory is a small multiple of this, or of the longest
 # single text, however large Spark's Arrow batches are.
 SLICE_BYTES = 1 << 20
 LIBRARY_ARCHIVE = "tidemart-library.zip"
+_SHIPPING = threading.Lock()
 
 Computed = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -82,6 +85,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 def ship_library(spark: SparkSession) -> None:
     """Let the executors import this library, unless it came in an archive that was sent already."""
+    with _SHIPPING:
+        _ship_once(spark)
+
+
+def _ship_once(spark: SparkSession) -> None:
     context, package = spark.sparkContext, Path(tidemart.__file__).parent
     if not package.is_dir() or any(name.endswith(LIBRARY_ARCHIVE) for name in context.listFiles):
         return
@@ -89,7 +97,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    shared = scratch_folder(spark, "library") / LIBRARY_ARCHIVE
+    shared = new_folder(application_folder(spark), "library-") / LIBRARY_ARCHIVE
     shared.write_bytes(content.getvalue())
     context.addPyFile(shared.absolute())
 

@@ -50,6 +50,7 @@ def find_leaks(
 
     Rows with a null key or text match nothing, and neither do items under `min_item_tokens`, which
     can't be told from common phrases. Repeated rows count once, and other columns are ignored.
+    Texts of any length are searched whole, and if either table is empty there are no pairs.
     """
     items = _tokenized(benchmark, item_key, item_text).withColumnRenamed("id", "item_id")
     index = materialize(_item_windows(items, rules))

@@ -30,7 +30,8 @@ def near_duplicate_groups(
 
     A null or blank text has an empty set and no links. Rows with the same integer key are one
     document and get the same component. A row with a null key is linked with nothing and is kept,
-    with a null component. Other columns are ignored.
+    with a null component. Other columns are ignored. Texts of any length count whole, and an empty
+    table gives no rows.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), text_of(text).alias("text"))
     computed = with_computed(texts, [F.col("text")], FINGERPRINT, minhash.fingerprints)

@@ -141,7 +141,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
 
     A text that is null or has no letter gets `und` and 0, as do all texts if the model knows no
     language. A tie goes to the language that sorts first. Repeated rows are all scored, and input
-    columns of these two names are replaced.
+    columns of these two names are replaced. An empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "lang_pred string, lang_score double"

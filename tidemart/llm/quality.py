@@ -95,7 +95,8 @@ def clean_lines(
 
     Words are runs of anything but ASCII white space, and lines end at line feeds. Blank lines break
     no rule. A null text counts as empty: all figures are 0 and it isn't kept. Repeated rows are
-    judged alike, and input columns named like the following are replaced.
+    judged alike, texts of any length are read whole, an empty table stays empty, and input columns
+    named like the following are replaced.
 
     - `n_words`, `word_chars` (characters in words), `n_symbols`, `n_dup_lines` (lines with a word
       that equal an earlier one) and `n_repeat_words` (words within any three-word window that

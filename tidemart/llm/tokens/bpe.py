@@ -31,7 +31,7 @@ def encode(
     The ids are those of the `tokenizers` library without truncation, padding or extra special
     tokens. A null text counts as empty, repeated rows are all encoded, and nothing is shuffled.
     With `round_trip`, the same pass also decodes the ids into `decoded`. Input columns of these
-    names are replaced.
+    names are replaced. Texts of any length are encoded whole, and an empty table stays empty.
     """
     definition = share_definition(docs.sparkSession, tokenizer_file)
 

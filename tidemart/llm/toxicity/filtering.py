@@ -100,7 +100,8 @@ def with_toxicity(
 
     The score depends on the whole text and nothing else; a null text scores as an empty one. A
     score that equals the threshold is toxic, and a null or uncalibrated language has the threshold
-    0.5. Repeated rows are all scored, and input columns of these three names are replaced.
+    0.5. Repeated rows are all scored, and input columns of these three names are replaced. An empty
+    table stays empty.
     """
     threshold = model.threshold(F.col(language))
     verdict = {"toxicity_threshold": threshold, "is_toxic": F.col("toxicity") >= threshold}

@@ -31,7 +31,8 @@ def page_records(
     response, and the others are revisits that refer to it and have no payload.
 
     Null HTML is an empty payload and a null URL is `about:blank`. A page without a key is always a
-    response. Repeated rows give repeated records, and other columns are ignored.
+    response. Repeated rows give repeated records, and other columns are ignored. Payloads of any
+    size are stored whole, and no pages give no records.
     """
     payload = F.coalesce(F.col(html).cast("string"), F.lit("")).cast("binary")
     rows = pages.select(
