@@ -25,7 +25,7 @@ from tidemart.model.feeds import FEEDS, TARGETS
 from tidemart.operators.facts import LINE
 from tidemart.plans import gold
 from tidemart.plans.gold_update import update_star
-from tidemart.plans.maintenance import compact_star
+from tidemart.plans.maintenance import compact_star, expire
 from tidemart.plans.setup import adopt_silver
 from tidemart.plans.silver import load_table
 
@@ -122,3 +122,21 @@ def test_changed_lookups_and_calendars_reach_the_star(given, warehouse, inputs):
     assert star_lines(warehouse)[1].territory_id == 7
     update_star(replace(warehouse, calendar=Calendar.of_years(2020, 2022)), lookups, NOW, None)
     assert star_lines(warehouse).keys() == {1, 5}
+
+
+def test_a_deleted_customer_costs_only_the_file_that_holds_its_line(
+    given, warehouse, load, as_if_large
+):
+    lines = [line(n, date(2022, 3, 1), customer_id=1 + (n == 0)) for n in range(60)]
+    products, customers = [version(product(1))], [version(customer(1)), version(customer(2))]
+    inputs = given(silver_product=products, silver_customer=customers, silver_fact=lines)
+    adopt_silver(warehouse, inputs)
+    update_star(warehouse, inputs, NOW, None)
+    before = star_lines(warehouse)
+
+    update_star(warehouse, inputs, NOW, load(customer_cdc=[change(1, 2, customer(2))]))
+    assert expire(warehouse, keep_editions=1) == []
+    after = star_lines(warehouse)
+    moved = {key for key in before if key not in after or after[key].file != before[key].file}
+    assert moved == {key for key in before if before[key].file == before[0].file}
+    assert after.keys() == set(range(1, 60)) and len(moved) < 30

@@ -5,7 +5,9 @@ still be corrected lie apart from the settled ones. Files are sorted by product,
 statistics skip the parts that can't hold a wanted one.
 """
 
+from collections.abc import Collection
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,5 +39,12 @@ def write_lines(table: PublishedTable, lines: DataFrame, cutoff: date) -> Draft:
 
 
 def stored_in() -> Column:
-    """The folder that a line was read from, as editions name it."""
-    return F.regexp_extract("_metadata.file_path", "/(data/[^/]+/[^/]+/[^/]+)/[^/]+$", 1)
+    """The file that a line was read from, as an edition would name it."""
+    return F.regexp_extract("_metadata.file_path", "/(data(/[^/]+){4})$", 1)
+
+
+def without_files(table: PublishedTable, edition: Edition, files: Collection[str]) -> list[str]:
+    """What an edition names, with each folder that has one of `files` replaced by its others."""
+    touched = {name.rpartition("/")[0] for name in files}
+    listed = (table.folder.glob(f"{n}/*.parquet") if n in touched else [n] for n in edition.folders)
+    return [name for name in chain.from_iterable(listed) if name not in files]

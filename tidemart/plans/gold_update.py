@@ -83,7 +83,7 @@ class _Update:
         return {move: compared.where(f"action = '{move}'").select(natural) for move in moves}
 
     def fact(self, moved: Mapping[str, Mapping[str, DataFrame]]) -> None:
-        """Rewrite the folders that lose or correct a line; new lines go into new folders."""
+        """Rewrite the files that lose or correct a line; new lines go into new files."""
         silver = self.warehouse.table(FACT_TABLE).latest()
         table, notes = self.warehouse.table(gold.STAR_FACT), self.published.notes
         # A line stays without its territory, so the fact doesn't show which lines a new one has.
@@ -111,7 +111,7 @@ class _Update:
         all_lines = self.warehouse.table(FACT_TABLE).read(silver)
         offered = [*self._loaded_since(silver), *_lines_of(all_lines, moved, "inserted")]
         changes = [
-            lines.selectExpr(LINE, "folder", "'deleted' AS action")
+            lines.selectExpr(LINE, "file", "'deleted' AS action")
             for lines in _lines_of(self._stored_lines, moved, "deleted")
         ]
         if offered:
@@ -119,15 +119,15 @@ class _Update:
         if not changes:
             return list(self.published.folders), counts
         plan, counts = materialize_measured(
-            union_all(changes).distinct(), **_ACTIONS, folders="collect_set(folder)"
+            union_all(changes).distinct(), **_ACTIONS, files="collect_set(file)"
         )
 
         superseded = plan.where("action != 'inserted'").select(LINE)
-        kept = join_unique(table.read_folders(counts["folders"]), superseded, LINE, "left_anti")
+        kept = join_unique(table.read_folders(counts["files"]), superseded, LINE, "left_anti")
         entering = self._after(plan, "fact_key", LINE, self.published.notes["last_key"])
         cutoff = self.warehouse.cutoff(self.load_time)
         draft = gold_layout.write_lines(table, union_all([kept, entering]), cutoff)
-        untouched = [name for name in self.published.folders if name not in counts["folders"]]
+        untouched = gold_layout.without_files(table, self.published, set(counts["files"]))
         return [*untouched, *draft.folders], counts
 
     def _entering(self, offered: DataFrame, step: Step) -> DataFrame:
@@ -140,7 +140,7 @@ class _Update:
 
         amounts = f"struct({', '.join(CORRECTED)})"
         stored = narrow_to_keys(self._stored_lines, lines, LINE)
-        old = stored.selectExpr(LINE, "fact_key", "folder", f"{amounts} AS amounts")
+        old = stored.selectExpr(LINE, "fact_key", "file", f"{amounts} AS amounts")
         dimensions = (self.warehouse[f"gold_dim_{entity}"] for entity in _KEYED)
         return (
             star.keyed_lines(lines, *dimensions, calendar)
@@ -160,8 +160,8 @@ class _Update:
     @cached_property
     def _stored_lines(self) -> DataFrame:
         lines = self.warehouse.table(gold.STAR_FACT).read(self.published)
-        folder = gold_layout.stored_in() if self.published.folders else F.expr("string(NULL)")
-        return lines.withColumn("folder", folder)
+        file = gold_layout.stored_in() if self.published.folders else F.expr("string(NULL)")
+        return lines.withColumn("file", file)
 
     @cached_property
     def _applied_silver(self) -> Edition:

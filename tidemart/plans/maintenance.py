@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from datetime import datetime
 from itertools import islice
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tidemart.plans.warehouse import TABLE_SCHEMAS, Warehouse
 from tidemart.session import side_by_side
 from tidemart.sources.location import Location
 from tidemart.sources.own_folders import remove_if_own
-from tidemart.sources.published import PublishedTable, written_folder
+from tidemart.sources.published import PublishedTable, partition_value
 
 # Enough editions for readers that are still under way.
 KEPT_EDITIONS = 10
@@ -68,10 +69,13 @@ def compact_silver(warehouse: Warehouse) -> None:
 
 
 def compact_star(warehouse: Warehouse, now: datetime) -> None:
-    """Gather the months to which updates have added folders. Surrogate keys stay as they are."""
+    """Gather the months that updates have left in pieces. Surrogate keys stay as they are."""
     table = warehouse.table(STAR_FACT)
     stored = table.latest()
-    partitions = {name: name.removeprefix(written_folder(name)) for name in stored.folders}
+    partitions = {
+        name: tuple(partition_value(name, column) for column in gold_layout.PARTITIONS.names)
+        for name in stored.folders
+    }
     counts = Counter(partitions.values())
     if scattered := [name for name in stored.folders if counts[partitions[name]] > 1]:
         with warehouse.audit.step(None, "maintenance.compact", table.name) as step:
@@ -160,10 +164,12 @@ def expire(
 
 
 def _unused(table: PublishedTable, used: set[str]) -> Iterator[str]:
-    """The writes that nothing uses, and the unused partitions of the others."""
-    depths = {written_folder(folder): folder.count("=") for folder in used}
-    for written in table.written_folders():
-        if written not in depths:
-            yield written
-        else:
-            yield from sorted(set(table.folder.glob(written + "/*=*" * depths[written])) - used)
+    """The writes that nothing uses, and the unused partitions and files of the others."""
+    partly_used = {str(parent) for name in used for parent in PurePosixPath(name).parents}
+    pending = table.written_folders()
+    while pending:
+        name = pending.pop()
+        if name in partly_used and name not in used:
+            pending += table.folder.glob(f"{name}/[^_.]*")
+        elif name not in used:
+            yield name

@@ -3,7 +3,7 @@
 A job writes to a new folder and then publishes an *edition*: a small file that names the folders
 which now make up the table. Readers follow the latest edition, so they never see a write that is
 under way or has failed, and a job may read the table that it is replacing. An edition can keep
-folders of the one before, so a job rewrites only the partitions that it changes.
+folders or single files of the one before, so a job rewrites only the parts that it changes.
 
 Each table takes one writer at a time. No file is ever overwritten.
 """
@@ -64,11 +64,6 @@ def partition_value(folder: str, column: str) -> str | None:
     return {name: value for name, equals, value in pairs if equals}.get(column)
 
 
-def written_folder(folder: str) -> str:
-    """The folder of the write that a folder of an edition came from: itself, or one above it."""
-    return "/".join(name for name in folder.split("/") if "=" not in name)
-
-
 @dataclass(frozen=True)
 class PublishedTable:
     """A table in a folder of its own. Until something is published, it reads as empty."""
