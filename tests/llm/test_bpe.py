@@ -12,12 +12,12 @@ from tidemart.llm.common.texts import Texts
 from tidemart.llm.queries import bpe_round_trip, table
 from tidemart.llm.tokens import bpe, fragments
 from tidemart.llm.tokens.pretokens import Pretokens
-from tidemart.llm.tokens.vocabulary import vocabulary_of
+from tidemart.llm.tokens.vocabulary import Definition
 
 
 @pytest.fixture(scope="module")
 def encoder(definition):
-    return bpe.ForcedBoundaryEncoder(vocabulary_of(definition))
+    return bpe.ForcedBoundaryEncoder(Definition(definition))
 
 
 def encoded(encoder, texts):

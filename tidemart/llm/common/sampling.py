@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.llm.common.arrays import dense_ids
 from tidemart.operators.joins import join_lookup
 from tidemart.sources.scratch import materialize
 
@@ -46,12 +45,11 @@ def bounded_sample(
         .selectExpr("rank", "label", "coalesce(text, '') AS text")
         .where(F.octet_length("text") <= LARGEST_TEXT_SHARE * bound.text_bytes)
     )
-    candidates = materialize(found.distinct()).withColumn("size", F.octet_length("text"))
+    distinct = found.groupBy("text").agg(F.expr("min(struct(rank, label)) AS first"))
+    candidates = materialize(distinct.selectExpr("text", "first.*", "octet_length(text) AS size"))
 
     sizes = candidates.select("rank", "size").orderBy("rank", "size").take(bound.rows)
     fitting = int(np.sum(np.cumsum([row.size for row in sizes]) <= bound.text_bytes))
-    first = candidates.orderBy("rank", "size", "text", "label").limit(fitting)
+    first = candidates.orderBy("rank", "size", "text").limit(fitting)
     sample = first.select("text", "label").toArrow()
-    sampled = sample["text"].combine_chunks()
-    _, distinct = np.unique(dense_ids(sampled), return_index=True)
-    return sampled.take(distinct), sample["label"].to_numpy()[distinct]
+    return sample["text"].combine_chunks(), sample["label"].to_numpy()

@@ -16,12 +16,15 @@ from pyspark.sql.types import StructType
 
 import tidemart
 from tidemart.llm.common.arrays import as_numpy, bounds_of
+from tidemart.llm.common.memory import release_memory
 from tidemart.sources.own_folders import new_folder
 from tidemart.sources.scratch import application_folder
 
 # How much text is worked on at once. Working memory is a small multiple of this, or of the longest
 # single text, however large Spark's Arrow batches are.
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 LIBRARY_ARCHIVE = "tidemart-library.zip"
 _SHIPPING = threading.Lock()
 
@@ -45,7 +48,7 @@ def with_computed(
     `compute` gets an Arrow array per input, sliced by the size of the first. Only the inputs travel
     to Python; all other columns stay in the JVM.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
@@ -57,6 +60,7 @@ def with_computed(
         for batch in batches:
             for part in slices(batch.field(0), slice_bytes):
                 yield as_struct(compute(*batch[part].flatten()))
+        release_memory()
 
     # The mark keeps the optimizer from running the function a second time for a later filter.
     function = F.arrow_udf(compute_batches, struct).asNondeterministic()
@@ -83,13 +87,16 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library, unless it came in an archive that was sent already."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors, and keep Arrow batches small unless a size is set."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     with _SHIPPING:
-        _ship_once(spark)
+        _ship_library(spark)
 
 
-def _ship_once(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
+    """A library that doesn't lie in a folder came in an archive, which was sent already."""
     context, package = spark.sparkContext, Path(tidemart.__file__).parent
     if not package.is_dir() or any(name.endswith(LIBRARY_ARCHIVE) for name in context.listFiles):
         return

@@ -6,7 +6,7 @@ places along the ring, gives any of them.
 """
 
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +51,7 @@ class CirculantMinHash:
         return [_distinct(shingles[at : at + n]) for at, n in zip(starts[:-1], counts, strict=True)]
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
-        scatter, shifted = _permutations(self.ring_bits, self.bands * self.band_width, self.seed)
+        scatter, shifted = self._permutations
         places = scatter[shingles >> np.uint64(64 - self.ring_bits)]
         least = np.full(shifted.shape[1], len(scatter), np.uint32)
         for start in range(0, len(places), SHINGLES_PER_PASS):
@@ -77,14 +77,14 @@ class CirculantMinHash:
         bounds = bounds_of([len(shingles) for shingles in sets])
         return {"shingles": as_lists(np.concatenate(sets).view(np.int64), bounds)}
 
-
-@lru_cache(maxsize=1)
-def _permutations(ring_bits: int, coordinates: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first permutation, and a view of the second with its value at place i + k in [i, k]."""
-    random = np.random.RandomState(seed)
-    first, second = (random.permutation(1 << ring_bits).astype(np.uint32) for _ in range(2))
-    ring = np.pad(second, (0, coordinates - 1), "wrap")
-    return first, sliding_window_view(ring, coordinates)
+    @cached_property
+    def _permutations(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first, and a view of the second that has its value at place i + k in [i, k]."""
+        random = np.random.RandomState(self.seed)
+        places = np.arange(1 << self.ring_bits, dtype=np.uint32)
+        first, second = random.permutation(places), random.permutation(places)
+        coordinates = self.bands * self.band_width
+        return first, sliding_window_view(np.pad(second, (0, coordinates - 1), "wrap"), coordinates)
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:

@@ -1,5 +1,7 @@
 """Grouping the documents whose shingle sets are nearly the same."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,11 @@ def near_duplicate_groups(
     table gives no rows.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), text_of(text).alias("text"))
-    computed = with_computed(texts, [F.col("text")], FINGERPRINT, minhash.fingerprints)
+    # As a broadcast value, a fresh copy draws its permutations once per worker.
+    shared = docs.sparkSession.sparkContext.broadcast(replace(minhash))
+    computed = with_computed(
+        texts, [F.col("text")], FINGERPRINT, lambda batch: shared.value.fingerprints(batch)
+    )
     fingerprints = materialize(computed.drop("text"))
 
     linkable = fingerprints.where("size > 0 AND id IS NOT NULL")

@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.llm.common.arrays import as_numpy, bounds_of, owners
+from tidemart.llm.common.memory import release_memory
 from tidemart.llm.common.sampling import SampleBound, bounded_sample
 from tidemart.llm.common.tasks import Computed, text_of, with_computed
 from tidemart.llm.common.texts import Texts
 
 UNDETERMINED = "und"
-TEXTS_PER_PRODUCT = 64
+TEXTS_PER_PRODUCT = 32
 # The multiplier of Fibonacci hashing on 32 bits.
 GOLDEN_RATIO = np.uint32(0x9E3779B1)
 # What the answer "none of these" scores, so that a text unlike all landmarks gets no confidence.
@@ -114,26 +115,33 @@ def fit_language_model(
         F.col(language).cast("string").alias("label"),
     )
     labels = rows.select("id", "label").dropna()
-    return solve(*bounded_sample(rows.drop("label"), labels, settings.sample), settings)
+    model = solve(*bounded_sample(rows.drop("label"), labels, settings.sample), settings)
+    release_memory()
+    return model
 
 
 def solve(texts: pa.Array, labels: np.ndarray, settings: LanguageSettings) -> LanguageModel:
     """Fit the regressions on texts in random order, whose languages take turns as landmarks."""
     kernel = settings.kernel
     languages, numbers = np.unique(labels, return_inverse=True)
+    weights = np.zeros((1 << kernel.hash_bits, len(languages)), np.float32)
     if not len(languages):
-        return LanguageModel(kernel, languages, np.zeros((1 << kernel.hash_bits, 0), np.float32))
+        return LanguageModel(kernel, languages, weights)
     if len(languages) > settings.landmarks:
         raise ValueError(f"{len(languages)} languages need at least as many landmarks")
     targets = np.eye(len(languages))[numbers]
     turn = (targets.cumsum(axis=0) * targets).sum(axis=1)
     chosen = np.argsort(turn, kind="stable")[: settings.landmarks]
-    landmarks = np.vstack(list(kernel.features(texts.take(chosen))))
+    # Only the n-grams that some landmark has can add to a similarity.
+    known = np.any([block.any(axis=0) for block in kernel.features(texts.take(chosen))], axis=0)
+    landmarks = np.vstack([block[:, known] for block in kernel.features(texts.take(chosen))])
 
-    similarities = np.vstack([block @ landmarks.T for block in kernel.features(texts)], dtype=float)
+    products = [block.compress(known, axis=1) @ landmarks.T for block in kernel.features(texts)]
+    similarities = np.vstack(products, dtype=float)
     system = similarities.T @ similarities + settings.ridge * similarities[chosen]
     coefficients = np.linalg.lstsq(system, similarities.T @ targets, rcond=1e-10)[0]
-    return LanguageModel(kernel, languages, landmarks.T @ coefficients.astype(np.float32))
+    weights[known] = landmarks.T @ coefficients.astype(np.float32)
+    return LanguageModel(kernel, languages, weights)
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

@@ -7,7 +7,6 @@ them are merged independently, each distinct one once, and their ids are concate
 
 import heapq
 import struct
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -18,9 +17,9 @@ from pyspark.sql import functions as F
 from tidemart.llm.common.arrays import as_binary, as_lists, from_binary, places
 from tidemart.llm.common.tasks import Computed, text_of, with_computed
 from tidemart.llm.common.texts import Texts
-from tidemart.llm.tokens.fragments import TOKEN_SLICE_BYTES, FragmentEncoder
+from tidemart.llm.tokens.fragments import FragmentEncoder
 from tidemart.llm.tokens.pretokens import Pretokens
-from tidemart.llm.tokens.vocabulary import ID_TYPE, Vocabulary, share_definition, vocabulary_of
+from tidemart.llm.tokens.vocabulary import ID_TYPE, Definition, share_definition
 
 
 def encode(
@@ -36,13 +35,13 @@ def encode(
     definition = share_definition(docs.sparkSession, tokenizer_file)
 
     def compute(texts: pa.Array) -> Computed:
-        encoder = _encoder_of(definition.value)
+        encoder = definition.value.built(ForcedBoundaryEncoder)
         ids, bounds = encoder.encode(Texts(texts))
         decoded = {"decoded": encoder.vocabulary.decode(ids, bounds)} if round_trip else {}
         return {"n_tokens": np.diff(bounds), "token_ids": as_binary(ids, bounds), **decoded}
 
     schema = "n_tokens long, token_ids binary" + (", decoded string" if round_trip else "")
-    return with_computed(docs, [text_of(text)], schema, compute, TOKEN_SLICE_BYTES)
+    return with_computed(docs, [text_of(text)], schema, compute)
 
 
 def decode(rows: DataFrame, tokenizer_file: str, token_ids: str = "token_ids") -> DataFrame:
@@ -53,7 +52,7 @@ def decode(rows: DataFrame, tokenizer_file: str, token_ids: str = "token_ids") -
     definition = share_definition(rows.sparkSession, tokenizer_file)
 
     def compute(packed: pa.Array) -> Computed:
-        return {"decoded": vocabulary_of(definition.value).decode(*from_binary(packed, ID_TYPE))}
+        return {"decoded": definition.value.vocabulary.decode(*from_binary(packed, ID_TYPE))}
 
     return with_computed(rows, [F.col(token_ids)], "decoded string", compute)
 
@@ -68,8 +67,8 @@ def unpack_ids(rows: DataFrame, token_ids: str = "token_ids") -> DataFrame:
 
 
 class ForcedBoundaryEncoder:
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
+    def __init__(self, definition: Definition):
+        self.vocabulary = vocabulary = definition.vocabulary
         data, bounds = from_binary(vocabulary.spellings.take(vocabulary.merged_ids))
         self._never_joined = np.ones(1 << 16, bool)
         self._never_joined[_byte_pairs(data)[places(bounds)[1:] > 0]] = False
@@ -114,10 +113,5 @@ class ForcedBoundaryEncoder:
         return [token for token in ids if token is not None]
 
 
-@lru_cache(maxsize=1)
-def _encoder_of(definition: str) -> ForcedBoundaryEncoder:
-    return ForcedBoundaryEncoder(vocabulary_of(definition))
-
-
 def _byte_pairs(data: np.ndarray) -> np.ndarray:
     return data[:-1].astype(np.uint16) << 8 | data[1:]

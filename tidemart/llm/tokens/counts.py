@@ -21,7 +21,7 @@ from tidemart.llm.common.texts import Texts
 from tidemart.llm.tokens.fragments import TOKEN_SLICE_BYTES, library_encoder
 from tidemart.llm.tokens.pretokens import PATTERN_CONTEXT, WHITE_SPACE, Pretokens
 from tidemart.llm.tokens.segment_tree import CHARACTERS, TOKENS, SegmentTree
-from tidemart.llm.tokens.vocabulary import share_definition, vocabulary_of
+from tidemart.llm.tokens.vocabulary import Definition, share_definition
 
 PRETOKENS_PER_LEAF = 16
 # Edited leaves may grow to this many times their first size before the tree gets more of them.
@@ -60,7 +60,7 @@ def apply_edits(
     definition = share_definition(indexed.sparkSession, tokenizer_file)
 
     def compute(texts: pa.Array, trees: pa.Array, edit_lists: pa.Array) -> Computed:
-        added = vocabulary_of(definition.value).added
+        added = definition.value.vocabulary.added
         context = PATTERN_CONTEXT + max(map(len, added), default=0)
         rows = zip(as_numpy(texts), as_numpy(trees), edit_lists.to_pylist(), strict=True)
         documents = [_Document(*row, context) for row in rows]
@@ -139,14 +139,14 @@ def _spliced(text: str, start: int, stop: int, edits: list[tuple[int, int, str]]
     return "".join([*parts, text[start:stop]])
 
 
-def _leaves(strings: pa.Array, definition: str, room: np.ndarray | int = 0) -> Iterator[np.ndarray]:
+def _leaves(strings: pa.Array, definition: Definition, room: np.ndarray | int = 0) -> Iterator[np.ndarray]:
     """Encode texts, and share each evenly among leaves: as many as its `room`, if that suffices.
 
     A leaf never ends in white space, whose cuts depend on what follows it. So any run of leaves has
     the same tokens alone as within its text.
     """
     texts = Texts(strings)
-    pretokens = Pretokens(texts, vocabulary_of(definition).added)
+    pretokens = Pretokens(texts, definition.vocabulary.added)
     may_start = pretokens.cuts & np.append(True, pretokens.kinds != WHITE_SPACE)
     may_start[texts.bounds] = True
     starts = np.flatnonzero(may_start[:-1])
@@ -160,7 +160,7 @@ def _leaves(strings: pa.Array, definition: str, room: np.ndarray | int = 0) -> I
     chosen = start_bounds[owner] + places(leaf_bounds) * available[owner] // counts[owner]
     byte_bounds = np.append(starts[chosen], len(texts.data))
 
-    _, token_bounds = library_encoder(definition).encode(texts, pretokens.cuts, byte_bounds)
+    _, token_bounds = definition.built(library_encoder).encode(texts, pretokens.cuts, byte_bounds)
     characters = pc.utf8_length(as_binary(texts.data, byte_bounds).view(pa.large_string()))
     leaves = np.column_stack([as_numpy(characters), np.diff(token_bounds)])
     return (leaves[first:stop] for first, stop in pairwise(leaf_bounds))

@@ -1,7 +1,7 @@
 """Encoding texts fragment by fragment, each distinct fragment only once."""
 
 from collections.abc import Callable
-from functools import lru_cache, partial
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -11,10 +11,10 @@ from tokenizers import Tokenizer
 
 from tidemart.llm.common.arrays import as_binary, as_numpy, bounds_of, from_binary
 from tidemart.llm.common.texts import Texts
-from tidemart.llm.tokens.vocabulary import ID_TYPE, vocabulary_of
+from tidemart.llm.tokens.vocabulary import ID_TYPE, Definition
 
-# Larger slices repeat more of their fragments.
-TOKEN_SLICE_BYTES = 4 << 20
+# Larger slices repeat more of their fragments, so this takes in a whole Arrow batch.
+TOKEN_SLICE_BYTES = 5 << 20
 WORDS_PER_CALL = 256
 MEMO_BYTES = 40 << 20
 MEMO_CHUNKS = 64
@@ -60,10 +60,9 @@ class FragmentEncoder:
         return pa.concat_arrays([*remembered.chunks, encoded]).take(order)
 
 
-@lru_cache(maxsize=1)
-def library_encoder(definition: str) -> FragmentEncoder:
+def library_encoder(definition: Definition) -> FragmentEncoder:
     """An encoder of whole pre-tokens that gets their ids from the `tokenizers` library."""
-    tokenizer, lengths = Tokenizer.from_str(definition), vocabulary_of(definition).lengths
+    tokenizer, lengths = Tokenizer.from_str(definition.text), definition.vocabulary.lengths
     tokenizer.no_truncation()
     tokenizer.no_padding()
     encode = partial(tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)

@@ -19,13 +19,13 @@ from pyspark.sql.types import StructType
 
 from tidemart.llm.common.arrays import as_binary, from_binary
 from tidemart.llm.common.files import attempt_name, resolve
-from tidemart.llm.common.tasks import ship_library, slices, text_of
+from tidemart.llm.common.tasks import prepare_workers, slices, text_of
 from tidemart.llm.common.texts import Texts
 from tidemart.llm.tokens.fragments import TOKEN_SLICE_BYTES, library_encoder
 from tidemart.llm.tokens.grammar import compress
 from tidemart.llm.tokens.pretokens import Pretokens
 from tidemart.llm.tokens.shard_format import Shard
-from tidemart.llm.tokens.vocabulary import ID_TYPE, share_definition, vocabulary_of
+from tidemart.llm.tokens.vocabulary import ID_TYPE, Definition, share_definition
 from tidemart.operators.ordering import with_running_totals
 from tidemart.session import shuffle_partitions
 from tidemart.sources.location import Location
@@ -62,12 +62,12 @@ class TokenShards:
         """
         if (self._location / "manifest").exists():
             raise FileExistsError(f"{self.folder} holds token shards already")
-        ship_library(self.spark)
+        prepare_workers(self.spark)
         definition = share_definition(self.spark, tokenizer_file)
         data_folder = (self._location / "data").absolute()
 
         def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            alphabet = max(len(vocabulary_of(definition.value)), end_id + 1)
+            alphabet = max(len(definition.value.vocabulary), end_id + 1)
             groups = _regrouped(_tokenized(batches, definition.value, end_id), shard_tokens)
             return _write_file(data_folder, (_compressed(group, alphabet) for group in groups))
 
@@ -124,7 +124,7 @@ class TokenShards:
     def _read(
         self, shards: DataFrame, read: Callable[[Shard, int], dict], schema: str
     ) -> DataFrame:
-        ship_library(self.spark)
+        prepare_workers(self.spark)
         data_folder = (self._location / "data").absolute()
         arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -144,9 +144,9 @@ class TokenShards:
 
 
 def _tokenized(
-    batches: Iterable[pa.RecordBatch], definition: str, end_id: int
+    batches: Iterable[pa.RecordBatch], definition: Definition, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder, added = library_encoder(definition), vocabulary_of(definition).added
+    encoder, added = definition.built(library_encoder), definition.vocabulary.added
     for batch in batches:
         for part in slices(batch["text"], TOKEN_SLICE_BYTES):
             texts = Texts(batch["text"][part])

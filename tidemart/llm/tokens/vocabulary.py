@@ -1,9 +1,11 @@
 """The tokens and merges of a byte-level BPE tokenizer, read from its JSON definition."""
 
 import json
-from functools import lru_cache
+from collections.abc import Callable
+from functools import cached_property
 from itertools import product
 from pathlib import Path
+from typing import Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,8 @@ from tidemart.llm.common.arrays import as_binary, as_numpy, from_binary
 # How token ids are packed into binary columns: little-endian, unsigned, 32 bits.
 ID_TYPE = np.dtype("<u4")
 
+Built = TypeVar("Built")
+
 
 class Vocabulary:
     """What each id spells, which pairs merge, and the `added` tokens that are matched verbatim."""
@@ -46,16 +50,30 @@ class Vocabulary:
         return [text.decode(errors="replace") for text in texts]
 
 
-@lru_cache(maxsize=1)
-def vocabulary_of(definition: str) -> Vocabulary:
-    return Vocabulary(definition)
+class Definition:
+    """A tokenizer's JSON `text`, and whatever has been built from it.
+
+    As a broadcast value it outlasts a worker's tasks for as long as they use it, and no longer.
+    """
+
+    def __init__(self, text: str):
+        self.text, self._built = text, {}
+
+    @cached_property
+    def vocabulary(self) -> Vocabulary:
+        return Vocabulary(self.text)
+
+    def built(self, build: Callable[[Self], Built]) -> Built:
+        if build not in self._built:
+            self._built[build] = build(self)
+        return self._built[build]
 
 
 def share_definition(spark: SparkSession, tokenizer_file: str) -> Broadcast:
-    """The content of a tokenizer file for the executors, which needn't have the file."""
+    """The `Definition` in a tokenizer file for the executors, which needn't have the file."""
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     _check_supported(json.loads(definition))
-    return spark.sparkContext.broadcast(definition)
+    return spark.sparkContext.broadcast(Definition(definition))
 
 
 def _bytes_by_character() -> dict[str, int]:

@@ -4,10 +4,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import chain
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemart.llm.common.memory import release_memory
 from tidemart.llm.common.sampling import SampleBound, bounded_sample
 from tidemart.llm.common.tasks import text_of, with_computed
 from tidemart.llm.toxicity.network import Network, NetworkSettings, train
@@ -60,8 +60,9 @@ def fit_toxicity_model(
     flagged = with_id_flags(texts, marks, "id", known="label IN (0, 1)", toxic="label = 1")
     labelled = flagged.where("known").withColumn("label", F.col("toxic").cast("int"))
 
-    sample, targets = bounded_sample(texts, labelled.select("id", "label"), settings.sample)
-    network = train(sample, targets.astype(np.int64), settings.network)
+    known = labelled.select("id", "label")
+    network = train(*bounded_sample(texts, known, settings.sample), settings.network)
+    release_memory()
     scored = _with_score(labelled, network, "text")
     return ToxicityModel(network, calibrate(scored, settings.min_calibration_texts))
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tidemart.llm.common.arrays import bounds_of, owners, scrambled
+from tidemart.llm.common.tasks import SLICE_BYTES, slices
 from tidemart.llm.common.texts import Texts, byte_set, hashed
 
 # Words are runs of ASCII letters and digits and of all other scripts, without these marks at the
@@ -70,6 +71,15 @@ class Sequences:
         padded[np.arange(len(words.ids)) + padding * (2 * owners(words.bounds) + 1)] = words.ids
         return cls((salted % settings.table_rows).astype(np.int32), padded, bounds)
 
+    @classmethod
+    def joined(cls, parts: list[Self]) -> Self:
+        """Sequences that were made apart, as one."""
+        firsts = bounds_of([len(part.rows) for part in parts]).tolist()
+        words = [np.where(part.words < 0, -1, part.words + n) for part, n in zip(parts, firsts)]
+        lengths = np.concatenate([np.diff(part.bounds) for part in parts])
+        rows = np.concatenate([part.rows for part in parts])
+        return cls(rows, np.concatenate(words), bounds_of(lengths))
+
     def take(self, texts: np.ndarray) -> Self:
         """Some of the texts, with only their own words."""
         parts = [self.words[self.bounds[text] : self.bounds[text + 1]] for text in texts]
@@ -173,7 +183,8 @@ def train(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> Net
     network = Network(settings)
     if not len(texts):
         return network
-    examples = Sequences.of(texts, settings)
+    parts = slices(texts, SLICE_BYTES)
+    examples = Sequences.joined([Sequences.of(texts[part], settings) for part in parts])
     own_rows = [np.unique(examples.take([text]).rows) for text in range(len(texts))]
     seen = np.zeros((2, settings.table_rows))
     prior = PRIOR_TEXTS * (np.bincount(labels, minlength=2) + 1) / (len(labels) + 2)

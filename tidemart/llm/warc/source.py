@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructType
 
 from tidemart.llm.common.files import attempt_name, resolve
-from tidemart.llm.common.tasks import ship_library
+from tidemart.llm.common.tasks import prepare_workers
 from tidemart.llm.warc import columns
 from tidemart.llm.warc.records import DamagedArchive, Record, gzip_member, scan
 from tidemart.sources.location import Location
@@ -49,7 +49,7 @@ COMPARISONS = {
 
 def register(spark: SparkSession) -> None:
     """Make `format("warc")` known to the session, and let it push filters to Python sources."""
-    ship_library(spark)
+    prepare_workers(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
 
