@@ -52,6 +52,15 @@ def materialize_measured(rows: DataFrame, **metrics: str) -> tuple[DataFrame, di
     return read_parquet(spark, rows.schema, [folder]), measured
 
 
+def materialize_tidily(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like `materialize` for the frame that `build` returns, removing the scratch that it made."""
+    folder = scratch_folder(spark, "rows").path
+    with scratch_scope(spark):
+        rows = build()
+        write_parquet(rows, folder)
+    return read_parquet(spark, rows.schema, [folder])
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
