@@ -41,7 +41,7 @@ class NetworkSettings:
     texts_per_step: int = 32
     learning_rate: float = 0.1
     filter_learning_rate: float = 0.01
-    embedding_learning_rate: float = 0.5
+    embedding_learning_rate: float = 2.0
     seed: int = 0
 
 
@@ -176,9 +176,9 @@ def train(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> Net
     """Fit by backpropagation: AdaGrad for the dense weights and plain descent for the table.
 
     Max pooling teaches only the winning windows, so from random vectors the network would learn its
-    texts by heart. The table's first dimension is therefore counted instead of learned: it tells
-    how much more often a row occurs under label 1. A batch sees these counts without its own share,
-    as new texts will.
+    texts by heart. The table's first dimension therefore starts from counted evidence: how much
+    more often a row occurs under label 1. A batch sees these counts without its own share, as new
+    texts will.
     """
     network = Network(settings)
     if not len(texts):
@@ -193,18 +193,20 @@ def train(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> Net
         for text in chosen:
             seen[labels[text], own_rows[text]] += sign
 
-    def set_evidence(rows: np.ndarray | slice) -> None:
+    def evidence(rows: np.ndarray | slice) -> np.ndarray:
         clean, toxic = (np.log1p(seen[label, rows] / prior[label]) for label in (0, 1))
-        network.table[rows, 0] = toxic - clean
+        return toxic - clean
 
     count(range(len(texts)), 1)
     squares = {}
     for chosen in _batches(len(texts), settings):
         batch = examples.take(chosen)
         count(chosen, -1)
-        set_evidence(batch.rows)
-        count(chosen, 1)
+        learned = network.table[batch.rows, 0]
+        network.table[batch.rows, 0] = learned + evidence(batch.rows)
         slopes = network.gradients(batch, labels[chosen])
+        network.table[batch.rows, 0] = learned
+        count(chosen, 1)
         by_word = slopes.pop("words") * settings.embedding_learning_rate
         moved = by_word.any(axis=1)
         np.subtract.at(network.table, batch.rows[moved], by_word[moved, None])
@@ -212,7 +214,7 @@ def train(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> Net
             squares[name] = squares.get(name, 1e-3) + slope**2
             rate = settings.filter_learning_rate if name == "filters" else settings.learning_rate
             getattr(network, name)[...] -= rate * slope / np.sqrt(squares[name])
-    set_evidence(slice(None))
+    network.table[:, 0] += evidence(slice(None))
     return network
 
 
