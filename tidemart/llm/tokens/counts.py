@@ -5,7 +5,7 @@ pre-tokenizer's cuts only within a few characters of itself, so only the leaves
 context are encoded again, and only the sums above them change.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import pairwise
 
@@ -26,6 +26,7 @@ from tidemart.llm.tokens.vocabulary import Definition, share_definition
 PRETOKENS_PER_LEAF = 16
 # Edited leaves may grow to this many times their first size before the tree gets more of them.
 LEAF_GROWTH = 4
+INDEX = "n_tokens long, token_tree binary"
 
 
 def with_token_index(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
@@ -37,32 +38,34 @@ def with_token_index(docs: DataFrame, tokenizer_file: str, text: str = "text") -
     definition = share_definition(docs.sparkSession, tokenizer_file)
 
     def compute(texts: pa.Array) -> Computed:
-        return _described([SegmentTree.of(leaves) for leaves in _leaves(texts, definition.value)])
+        return _described(_trees(texts, [None] * len(texts), definition.value))
 
-    schema = "n_tokens long, token_tree binary"
-    return with_computed(docs, [text_of(text)], schema, compute, TOKEN_SLICE_BYTES)
+    return with_computed(docs, [text_of(text)], INDEX, compute, TOKEN_SLICE_BYTES)
 
 
 def apply_edits(
-    indexed: DataFrame, tokenizer_file: str, text: str = "text", edits: str = "edits"
+    docs: DataFrame, tokenizer_file: str, text: str = "text", edits: str = "edits"
 ) -> DataFrame:
     """Edit the texts, and bring their `n_tokens` and `token_tree` up to date without a shuffle.
 
     `edits` is an array of structs that put `replacement` in place of the characters from `start` up
-    to `stop`, counted from 0 in the text as it is. Also added is `reencoded_chars`, the work it
-    took.
+    to `stop`, counted from 0 in the text as it is. Also added are `n_tokens_before` the edits, and
+    `reencoded_chars`, the work that they took.
 
     Edits apply in the order of their ranges, and of the array where those tie. Ranges are cut to
     the text and to what earlier edits left of it. A null edit or start does nothing, a null stop
     inserts, and a null replacement deletes. A null text is edited as an empty one. A row without a
-    tree, or with that of a text of another length, is encoded whole.
+    tree, or with that of a text of another length, is indexed first. Repeated rows are each edited,
+    input columns named like the added ones are replaced, and an empty table stays empty.
     """
-    definition = share_definition(indexed.sparkSession, tokenizer_file)
+    definition = share_definition(docs.sparkSession, tokenizer_file)
 
-    def compute(texts: pa.Array, trees: pa.Array, edit_lists: pa.Array) -> Computed:
+    def compute(texts: pa.Array, stored: pa.Array, edit_lists: pa.Array) -> Computed:
         added = definition.value.vocabulary.added
         context = PATTERN_CONTEXT + max(map(len, added), default=0)
-        rows = zip(as_numpy(texts), as_numpy(trees), edit_lists.to_pylist(), strict=True)
+        trees = _trees(texts, as_numpy(stored), definition.value)
+        before = [tree.total(TOKENS) for tree in trees]
+        rows = zip(as_numpy(texts), trees, edit_lists.to_pylist(), strict=True)
         documents = [_Document(*row, context) for row in rows]
 
         regions = [region for document in documents for region in document.regions]
@@ -71,12 +74,14 @@ def apply_edits(
         leaves = _leaves(rewritten, definition.value, room)
         return _described([document.updated_tree(leaves) for document in documents]) | {
             text: [document.updated_text() for document in documents],
+            "n_tokens_before": before,
             "reencoded_chars": [sum(len(r.text) for r in d.regions) for d in documents],
         }
 
-    schema = f"`{text}` string, n_tokens long, token_tree binary, reencoded_chars long"
-    inputs = [text_of(text), F.col("token_tree"), F.col(edits)]
-    return with_computed(indexed, inputs, schema, compute, TOKEN_SLICE_BYTES)
+    has_trees = ("token_tree", "binary") in docs.dtypes
+    inputs = [text_of(text), F.expr("token_tree" if has_trees else "binary(NULL)"), F.col(edits)]
+    schema = f"`{text}` string, {INDEX}, n_tokens_before long, reencoded_chars long"
+    return with_computed(docs, inputs, schema, compute, TOKEN_SLICE_BYTES)
 
 
 @dataclass
@@ -94,14 +99,9 @@ class _Region:
 class _Document:
     """A text, its tree, and the regions that its edits make it necessary to encode again."""
 
-    def __init__(self, text: str | None, tree: bytes | None, edits: list | None, context: int):
-        self.text = text or ""
-        self.tree = SegmentTree.from_bytes(tree) if tree else None
+    def __init__(self, text: str | None, tree: SegmentTree, edits: list | None, context: int):
+        self.text, self.tree = text or "", tree
         self.regions: list[_Region] = []
-        if self.tree is None or self.tree.total(CHARACTERS) != len(self.text):
-            self.tree = SegmentTree.of(np.array([[len(self.text), 0]]))
-            self.regions.append(_Region(0, 0, 1, len(self.text)))
-
         for edit in _in_order(edits or [], len(self.text)):
             first_leaf, start, _ = self.tree.locate(edit[0] - context - 1)
             last_leaf, _, stop = self.tree.locate(edit[1] + context)
@@ -139,7 +139,21 @@ def _spliced(text: str, start: int, stop: int, edits: list[tuple[int, int, str]]
     return "".join([*parts, text[start:stop]])
 
 
-def _leaves(strings: pa.Array, definition: Definition, room: np.ndarray | int = 0) -> Iterator[np.ndarray]:
+def _trees(
+    texts: pa.Array, stored: Iterable[bytes | None], definition: Definition
+) -> list[SegmentTree]:
+    """The stored trees that fit their texts, and new ones in place of the others."""
+    trees = [SegmentTree.from_bytes(tree) if tree else None for tree in stored]
+    indexed_lengths = np.array([tree.total(CHARACTERS) if tree else -1 for tree in trees])
+    unfit = np.flatnonzero(indexed_lengths != as_numpy(pc.utf8_length(texts).fill_null(0)))
+    for row, leaves in zip(unfit, _leaves(texts.take(unfit), definition), strict=True):
+        trees[row] = SegmentTree.of(leaves)
+    return trees
+
+
+def _leaves(
+    strings: pa.Array, definition: Definition, room: np.ndarray | int = 0
+) -> Iterator[np.ndarray]:
     """Encode texts, and share each evenly among leaves: as many as its `room`, if that suffices.
 
     A leaf never ends in white space, whose cuts depend on what follows it. So any run of leaves has
@@ -160,7 +174,8 @@ def _leaves(strings: pa.Array, definition: Definition, room: np.ndarray | int =
     chosen = start_bounds[owner] + places(leaf_bounds) * available[owner] // counts[owner]
     byte_bounds = np.append(starts[chosen], len(texts.data))
 
-    _, token_bounds = definition.built(library_encoder).encode(texts, pretokens.cuts, byte_bounds)
+    encoder = definition.built(library_encoder)
+    _, token_bounds = encoder.encode(texts, pretokens.cuts, byte_bounds)
     characters = pc.utf8_length(as_binary(texts.data, byte_bounds).view(pa.large_string()))
     leaves = np.column_stack([as_numpy(characters), np.diff(token_bounds)])
     return (leaves[first:stop] for first, stop in pairwise(leaf_bounds))
