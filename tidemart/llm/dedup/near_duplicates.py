@@ -12,7 +12,7 @@ from tidemart.llm.dedup.components import components, with_root
 from tidemart.llm.dedup.minhash import CirculantMinHash
 from tidemart.operators.joins import join_lookup
 from tidemart.operators.membership import keep_members
-from tidemart.sources.scratch import materialize
+from tidemart.sources.scratch import materialize, materialize_tidily
 
 FINGERPRINT = "size long, digest binary, buckets array<long>"
 
@@ -30,33 +30,13 @@ def near_duplicate_groups(
     one shingle. Two documents are linked if the Jaccard similarity of their full sets is at least
     `min_percent`, and a component is named after the smallest key that its links reach.
 
-    A null or blank text has an empty set and no links. Rows with the same integer key are one
-    document and get the same component. A row with a null key is linked with nothing and is kept,
-    with a null component. Other columns are ignored. Texts of any length count whole, and an empty
-    table gives no rows.
+    A null or blank text has an empty set and no links. The integer key must identify a text; a
+    repeated row gets the same result each time. A row with a null key is linked with nothing and is
+    kept, with a null component. Other columns are ignored. Texts of any length count whole, and an
+    empty table gives no rows.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), text_of(text).alias("text"))
-    # As a broadcast value, a fresh copy draws its permutations once per worker.
-    shared = docs.sparkSession.sparkContext.broadcast(replace(minhash))
-    computed = with_computed(
-        texts, [F.col("text")], FINGERPRINT, lambda batch: shared.value.fingerprints(batch)
-    )
-    fingerprints = materialize(computed.drop("text"))
-
-    linkable = fingerprints.where("size > 0 AND id IS NOT NULL")
-    copies = _equal_sets(linkable)
-    members = bucket_members(without_ids(linkable, copies, "id"))
-    compared = keep_members(texts, members, "id")
-    computed = with_computed(compared, [F.col("text")], "shingles array<long>", minhash.full_sets)
-    sets = materialize(computed.drop("text"))
-
-    by_hubs = components(_confirmed(hub_pairs(members), sets, min_percent))
-    further = _confirmed(remaining_pairs(members, sets, by_hubs, min_percent), sets, min_percent)
-    between_roots = with_root(with_root(further, by_hubs, "id", "id"), by_hubs, "other", "other")
-
-    placed = fingerprints.selectExpr("id", "size", "id AS component_id")
-    for roots in (copies, by_hubs, components(between_roots)):
-        placed = materialize(with_root(placed, roots, "component_id", "component_id"))
+    placed = materialize_tidily(docs.sparkSession, lambda: _placed(texts, min_percent, minhash))
     return placed.select(
         F.col("id").alias(key),
         F.col("size").alias("n_shingles"),
@@ -77,6 +57,32 @@ def drop_near_duplicates(
     return without_ids(docs, groups.where("NOT kept"), key)
 
 
+def _placed(texts: DataFrame, min_percent: int, minhash: CirculantMinHash) -> DataFrame:
+    """The `id`, set `size` and `component_id` of every text."""
+    # As a broadcast value, a fresh copy draws its permutations once per worker.
+    shared = texts.sparkSession.sparkContext.broadcast(replace(minhash))
+    computed = with_computed(
+        texts, [F.col("text")], FINGERPRINT, lambda batch: shared.value.fingerprints(batch)
+    )
+    fingerprints = materialize(computed.drop("text"))
+
+    linkable = fingerprints.where("size > 0 AND id IS NOT NULL")
+    copies = _equal_sets(linkable)
+    members = bucket_members(without_ids(linkable, copies, "id"))
+    compared = keep_members(texts, members, "id")
+    computed = with_computed(compared, [F.col("text")], "shingles array<long>", minhash.full_sets)
+    sets = materialize(computed.drop("text"))
+
+    by_hubs = components(_confirmed(hub_pairs(members), sets, min_percent))
+    further = _confirmed(remaining_pairs(members, sets, by_hubs, min_percent), sets, min_percent)
+    between_roots = with_root(with_root(further, by_hubs, "id", "id"), by_hubs, "other", "other")
+
+    placed = with_root(fingerprints.select("id", "size"), copies, "id", "component_id")
+    for roots in (by_hubs, components(between_roots)):
+        placed = with_root(materialize(placed), roots, "component_id", "component_id")
+    return placed
+
+
 def _equal_sets(fingerprints: DataFrame) -> DataFrame:
     """Each `id` whose set a smaller one has too, with the smallest as its `root`."""
     digests = fingerprints.select("id", "digest")
