@@ -139,7 +139,7 @@ def as_presented(rows, columns):
     """Tuples of `columns` in the form that the queries return."""
 
     def cell(row, name):
-        if name in ("valid_from", "valid_to"):
+        if name in ("valid_from", "valid_to") and row[name]:
             return row[name].isoformat(" ", "microseconds")
         return row[name].hex().upper() if isinstance(row[name], bytes) else row[name]
 
