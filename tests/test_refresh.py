@@ -12,9 +12,10 @@ from tests.support.outage import Kill, Outage, outage_at_publishing
 from tests.support.rows import NOW, change, customer, detail, header, line, lsn, product, version
 from tidemart.cli import main
 from tidemart.model.batch import Batch
-from tidemart.model.feeds import DETAIL_FEED, FACT_TABLE, FEEDS, PRODUCTS, SILVER_TABLES
+from tidemart.model.feeds import DETAIL_FEED, DIMENSIONS, FACT_TABLE, FEEDS, PRODUCTS, SILVER_TABLES
 from tidemart.plans import gold
 from tidemart.plans.catch_up import catch_up
+from tidemart.plans.maintenance import retired_folders
 from tidemart.plans.refresh import refresh
 from tidemart.plans.setup import adopt_silver, seed_watermarks, set_up
 from tidemart.plans.silver import load_table
@@ -202,3 +203,27 @@ def test_a_table_is_added_by_configuration_alone(given, warehouse, tmp_path):
         staged = warehouse.staging(warehouse.feeds()[-1]).read()
         assert values(staged, "parcel_id", "ingest_date") == [(count - 1, NOW.date())]
     assert warehouse.bronze(DETAIL_FEED).read_all().count() == 1
+
+
+def test_recovery_and_upkeep_from_the_command_line(spark, given, warehouse, tmp_path):
+    inputs = given(**ONE_SALE)
+    place, source = ["--warehouse", warehouse.root], ["--input", inputs.folder]
+    for each in DIMENSIONS:
+        renamed = inputs[each.feed.name].replace("product 1", "axle")
+        renamed.write.parquet(str(tmp_path / f"extracts/{each.name}.parquet"))
+    set_up(warehouse, NOW)
+    main(["catch-up", *place, *source])
+    main(["replay", *place, *source])
+    main(["resync", *place, "--extracts", str(tmp_path / "extracts"), "--lsn", lsn(9).hex()])
+    main(["compact", *place])
+    main(["refresh", *place, *source, "--layers", "gold", "--expire-to", "1"])
+    assert not retired_folders(warehouse, keep_editions=1)
+
+    def written(*arguments):
+        main([*arguments, *place, "--output", str(tmp_path / arguments[0])])
+        return spark.read.parquet(str(tmp_path / arguments[0]))
+
+    lines = written("lines", "--days", "2024-12-01", "2024-12-02", "--products", "1")
+    assert values(lines, "product_name", "line_total") == [("axle", 10)]
+    segments = written("measure", "customer_segment", "--segment", "Some", "10", "--top", "1")
+    assert values(segments) == [("Some",)]
