@@ -1,8 +1,11 @@
 """The pages and the damaged archives here are made up."""
 
 import gzip
+import io
 import random
 from datetime import datetime
+from functools import partial
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,7 +15,7 @@ from tests.llm.support import ODD_TEXTS, assert_matches_statement
 from tests.support.compare import values
 from tidemart.llm.queries import table, warc_round_trip
 from tidemart.llm.warc.pages import page_inventory, page_records
-from tidemart.llm.warc.records import gzip_member, record_bytes
+from tidemart.llm.warc.records import DamagedArchive, gzip_member, record_bytes, scan
 from tidemart.llm.warc.source import read_warc, write_warc
 
 PAGES = "page_id long, url string, html string"
@@ -81,6 +84,59 @@ def test_unwanted_payloads_are_never_inflated(spark, tmp_path):
     assert values(tolerant, "payload") == [b"fine"]
 
 
+def resource(block):
+    return record_bytes({"WARC-Type": "resource"}, block)
+
+
+def blocks_between(archive, cuts):
+    """The blocks that the ranges between some cuts give, each range read on its own."""
+    return [
+        record.read_block()
+        for start, stop in pairwise(sorted({0, *cuts, len(archive)}))
+        for record in scan(io.BufferedReader(io.BytesIO(archive)), start, stop)
+    ]
+
+
+@pytest.mark.parametrize("pack", [gzip.compress, gzip_member])
+@pytest.mark.parametrize("level", [0, 6])
+def test_any_cuts_give_each_record_once_though_payloads_are_archives(pack, level):
+    chance = random.Random(level)
+    inner = [pack(resource(chance.randbytes(size)), 6) for size in [900] * 90 + [70_000]]
+    blocks = [b"", inner[0], b"\x1f\x8b\x08" * 9, b"".join(inner), b"text " * 999, inner[1]]
+    members = [pack(resource(block), level) for block in blocks]
+    archive, edges = b"".join(members), list(accumulate(map(len, members[:-1])))
+    assert level or inner[0] in archive
+    for shift in (-1, 0, 1):
+        assert blocks_between(archive, [edge + shift for edge in edges]) == blocks
+    for count in (1, 2, 5, 50):
+        assert blocks_between(archive, chance.sample(range(len(archive)), count)) == blocks
+
+
+@pytest.mark.parametrize("pack", [bytes, partial(gzip.compress, compresslevel=0)])
+def test_the_first_range_reads_all_of_a_file_without_members(pack):
+    blocks = [resource(b"nested"), b"last"]
+    assert blocks_between(pack(b"".join(map(resource, blocks))), range(0, 150, 7)) == blocks
+
+
+def test_damage_next_to_a_cut_is_reported_and_not_skipped():
+    sound = gzip.compress(resource(b"fine"))
+    damaged = sound[:-8] + bytes(8)
+    with pytest.raises(DamagedArchive):
+        blocks_between(sound + sound + damaged + sound, [5])
+
+
+def test_tasks_share_a_large_file_and_file_filters_prune_before_reading(spark, tmp_path):
+    blocks = sorted(random.Random(number).randbytes(2_000) for number in range(200))
+    (tmp_path / "large.warc.gz").write_bytes(b"".join(gzip.compress(resource(b)) for b in blocks))
+    (tmp_path / "broken.warc").write_bytes(b"no archive")
+    options = {"where": "file LIKE '%/large.warc.gz'", "maxPartitionBytes": 110_000}
+    for split, tasks in ((True, 4), (False, 1)):
+        records = read_warc(spark, str(tmp_path), splitFiles=split, **options)
+        read = values(records.withColumn("task", F.spark_partition_id()), "payload", "task")
+        assert [payload for payload, _ in read] == blocks
+        assert len({task for _, task in read}) == tasks
+
+
 @pytest.mark.parametrize("compression", ["gzip", "none"])
 def test_odd_pages_and_a_mass_of_copies_read_back(spark, tmp_path, compression, as_if_large):
     bodies = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\n", *["<p>same</p>"] * 300]

@@ -3,7 +3,8 @@
 import io
 import struct
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Generator, Iterator, Mapping
+from itertools import islice
 from typing import BinaryIO
 
 VERSION = b"WARC/1.1"
@@ -14,6 +15,9 @@ GZIP_MAGIC = b"\x1f\x8b"
 SIZED_MEMBER = GZIP_MAGIC + struct.pack("<BBIBBH2sH", 8, 4, 0, 0, 255, 12, b"ML", 8)
 MEMBER_LENGTH = struct.Struct("<Q")
 MEMBER_TRAILER = struct.Struct("<II")
+# The longest run of bytes that deflate can store as they are.
+STORED_BLOCK_BYTES = 0xFFFF
+SEARCH_BYTES = 1 << 16
 READ_BYTES = 4096
 HEADER_READ_BYTES = 512
 MAX_LINE_BYTES = 1 << 24
@@ -89,29 +93,69 @@ class Record:
         return content
 
 
-def scan(file: io.BufferedReader) -> Iterator[Record]:
-    """The records of a file. Blocks that aren't read are stepped over as cheaply as it allows."""
+def scan(file: io.BufferedReader, start: int, stop: int) -> Iterator[Record]:
+    """The records of the gzip members that begin from byte `start` up to `stop`.
+
+    Adjoining ranges give every record of a file once; a plain file counts as a single member.
+    Blocks that aren't read are stepped over as cheaply as the file allows.
+    """
     if not file.peek(len(GZIP_MAGIC)).startswith(GZIP_MAGIC):
-        yield from _records(file)
+        yield from () if start else _records(file)
         return
-    offset, size = 0, file.seek(0, io.SEEK_END)
-    while offset < size:
+    size = file.seek(0, io.SEEK_END)
+    first = _first_member(file, start, stop, size) if start else 0
+    if first == stop:
+        return
+    following = yield from _members(file, first, stop)
+    if following > size:
+        raise DamagedArchive("The last record is cut off")
+    # Only this reader knows where the next range must begin, so it checks what that one will find.
+    if following != _first_member(file, stop, size, size):
+        raise DamagedArchive(f"The gzip members after byte {stop} can't be told apart")
+
+
+def _members(file: BinaryIO, offset: int, stop: int) -> Generator[Record, None, int]:
+    """The records from the member at `offset` on. Returns the first offset at or after `stop`."""
+    while offset < stop:
         file.seek(offset)
         head = file.read(len(SIZED_MEMBER) + MEMBER_LENGTH.size)
         member = _Member(file, head)
         inflated = io.BufferedReader(member, HEADER_READ_BYTES)
         if head.startswith(SIZED_MEMBER):
-            record = next(_records(inflated, offset))
-            yield record
-            if record.is_read:
-                # Reaching the end of the member verifies its checksum.
-                inflated.read()
+            for record in islice(_records(inflated, offset), 1):
+                yield record
+                if record.is_read:
+                    # Reaching the end of the member verifies its checksum.
+                    inflated.read()
             offset += max(MEMBER_LENGTH.unpack_from(head, len(SIZED_MEMBER))[0], len(head))
         else:
             yield from _records(inflated, offset)
             offset = file.tell() - len(member.inflater.unused_data)
-    if offset > size:
-        raise DamagedArchive("The last record is cut off")
+    return offset
+
+
+def _first_member(file: BinaryIO, start: int, stop: int, size: int) -> int:
+    """Where the first member from `start` up to `stop` begins, or `stop` if none does."""
+    for offset in range(start, stop, SEARCH_BYTES):
+        file.seek(offset)
+        stretch, at = file.read(min(SEARCH_BYTES, stop - offset) + len(GZIP_MAGIC) - 1), -1
+        while (at := stretch.find(GZIP_MAGIC, at + 1)) >= 0:
+            if _begins_member(file, offset + at, size):
+                return offset + at
+    return stop
+
+
+def _begins_member(file: BinaryIO, offset: int, size: int) -> bool:
+    """Whether sound members follow each other from here, for longer than a stored block.
+
+    A payload may itself be an archive, whose members show through where deflate stored them.
+    """
+    try:
+        for record in _members(file, offset, min(offset + STORED_BLOCK_BYTES + 1, size)):
+            record.skip_block()
+    except DamagedArchive:
+        return False
+    return True
 
 
 def _records(stream: BinaryIO, member_offset: int | None = None) -> Iterator[Record]:

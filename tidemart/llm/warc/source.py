@@ -1,17 +1,19 @@
 """The `warc` format: a Python data source that reads and writes web archives.
 
-Reading packs files into partitions by size. Filters on the record type and on any other header
-column are tested as soon as a record's headers are parsed, and its block is decoded only if it
-passes and the schema has a column of the block. Writing gives each task its own files under hidden
-names, which become visible only when the whole job has succeeded.
+Reading cuts large files into ranges of bytes, and packs these and the small files into partitions.
+Filters on `file` apply before that. Those on the record type and on any other header column are
+tested as soon as a record's headers are parsed, and its block is decoded only if it passes and the
+schema has a column of the block. Writing gives each task its own files under hidden names, which
+become visible only when the whole job has succeeded.
 """
 
 import io
 import operator
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
-from typing import Any
+from itertools import chain, pairwise
+from math import ceil
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -28,6 +30,7 @@ from tidemart.sources.location import Location
 
 SUFFIXES = (".warc", ".warc.gz")
 MAX_PARTITION_BYTES = 128 << 20
+MIN_SPLIT_BYTES = 4 << 20
 MAX_FILE_BYTES = 128 << 20
 BATCH_BYTES = 4 << 20
 FILE_BUFFER_BYTES = 1 << 18
@@ -72,9 +75,11 @@ def read_warc(
     rows. Whoever uses `format("warc")` directly must likewise load it anew for each filter.
 
     Options:
-        maxPartitionBytes: How much a partition holds, unless one file is larger.
+        maxPartitionBytes: How much a partition holds, unless a file that isn't split is larger.
         minPartitions: How many partitions to aim for if the files allow; the cores by default.
-        ignoreCorruptFiles: Keep what precedes the damage in a file, instead of failing.
+        splitFiles: Whether several tasks may share the gzip members of a file, as by default.
+        ignoreCorruptFiles: Keep what precedes the damage in a file, instead of failing. Files are
+            then not split, so that the result doesn't depend on the cuts.
     """
     register(spark)
     options = {"minPartitions": spark.sparkContext.defaultParallelism, **options}
@@ -114,10 +119,19 @@ class WarcDataSource(datasource.DataSource):
         return WarcWriter(self.options)
 
 
+class FileRange(NamedTuple):
+    path: str
+    start: int
+    stop: int
+
+
 class WarcReader(datasource.DataSourceReader):
     def __init__(self, schema: StructType, options: dict[str, str]):
         self.schema, self.options = schema, options
+        self.tolerant = options.get("ignoreCorruptFiles", "false").lower() == "true"
+        self.may_split = options.get("splitFiles", "true").lower() == "true" and not self.tolerant
         self.filters: list[datasource.Filter] = []
+        self.file_filters: list[datasource.Filter] = []
         self.needs_block = any(name in columns.BLOCK_COLUMNS for name in schema.names)
         self.header_columns: dict[str, tuple[str, Callable[[str], Any]]] = {}
         for field in (field for field in schema if columns.is_header(field.name)):
@@ -128,21 +142,28 @@ class WarcReader(datasource.DataSourceReader):
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
         self.filters = [each for each in filters if _column_of(each) in self.header_columns]
-        return [each for each in filters if each not in self.filters]
+        self.file_filters = [each for each in filters if _column_of(each) == "file"]
+        return [each for each in filters if each not in self.filters + self.file_filters]
 
     def partitions(self) -> list[datasource.InputPartition]:
-        """Whole files in the order of their names, packed until a partition has its share."""
-        sizes = {file.path: file.size + OPEN_BYTES for file in _archives(self.options["path"])}
-        share = sum(sizes.values()) / int(self.options.get("minPartitions", 1))
-        most = min(share, int(self.options.get("maxPartitionBytes", MAX_PARTITION_BYTES)))
+        """Ranges in the order of their files' names, packed until a partition has its share."""
+        sizes = {
+            file.path: file.size
+            for file in _archives(self.options["path"])
+            if all(_holds(condition, {"file": file.path}) for condition in self.file_filters)
+        }
+        total = sum(sizes.values()) + len(sizes) * OPEN_BYTES
+        share = total / int(self.options.get("minPartitions", 1))
+        limit = int(self.options.get("maxPartitionBytes", MAX_PARTITION_BYTES))
         packs, filled = [[]], 0
-        for path in sorted(sizes):
-            if packs[-1] and filled + sizes[path] > most:
+        for part in self._ranges(sizes, min(max(share, MIN_SPLIT_BYTES), limit)):
+            weight = part.stop - part.start + OPEN_BYTES
+            if packs[-1] and filled + weight > min(share, limit):
                 packs.append([])
                 filled = 0
-            packs[-1].append(path)
-            filled += sizes[path]
-        return [datasource.InputPartition(paths) for paths in packs]
+            packs[-1].append(part)
+            filled += weight
+        return [datasource.InputPartition(ranges) for ranges in packs]
 
     def read(self, partition: datasource.InputPartition) -> Iterator[pa.RecordBatch]:
         schema, rows, weight = to_arrow_schema(self.schema), [], 0
@@ -155,11 +176,19 @@ class WarcReader(datasource.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    def _rows(self, path: str) -> Iterator[dict[str, Any]]:
-        files, _ = resolve(self.options["path"])
+    def _ranges(self, sizes: dict[str, int], most_bytes: float) -> Iterator[FileRange]:
+        """Equal parts of gzipped files. In a plain one, a record can't be told from a payload."""
+        for path, size in sorted(sizes.items()):
+            is_split = self.may_split and size > most_bytes and path.endswith(".gz")
+            parts = ceil(size / most_bytes) if is_split else 1
+            cuts = (size * number // parts for number in range(parts + 1))
+            yield from (FileRange(path, start, stop) for start, stop in pairwise(cuts))
+
+    def _rows(self, part: FileRange) -> Iterator[dict[str, Any]]:
+        (files, _), path = resolve(self.options["path"]), part.path
         try:
             with io.BufferedReader(files.open_input_file(path), FILE_BUFFER_BYTES) as file:
-                for record in scan(file):
+                for record in scan(file, part.start, part.stop):
                     row = self._header_values(record)
                     if not all(_holds(condition, row) for condition in self.filters):
                         continue
@@ -168,7 +197,7 @@ class WarcReader(datasource.DataSourceReader):
                         row |= columns.block_columns(content_type, record.read_block())
                     yield row | {"headers": record.headers, "file": path, "offset": record.offset}
         except DamagedArchive as damage:
-            if self.options.get("ignoreCorruptFiles", "false").lower() != "true":
+            if not self.tolerant:
                 raise DamagedArchive(f"{path}: {damage}") from damage
 
     def _header_values(self, record: Record) -> dict[str, Any]:
