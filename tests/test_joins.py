@@ -1,8 +1,17 @@
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import values
-from tidemart.operators.joins import as_one_row, hot_keys, join_groups, join_lookup
+from tidemart.operators.joins import (
+    as_one_row,
+    hot_keys,
+    join_groups,
+    join_lookup,
+    with_group_figures,
+)
 from tidemart.operators.membership import narrow_to_keys, with_id_flags
 from tidemart.operators.sizes import is_small
 from tidemart.session import broadcast_limit
@@ -100,3 +109,26 @@ def test_null_is_a_group(spark):
     total = groups.selectExpr("sum(whole) AS whole")
     assert values(join_groups(rows, total, []), "whole") == [30, 30, 30]
     assert values(as_one_row(total, rows.selectExpr("count(*) AS parts"))) == [(30, 3)]
+
+
+def group_sizes(rows):
+    return rows.groupBy("key").count()
+
+
+def test_huge_groups_get_their_figures_in_many_tasks(skewed, as_if_large):
+    sized = with_group_figures(skewed, group_sizes, ["key"])
+    placed = sized.groupBy(F.spark_partition_id().alias("task"), "key", "count")
+    loads = Counter()
+    for task, key, size, rows in placed.agg(F.count("*")).collect():
+        assert size == {None: ROWS // 3, 7: ROWS // 3 + 40}.get(key, 40)
+        loads[task] += rows
+    assert loads.total() == ROWS and max(loads.values()) < ROWS / 3
+
+
+def test_few_figures_of_a_large_table_are_broadcast(spark, capsys, as_if_large):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    rows = spark.range(ROWS).selectExpr("xxhash64(id) AS value", "nullif(id % 3, 0) AS key")
+    sized = with_group_figures(rows, group_sizes, ["key"])
+    sized.explain()
+    assert re.findall(r"\w*Exchange", capsys.readouterr().out) == ["BroadcastExchange"]
+    assert sized.where(F.col("count") == ROWS // 3).count() == ROWS

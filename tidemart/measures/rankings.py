@@ -1,13 +1,15 @@
 """Measures that put products or customers in order. None sorts a whole dimension in one task."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.functions.ratios import ratio
 from tidemart.measures.selection import Selection
 from tidemart.measures.star import CUSTOMER, PRODUCT, Axis
-from tidemart.measures.totals import line_figures, member_sales
-from tidemart.operators.joins import join_groups, union_all
+from tidemart.measures.totals import line_figures, member_sales, whole_sales
+from tidemart.operators.joins import union_all, with_group_figures
 from tidemart.operators.ordering import with_dense_rank, with_running_totals
 from tidemart.sources.scratch import materialize
 
@@ -22,15 +24,18 @@ def top_products(selection: Selection, count: int = 10) -> DataFrame:
     totals = member_sales(selection.grouped_by("product_name"), PRODUCT)
     scored = totals.selectExpr("*", "coalesce(total_sales, 0) AS score")
     best_first = Window.partitionBy(*within).orderBy(F.desc("score"))
-    if within:
-        # Spark applies this limit to each partition before the shuffle, too.
-        placed = scored.withColumn("place", F.row_number().over(best_first))
-        best = placed.where(f"place <= {count}")
-    else:
-        best = scored.orderBy(F.desc("score")).limit(count)
-    rank = F.rank().over(best_first).cast("long").alias("sales_rank")
-    ranks = best.select(*within, "score", rank).distinct()
-    return join_groups(scored, ranks, [*within, "score"], "inner").drop("score")
+
+    def ranks(rows: DataFrame) -> DataFrame:
+        if within:
+            # Spark applies this limit to each partition before the shuffle, too.
+            placed = rows.withColumn("place", F.row_number().over(best_first))
+            best = placed.where(f"place <= {count}")
+        else:
+            best = rows.orderBy(F.desc("score")).limit(count)
+        rank = F.rank().over(best_first).cast("long").alias("sales_rank")
+        return best.select(*within, "score", rank).distinct()
+
+    return with_group_figures(scored, ranks, [*within, "score"], "inner").drop("score")
 
 
 def running_total_product(selection: Selection) -> DataFrame:
@@ -71,14 +76,12 @@ def product_pareto(selection: Selection) -> DataFrame:
     within = selection.without([PRODUCT.key]).by
     totals = materialize(line_figures(selection.grouped_by(PRODUCT.key), "total_sales"))
     running = with_running_totals(
-        totals,
+        with_group_figures(totals, partial(whole_sales, by=within), within),
         [F.desc("total_sales"), PRODUCT.key],
         {"sales_position": "1", "cumulative_sales": "total_sales"},
         within,
     )
-    wholes = totals.groupBy(*within).agg(F.expr("sum(total_sales) AS whole"))
-    share = ratio("cumulative_sales", "whole")
-    return join_groups(running, wholes, within).withColumn("cumulative_share", share).drop("whole")
+    return running.withColumn("cumulative_share", ratio("cumulative_sales", "whole")).drop("whole")
 
 
 def _for_selected_members(

@@ -1,6 +1,6 @@
 """Sums, averages and shares of the selected lines."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from tidemart.functions.labels import SEGMENT_LIMITS, value_segment
 from tidemart.functions.ratios import ratio
 from tidemart.measures.selection import Selection
 from tidemart.measures.star import CUSTOMER, DATE, PRODUCT, Axis
-from tidemart.operators.joins import join_groups, union_all
+from tidemart.operators.joins import join_groups, union_all, with_group_figures
 
 # The figures that follow from a group's own lines. The mean of the orders' totals is their sum
 # over their number, so it needs no row per order.
@@ -80,18 +80,26 @@ def customer_segment(selection: Selection, limits: Mapping[str, int] = SEGMENT_L
     return totals.withColumn("segment", value_segment("total_sales", limits))
 
 
+def whole_sales(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The `whole` that the `total_sales` of each group's parts add up to."""
+    return parts.groupBy(*by).agg(F.expr("sum(total_sales) AS whole"))
+
+
 def contribution(selection: Selection, lifted: Collection[str]) -> DataFrame:
     """Each group's `total_sales`, and its `contribution` to the sales regardless of `lifted`."""
     wider = selection.without(lifted)
     parts = line_figures(selection, "total_sales")
-    if selection.filters.keys().isdisjoint(lifted):
-        wholes = parts.groupBy(*wider.by).agg(F.expr("sum(total_sales) AS whole"))
-    else:
-        wholes = line_figures(wider, "total_sales").withColumnRenamed("total_sales", "whole")
+
+    def wholes(rows: DataFrame) -> DataFrame:
+        if selection.filters.keys().isdisjoint(lifted):
+            return whole_sales(rows, wider.by)
+        return line_figures(wider, "total_sales").withColumnRenamed("total_sales", "whole")
+
     if wider.by and set(wider.by) <= set(DATE.columns):
         # No more rows than the calendar has days.
-        wholes = F.broadcast(wholes)
-    joined = join_groups(parts, wholes, wider.by)
+        joined = join_groups(parts, F.broadcast(wholes(parts)), wider.by)
+    else:
+        joined = with_group_figures(parts, wholes, wider.by)
     return joined.withColumn("contribution", ratio("total_sales", "whole")).drop("whole")
 
 

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds much of a table."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -82,6 +82,29 @@ def join_groups(
     return rows.join(groups.withColumnsRenamed(other), same_group, how).drop(*other.values())
 
 
+def with_group_figures(
+    rows: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """Like `join_groups` with the frame that `summarize` makes of the rows, for groups of any size.
+
+    Rows that may be large are stored, and so is their summary, which shows its size. It is then
+    broadcast, or if it is too large for that, the largest groups are spread over many tasks.
+    """
+    if not keys:
+        return join_groups(rows, summarize(rows), keys)
+    if not is_small(rows):
+        rows = materialize(rows)
+    # Structs are equal also where both have a null.
+    group = F.struct(*keys)
+    figures = summarize(rows).withColumn("_group", group).drop(*keys)
+    if not is_small(figures):
+        figures = materialize(figures)
+    return join_lookup(rows.withColumn("_group", group), figures, "_group", how).drop("_group")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
