@@ -161,12 +161,20 @@ def test_measures_give_the_same_together_as_alone(spark, sample_dir):
     }
     selection = Selection(star, ["month_start", "category_name", "state_province_name"], filters)
     names = ["sales_ytd", "sales_previous_year", "product_contribution", "regional_contribution"]
+    names += ["total_sales", "total_quantity"]
     together = evaluate(selection, names)
     for name in names:
         alone = evaluate(selection, [name]).dropna(subset=name)
         assert values(together.dropna(subset=name), *alone.columns) == values(alone) != []
 
 
+@pytest.mark.parametrize("column", ["order_qty", "line_total"])
+def test_a_column_that_is_summed_may_be_a_group_too(star_of, column):
+    star = star_of((JANUARY, 1), (JANUARY, 1), (MARCH, 1))
+    names = ["total_sales", "total_quantity", "product_contribution", "regional_contribution"]
+    assert values(evaluate(Selection(star, [column]), names)) == [(1, 3, 3, 1.0, 1.0)]
+
+
 def test_unknown_names_are_refused(star_of):
     with pytest.raises(ValueError, match="colour"):
         Selection(star_of(), ["colour"])

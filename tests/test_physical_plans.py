@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tidemart.measures import Selection, between, one_of
+from tidemart.measures import Selection, between, evaluate, one_of
 from tidemart.measures.details import drill_through
 from tidemart.measures.totals import line_figures
 from tidemart.model.feeds import DIMENSIONS, FACT_TABLE
@@ -47,6 +47,12 @@ def test_one_scan_of_the_fact_and_no_python_or_cross_join(spark, sample_dir, pla
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+def test_sums_beside_other_measures_need_no_second_pass(spark, sample_dir, plan_of):
+    months = Selection(silver_star(spark, sample_dir), ["month_start", "category_name"])
+    names = ["total_sales", "total_quantity", "sales_ytd", "product_contribution"]
+    assert not fact_scans(plan_of(evaluate(months, names, sold_only=True)))
+
+
 def test_a_month_filter_and_the_choice_of_columns_reach_the_scan(spark, sample_dir, plan_of):
     spring = {"month_start": between(date(2024, 4, 1), date(2024, 6, 1))}
     selection = Selection(silver_star(spark, sample_dir), filters=spring)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.measures import periods, rankings, totals
-from tidemart.measures.selection import Selection, SummedSelection
+from tidemart.measures.selection import SUMMED_COLUMNS, Selection, SummedSelection
 from tidemart.operators.joins import join_groups, union_all
 
 
@@ -53,6 +53,8 @@ TABLE_MEASURES = {
 }
 MEASURES = (*LINE_MEASURES, *PERIOD_MEASURES, *TABLE_MEASURES, "report_title")
 WITH_ARGUMENTS = {"top_products", "customer_segment", "sales_moving_average"}
+# These count distinct orders or customers, which daily sums no longer tell apart.
+COUNTING_MEASURES = {"average_order_value", "unique_customers", "sales_per_customer"}
 
 
 def evaluate(
@@ -101,18 +103,20 @@ def _parts(
     of_lines = [name for name in LINE_MEASURES if name in measures]
     if sold_only:
         of_lines.append("line_count")
-    if of_lines:
-        yield totals.line_figures(selection, *of_lines)
-
     of_periods = [name for name in PERIOD_MEASURES if name in measures]
     with_tables = [name for name in TABLE_MEASURES if name in measures]
     average = arguments.get("sales_moving_average", {})
-    if bool(of_periods) + len(with_tables) > 1:
+    summed = selection
+    if bool(of_periods) + len(with_tables) > 1 and set(selection.by).isdisjoint(SUMMED_COLUMNS):
         days = periods.reached_days(selection, of_periods, **average)
-        selection = SummedSelection.of(selection, days)
+        summed = SummedSelection.of(selection, days)
+
+    if of_lines:
+        adds_up = COUNTING_MEASURES.isdisjoint(of_lines)
+        yield totals.line_figures(summed if adds_up else selection, *of_lines)
     if of_periods:
-        yield periods.period_figures(selection, *of_periods, sold_only=sold_only, **average)
+        yield periods.period_figures(summed, *of_periods, sold_only=sold_only, **average)
     for name in with_tables:
         compute, column, _ = TABLE_MEASURES[name]
-        table = compute(selection, **arguments.get(name, {}))
+        table = compute(summed, **arguments.get(name, {}))
         yield table.selectExpr(*selection.by, f"{column} AS {name}")

@@ -28,6 +28,7 @@ from tidemart.sources.scratch import materialize
 Filter = Callable[[Column], Column]
 
 COLUMNS = frozenset(LINE_COLUMNS).union(*(axis.columns for axis in AXES))
+SUMMED_COLUMNS = ("line_total", "order_qty")
 
 
 def one_of(*values: Any) -> Filter:
@@ -160,7 +161,7 @@ class SummedSelection(Selection):
     """A selection whose lines are stored daily sums, which spares each measure a pass of its own.
 
     The sums are kept apart by whether they pass each filter, so measures can still lift filters
-    and groups. They can't add groups other than dates, or use anything but `line_total`.
+    and groups. They can add no groups but dates, and do nothing with `SUMMED_COLUMNS` but sum them.
     """
 
     sums: DataFrame
@@ -173,7 +174,7 @@ class SummedSelection(Selection):
         lines = Selection(selection.star, sorted(series.used_columns), reached).lines()
         passes = [keep(F.col(on)).alias(f"_passes_{on}") for on, keep in series.filters.items()]
         sums = lines.groupBy(DATE.key, *series.by, *passes).agg(
-            F.expr("sum(line_total) AS line_total")
+            *(F.sum(name).alias(name) for name in SUMMED_COLUMNS)
         )
         return cls(selection.star, selection.by, selection.filters, sums=materialize(sums))
 
