@@ -6,8 +6,9 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.measures import periods, rankings, totals
+from tidemart.measures import cells, periods, rankings, totals
 from tidemart.measures.selection import SUMMED_COLUMNS, Selection, SummedSelection
+from tidemart.measures.star import CUSTOMER
 from tidemart.operators.joins import join_groups, union_all
 
 
@@ -106,17 +107,23 @@ def _parts(
     of_periods = [name for name in PERIOD_MEASURES if name in measures]
     with_tables = [name for name in TABLE_MEASURES if name in measures]
     average = arguments.get("sales_moving_average", {})
+    can_sum, per_line = set(selection.by).isdisjoint(SUMMED_COLUMNS), CUSTOMER.key in selection.by
     summed = selection
-    if bool(of_periods) + len(with_tables) > 1 and set(selection.by).isdisjoint(SUMMED_COLUMNS):
+    if bool(of_periods) + len(with_tables) > 1 and can_sum:
         days = periods.reached_days(selection, of_periods, **average)
-        summed = SummedSelection.of(selection, days)
-
-    if of_lines:
-        adds_up = COUNTING_MEASURES.isdisjoint(of_lines)
-        yield totals.line_figures(summed if adds_up else selection, *of_lines)
+        summed = SummedSelection.of(selection, days, per_line)
+
+    counted = summed if per_line or COUNTING_MEASURES.isdisjoint(of_lines) else selection
+    left = dict.fromkeys(with_tables, summed)
+    if sold_only and with_tables and can_sum:
+        sold = totals.line_figures(counted, *dict.fromkeys(["total_sales", *of_lines]))
+        rows, left = cells.with_measures(sold, summed, with_tables, arguments)
+        yield rows
+    elif of_lines:
+        yield totals.line_figures(counted, *of_lines)
     if of_periods:
         yield periods.period_figures(summed, *of_periods, sold_only=sold_only, **average)
-    for name in with_tables:
+    for name, rest in left.items():
         compute, column, _ = TABLE_MEASURES[name]
-        table = compute(summed, **arguments.get(name, {}))
+        table = compute(rest, **arguments.get(name, {}))
         yield table.selectExpr(*selection.by, f"{column} AS {name}")

@@ -158,7 +158,9 @@ def _timeline(
     Those are its two `ends` and, to look a year back, its steps that had sales then.
     """
     if sold_only:
-        asked = sums.join(F.broadcast(selected.select("step", "ends")), "step", "left")
+        marked = sums.join(F.broadcast(selected.select("step", "ends")), "step", "left")
+        is_shown = F.count("ends").over(Window.partitionBy(*series)) > 0
+        asked = marked.withColumn("is_shown", is_shown).where("is_shown")
     else:
         all_ends = selected.selectExpr("explode(ends) AS end").agg(F.collect_set("end")).scalar()
         is_first = F.row_number().over(Window.partitionBy(*series).orderBy("step")) == 1

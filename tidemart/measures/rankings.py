@@ -13,8 +13,10 @@ from tidemart.operators.joins import union_all, with_group_figures
 from tidemart.operators.ordering import with_dense_rank, with_running_totals
 from tidemart.sources.scratch import materialize
 
+TOP_COUNT = 10
 
-def top_products(selection: Selection, count: int = 10) -> DataFrame:
+
+def top_products(selection: Selection, count: int = TOP_COUNT) -> DataFrame:
     """The best-selling product names of each group, with `total_sales` and `sales_rank`.
 
     Names that tie at the cut are all kept, and no sales rank as 0. Only the `count` best totals

@@ -167,15 +167,24 @@ class SummedSelection(Selection):
     sums: DataFrame
 
     @classmethod
-    def of(cls, selection: Selection, days: tuple[date, date]) -> Self:
-        """Sum the lines of a range of days, which must include the selected ones."""
+    def of(cls, selection: Selection, days: tuple[date, date], per_line: bool = False) -> Self:
+        """Sum the lines of a range of days, which must include the selected ones.
+
+        Args:
+            per_line: Store the lines singly, with their order, for groups so fine that summing
+                would cost a shuffle and save few rows. Orders can then still be counted.
+        """
         series = selection.without(DATE.columns)
         reached = {DATE.key: between(*days)}
         lines = Selection(selection.star, sorted(series.used_columns), reached).lines()
         passes = [keep(F.col(on)).alias(f"_passes_{on}") for on, keep in series.filters.items()]
-        sums = lines.groupBy(DATE.key, *series.by, *passes).agg(
-            *(F.sum(name).alias(name) for name in SUMMED_COLUMNS)
-        )
+        if per_line:
+            groups = series.grouped_by("sales_order_id").by
+            sums = lines.select(DATE.key, *groups, *passes, *SUMMED_COLUMNS)
+        else:
+            sums = lines.groupBy(DATE.key, *series.by, *passes).agg(
+                *(F.sum(name).alias(name) for name in SUMMED_COLUMNS)
+            )
         return cls(selection.star, selection.by, selection.filters, sums=materialize(sums))
 
     def lines(self) -> DataFrame:
@@ -185,3 +194,23 @@ class SummedSelection(Selection):
 
     def amounts(self) -> DataFrame:
         return self.lines()
+
+
+@dataclass(frozen=True, kw_only=True)
+class CellSelection(Selection):
+    """A selection whose lines are the `total_sales` of some of its groups.
+
+    Measures can lift groups, but no filters, and can only add up sales.
+    """
+
+    cells: DataFrame
+
+    @classmethod
+    def of(cls, selection: Selection, cells: DataFrame) -> Self:
+        return cls(selection.star, selection.by, selection.filters, cells=cells)
+
+    def lines(self) -> DataFrame:
+        return self.cells.selectExpr(*self.by, "total_sales AS line_total")
+
+    def amounts(self) -> DataFrame:
+        return self.lines()

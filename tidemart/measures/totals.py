@@ -11,6 +11,8 @@ from tidemart.measures.selection import Selection
 from tidemart.measures.star import CUSTOMER, DATE, PRODUCT, Axis
 from tidemart.operators.joins import join_groups, union_all, with_group_figures
 
+_CUSTOMERS = "count(DISTINCT customer_id)"
+
 # The figures that follow from a group's own lines. The mean of the orders' totals is their sum
 # over their number, so it needs no row per order.
 LINE_FIGURES = {
@@ -18,9 +20,9 @@ LINE_FIGURES = {
     "total_quantity": "sum(order_qty)",
     "line_count": "count(*)",
     "order_count": "count(DISTINCT sales_order_id)",
-    "unique_customers": "count(DISTINCT customer_id)",
+    "unique_customers": _CUSTOMERS,
     "average_order_value": "try_divide(double(sum(line_total)), count(DISTINCT sales_order_id))",
-    "sales_per_customer": "try_divide(double(sum(line_total)), count(DISTINCT customer_id))",
+    "sales_per_customer": f"try_divide(double(sum(line_total)), {_CUSTOMERS})",
 }
 
 
@@ -31,8 +33,11 @@ def line_figures(selection: Selection, *figures: str) -> DataFrame:
 
 
 def _by_group(rows: DataFrame, selection: Selection, *figures: str) -> DataFrame:
-    named = (F.expr(f"{LINE_FIGURES[name]} AS {name}") for name in figures)
-    return rows.groupBy(*selection.by).agg(*named)
+    named = [f"{LINE_FIGURES[name]} AS {name}" for name in figures]
+    if CUSTOMER.key in selection.by:
+        # A group has one customer, and a second distinct count would triple the shuffled rows.
+        named = [sql.replace(_CUSTOMERS, "least(count(customer_id), 1)") for sql in named]
+    return rows.groupBy(*selection.by).agg(*map(F.expr, named))
 
 
 def with_subtotals(selection: Selection) -> DataFrame:
