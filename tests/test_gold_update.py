@@ -23,7 +23,7 @@ from tidemart.model.batch import Batch
 from tidemart.model.calendar import Calendar
 from tidemart.model.feeds import FEEDS, TARGETS
 from tidemart.operators.facts import LINE
-from tidemart.plans import gold
+from tidemart.plans import gold, gold_layout
 from tidemart.plans.gold_update import update_star
 from tidemart.plans.maintenance import compact_star, expire
 from tidemart.plans.setup import adopt_silver
@@ -140,3 +140,29 @@ def test_a_deleted_customer_costs_only_the_file_that_holds_its_line(
     moved = {key for key in before if key not in after or after[key].file != before[key].file}
     assert moved == {key for key in before if before[key].file == before[0].file}
     assert after.keys() == set(range(1, 60)) and len(moved) < 30
+
+
+def test_lines_that_stay_in_a_rewritten_file_are_not_shuffled(given, warehouse, load, monkeypatch):
+    inputs = given(
+        silver_product=[version(product(1)), version(product(2))],
+        silver_customer=[version(customer(1)), version(customer(2))],
+        silver_fact=[line(n, customer_id=1 + (n == 0), product_id=1 + (n == 1)) for n in range(60)],
+    )
+    adopt_silver(warehouse, inputs)
+    update_star(warehouse, inputs, NOW, None)
+    batch_id = load(
+        customer_cdc=[change(1, 2, customer(2))],
+        product_cdc=[change(1, 2, product(2))],
+        order_detail_cdc=[change(4, 2, detail(n, order_qty=2)) for n in (1, 2)],
+    )
+    shuffled, gathered = [], gold_layout.gathered
+
+    def record(rows, *columns):
+        shuffled.extend(values(rows, LINE))
+        return gathered(rows, *columns)
+
+    monkeypatch.setattr(gold_layout, "gathered", record)
+    update_star(warehouse, inputs, NOW, batch_id)
+    assert shuffled == [2]
+    stored = sorted(values(warehouse[gold.STAR_FACT], LINE, "order_qty"))
+    assert stored == [(2, 2), *((n, 1) for n in range(3, 60))]

@@ -1,5 +1,6 @@
 """Finding the rows of a large table whose key is in a set, if possible without shuffling them."""
 
+from collections.abc import Mapping
 from functools import reduce
 from itertools import chain, pairwise
 from operator import or_
@@ -31,16 +32,33 @@ def with_id_flags(
     The answers are packed as bits, 64 neighbouring ids to a word. That is exact for any ids, and
     for the usual consecutive ones it lets a far larger dimension pass the broadcast check.
     """
-    word, bit = _word_of(key), f"int({key} & 63)"
-    bits = (f"bit_or(if({met}, shiftleft(1L, {bit}), 0)) AS {name}" for name, met in flags.items())
-    packed = members.groupBy(word).agg(*map(F.expr, bits))
-    if not is_small(packed):
-        # Only once they are stored does the size of the bits show.
-        packed = materialize(packed)
+    return _unpack(rows, _pack(members, key, **flags), key, keys_from)
+
+
+def _pack(members: DataFrame, key: str, **flags: str) -> DataFrame:
+    bits = (_bits_of(key, met).alias(name) for name, met in flags.items())
+    packed = members.groupBy(_word_of(key)).agg(*bits)
+    # Only once they are stored does the size of the bits show.
+    return packed if is_small(packed) else materialize(packed)
+
+
+def _unpack(
+    rows: DataFrame, packed: DataFrame, key: str, keys_from: DataFrame | None = None
+) -> DataFrame:
+    word, flags = _word_of(key), packed.drop("_word").columns
     sampled = None if keys_from is None else keys_from.select(word)
     joined = join_lookup(rows.select("*", word), packed, "_word", "left", sampled)
-    unpacked = {name: F.expr(f"bit_get({name}, {bit}) <=> 1") for name in flags}
-    return joined.withColumns(unpacked).drop("_word")
+    return joined.withColumns({name: _has_bit(name, key) for name in flags}).drop("_word")
+
+
+def drop_in_place(rows: DataFrame, unwanted: Mapping[str, DataFrame]) -> DataFrame | None:
+    """The rows that have none of the ids given by column; None if that would take a shuffle."""
+    packed = {key: _pack(ids, key, _is_member="true") for key, ids in unwanted.items()}
+    if not all(map(is_small, packed.values())):
+        return None
+    for key, bits in packed.items():
+        rows = _unpack(rows, bits, key).where("NOT _is_member").drop("_is_member")
+    return rows
 
 
 def keep_members(
@@ -101,3 +119,11 @@ def _id_ranges(ids: DataFrame, key: str, middle: int) -> list[tuple[int, int]]:
 
 def _word_of(key: str) -> Column:
     return F.shiftright(key, 6).alias("_word")
+
+
+def _bits_of(key: str, condition: str = "true") -> Column:
+    return F.expr(f"bit_or(if({condition}, shiftleft(1L, int({key} & 63)), 0))")
+
+
+def _has_bit(bits: str, key: str) -> Column:
+    return F.expr(f"bit_get({bits}, int({key} & 63)) <=> 1")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemart.model.schemas import DATE, FLAG, columns
 from tidemart.operators.facts import LINE
+from tidemart.operators.joins import union_all
 from tidemart.sources.frames import gathered
 from tidemart.sources.published import Draft, Edition, PublishedTable
 
@@ -31,9 +32,17 @@ def read_lines(table: PublishedTable, edition: Edition) -> DataFrame:
     return table.read_folders(edition.folders, PARTITIONS).drop("settled")
 
 
-def write_lines(table: PublishedTable, lines: DataFrame, cutoff: date) -> Draft:
-    """Write lines that have their keys already, as few files to each folder."""
+def write_lines(
+    table: PublishedTable, lines: DataFrame, cutoff: date, in_place: DataFrame | None = None
+) -> Draft:
+    """Write lines that have their keys already, as few files to each folder.
+
+    Args:
+        in_place: Further lines that come straight from the table's files, and so need no shuffle.
+    """
     placed = gathered(with_partitions(lines, cutoff), PARTITIONS.names, [LINE])
+    if in_place is not None:
+        placed = union_all([placed, with_partitions(in_place, cutoff)])
     in_order = placed.sortWithinPartitions(*PARTITIONS.names, *FILE_ORDER)
     return table.write(in_order, PARTITIONS.names)
 

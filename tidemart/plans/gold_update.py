@@ -18,7 +18,7 @@ from tidemart.model.feeds import FACT_TABLE
 from tidemart.operators import star
 from tidemart.operators.facts import CORRECTED, LINE
 from tidemart.operators.joins import join_unique, union_all
-from tidemart.operators.membership import narrow_to_keys, with_keys_in
+from tidemart.operators.membership import drop_in_place, narrow_to_keys, with_keys_in
 from tidemart.operators.ordering import with_surrogate_key
 from tidemart.plans import gold, gold_layout
 from tidemart.plans.audit import Step
@@ -122,11 +122,15 @@ class _Update:
             union_all(changes).distinct(), **_ACTIONS, files="collect_set(file)"
         )
 
-        superseded = plan.where("action != 'inserted'").select(LINE)
-        kept = join_unique(table.read_folders(counts["files"]), superseded, LINE, "left_anti")
-        entering = self._after(plan, "fact_key", LINE, self.published.notes["last_key"])
-        cutoff = self.warehouse.cutoff(self.load_time)
-        draft = gold_layout.write_lines(table, union_all([kept, entering]), cutoff)
+        # Deleted members are far fewer than their lines, so they are what is looked up.
+        leaving = {f"{name}_id": ids["deleted"] for name, ids in moved.items() if "deleted" in ids}
+        touched = table.read_folders(counts["files"])
+        kept = drop_in_place(touched, {**leaving, LINE: plan.where("action = 'updated'")})
+        lines = self._after(plan, "fact_key", LINE, self.published.notes["last_key"])
+        if kept is None:
+            superseded = plan.where("action != 'inserted'").select(LINE)
+            lines = union_all([join_unique(touched, superseded, LINE, "left_anti"), lines])
+        draft = gold_layout.write_lines(table, lines, self.warehouse.cutoff(self.load_time), kept)
         untouched = gold_layout.without_files(table, self.published, set(counts["files"]))
         return [*untouched, *draft.folders], counts
 

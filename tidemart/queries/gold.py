@@ -12,6 +12,7 @@ from tidemart.measures.totals import line_figures
 from tidemart.model import schemas
 from tidemart.model.feeds import CUSTOMERS, DIMENSIONS, FACT_TABLE, PRODUCTS, SILVER_TABLES
 from tidemart.operators import star
+from tidemart.operators.facts import CORRECTED
 from tidemart.operators.joins import union_all
 from tidemart.plans import gold
 from tidemart.plans.gold_update import update_star
@@ -63,17 +64,19 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     after = gold.open_star(warehouse).tables
 
     def compared(name: str, natural: str, surrogate: str, *shown: str) -> DataFrame:
-        old, new = (
-            tables[name].drop("load_ts").select(natural, F.struct("*").alias(state))
-            for state, tables in (("old", before), ("new", after))
-        )
+        # Only a correction changes a line, so its other columns needn't be shuffled.
+        changing = CORRECTED if name == gold.STAR_FACT else after[name].columns
+        state = [surrogate, *(c for c in changing if c not in (natural, surrogate, "load_ts"))]
+        fixed = [column for column in shown if column not in state]
+        old = before[name].select(natural, F.struct(*state).alias("old"))
+        new = after[name].select(natural, F.struct(*state).alias("new"), *fixed)
         return old.join(new, natural, "full").selectExpr(
             f"'{name}' AS table_name",
             f"{natural} AS natural_id",
             star.ACTION,
             f"old.{surrogate} AS old_key",
             f"new.{surrogate} AS new_key",
-            *(f"new.{column}" for column in shown),
+            *(column if column in fixed else f"new.{column}" for column in shown),
         )
 
     return union_all(compared(name, *columns) for name, columns in _UPDATED_TABLES.items())
