@@ -11,6 +11,7 @@ from tidemart.measures.details import drill_through
 from tidemart.measures.totals import line_figures
 from tidemart.model.feeds import DIMENSIONS, FACT_TABLE
 from tidemart.operators import star
+from tidemart.operators.membership import narrow_to_keys
 from tidemart.plans import gold
 from tidemart.plans.setup import adopt_silver
 from tidemart.queries import quality, sales
@@ -93,3 +94,12 @@ def test_reports_and_drill_through_on_gold_prune_months_and_products(
         (scan,) = re.findall(r"FileScan .*fact_sales.*", plan_of(frame))
         assert re.search(r"PartitionFilters: \[.*>= 2024-02-01.*<= 2024-02-2.\)\]", scan)
     assert "In(product_id" in scan
+
+
+def test_ids_scattered_over_a_table_cost_its_scan_a_single_range(spark, plan_of, as_if_large):
+    rows = materialize(spark.range(0, 3_000_000, 1_000))
+    wanted = spark.range(0, 1_000_001, 5_000).union(spark.range(2_500_000, 2_500_001))
+    narrowed = narrow_to_keys(rows, wanted, "id")
+    starts = set(re.findall(r"GreaterThanOrEqual\(id,(\d+)\)", plan_of(narrowed)))
+    assert starts == {"0", "2500000"}
+    assert wanted.subtract(narrowed).isEmpty()

@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegralType
 from tidemart.operators.joins import join_lookup
 from tidemart.operators.sizes import is_small
 from tidemart.session import broadcast_limit
-from tidemart.sources.scratch import materialize
+from tidemart.sources.scratch import materialize, materialize_measured
 
 # The bytes of the widest key, a log position, and of a word of id bits with its number.
 KEY_BYTES = 10
@@ -86,33 +86,49 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     if is_small(rows):
         return rows.join(distinct, key, "left_semi") if is_small(wanted) else rows
 
-    is_id = isinstance(wanted.schema[key].dataType, IntegralType)
-    of_ids = [F.approx_count_distinct(_word_of(key)), F.percentile_approx(key, 0.5, 100)]
-    extent = wanted.agg(F.min(key), F.max(key), F.count(key), *(of_ids if is_id else []))
-    lowest, highest, keys, *more = extent.first()
-    words, middle = more or (None, None)
-    ranges = [(lowest, highest)] if middle is None else _id_ranges(wanted, key, middle)
-    in_range = rows.where(reduce(or_, (F.col(key).between(*ends) for ends in ranges)))
     limit = broadcast_limit(rows.sparkSession)
-    if keys * KEY_BYTES <= limit:
+    if not isinstance(wanted.schema[key].dataType, IntegralType):
+        lowest, highest, keys = wanted.agg(F.min(key), F.max(key), F.count(key)).first()
+        in_range = rows.where(F.col(key).between(lowest, highest))
+        return in_range.join(distinct, key, "left_semi") if keys * KEY_BYTES <= limit else in_range
+
+    # One pass over the ids gives their number, their ranges and their bits.
+    figures = [_bits_of(key).alias("_bits"), F.min(key).alias("low"), F.max(key).alias("high")]
+    words, measured = materialize_measured(
+        wanted.groupBy(_word_of(key)).agg(*figures),
+        keys="sum(bit_count(_bits))",
+        middle="percentile_approx(low, 0.5, 100)",
+    )
+    if not measured["rows"]:
+        return rows.where("false")
+    ranges = _id_ranges(words, measured["middle"])
+    in_range = rows.where(reduce(or_, (F.col(key).between(*ends) for ends in ranges)))
+    if measured["rows"] * WORD_BYTES <= limit:
+        bits = F.broadcast(words.select("_word", "_bits"))
+        near = in_range.select("*", _word_of(key)).join(bits, "_word")
+        return near.where(_has_bit("_bits", key)).drop("_word", "_bits")
+    if measured["keys"] * KEY_BYTES <= limit:
         return in_range.join(distinct, key, "left_semi")
-    if is_id and words * WORD_BYTES <= limit:
-        return keep_members(in_range, wanted, key)
     return in_range
 
 
-def _id_ranges(ids: DataFrame, key: str, middle: int) -> list[tuple[int, int]]:
+def _id_ranges(words: DataFrame, middle: int) -> list[tuple[int, int]]:
     """At most `MOST_RANGES` ranges that hold all the ids, and leave out the widest gaps.
 
     The ids are summarised in cells that widen with their distance from the `middle` one. There are
-    under 3,000 such cells, and a stray id never shares one with the bulk.
+    under 3,000 such cells, and a stray id never shares one with the bulk. Every row that is read
+    is compared with every range, so a gap is left out only if it is a fair share of the rest.
     """
-    distance = F.col(key).cast("double") - middle
+    distance = F.col("low").cast("double") - middle
     cell = F.round(F.signum(distance) * F.log1p(F.abs(distance)) * CELLS_PER_FOLD)
-    cells = sorted(row[1:] for row in ids.groupBy(cell).agg(F.min(key), F.max(key)).collect())
+    extents = words.groupBy(cell).agg(F.min("low"), F.max("high"))
+    cells = sorted(row[1:] for row in extents.collect())
     gaps = [(before[1], after[0]) for before, after in pairwise(cells)]
-    wide = [gap for gap in gaps if gap[1] - gap[0] > NARROWEST_GAP]
-    widest = sorted(wide, key=lambda gap: gap[0] - gap[1])[: MOST_RANGES - 1]
+    covered, widest = cells[-1][1] - cells[0][0], []
+    for start, end in sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MOST_RANGES - 1]:
+        if end - start > max(NARROWEST_GAP, covered / MOST_RANGES):
+            widest.append((start, end))
+            covered -= end - start
     ends = [cells[0][0], *chain.from_iterable(sorted(widest)), cells[-1][1]]
     return list(zip(ends[::2], ends[1::2], strict=True))
 
