@@ -126,10 +126,13 @@ class _Update:
         leaving = {f"{name}_id": ids["deleted"] for name, ids in moved.items() if "deleted" in ids}
         touched = table.read_folders(counts["files"])
         kept = drop_in_place(touched, {**leaving, LINE: plan.where("action = 'updated'")})
-        lines = self._after(plan, "fact_key", LINE, self.published.notes["last_key"])
+        entering = self._after(plan, "fact_key", LINE, self.published.notes["last_key"])
+        # Even without rows this supplies the fact's columns, which a plan of deletions lacks.
+        shuffled = touched.limit(0)
         if kept is None:
             superseded = plan.where("action != 'inserted'").select(LINE)
-            lines = union_all([join_unique(touched, superseded, LINE, "left_anti"), lines])
+            shuffled = join_unique(touched, superseded, LINE, "left_anti")
+        lines = union_all([shuffled, entering])
         draft = gold_layout.write_lines(table, lines, self.warehouse.cutoff(self.load_time), kept)
         untouched = gold_layout.without_files(table, self.published, set(counts["files"]))
         return [*untouched, *draft.folders], counts
