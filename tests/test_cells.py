@@ -46,5 +46,6 @@ def test_cells_with_very_many_peers_are_spread_and_get_the_same_values(skewed):
     rows = evaluate(skewed, COMPARING, sold_only=True).collect()
     for name in COMPARING:
         compute, column, _ = TABLE_MEASURES[name]
-        expected = compute(skewed).select(*skewed.by, column).collect()
+        sold = line_figures(skewed, "line_count")
+        expected = sold.join(compute(skewed), skewed.by, "full")[[*skewed.by, column]].collect()
         assert_same_rows([(*row[:2], row[name]) for row in rows], expected)
