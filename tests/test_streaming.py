@@ -202,3 +202,12 @@ def test_each_delivery_is_one_batch_that_reaches_the_star(spark, given):
         FROM {{star_lines}} GROUP BY ALL"""
     result = stream_warehouse_refresh(spark, inputs.folder)
     assert_matches_sql(result, expected.folder, expand(summary))
+
+
+def test_a_continuous_refresh_reads_each_delivered_row_once(given, warehouse, folders, deliver):
+    for feed, row in zip(FEEDS, (product(1), customer(1), header(1), detail(1)), strict=True):
+        deliver(feed, change(2, 1, row))
+    query = start_refresh(warehouse, {feed: folders[feed].stream() for feed in FEEDS}, given())
+    query.awaitTermination()
+    assert sum(progress["numInputRows"] for progress in query.recentProgress) == len(FEEDS)
+    assert values(warehouse["gold_fact_sales"], "line_total") == [10]

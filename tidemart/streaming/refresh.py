@@ -16,7 +16,7 @@ from tidemart.plans.refresh import load_pending_bronze
 from tidemart.plans.warehouse import TABLE_SCHEMAS, Warehouse
 from tidemart.session import side_by_side
 from tidemart.sources.inputs import InputTables
-from tidemart.streaming.running import interleave, rows_of, start_in_batches
+from tidemart.streaming.running import interleave, read_once, rows_of, start_in_batches
 
 
 def start_refresh(
@@ -39,14 +39,15 @@ def start_refresh(
     def apply(rows: DataFrame, micro_batch: int) -> None:
         batch = _batch_for(warehouse, micro_batch, clock)
         with warehouse.audit.step(batch.id, "refresh"):
-            copies = (partial(_land, warehouse, f, rows_of(rows, f), batch) for f in changes)
-            side_by_side(warehouse.spark, copies)
+            with read_once(rows):
+                copies = (partial(_land, warehouse, f, rows_of(rows, f), batch) for f in changes)
+                side_by_side(warehouse.spark, copies)
             load_pending_bronze(warehouse, batch, any_order=True)
             update_star(warehouse, lookups, batch.process_time, batch.id)
         if keep_editions is not None:
             expire(warehouse, keep_editions, only=TABLE_SCHEMAS)
 
-    stream = interleave(changes).where(has_operation(EFFECTIVE))
+    stream = interleave(changes).where(has_operation(EFFECTIVE)).drop("source_file")
     return start_in_batches(stream, apply, warehouse, "refresh", every)
 
 

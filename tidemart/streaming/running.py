@@ -1,8 +1,10 @@
 """Starting a stream with its checkpoint and trigger."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -53,6 +55,20 @@ def interleave(streams: Mapping[Feed, DataFrame]) -> DataFrame:
     return union_all(rows.selectExpr("*", f"'{f.name}' AS feed") for f, rows in streams.items())
 
 
+@contextmanager
+def read_once(micro_batch: DataFrame) -> Iterator[None]:
+    """Hold a micro-batch on the executors' disks while the enclosed work uses it.
+
+    Filters don't reach a micro-batch's scans, so each of `rows_of` would read all feeds' files.
+    """
+    micro_batch.persist(StorageLevel.DISK_ONLY)
+    try:
+        micro_batch.count()
+        yield
+    finally:
+        micro_batch.unpersist()
+
+
 def rows_of(interleaved: DataFrame, feed: Feed) -> DataFrame:
     """One feed's rows from a micro-batch of `interleave`."""
     return interleaved.where(f"feed = '{feed.name}'").select(*feed.schema.names)
